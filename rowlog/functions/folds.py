@@ -1,0 +1,32 @@
+"""Aggregates whose partial results can be aggregated again.
+
+That property lets a hot key be folded in slices, and a stream be folded one micro-batch at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+class Fold(NamedTuple):
+    """One aggregate in two forms: over many rows, and over two values. Both skip nulls."""
+
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def ranked(rank: Column, *fields: Column | str) -> Column:
+    """A struct of ``fields`` that :data:`LATEST` compares by ``rank``."""
+    return F.struct(rank.alias("_rank"), *fields)
+
+
+LATEST = Fold(
+    lambda value: F.max_by(value, value["_rank"]),
+    lambda old, new: F.when(old.isNull() | (new["_rank"] > old["_rank"]), new).otherwise(old),
+)
+LARGEST = Fold(F.max, F.greatest)
+TOTAL = Fold(F.sum, lambda old, new: F.coalesce(old + new, old, new))

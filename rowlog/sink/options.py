@@ -1,0 +1,96 @@
+"""The sink's options: their keys, the values that each takes, and their defaults."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
+
+CONNECTOR_KEY = "connector"
+CONNECTOR = "logger"
+LOG_DIR_KEY = "log-dir"
+
+_INT_RANGE = range(-(2**31), 2**31)
+
+
+class Option(NamedTuple):
+    """A declarable option. ``pattern`` reads the same in Python and in Spark SQL."""
+
+    key: str
+    sql_type: str
+    pattern: str
+    default: str | bool | int
+
+    @property
+    def name(self) -> str:
+        """The option as a Python argument or a column."""
+        return self.key.replace("-", "_")
+
+    def parse(self, text: str) -> str | bool | int | None:
+        """The value that ``text`` stands for, or None if the option does not take it."""
+        if not re.fullmatch(self.pattern, text, re.ASCII):
+            return None
+        if self.sql_type == "boolean":
+            return text.lower() == "true"
+        if self.sql_type == "int":
+            return int(text) if int(text) in _INT_RANGE else None
+        return text
+
+
+# The options that a sink can declare. None is required.
+PRINT_IDENTIFIER = Option("print-identifier", "string", "(?s:.*)", "")
+ALL_CHANGELOG_MODE = Option("all-changelog-mode", "boolean", "(?i:true|false)", False)
+RECORDS_PER_SECOND = Option("records-per-second", "int", "[+-]?[0-9]+", -1)
+MUTE_OUTPUT = Option("mute-output", "boolean", "(?i:true|false)", False)
+OPTIONS = (PRINT_IDENTIFIER, ALL_CHANGELOG_MODE, RECORDS_PER_SECOND, MUTE_OUTPUT)
+
+
+@dataclass(frozen=True)
+class SinkOptions:
+    """How one sink treats the rows that it is given.
+
+    Attributes:
+        print_identifier: The text with which each row message starts, printed literally.
+        all_changelog_mode: Take before-images (``-U``) too. By default they are left out before
+            pacing and counting.
+        records_per_second: The most rows that each parallel writer takes in a second. Zero or less
+            means no cap.
+        mute_output: Pace and count the rows, but log none of them.
+        log_dir: A folder on shared storage in which to keep the log as a table of records. Without
+            it, each writer logs to its executor's standard error.
+    """
+
+    print_identifier: str = PRINT_IDENTIFIER.default
+    all_changelog_mode: bool = ALL_CHANGELOG_MODE.default
+    records_per_second: int = RECORDS_PER_SECOND.default
+    mute_output: bool = MUTE_OUTPUT.default
+    log_dir: str | None = None
+
+    def __post_init__(self) -> None:
+        for option in OPTIONS:
+            value, expected = getattr(self, option.name), type(option.default)
+            if type(value) is not expected:
+                raise TypeError(f"{option.name} takes a {expected.__name__}, not {value!r}")
+
+    @property
+    def rate_limited(self) -> bool:
+        return self.records_per_second > 0
+
+    @classmethod
+    def parse(cls, declared: Mapping[str, str]) -> SinkOptions:
+        """Read options as they are typed in SQL. A ValueError names every key that is wrong."""
+        by_key = {option.key: option for option in OPTIONS}
+        values, problems = {}, []
+        for key, text in declared.items():
+            if key == LOG_DIR_KEY and text:
+                values["log_dir"] = text
+            elif key in by_key and (value := by_key[key].parse(text)) is not None:
+                values[by_key[key].name] = value
+            elif key not in (*by_key, LOG_DIR_KEY, CONNECTOR_KEY):
+                problems.append(f"unknown option {key!r}")
+            elif (key, text) != (CONNECTOR_KEY, CONNECTOR):
+                problems.append(f"option {key!r} does not take the value {text!r}")
+        if problems:
+            raise ValueError("; ".join(problems))
+        return cls(**values)
