@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Columns that describe a row instead of being one of its fields: its change kind, its place in the
@@ -27,9 +29,9 @@ KINDS = tuple(COUNTERS)
 COUNTER_NAMES = tuple(COUNTERS.values())
 
 
-def kind_of(df: DataFrame) -> Column:
-    """The change kind of each row. A table without a kind column holds only inserts."""
-    return F.col(ROW_KIND).cast("string") if ROW_KIND in df.columns else F.lit(INSERT)
+def kind_of(columns: Sequence[str]) -> Column:
+    """The change kind of a row with these columns. Without a kind column it is an insert."""
+    return F.col(ROW_KIND).cast("string") if ROW_KIND in columns else F.lit(INSERT)
 
 
 def is_kind(kind: str) -> Column:
@@ -49,6 +51,10 @@ def is_retraction() -> Column:
     return F.col(ROW_KIND).isin(UPDATE_BEFORE, DELETE)
 
 
+def is_update() -> Column:
+    return F.col(ROW_KIND).isin(UPDATE_BEFORE, UPDATE_AFTER)
+
+
 def sign() -> Column:
     """1 for a row that adds its values to the table, -1 for one that takes them back."""
     return F.when(is_addition(), 1).when(is_retraction(), -1).cast("long")
@@ -60,15 +66,10 @@ def kind_rank() -> Column:
         F.when(is_kind(UPDATE_BEFORE), 0)
         .when(is_kind(DELETE), 1)
         .when(is_kind(INSERT), 2)
-        .when(is_kind(UPDATE_AFTER), 3)
+        .otherwise(3)
     )
 
 
-def change_order() -> Column:
-    """A value that sorts changes in the order in which they apply."""
-    return F.struct(F.col(SEQ), kind_rank().alias("kind_rank"))
-
-
 def counters(kind: Column) -> list[Column]:
     """The four counters as aggregates. Null and unknown kinds are counted nowhere."""
     return [F.count_if(kind == counted).alias(name) for counted, name in COUNTERS.items()]

@@ -83,6 +83,11 @@ def is_open_notice(message: Column) -> Column:
     return message.rlike(whole(OPEN_NOTICE.format(r"\d+")))
 
 
+def may_be_notice(line: Column) -> Column:
+    """A cheap test that every line with a rate notice or a mute notice passes."""
+    return line.endswith(RATE_NOTICE.partition("{}")[2]) | line.endswith(MUTE_NOTICE)
+
+
 def is_mute_notice(message: Column) -> Column:
     return message == MUTE_NOTICE
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowlog.functions.clock import in_utc
+from rowlog.functions.columns import quoted
 from rowlog.functions.kinds import METADATA, kind_of
 from rowlog.wording import ENTRY_SEPARATOR, FIELD_SEPARATOR, NULL_TEXT, ROW_MARKER
 
@@ -15,21 +16,16 @@ from rowlog.wording import ENTRY_SEPARATOR, FIELD_SEPARATOR, NULL_TEXT, ROW_MARK
 _NUMBER_PRINTER = "com.fasterxml.jackson.core.io.NumberOutput"
 
 
-def printed_fields(df: DataFrame) -> list[tuple[Column, T.DataType]]:
-    """The columns that make up a row's message, with their types."""
-    return [
-        (F.col("`" + field.name.replace("`", "``") + "`"), field.dataType)
-        for field in df.schema
+def row_message(schema: T.StructType, identifier: str = "") -> Column:
+    """The log message of a row with this schema."""
+    fields = [
+        render(F.col(quoted(field.name)), field.dataType)
+        for field in schema
         if field.name not in METADATA
     ]
-
-
-def row_message(df: DataFrame, identifier: str = "") -> Column:
-    """The log message of each row of ``df``."""
-    fields = [render(value, data_type) for value, data_type in printed_fields(df)]
     return F.concat(
         F.lit(identifier + ROW_MARKER),
-        F.coalesce(kind_of(df), F.lit(NULL_TEXT)),
+        F.coalesce(kind_of(schema.names), F.lit(NULL_TEXT)),
         _enclosed("[", F.concat_ws(FIELD_SEPARATOR, *fields), "]"),
     )
 

@@ -7,28 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowlog.functions.columns import unique_names
 from rowlog.functions.kinds import COUNTERS, INSERT, UPDATE_BEFORE, counters, kind_of
 from rowlog.functions.render import row_message
 
 
-def with_unique_names(df: DataFrame) -> DataFrame:
-    """Rename later columns that repeat a name, as the result of a join often does."""
-    names, seen = [], set()
-    for place, name in enumerate(df.columns):
-        names.append(f"{name}#{place}" if name.lower() in seen else name)
-        seen.add(name.lower())
-    return df if names == df.columns else df.toDF(*names)
-
-
 def format_rows(df: DataFrame, identifier: str = "", keep: Sequence[str] = ()) -> DataFrame:
     """The columns ``keep`` and the log ``message`` of each row. Works on streams too."""
-    rows = with_unique_names(df)
-    return rows.select(*keep, row_message(rows, identifier).alias("message"))
+    rows = df.toDF(*unique_names(df.columns))
+    return rows.select(*keep, row_message(rows.schema, identifier).alias("message"))
 
 
 def count_kinds(df: DataFrame) -> DataFrame:
     """One row with the number of ``rows`` and the four counters. Works on streams too."""
-    return df.agg(F.count("*").alias("rows"), *counters(kind_of(df)))
+    return df.agg(F.count("*").alias("rows"), *counters(kind_of(df.columns)))
 
 
 def count_kinds_by_mode(df: DataFrame) -> DataFrame:

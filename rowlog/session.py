@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from rowlog.functions.columns import as_schema
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,3 +41,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
+    """A few rows that are already in memory, such as the counters of finished writes."""
+    fields = as_schema(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)

@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 
 from rowlog.functions.kinds import INSERT, METADATA, ROW_KIND, TAG, UPDATE_BEFORE
 from rowlog.sink.arrow_render import renderer, row_messages
-from rowlog.sink.options import CONNECTOR, SinkOptions
-from rowlog.sink.outputs import to_executor_log, to_log_file
+from rowlog.options import CONNECTOR, SinkOptions
+from rowlog.sink.outputs import publish, to_executor_log, to_hidden_file
 from rowlog.sink.records import WriteReport
 from rowlog.sink.writer import Writer
 
@@ -53,8 +53,9 @@ class LoggerDataSource(DataSource):
 
 
 @dataclass
-class _Counted(WriterCommitMessage):
+class _Written(WriterCommitMessage):
     figures: dict[str, int]
+    hidden_file: str | None
 
 
 class _Write:
@@ -69,18 +70,18 @@ class _Write:
             if field.name not in METADATA and not self._options.mute_output
         }
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Counted:
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
         task = TaskContext.get()
         micro_batch = task.getLocalProperty("streaming.sql.batchId")
         batch_id = None if micro_batch is None else int(micro_batch)
         writer = Writer(self._options, self._run_id, batch_id, task.partitionId())
         records = writer.records(map(self._accepted, iterator))
+        hidden_file = None
         if self._options.log_dir is None:
             to_executor_log(records)
         else:
-            folder = f"{self._options.log_dir}/write-{self._run_id}"
-            to_log_file(records, folder, f"part-{batch_id or 0}-{task.partitionId():05}.parquet")
-        return _Counted(writer.report.as_dict())
+            hidden_file = to_hidden_file(records, self._options.log_dir)
+        return _Written(writer.report.as_dict(), hidden_file)
 
     def _accepted(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """The rows that the changelog mode lets in, in the form that a writer takes."""
@@ -95,20 +96,23 @@ class _Write:
         tags = _text_column(rows, TAG, None)
         return pa.record_batch({"kind": kinds, "message": messages, "tag": tags})
 
-    def _log_totals(self, messages: list[_Counted | None], what: str) -> None:
-        reports = [WriteReport.from_dict(message.figures) for message in messages if message]
+    def _finish(self, messages: list[_Written], what: str) -> None:
+        """Spark passes one attempt of each task, so a retried task is in the log folder once."""
+        if self._options.log_dir is not None:
+            publish(self._options.log_dir, [message.hidden_file for message in messages])
+        reports = [WriteReport.from_dict(message.figures) for message in messages]
         identifier = self._options.print_identifier
         print(f"{CONNECTOR} {identifier!r} {what}: {sum(reports, WriteReport())}", file=sys.stderr)
 
 
 class _BatchWrite(_Write, DataSourceArrowWriter):
-    def commit(self, messages: list[_Counted | None]) -> None:
-        self._log_totals(messages, "write")
+    def commit(self, messages: list[_Written]) -> None:
+        self._finish(messages, "write")
 
 
 class _StreamWrite(_Write, DataSourceStreamArrowWriter):
-    def commit(self, messages: list[_Counted | None], batchId: int) -> None:
-        self._log_totals(messages, f"micro-batch {batchId}")
+    def commit(self, messages: list[_Written], batchId: int) -> None:
+        self._finish(messages, f"micro-batch {batchId}")
 
 
 def _text_column(rows: pa.RecordBatch, name: str, if_absent: str | None) -> pa.Array:

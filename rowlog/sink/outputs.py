@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -17,11 +18,13 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowlog.sink.records import RECORD_SCHEMA
+from rowlog.tasks import in_chunks
 
 _STANDARD_ERROR = 2
 # All Python workers of an executor share one pipe, which keeps writes up to this size in one piece.
 _UNBROKEN_WRITE_BYTES = 4096
-_ROW_GROUP_BYTES = 64 * 2**20
+_HIDDEN = "_"
+_PARALLEL_RENAMES = 32
 
 
 def to_executor_log(records: Iterable[pa.RecordBatch]) -> None:
@@ -47,18 +50,27 @@ def write_as_text(records: pa.RecordBatch, log: BinaryIO) -> None:
         first = end
 
 
-def to_log_file(records: Iterable[pa.RecordBatch], folder: str, name: str) -> None:
-    """Write the records to ``folder/name``, which appears only once it is complete.
-
-    A task that is run again publishes under the same name, so its rows are in the log once.
-    """
+def to_hidden_file(records: Iterable[pa.RecordBatch], folder: str) -> str:
+    """Write the records to a new file in ``folder`` that readers skip, and return its name."""
     files, folder = _resolve(folder)
     files.create_dir(folder)
-    unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
-    with pq.ParquetWriter(unfinished, to_arrow_schema(RECORD_SCHEMA), filesystem=files) as file:
-        for row_group in _row_groups(records):
+    name = f"{_HIDDEN}part-{uuid.uuid4().hex}.parquet"
+    schema = to_arrow_schema(RECORD_SCHEMA)
+    with pq.ParquetWriter(f"{folder}/{name}", schema, filesystem=files) as file:
+        for row_group in in_chunks(records):
             file.write_table(row_group)
-    files.move(unfinished, f"{folder}/{name}")
+    return name
+
+
+def publish(folder: str, hidden_names: Iterable[str]) -> None:
+    """Make files of :func:`to_hidden_file` part of the log."""
+    files, folder = _resolve(folder)
+
+    def reveal(name: str) -> None:
+        files.move(f"{folder}/{name}", f"{folder}/{name.removeprefix(_HIDDEN)}")
+
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(reveal, hidden_names))
 
 
 def _resolve(folder: str) -> tuple[FileSystem, str]:
@@ -66,15 +78,3 @@ def _resolve(folder: str) -> tuple[FileSystem, str]:
     if not re.match(r"\w+:/", folder):
         return LocalFileSystem(), os.path.abspath(folder)
     return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", folder), safe=":/@"))
-
-
-def _row_groups(records: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, held_bytes = [], 0
-    for batch in records:
-        held.append(batch)
-        held_bytes += batch.nbytes
-        if held_bytes >= _ROW_GROUP_BYTES:
-            yield pa.Table.from_batches(held)
-            held, held_bytes = [], 0
-    if held:
-        yield pa.Table.from_batches(held)

@@ -8,10 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 from rowlog.functions.kinds import COUNTER_NAMES
-from rowlog.sink.options import SinkOptions
-from rowlog.wording import MUTE_NOTICE, RATE_NOTICE
 
-# The values of ``record_type``: a start-up notice, a row's message, a writer's closing counters.
+# The values of ``record_type``, in the order of a writer's log: that it is open, a notice about its
+# options, the message of a row, and its closing counters.
+OPENING = "opening"
 NOTICE = "notice"
 ROW = "row"
 CLOSING = "closing"
@@ -35,12 +35,6 @@ RECORD_SCHEMA = (
 )
 
 
-def mode_notices(options: SinkOptions) -> list[str]:
-    """What each writer says about its options after it has said that it is open."""
-    rate = [RATE_NOTICE.format(options.records_per_second)] if options.rate_limited else []
-    return rate + ([MUTE_NOTICE] if options.mute_output else [])
-
-
 @dataclass(frozen=True)
 class WriteReport:
     """The rows that reached a sink: all of them, and those of each known kind by counter name."""

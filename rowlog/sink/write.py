@@ -1,4 +1,4 @@
-"""Writing a DataFrame to the sink.
+"""Writing DataFrames and micro-batches to the sink.
 
 The changelog mode, the counters and the message text are part of the query plan. A write to a log
 folder without a rate cap runs in the JVM from end to end. Rows pass through a Python writer only to
@@ -8,34 +8,22 @@ be paced, to be counted per writer, or to reach the executor's log.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from rowlog.functions.kinds import (
-    ROW_KIND,
-    SEQ,
-    TAG,
-    UPDATE_BEFORE,
-    counters,
-    is_retraction,
-    kind_of,
-)
-from rowlog.functions.render import printed_fields, row_message
-from rowlog.operators.formatting import with_unique_names
-from rowlog.sink.options import SinkOptions
+from pyspark.sql.types import StructField, StructType
+
+from rowlog.functions.columns import as_schema, unique_names
+from rowlog.functions.kinds import ROW_KIND, SEQ, kind_of, kind_rank
+from rowlog.functions.render import row_message
+from rowlog.options import SinkOptions
+from rowlog.sink import planned
 from rowlog.sink.outputs import to_executor_log
-from rowlog.sink.records import NOTICE, RECORD_SCHEMA, ROW, WriteReport, mode_notices
+from rowlog.sink.records import RECORD_SCHEMA, WriteReport
 from rowlog.sink.writer import Writer
-from rowlog.wording import INFO, OPEN_NOTICE
-
-# monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
-_PLACE_BITS = 2**33 - 1
 
 
 def write_log(
@@ -45,173 +33,125 @@ def write_log(
     keys: Sequence[str] = (),
     writers: int | None = None,
     per_writer: bool = False,
-    run_id: str | None = None,
-    batch_id: int | None = None,
 ) -> WriteReport:
-    """Log the rows of ``df`` and return the counters of this write, summed over its writers.
+    """Log the rows of ``df`` and return the counters of this write. See :class:`LogSink`."""
+    return LogSink(df.schema, options, keys=keys, writers=writers, per_writer=per_writer).write(df)
+
+
+class LogSink:
+    """One run of a sink for rows of one schema, which takes tables and micro-batches alike::
+
+        sink = LogSink(stream.schema, options)
+        stream.writeStream.foreachBatch(sink.write).option("checkpointLocation", folder).start()
+
+    Delivery is at least once: a micro-batch that is replayed after a failure is logged again.
 
     Args:
-        df: Rows of any schema. ``_row_kind``, ``_seq`` and ``_tag`` are optional and not printed.
+        schema: Any schema. ``_row_kind``, ``_seq`` and ``_tag`` are optional and not printed.
         options: The sink's options.
         keys: Give all rows of a key to one writer, in ``_seq`` order and retractions first. That
-            costs a shuffle and a sort, and a hot key makes its writer slow. Without keys, rows are
-            logged where they are.
+            costs a shuffle and a sort. Without keys, rows are logged where they are.
         writers: The number of parallel writers. By default each partition has one.
-        per_writer: Have each writer close its log with its own counters and running time. Paced
-            writers and writers to the executor's log always do.
+        per_writer: Have each writer open its log, and close it with its own counters and running
+            time. Paced writers and writers to the executor's log always do.
         run_id: The name of this run in the records; a random one by default.
-        batch_id: The micro-batch that this write belongs to, if any.
-    """
-    run_id = run_id or uuid.uuid4().hex
-    rows = with_unique_names(df)
-    rows = _distributed(rows.where(_accepts(rows, options)), keys, writers)
-    # Counting in the last stage counts each row once, however often earlier stages are run again.
-    observation = Observation()
-    rows = _observed(rows, observation, [F.lit(True)], read_all=options.mute_output)
-
-    if options.log_dir is None:
-        records = _writer_records(rows, options, run_id, batch_id)
-        records.write.format("noop").mode("append").save()
-    else:
-        if options.rate_limited or per_writer:
-            records = _writer_records(rows, options, run_id, batch_id)
-        else:
-            records = _planned_records(rows, {"": Route(options)}, run_id, batch_id).drop("sink")
-        # A folder for each write lets several jobs share one log without sharing a commit.
-        records.write.parquet(f"{options.log_dir}/write-{uuid.uuid4().hex}")
-    return _reports(observation)[0]
-
-
-@dataclass(frozen=True)
-class Route:
-    """One sink of a fan-out: its options, and the rows that it is offered (all by default)."""
 
-    options: SinkOptions = SinkOptions()
-    where: Column | None = None
-
-    def takes(self, df: DataFrame) -> Column:
-        accepted = _accepts(df, self.options)
-        return accepted if self.where is None else accepted & self.where
-
-
-def write_fanout(df: DataFrame, routes: Mapping[str, Route], folder: str) -> dict[str, WriteReport]:
-    """Feed ``df`` to several sinks in one pass over it, and return each sink's counters by name.
-
-    Each sink logs to :func:`fanout_log_dir`. A sink with a rate cap is written in a pass of its own,
-    so that it does not hold the others back.
+    Attributes:
+        totals: The counters of all writes of this run. Any thread can read them at any time.
     """
-    for name, route in routes.items():
-        if not name.isidentifier() or route.options.log_dir is not None:
-            raise ValueError(f"sink {name!r} needs a plain name and no log_dir of its own")
-    run_id = uuid.uuid4().hex
-    rows = with_unique_names(df)
-    uncapped = {name: route for name, route in routes.items() if not route.options.rate_limited}
-
-    reports = {}
-    if uncapped:
-        observation = Observation()
-        taken = [route.takes(rows) for route in uncapped.values()]
-        any_muted = any(route.options.mute_output for route in uncapped.values())
-        records = _planned_records(_observed(rows, observation, taken, any_muted), uncapped, run_id)
-        records.write.mode("append").partitionBy("sink").parquet(folder)
-        reports.update(zip(uncapped, _reports(observation)))
-    for name, route in routes.items():
-        if name not in uncapped:
-            options = replace(route.options, log_dir=fanout_log_dir(folder, name))
-            reports[name] = write_log(rows.where(route.takes(rows)), options, run_id=run_id)
-    return reports
-
-
-def fanout_log_dir(folder: str, name: str) -> str:
-    """The log folder of one sink of a fan-out."""
-    return f"{folder}/sink={name}"
-
-
-def _accepts(df: DataFrame, options: SinkOptions) -> Column:
-    return F.lit(True) if options.all_changelog_mode else ~kind_of(df).eqNullSafe(UPDATE_BEFORE)
 
+    def __init__(
+        self,
+        schema: StructType | str,
+        options: SinkOptions = SinkOptions(),
+        *,
+        keys: Sequence[str] = (),
+        writers: int | None = None,
+        per_writer: bool = False,
+        run_id: str | None = None,
+    ):
+        schema = as_schema(schema)
+        self.run_id = run_id or uuid.uuid4().hex
+        self.totals = WriteReport()
+        self._declared = schema.simpleString()
+        self._options = options
+        self._keys = list(keys)
+        self._writers = writers
+        self._uses_python = per_writer or options.rate_limited or options.log_dir is None
+
+        # Building expressions takes longer than logging a small micro-batch, so it is done once.
+        self._names = unique_names(schema.names)
+        schema = StructType([StructField(n, f.dataType) for n, f in zip(self._names, schema)])
+        self._accepts = planned.accepts(schema, options)
+        self._figures = _observed_figures(schema, options)
+        self._order = [F.col(SEQ)] if SEQ in self._names else [F.col(key) for key in keys]
+        self._order += [kind_rank()] if keys and ROW_KIND in self._names else []
+        if self._uses_python:
+            self._content = _writer_input(schema, options)
+        else:
+            self._content = [planned.entry_of(schema, options, F.lit(True)).alias("entry")]
+
+    def write(self, df: DataFrame, batch_id: int | None = None) -> WriteReport:
+        """Log the rows of ``df`` and return the counters of this write, summed over its writers."""
+        if df.schema.simpleString() != self._declared:
+            raise ValueError(f"the sink takes {self._declared}, not {df.schema.simpleString()}")
+        rows, writer_no = self._distributed(df.toDF(*self._names).where(self._accepts))
+        # Counting in the last stage counts each row once, however often earlier stages are rerun.
+        observation = Observation()
+        rows = rows.observe(observation, *self._figures)
 
-def _distributed(rows: DataFrame, keys: Sequence[str], writers: int | None) -> DataFrame:
-    if not keys:
-        return rows if writers is None else rows.repartition(writers)
-    by_key = rows.repartition(*keys) if writers is None else rows.repartition(writers, *keys)
-    by_seq = [SEQ] if SEQ in rows.columns else []
-    retractions_first = [is_retraction().desc_nulls_last()] if ROW_KIND in rows.columns else []
-    return by_key.sortWithinPartitions(*by_seq, *keys, *retractions_first)
-
-
-def _observed(
-    rows: DataFrame, observation: Observation, taken: list[Column], read_all: bool
-) -> DataFrame:
-    """Count the rows that meet each condition of ``taken`` as they pass."""
-    reports = [
-        F.struct(F.count_if(takes).alias("rows"), *counters(F.when(takes, kind_of(rows))))
-        for takes in taken
-    ]
-    figures = [F.array(*reports).alias("reports")]
-    if read_all:
-        # Nothing else uses the fields of a muted write, and a load test must not see them pruned.
-        fields = [_hashable(value, data_type) for value, data_type in printed_fields(rows)]
-        metadata = [name for name in (SEQ, TAG) if name in rows.columns]
-        figures.append(F.bit_xor(F.xxhash64(kind_of(rows), *metadata, *fields)).alias("digest"))
-    return rows.observe(observation, *figures)
-
-
-def _hashable(value: Column, data_type: T.DataType) -> Column:
-    is_plain = isinstance(data_type, T.AtomicType) and not isinstance(data_type, T.VariantType)
-    return value if is_plain else value.cast("string")
-
-
-def _reports(observation: Observation) -> list[WriteReport]:
-    return [WriteReport.from_dict(figures) for figures in observation.get["reports"]]
-
-
-def _tag_of(df: DataFrame) -> Column:
-    return (F.col(TAG) if TAG in df.columns else F.lit(None)).cast("string")
-
-
-def _planned_records(
-    rows: DataFrame, routes: Mapping[str, Route], run_id: str, batch_id: int | None = None
-) -> DataFrame:
-    """The records of each route's log, by column expressions alone; ``sink`` names the route.
-
-    A writer's notices go ahead of the first row of its partition. Every record carries the time at
-    which the write began.
-    """
-
-    def entry(sink: str, record_type: str, message: Column, tag: Column) -> Column:
-        return F.struct(
-            F.lit(sink).alias("sink"),
-            F.lit(record_type).alias("record_type"),
-            message.alias("message"),
-            tag.alias("tag"),
-        )
-
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS)
-    opening = F.format_string(OPEN_NOTICE.format("%d"), "_writer_no")
-    no_tag = F.lit(None).cast("string")
-    entries = []
-    for sink, route in routes.items():
-        for notice in [opening, *map(F.lit, mode_notices(route.options))]:
-            entries.append(F.when(F.col("_is_first"), entry(sink, NOTICE, notice, no_tag)))
-        if not route.options.mute_output:
-            message = row_message(rows, route.options.print_identifier)
-            entries.append(F.when(route.takes(rows), entry(sink, ROW, message, _tag_of(rows))))
-
-    return (
-        rows.withColumns({"_is_first": place == 0, "_writer_no": F.spark_partition_id()})
-        .select("_writer_no", F.explode(F.array(*entries)).alias("entry"))
-        .where(F.col("entry").isNotNull())
-        .select(
-            F.lit(run_id).alias("run_id"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.col("_writer_no").alias("writer_no"),
-            (place + 1).alias("record_no"),
-            F.current_timestamp().alias("logged_at"),
-            F.lit(INFO).alias("level"),
-            "entry.*",
-        )
-    )
+        if self._uses_python:
+            records = _writer_records(rows.select(self._content), self._options, self.run_id, batch_id)
+        else:
+            entries = rows.select(writer_no.alias("writer_no"), *self._content)
+            records = planned.as_records(entries, self.run_id, batch_id)
+        if self._options.log_dir is None:
+            records.write.format("noop").mode("append").save()
+        else:
+            # A folder for each write lets several jobs share one log without sharing a commit.
+            records.write.parquet(f"{self._options.log_dir}/write-{uuid.uuid4().hex}")
+
+        report = WriteReport.from_dict(observation.get["report"])
+        self.totals += report
+        return report
+
+    def _distributed(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """The rows in the partitions and the order in which they are logged, and their writer."""
+        writers = [] if self._writers is None else [self._writers]
+        is_ordered = self._keys and not self._options.mute_output
+        if is_ordered and SEQ in self._names and not self._uses_python:
+            return self._in_segments(rows)
+        if self._keys or writers:
+            rows = rows.repartition(*writers, *self._keys)
+        if is_ordered:
+            rows = rows.sortWithinPartitions(*self._order)
+        return rows, F.spark_partition_id()
+
+    def _in_segments(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """Cut the writers' logs into consecutive segments of equal size, one for each task.
+
+        So the log of a writer with a hot key is written by many tasks, and ``record_no``, which
+        rises with the partition, still runs in order along it.
+        """
+        writers = self._writers or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer_no = F.pmod(F.hash(*self._keys), writers)
+        # The input partition comes last in the order, where it separates a mass of copies.
+        rows = rows.withColumn("_origin", F.spark_partition_id())
+        segments = rows.repartitionByRange(writer_no, *self._order, "_origin")
+        return segments.sortWithinPartitions(*self._order), writer_no
+
+
+def _observed_figures(schema: StructType, options: SinkOptions) -> list[Column]:
+    report = planned.report_of(schema, F.lit(True)).alias("report")
+    return [report, planned.digest_of(schema).alias("digest")] if options.mute_output else [report]
+
+
+def _writer_input(schema: StructType, options: SinkOptions) -> list[Column]:
+    kind = kind_of(schema.names).alias("kind")
+    if options.mute_output:
+        return [kind]
+    message = row_message(schema, options.print_identifier)
+    return [kind, message.alias("message"), planned.tag_of(schema).alias("tag")]
 
 
 def _writer_records(
@@ -226,8 +166,4 @@ def _writer_records(
         else:
             yield from writer.records(batches)
 
-    columns = [kind_of(rows).alias("kind")]
-    if not options.mute_output:
-        columns.append(row_message(rows, options.print_identifier).alias("message"))
-        columns.append(_tag_of(rows).alias("tag"))
-    return rows.select(*columns).mapInArrow(write, RECORD_SCHEMA)
+    return rows.mapInArrow(write, RECORD_SCHEMA)

@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowlog.functions.kinds import COUNTERS
-from rowlog.sink.options import SinkOptions
-from rowlog.sink.records import CLOSING, NOTICE, RECORD_SCHEMA, ROW, WriteReport, mode_notices
-from rowlog.wording import CLOSE_NOTICE, INFO, OPEN_NOTICE
+from rowlog.options import SinkOptions
+from rowlog.sink.records import CLOSING, NOTICE, OPENING, RECORD_SCHEMA, ROW, WriteReport
+from rowlog.wording import CLOSE_NOTICE, INFO, MUTE_NOTICE, OPEN_NOTICE, RATE_NOTICE
 
 _RELEASES_PER_SECOND = 50
 
@@ -55,13 +55,15 @@ class Writer:
         self._next_record_no = 1
 
     def records(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The log for batches with the column ``kind`` and, unless muted, ``message`` and ``tag``."""
-        writer_no = self._identity["writer_no"]
-        notices = [OPEN_NOTICE.format(writer_no), *mode_notices(self._options)]
-        yield self._stamped(NOTICE, pa.array(notices))
-
+        """The log for batches with ``kind`` and, unless muted, ``message`` and ``tag``."""
+        writer_no, rate = self._identity["writer_no"], self._options.records_per_second
+        yield self._stamped(OPENING, pa.array([OPEN_NOTICE.format(writer_no)]))
         if self._options.rate_limited:
-            batches = paced(batches, self._options.records_per_second)
+            yield self._stamped(NOTICE, pa.array([RATE_NOTICE.format(rate)]))
+            batches = paced(batches, rate)
+        if self._options.mute_output:
+            yield self._stamped(NOTICE, pa.array([MUTE_NOTICE]))
+
         for batch in batches:
             self.report += _counted(batch["kind"])
             if not self._options.mute_output:

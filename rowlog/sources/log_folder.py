@@ -25,3 +25,11 @@ def read_writer_counters(spark: SparkSession, log_dir: str) -> DataFrame:
     """One row for each writer that closed its log with its counters and its running time."""
     closings = read_log(spark, log_dir).where(F.col("record_type") == CLOSING)
     return closings.select("run_id", "batch_id", "writer_no", "elapsed_seconds", "counters.*")
+
+
+def measure_row_messages(spark: SparkSession, log_dir: str) -> DataFrame:
+    """One row: the number of ``row_messages`` in the log, and their UTF-8 ``message_bytes``."""
+    return read_row_messages(spark, log_dir).agg(
+        F.count("*").alias("row_messages"),
+        F.zeroifnull(F.sum(F.octet_length("message"))).alias("message_bytes"),
+    )

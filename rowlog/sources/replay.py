@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowlog.session import session_settings
 from rowlog.storage import FileSystem, scratch_folder
-
-BatchHandler = Callable[[DataFrame, int], None]
+from rowlog.streaming.tables import BatchHandler
 
 _DELIVERY = "delivery_"
 _INPUT_BYTES_PER_PARTITION = 16 * 2**20

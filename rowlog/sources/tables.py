@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "stock_changelog": """
@@ -18,6 +13,12 @@ SCHEMAS = {
         changed_at timestamp_ntz, batch_no int""",
     "shelf_snapshots": "id bigint, name string, qty int, depot string, taken_on date",
     "feed_messages": "msg_id bigint, received_at timestamp_ntz, payload string",
+    "typed_rows": """
+        row_id bigint, flag boolean, grade tinyint, units smallint, serial_no bigint, ratio float,
+        weight double, amount decimal(12,2), note string, digest binary, due_on date,
+        local_at timestamp_ntz, instant_at timestamp_ltz, wait_days int, readings array<int>,
+        tags array<string>, place struct<site: string, slot: int>,
+        boxes array<struct<tag: string, sizes: array<int>>>""",
     "sink_options": "sink_id bigint, opt_key string, opt_value string",
     "sink_runs": """
         run_id bigint, sink_id bigint, resumed_from bigint, parallelism int,
@@ -35,6 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow the files of a table with a declared schema as a stream, where they lie."""
+    # A file stream wants a folder or a pattern, and this pattern matches a single file too.
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
 def parallelism_for(scan: DataFrame) -> int:
     """A number of tasks that grows with a scanned table and leaves no core idle."""
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
@@ -44,9 +51,3 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer partitions than there are cores. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
-def report_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
-    """A few rows of figures, such as the counters of finished writes, as a DataFrame."""
-    fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The folder for what one run of a job stores: ``chosen`` if given, else a scratch folder."""
+    if chosen is None:
+        return scratch_folder(spark, "output")
+    files = FileSystem(spark, chosen)
+    if files.names_in(chosen):
+        raise FileExistsError(f"{chosen} is not empty; give each run a folder of its own")
+    files.make_folder(chosen)
+    return files.qualified(chosen)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -88,3 +100,16 @@ def materialize_and_count(df: DataFrame, where: Column | None = None) -> tuple[D
     counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
     table = materialize(df.observe(observation, counted))
     return table, observation.get["rows"]
+
+
+def append_missing(
+    rows: DataFrame, folder: str, keys: Sequence[str], partition: str | None = None
+) -> DataFrame:
+    """Add the rows whose keys the Parquet table in ``folder`` lacks, and return the whole table."""
+    spark = rows.sparkSession
+    reader = spark.read.schema(rows.schema)
+    partitions = [] if partition is None else [partition]
+    if FileSystem(spark, folder).names_in(folder):
+        rows = rows.join(reader.parquet(folder), list(keys), "left_anti")
+    rows.write.mode("append").partitionBy(*partitions).parquet(folder)
+    return reader.parquet(folder)
