@@ -14,8 +14,8 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def micros_since(time: Column, origin: str = UNIX_EPOCH) -> Column:
-    seconds = (time - F.lit(origin).cast("timestamp_ntz")).cast("decimal(19,6)")
-    return (seconds * MICROS_PER_SECOND).cast("long")
+    elapsed = time - F.lit(origin).cast("timestamp_ntz")
+    return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def time_after(micros: Column, origin: str = UNIX_EPOCH) -> Column:

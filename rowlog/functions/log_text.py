@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from rowlog.functions.kinds import KINDS
 from rowlog.wording import INFO, LEVELS, MUTE_NOTICE, OPEN_NOTICE, RATE_NOTICE, ROW_MARKER
 
-_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 _TIME_SHAPE = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}"
-_TIME_WIDTH = len(_TIME_FORMAT)
+_TIME_WIDTH = len("yyyy-MM-dd HH:mm:ss.SSS")
 
 
 def whole(pattern: str) -> str:
@@ -21,17 +20,6 @@ def whole(pattern: str) -> str:
     return rf"\A(?:{pattern})\z"
 
 
-def record_text(time: Column, level: Column, message: Column) -> Column:
-    """A record as it stands in a log file; ``time`` is a ``TIMESTAMP_NTZ``."""
-    return F.concat_ws(" ", _time_text(time), level, message)
-
-
-def _time_text(time: Column) -> Column:
-    # date_format would pass the time through the session's zone.
-    parts = F.split(time.cast("string"), r"\.")
-    return F.concat(parts[0], F.lit("."), F.rpad(F.coalesce(F.get(parts, 1), F.lit("")), 3, "0"))
-
-
 def time_of(text: Column) -> Column:
     """The time with which ``text`` starts, if that is a valid one."""
     start = F.substring(text, 1, _TIME_WIDTH)

@@ -38,7 +38,9 @@ def audit_changelog(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``wrong_before_image`` It is a ``-U`` whose values are not those of the existing row.
     ====================== ===============================================================
     """
-    return _delivery_problems(changelog, keys).unionByName(_history_problems(changelog, keys))
+    # Shuffling the few findings gives their aggregation a stage, and so all cores, of its own.
+    delivery_problems = _delivery_problems(changelog, keys).hint("rebalance")
+    return delivery_problems.unionByName(_history_problems(changelog, keys))
 
 
 def _delivery_problems(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,14 +54,10 @@ def _delivery_problems(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _history_problems(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
-    changes = applicable_changes(changelog, keys)
+    changes = applicable_changes(changelog, keys).withColumn("_rank", kind_rank())
     values = F.struct(*other_columns(changelog, SEQ, ROW_KIND, *keys))
-    timeline = Timeline(changes, keys, SEQ)
-    history = timeline.walk(
-        timeline.sliced(changes).distinct(),
-        ties=[kind_rank()],
-        _before=previous(F.when(is_addition(), values).alias("row")),
-    )
+    timeline = Timeline(changes, keys, SEQ, ties=["_rank"])
+    history = timeline.walk(changes, _before=previous(F.when(is_addition(), values).alias("row")))
     existing = F.col("_before.row")
     checks = {
         "not_live": is_retraction() & existing.isNull(),

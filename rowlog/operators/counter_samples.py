@@ -1,7 +1,7 @@
 """What writers did, as told by readings of their counters.
 
-Samples have the columns ``run_id``, ``writer_no``, ``counter_name``, ``sampled_at`` and ``reading``.
-Rows that agree in the first four are copies. A counter starts from zero whenever its writer starts.
+A sample is the ``reading`` of one ``run_id``, ``writer_no`` and ``counter_name`` at ``sampled_at``.
+Rows that agree in those four are copies. A counter starts from zero whenever its writer starts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from rowlog.functions.kinds import COUNTER_NAMES, COUNTERS
 from rowlog.operators.lineage import follow_parents
 from rowlog.operators.log_activity import logged_kinds
 from rowlog.operators.log_records import WRITER
-from rowlog.operators.timeline import Timeline, previous, running_sum
+from rowlog.operators.timeline import Timeline, previous, running_max
 
 
 def counter_gains(samples: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def counter_gains(samples: DataFrame) -> DataFrame:
     """
     readings = _readings(samples)
     timeline = Timeline(readings, [*WRITER, "counter_name"], "at")
-    walked = timeline.walk(timeline.sliced(readings).distinct(), before=previous("reading"))
+    walked = timeline.walk(readings, before=previous("reading"))
     gain = F.expr("if(reading >= before.reading, reading - before.reading, reading)")
     return walked.select(
         *WRITER, "counter_name", time_after(F.col("at")).alias("sampled_at"), gain.alias("gain")
@@ -54,7 +54,7 @@ def hourly_throughput(samples: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def measure_skew(samples: DataFrame, runs: DataFrame) -> DataFrame:
-    """How unevenly each run spread its rows: ``skew`` is the busiest writer's load over the mean."""
+    """How unevenly each run spread its rows: ``skew`` is the highest load over the mean."""
     loads = (
         counter_gains(samples)
         .groupBy(*WRITER)
@@ -79,7 +79,7 @@ def measure_skew(samples: DataFrame, runs: DataFrame) -> DataFrame:
 def find_stalls(samples: DataFrame, least_seconds: int) -> DataFrame:
     """The stretches of at least ``least_seconds`` in which none of a writer's counters moved.
 
-    Only samples with all four readings count. ``recovered`` says whether the writer has a later one.
+    Only samples with all four readings count. ``recovered`` says whether a later one exists.
     """
     readings = [
         F.max(F.when(F.col("counter_name") == name, F.col("reading"))).alias(name)
@@ -88,11 +88,11 @@ def find_stalls(samples: DataFrame, least_seconds: int) -> DataFrame:
     # Walking backwards meets each stretch at its end, which is where its recovery shows.
     backwards = _readings(samples).withColumn("age", -F.col("at"))
     timeline = Timeline(backwards, WRITER, "age")
-    full = timeline.sliced(backwards).groupBy(*timeline.group, "age").agg(*readings)
+    full = backwards.groupBy(*WRITER, "age").agg(*readings)
     compared = timeline.walk(full.dropna(subset=COUNTER_NAMES), later=previous(*COUNTER_NAMES))
     is_end = ~F.col("later").eqNullSafe(F.struct(*COUNTER_NAMES))
     return (
-        timeline.walk(compared, stretch=running_sum(is_end.cast("int")))
+        timeline.walk(compared, stretch=running_max(F.when(is_end, F.col("age"))))
         .groupBy(*WRITER, "stretch")
         .agg(
             time_after(-F.max("age")).alias("stalled_from"),

@@ -1,8 +1,8 @@
 """Following links over any number of steps: keys that were changed, and runs that were resumed.
 
-Both take a number of passes that grows with the logarithm of the longest chain. Each pass is written
-to shared storage, so a lost executor repeats one pass at most. Its joins read stored tables of known
-size, which lets Spark broadcast the small ones and split a skewed partition of the large ones.
+Both take a number of passes that grows with the logarithm of the longest chain. Each pass is
+written to shared storage, so a lost executor repeats one pass at most. The joins read stored tables
+of known size, which lets Spark broadcast small ones and split the skewed partitions of large ones.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ def follow_parents(nodes: DataFrame, node: str, parent: str, weight: str) -> Dat
     """Follow each node up to its ``root``: the first node whose parent is null or not listed.
 
     The result has ``node``, ``weight``, ``root``, the number of ``steps``, and the ``path_weight``
-    of all nodes on the way, both ends included. The last three are null if the way runs in a circle.
+    of all nodes on the way, both ends included. The last three are null if it never ends.
 
     Each node holds a stretch of its path and appends the stretches of the nodes at its end, so the
     stretches grow fourfold in each pass.

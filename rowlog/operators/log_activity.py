@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowlog.functions import log_text
 from rowlog.functions.clock import MICROS_PER_SECOND, hour_start, micros_since
 from rowlog.operators.log_records import LINE_KEY, WRITER
-from rowlog.operators.timeline import Timeline, running_sum
+from rowlog.operators.timeline import Timeline, running_max
 
 VOLUME_KEY = ["print_identifier", "hour_start"]
 
@@ -32,19 +32,19 @@ def count_replays(lines: DataFrame) -> DataFrame:
     message = log_text.info_message(F.col("line"))
     events = lines.withColumn("message", message).select(
         *LINE_KEY,
-        log_text.is_open_notice(F.col("message")).eqNullSafe(True).cast("int").alias("opens"),
+        F.when(log_text.is_open_notice(F.col("message")), F.col("line_no")).alias("opening"),
         F.when(log_text.is_row_message(F.col("message")), F.col("message")).alias("row_message"),
     )
-    timeline = Timeline(lines, WRITER, "line_no")
     return (
-        timeline.walk(timeline.sliced(events).distinct(), life=running_sum(F.col("opens")))
+        Timeline(lines, WRITER, "line_no")
+        .walk(events, life=running_max(F.col("opening")))
         .groupBy(*WRITER, "row_message", "life")
-        .agg(F.sum("opens").alias("openings"), F.count("row_message").alias("row_lines"))
+        .agg(F.count("opening").alias("openings"), F.count("row_message").alias("row_lines"))
         .groupBy(*WRITER, "row_message")
         .agg(
             F.sum("openings").alias("openings"),
             F.sum("row_lines").alias("row_lines"),
-            F.min_by("row_lines", "life").alias("originals"),
+            F.min_by("row_lines", F.struct("life")).alias("originals"),
         )
         .groupBy(*WRITER)
         .agg(
@@ -59,7 +59,7 @@ def peak_rates(lines: DataFrame) -> DataFrame:
     """Each writer's ``row_lines``, and the most that it logged in any span of one second.
 
     Lines are counted by millisecond, and the spans that end in each minute are measured apart, with
-    the last second of the minute before. No window has more than 61,000 rows, however busy a writer.
+    the last second of the minute before. So no window has more than 61,000 rows.
     """
     at = F.col("at")
     counts = (
@@ -71,8 +71,10 @@ def peak_rates(lines: DataFrame) -> DataFrame:
     minutes = [time - F.pmod(time, _MICROS_PER_MINUTE) for time in (at, at + MICROS_PER_SECOND)]
     minute = Window.partitionBy(*WRITER, "minute").orderBy("at")
     # Two growing frames take one pass, whereas a sliding frame is summed anew for each row.
-    until_now = F.sum("lines").over(minute.rangeBetween(Window.unboundedPreceding, 0))
-    too_old = F.sum("lines").over(minute.rangeBetween(Window.unboundedPreceding, -MICROS_PER_SECOND))
+    until_now, too_old = (
+        F.sum("lines").over(minute.rangeBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, -MICROS_PER_SECOND)
+    )
     return (
         counts.withColumn("minute", F.explode(F.array_distinct(F.array(*minutes))))
         .withColumn("in_last_second", until_now - F.zeroifnull(too_old))

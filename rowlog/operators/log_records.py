@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowlog.functions import log_text
 from rowlog.functions.kinds import DELETE, INSERT, ROW_KIND, SEQ, UPDATE_AFTER
-from rowlog.operators.timeline import Timeline, running_sum
+from rowlog.operators.timeline import Timeline, running_max
 from rowlog.operators.upserts import replay_changelog
 from rowlog.storage import append_missing
 from rowlog.wording import FIELD_SEPARATOR, INFO, NULL_TEXT
@@ -24,24 +24,23 @@ LINE_KEY = [*WRITER, "line_no"]
 _WHOLE_NUMBER = r"-?\d{1,18}"
 
 
-def number_records(lines: DataFrame) -> DataFrame:
-    """Each distinct line with ``record_no``: how many records its file has opened up to there.
+def place_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line with ``opened_at``, the ``line_no`` at which its record starts, if any.
 
     A line that starts with a valid time opens a record, and other lines continue the one before.
     """
     lines = lines.select(*LINE_KEY, "line")
-    opens_record = log_text.time_of(F.col("line")).isNotNull().cast("int")
-    timeline = Timeline(lines, WRITER, "line_no")
-    numbered = timeline.walk(timeline.sliced(lines).distinct(), record_no=running_sum(opens_record))
-    return numbered.select(*lines.columns, "record_no")
+    opening = F.when(log_text.time_of(F.col("line")).isNotNull(), F.col("line_no"))
+    placed = Timeline(lines, WRITER, "line_no").walk(lines, opened_at=running_max(opening))
+    return placed.select(*lines.columns, "opened_at")
 
 
-def stray_lines(numbered: DataFrame) -> DataFrame:
+def stray_lines(placed: DataFrame) -> DataFrame:
     """The lines that belong to no record: null ones, and those before a file's first record."""
-    return numbered.where("line IS NULL OR record_no = 0").drop("record_no")
+    return placed.where("line IS NULL OR opened_at IS NULL").drop("opened_at")
 
 
-def assemble_records(numbered: DataFrame) -> DataFrame:
+def assemble_records(placed: DataFrame) -> DataFrame:
     """One row for each record, under the ``line_no`` of its opening line.
 
     ``level`` and ``message`` are null unless a known level follows the time. ``print_identifier``
@@ -51,14 +50,15 @@ def assemble_records(numbered: DataFrame) -> DataFrame:
     text, level = F.col("text"), F.col("level")
     info = F.when(level == INFO, F.col("message"))
     return (
-        numbered.where("line IS NOT NULL AND record_no > 0")
-        .groupBy(*WRITER, "record_no")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(lines_in_order, "\n").alias("text"))
+        placed.dropna(subset=["line", "opened_at"])
+        .groupBy(*WRITER, "opened_at")
+        .agg(F.array_join(lines_in_order, "\n").alias("text"))
+        .withColumnRenamed("opened_at", "line_no")
         .withColumns({"logged_at": log_text.time_of(text), "level": log_text.level_of(text)})
         .withColumn("message", log_text.message_of(text, level))
         .withColumn("print_identifier", log_text.identifier_of(info))
         .withColumn("row_kind", log_text.row_kind_of(info))
-        .drop("record_no", "text")
+        .drop("text")
     )
 
 
@@ -67,13 +67,13 @@ def archive_records(lines: DataFrame, archive_dir: str, quarantine_dir: str) ->
 
     Stray lines go to ``quarantine_dir``. Nothing is stored twice, so a run can be repeated.
     """
-    numbered = number_records(lines).persist()
+    placed = place_lines(lines).persist()
     try:
-        records = assemble_records(numbered).withColumn("day", F.col("logged_at").cast("date"))
-        archive = append_missing(records, archive_dir, LINE_KEY, partition="day")
-        append_missing(stray_lines(numbered), quarantine_dir, LINE_KEY)
+        records = assemble_records(placed).withColumn("day", F.col("logged_at").cast("date"))
+        archive = append_missing(records, archive_dir, LINE_KEY, partitions=["day"])
+        append_missing(stray_lines(placed), quarantine_dir, LINE_KEY)
     finally:
-        numbered.unpersist()
+        placed.unpersist()
     return archive
 
 
@@ -92,9 +92,10 @@ def rebuild_table(records: DataFrame, key: str, text: str, amount: str) -> DataF
         F.length(first) + len(FIELD_SEPARATOR) + 1,
         F.length(row) - F.length(first) - F.length(last) - 2 * len(FIELD_SEPARATOR),
     )
+    row_text = log_text.row_text_of(F.when(F.col("level") == INFO, F.col("message")))
     changes = (
-        records.where(F.col("level") == INFO)
-        .withColumn("row", log_text.row_text_of(F.col("message")))
+        # Behind a generator, the text is cut out once instead of again for each use in the filter.
+        records.select(*LINE_KEY, F.explode(F.array(row_text)).alias("row"))
         .where(row.rlike(log_text.whole(rf"(?:{kinds})\[{fields}\]")))
         .withColumn("first", F.substring_index(row, FIELD_SEPARATOR, 1))
         .withColumn("last", F.substring_index(row, FIELD_SEPARATOR, -1))

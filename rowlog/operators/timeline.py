@@ -8,22 +8,26 @@ every slice what came before it. All other keys take the plain window and nothin
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
-from itertools import groupby, pairwise
+from collections.abc import Callable, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rowlog.functions.columns import other_columns
+
 MIN_SLICE_ROWS_SETTING = "spark.rowlog.minSliceRows"
-SLICE = "_slice"
 
 _MIN_SLICE_ROWS = 50_000
 _SLICES_PER_PARTITION = 2
-_SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_SLICE = 16
 # This bounds the sample, the list of cuts and the broadcast summaries, however large the input is.
 _MAX_SLICES = 2**14
 
+_SLICE = "_slice"
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+
 
 class Fold(NamedTuple):
     """A window function that can be computed slice by slice.
@@ -33,12 +37,14 @@ class Fold(NamedTuple):
         summary: The aggregate that stands for a whole slice, given the order of the rows.
         across: What a slice needs to know about the others, as a window over the summaries.
         combine: The true result, from those of ``within`` and ``across``.
+        counts_copies: Whether copies would change the summary. If not, it needs no shuffle.
     """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
     across: Callable[[str, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    counts_copies: bool = False
 
 
 def previous(*fields: Column | str) -> Fold:
@@ -54,89 +60,118 @@ def previous(*fields: Column | str) -> Fold:
 
 def running_sum(term: Column) -> Fold:
     """The sum of a term that is never null, over the key's rows up to and including this one."""
-    start = Window.unboundedPreceding
     return Fold(
-        within=lambda rows: F.sum(term).over(rows.rowsBetween(start, Window.currentRow)),
+        within=lambda rows: F.sum(term).over(rows.rowsBetween(_START, Window.currentRow)),
         summary=lambda order: F.sum(term),
-        across=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(start, -1)),
+        across=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(_START, -1)),
         combine=lambda own, earlier: F.coalesce(own + earlier, own),
+        counts_copies=True,
+    )
+
+
+def running_max(value: Column) -> Fold:
+    """The largest value in the key's rows up to and including this one."""
+    return Fold(
+        within=lambda rows: F.max(value).over(rows.rowsBetween(_START, Window.currentRow)),
+        summary=lambda order: F.max(value),
+        across=lambda summary, slices: F.max(summary).over(slices.rowsBetween(_START, -1)),
+        combine=F.greatest,
     )
 
 
 def overall_max(value: Column) -> Fold:
     """The largest value in all rows of the key, earlier and later."""
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     return Fold(
-        within=lambda rows: F.max(value).over(rows.rowsBetween(*everything)),
+        within=lambda rows: F.max(value).over(rows.rowsBetween(_START, _END)),
         summary=lambda order: F.max(value),
-        across=lambda summary, slices: F.max(summary).over(slices.rowsBetween(*everything)),
+        across=lambda summary, slices: F.max(summary).over(slices.rowsBetween(_START, _END)),
         combine=F.greatest,
     )
 
 
 class Timeline:
-    """The order of each key's rows, and the places at which the hot keys are cut.
+    """The order of each key's rows, and the places at which the hot keys are cut::
 
-    The cuts come from a sample of ``rows``. They decide how evenly the work is spread and never
-    change a result, so the sample can be taken from a cheaper ancestor of the rows to be walked::
+        Timeline(samples, ["writer"], "tick").walk(samples, before=previous("reading"))
 
-        timeline = Timeline(samples, ["writer"], "tick")
-        unique = timeline.sliced(samples).distinct()
-        timeline.walk(unique, before=previous("reading"))
+    Rows that agree in their keys, position and ties are one step, and only one of them is walked.
 
     Args:
-        rows: The rows to sample.
+        rows: The rows to sample for the cuts. The cuts decide how evenly the work is spread and
+            never change a result, so these can be a cheaper ancestor of the rows to be walked.
         keys: The columns that name a history. Null is a key like any other.
         position: A whole-number column that orders a history. Nulls come first.
+        ties: Columns that order the steps at one position.
+        prefer: Columns that choose among the rows of a step, if they differ: the greatest wins.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], position: str):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        position: str,
+        ties: Sequence[str] = (),
+        prefer: Sequence[str] = (),
+    ):
         self._keys = list(keys)
-        self._position = position
+        self._step = [position, *ties]
+        self._order = [position, *ties, *prefer]
+        self._point = F.struct(
+            F.xxhash64(*keys).alias("key"),
+            F.coalesce(position, F.lit(-(2**63))).alias("position"),
+        )
         self._cuts = self._find_cuts(rows)
-        self.group = [*keys, SLICE] if self._cuts else self._keys
+        self._group = [*keys, _SLICE] if self._cuts else self._keys
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the columns of :attr:`group`, ready to have their copies merged.
+    def walk(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """One row for each step, with a column for each fold.
 
-        Usually they are shuffled at once, so that merging and walking share that one shuffle. If
-        copies of a single row could fill a slice, they are merged on the map side first.
+        If a key was cut, the column ``_slice`` is added too; a second walk then needs no shuffle.
         """
-        if not self._cuts:
-            return rows.repartition(*self.group)
-        rows = rows.withColumn(SLICE, self._slice_number())
-        has_pile = any(cut == following for cut, following in pairwise(self._cuts))
-        return rows if has_pile else rows.repartition(*self.group)
-
-    def walk(self, rows: DataFrame, ties: Sequence[Column] = (), **folds: Fold) -> DataFrame:
-        """Add a column for each fold to sliced rows. ``ties`` orders rows at the same position."""
-        order = [self._position, *ties]
-        window = Window.partitionBy(*self.group).orderBy(*order)
-        walked = rows.withColumns({name: fold.within(window) for name, fold in folds.items()})
+        steps = self._steps(rows)
+        window = Window.partitionBy(*self._group).orderBy(*self._order)
+        walked = steps.withColumns({name: fold.within(window) for name, fold in folds.items()})
         if not self._cuts:
             return walked
 
-        slices = Window.partitionBy(*self._keys).orderBy(SLICE)
-        summaries = [fold.summary(F.struct(*order)).alias(name) for name, fold in folds.items()]
-        known = [fold.across(name, slices).alias(name) for name, fold in folds.items()]
-        carried = (
-            rows.where(F.isnotnull(SLICE))
-            .groupBy(*self.group)
-            .agg(*summaries)
-            .select(F.struct(*self.group).alias("_group"), F.struct(*known).alias("_carried"))
-        )
+        # Keys are compared as well, because two of them can share a hash and with it their slices.
+        is_own = [F.col(_SLICE) == F.col("_for_slice"), F.struct(*self._keys) == F.col("_for_key")]
         combined = {
             name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()
         }
         return (
-            walked.join(F.broadcast(carried), F.struct(*self.group) == F.col("_group"), "left")
+            walked.join(F.broadcast(self._carried(rows, folds)), is_own, "left")
             .withColumns(combined)
-            .drop("_group", "_carried")
+            .drop("_for_slice", "_for_key", "_carried")
         )
 
-    def _point(self) -> Column:
-        position = F.coalesce(F.col(self._position).cast("long"), F.lit(-(2**63)))
-        return F.struct(F.xxhash64(*self._keys).alias("key"), position.alias("position"))
+    def _steps(self, rows: DataFrame) -> DataFrame:
+        if len(set(self._cuts)) < len(self._cuts):
+            # The rows of one step fill a slice, so they are merged before they are shuffled.
+            best = F.max_by(F.struct(*other_columns(rows)), F.struct(*self._order)).alias("_row")
+            rows = rows.groupBy(*self._keys, *self._step).agg(best).select("_row.*")
+        step = F.struct(*self._step)
+        window = Window.partitionBy(*self._group).orderBy(*self._order)
+        is_best = ~F.lead(step).over(window).eqNullSafe(step)
+        return self._sliced(rows).withColumn("_is_best", is_best).where("_is_best").drop("_is_best")
+
+    def _carried(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        """For each slice of a hot key, what it needs to know about the key's other slices."""
+        hot = rows.where(self._is_hot(self._point))
+        counts_copies = any(fold.counts_copies for fold in folds.values())
+        order = F.struct(*self._order)
+        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        known = [fold.across(name, slices).alias(name) for name, fold in folds.items()]
+        return (
+            (self._steps(hot) if counts_copies else self._sliced(hot))
+            .groupBy(*self._group)
+            .agg(*[fold.summary(order).alias(name) for name, fold in folds.items()])
+            .select(
+                F.col(_SLICE).alias("_for_slice"),
+                F.struct(*self._keys).alias("_for_key"),
+                F.struct(*known).alias("_carried"),
+            )
+        )
 
     def _find_cuts(self, rows: DataFrame) -> list[tuple[int, int]]:
         """Evenly spaced points in each history that is longer than a slice, in ascending order."""
@@ -151,25 +186,30 @@ class Timeline:
         )
         slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
         slice_rows = max(least_rows, total_rows // slices)
-        step = min(_SAMPLES_PER_SLICE, slice_rows)
-        points = rows.select(self._point().alias("point")).select("point.*")
-        sample = sorted(map(tuple, points.sample(step / slice_rows, seed=0).collect()))
+        spacing = min(_SAMPLES_PER_SLICE, slice_rows)
+        points = rows.sample(spacing / slice_rows, seed=0).select(self._point.alias("point"))
+        sample = sorted(map(tuple, points.select("point.*").collect()))
 
         cuts = []
         for _, history in groupby(sample, key=lambda point: point[0]):
-            cuts += list(history)[step::step]
+            cuts += list(history)[spacing::spacing]
         return cuts
 
-    def _slice_number(self) -> Column:
-        """The number of cuts up to a hot key's row, by binary search; null for other keys."""
+    def _is_hot(self, point: Column) -> Column:
+        return point["key"].isin(*{key for key, _ in self._cuts})
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Number each row of a hot key by the cuts up to it, which a binary search counts."""
+        if not self._cuts or _SLICE in rows.columns:
+            return rows
         listed = json.dumps([{"key": key, "position": position} for key, position in self._cuts])
         cuts = F.from_json(F.lit(listed), "array<struct<key: bigint, position: bigint>>")
         strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
-        point = self._point()
+        point = F.col("_point")
 
         def advance(passed: Column, stride: Column) -> Column:
             further = passed + stride
             return F.when(F.get(cuts, further - 1) <= point, further).otherwise(passed)
 
-        is_hot = point["key"].isin(*{key for key, _ in self._cuts})
-        return F.when(is_hot, F.aggregate(F.lit(strides), F.lit(0), advance))
+        number = F.when(self._is_hot(point), F.aggregate(F.lit(strides), F.lit(0), advance))
+        return rows.withColumn("_point", self._point).withColumn(_SLICE, number).drop("_point")

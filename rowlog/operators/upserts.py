@@ -99,23 +99,15 @@ def expand_upserts(
             changes themselves. A row whose ``_seq`` is not above theirs is stale and is ignored.
     """
     new = F.when(~F.col(DELETED), F.struct(*value_columns(upserts, keys)))
-    rows = upserts.withColumn("_applied", F.lit(False))
-    if applied is not None:
-        rows = rows.unionByName(applied.withColumn("_applied", F.lit(True)))
-
-    timeline = Timeline(rows, keys, SEQ)
-    steps = (
-        timeline.sliced(rows)
-        .groupBy(*timeline.group, SEQ)
-        .agg(
-            F.max_by(new, F.struct("_applied", PRIORITY)).alias(NEW),
-            F.max("_applied").alias("_applied"),
-        )
-    )
+    before = previous(new.alias("row"))
     if applied is None:
-        steps = timeline.walk(steps, _before=previous(NEW))
+        steps = Timeline(upserts, keys, SEQ, prefer=[PRIORITY]).walk(upserts, _before=before)
     else:
-        applied_seq = overall_max(F.expr(f"if(_applied, {SEQ}, NULL)"))
-        steps = timeline.walk(steps, _before=previous(NEW), _applied_seq=applied_seq)
-        steps = steps.where(f"NOT _applied AND coalesce({SEQ} > _applied_seq, true)")
-    return to_changes(steps.withColumn(OLD, F.col(f"_before.{NEW}")), [*keys, SEQ])
+        rows = upserts.withColumn("_applied", F.lit(False))
+        rows = rows.unionByName(applied.withColumn("_applied", F.lit(True)))
+        steps = (
+            Timeline(rows, keys, SEQ, prefer=["_applied", PRIORITY])
+            .walk(rows, _before=before, _floor=overall_max(F.expr(f"if(_applied, {SEQ}, NULL)")))
+            .where(f"NOT _applied AND coalesce({SEQ} > _floor, true)")
+        )
+    return to_changes(steps.withColumns({OLD: F.col("_before.row"), NEW: new}), [*keys, SEQ])

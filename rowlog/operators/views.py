@@ -53,13 +53,9 @@ def running_totals(changelog: DataFrame, groups: Sequence[str], amount: str) ->
     """
     changes = changelog.where(is_known_kind()).select(*groups, SEQ, ROW_KIND, amount)
     step, signed_amount = sign(), sign() * F.coalesce(amount, F.lit(0))
-    timeline = Timeline(changes, groups, SEQ)
-    totals = timeline.walk(
-        timeline.sliced(changes).distinct(),
-        ties=[kind_rank()],
-        _n=running_sum(step),
-        _total=running_sum(signed_amount),
-    )
+    changes = changes.withColumn("_rank", kind_rank())
+    timeline = Timeline(changes, groups, SEQ, ties=["_rank"])
+    totals = timeline.walk(changes, _n=running_sum(step), _total=running_sum(signed_amount))
 
     def view_row(n: Column, total: Column) -> Column:
         return F.when(n > 0, F.struct(*groups, n.alias("n"), total.alias("total")))

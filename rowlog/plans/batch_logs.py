@@ -160,11 +160,11 @@ def log_json_feed(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     logged = read_row_messages(spark, log_dir).selectExpr("bigint(tag) AS msg_id", "message")
     quarantined = spark.read.schema(messages.schema).parquet(quarantine_dir)
-    outcome = "CASE WHEN is_bad THEN 'quarantined' WHEN message IS NULL THEN 'dropped' ELSE 'logged'"
+    outcome = F.when(F.col("is_bad"), "quarantined").when(F.isnotnull("message"), "logged")
     return (
         messages.join(logged, "msg_id", "left")
         .join(quarantined.selectExpr("msg_id", "true AS is_bad"), "msg_id", "left")
-        .selectExpr("msg_id", f"{outcome} END AS outcome", "message")
+        .select("msg_id", outcome.otherwise("dropped").alias("outcome"), "message")
     )
 
 
@@ -183,9 +183,10 @@ def muted_write(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     folder = output_folder(spark, output_dir)
     summaries = []
     for table in ("stock_changelog", "lineitem"):
-        options = SinkOptions(all_changelog_mode=True, mute_output=True, log_dir=f"{folder}/{table}")
+        log_dir = f"{folder}/{table}"
+        options = SinkOptions(all_changelog_mode=True, mute_output=True, log_dir=log_dir)
         report = write_log(read_table(spark, data_dir, table), options)
-        summary = _summary(spark, report, options.log_dir).drop("message_bytes")
+        summary = _summary(spark, report, log_dir).drop("message_bytes")
         summaries.append(summary.select(F.lit(table).alias("source_table"), "*"))
     return reduce(lambda one, other: one.union(other), summaries)
 

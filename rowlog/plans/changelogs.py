@@ -33,7 +33,9 @@ def changelog_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_changelog(changes, ARTICLE, within=["batch_no"])
 
 
-def changelog_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def changelog_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the stock table that its changes add up to, and return it."""
     table_dir = output_folder(spark, output_dir)
     changes = stock_changes(spark, data_dir, "id", "name", "qty", "depot")

@@ -75,7 +75,9 @@ _DUMP_TRANSITIONS = """
 SNAPSHOT_DIFF_CHANGELOG = changes(_DUMP_TRANSITIONS, "taken_on, id", "name", "qty", "depot")
 
 CHANGELOG_AUDIT = f"""
-    WITH stock AS (SELECT _seq, _row_kind, id, count(*) AS copies FROM stock_changelog GROUP BY ALL),
+    WITH stock AS (
+        SELECT _seq, _row_kind, id, count(*) AS copies FROM stock_changelog GROUP BY ALL
+    ),
     walked AS (
         SELECT *, lag({IS_ADDITION}, 1, false) OVER history AS was_live,
                lag((name, qty, depot)) OVER history AS old_values
@@ -177,7 +179,9 @@ KEY_CHANGE_LINEAGE = f"""
         UNION
         SELECT reach.id, links.other_id FROM reach JOIN links ON links.id = reach.reached
     ),
-    members AS (SELECT id, min(reached) AS lineage_id, count(*) AS lineage_ids FROM reach GROUP BY id),
+    members AS (
+        SELECT id, min(reached) AS lineage_id, count(*) AS lineage_ids FROM reach GROUP BY id
+    ),
     counted AS (
         SELECT lineage_id, count(DISTINCT _seq) AS key_changes
         FROM links JOIN members USING (id) GROUP BY lineage_id

@@ -31,7 +31,7 @@ _NESTED = ("readings", "tags", "place", "boxes")
 
 
 def format_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log message of each typed row's scalar columns, with its days of waiting as an interval."""
+    """The log message of each typed row's scalar columns, with ``wait_days`` as an interval."""
     rows = read_table(spark, data_dir, "typed_rows").select("row_id", *_SCALARS)
     rows = rows.withColumn("wait_days", days_as_interval_text(F.col("wait_days")))
     return format_rows(rows, "types", keep=["row_id"])

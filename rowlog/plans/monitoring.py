@@ -50,8 +50,8 @@ def log_records_archive(
 
 def log_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known rows of the logged tables, recovered from each writer's log text alone."""
-    numbered = log_records.number_records(read_table(spark, data_dir, "worker_logs"))
-    return log_records.rebuild_table(log_records.assemble_records(numbered), "id", "name", "qty")
+    placed = log_records.place_lines(read_table(spark, data_dir, "worker_logs"))
+    return log_records.rebuild_table(log_records.assemble_records(placed), "id", "name", "qty")
 
 
 def log_replay_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,8 @@ def writer_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def writer_stalls(spark: SparkSession, data_dir: str, least_seconds: int = 300) -> DataFrame:
     """The periods in which a running writer took no rows."""
-    return counter_samples.find_stalls(read_table(spark, data_dir, "counter_samples"), least_seconds)
+    samples = read_table(spark, data_dir, "counter_samples")
+    return counter_samples.find_stalls(samples, least_seconds)
 
 
 def run_restart_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

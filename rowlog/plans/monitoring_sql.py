@@ -139,8 +139,8 @@ LOG_TABLE_REBUILD = rf"""
         ) AS found
         FROM ({_RECORDS})
     )
-    SELECT run_id, writer_no, try_cast(found.id AS BIGINT) AS id, nullif(found.name, 'null') AS name,
-           try_cast(found.qty AS BIGINT) AS qty, line_no
+    SELECT run_id, writer_no, try_cast(found.id AS BIGINT) AS id,
+           nullif(found.name, 'null') AS name, try_cast(found.qty AS BIGINT) AS qty, line_no
     FROM parsed WHERE found.kind <> ''
     QUALIFY row_number() OVER (PARTITION BY run_id, writer_no, id ORDER BY line_no DESC) = 1
         AND found.kind <> '-D'
@@ -182,7 +182,9 @@ COUNTER_LOG_RECONCILE = f"""
     WITH lines AS ({_LINES}),
     slots AS (
         SELECT *, unnest(['+I', '-U', '+U', '-D']) AS row_kind
-        FROM (SELECT run_id, writer_no FROM counter_samples UNION SELECT run_id, writer_no FROM lines)
+        FROM (
+            SELECT run_id, writer_no FROM counter_samples UNION SELECT run_id, writer_no FROM lines
+        )
     ),
     gained AS (SELECT run_id, writer_no, row_kind, sum(gain) AS gains FROM ({_GAINS}) GROUP BY ALL),
     found AS (

@@ -41,14 +41,15 @@ def changelog_expand_stream(
     replay, upserts = by_delivery(shelf_upserts(spark, data_dir, "batch_no", "id", "name", "qty"))
     state_dir = scratch_folder(spark, "state")
     for last in (stop_after, math.inf):
-        replay.run(upserts, ExpandUpserts(upserts, ARTICLE, state_dir, changes.append), through=last)
+        expand = ExpandUpserts(upserts, ARTICLE, state_dir, changes.append)
+        replay.run(upserts, expand, through=last)
     return changes.read().drop("batch_id")
 
 
 def changelog_expand_expiry_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, idle_batches: int = 3
 ) -> DataFrame:
-    """Append the changelog of the shelf upserts to a table, forgetting idle ids; return the table."""
+    """Append the changelog of the shelf upserts to a table, forgetting idle ids; return it."""
     changes = AppendTable(spark, output_folder(spark, output_dir), _SHELF_CHANGES)
     replay, upserts = by_delivery(shelf_upserts(spark, data_dir, "batch_no", "id", "name", "qty"))
     state_dir = scratch_folder(spark, "state")
@@ -59,7 +60,7 @@ def changelog_expand_expiry_stream(
 def log_upsert_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 4
 ) -> DataFrame:
-    """Log the shelf upserts as inserts, updates and deletes across a restart; return the messages."""
+    """Log the shelf upserts as inserts, updates and deletes, in two runs; return the log."""
     options = SinkOptions("shelf", log_dir=output_folder(spark, output_dir))
     replay, upserts = by_delivery(shelf_upserts(spark, data_dir, "batch_no", "id", "name", "qty"))
     state_dir = scratch_folder(spark, "state")
@@ -86,7 +87,7 @@ def log_aggregate_changelog_stream(
 def join_changelog_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the changelog of each shelf article's shelf and stock quantity to a table; return it."""
+    """Store the changelog of each shelf article's quantities on shelf and in stock; return it."""
     changes = AppendTable(spark, output_folder(spark, output_dir), _JOIN_CHANGES)
     replay = Replay(
         F.col("batch_no"),

@@ -43,7 +43,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str
+) -> DataFrame:
     """A few rows that are already in memory, such as the counters of finished writes."""
     fields = as_schema(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)

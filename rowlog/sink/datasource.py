@@ -23,7 +23,7 @@ from rowlog.functions.kinds import INSERT, METADATA, ROW_KIND, TAG, UPDATE_BEFOR
 from rowlog.sink.arrow_render import renderer, row_messages
 from rowlog.options import CONNECTOR, SinkOptions
 from rowlog.sink.outputs import publish, to_executor_log, to_hidden_file
-from rowlog.sink.records import WriteReport
+from rowlog.sink.records import WriteReport, partition_folder
 from rowlog.sink.writer import Writer
 
 # Keys that Spark adds to the options of a stream.
@@ -72,17 +72,23 @@ class _Write:
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
         task = TaskContext.get()
-        micro_batch = task.getLocalProperty("streaming.sql.batchId")
-        batch_id = None if micro_batch is None else int(micro_batch)
-        writer = Writer(self._options, self._run_id, batch_id, task.partitionId())
+        writer = Writer(self._options, task.partitionId())
         records = writer.records(map(self._accepted, iterator))
         hidden_file = None
         if self._options.log_dir is None:
             to_executor_log(records)
         else:
-            hidden_file = to_hidden_file(records, self._options.log_dir)
+            hidden_file = to_hidden_file(records, self._folder(task))
         return _Written(writer.report.as_dict(), hidden_file)
 
+    def _folder(self, task: TaskContext) -> str:
+        batch_id = task.getLocalProperty("streaming.sql.batchId")
+        if batch_id is None:
+            return partition_folder(self._options.log_dir, self._run_id, 0)
+        # Spark plans each micro-batch anew, and runs all of them in a job group named for the run.
+        run_id = task.getLocalProperty("spark.jobGroup.id")
+        return partition_folder(self._options.log_dir, run_id, int(batch_id))
+
     def _accepted(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """The rows that the changelog mode lets in, in the form that a writer takes."""
         kinds = _text_column(rows, ROW_KIND, INSERT)
@@ -98,8 +104,7 @@ class _Write:
 
     def _finish(self, messages: list[_Written], what: str) -> None:
         """Spark passes one attempt of each task, so a retried task is in the log folder once."""
-        if self._options.log_dir is not None:
-            publish(self._options.log_dir, [message.hidden_file for message in messages])
+        publish([message.hidden_file for message in messages if message.hidden_file])
         reports = [WriteReport.from_dict(message.figures) for message in messages]
         identifier = self._options.print_identifier
         print(f"{CONNECTOR} {identifier!r} {what}: {sum(reports, WriteReport())}", file=sys.stderr)

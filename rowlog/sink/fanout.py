@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from rowlog.functions.columns import unique_names
 from rowlog.options import SinkOptions
 from rowlog.sink import planned
-from rowlog.sink.records import WriteReport
+from rowlog.sink.records import FILE_OPTIONS, WriteReport
 from rowlog.sink.write import write_log
-from rowlog.storage import FileSystem
+from rowlog.storage import FileSystem, write_partitioned
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,7 @@ def _write_together(
         .select("writer_no", F.posexplode("entries").alias("sink", "entry"))
         .withColumn("sink", F.lit(list(routes))[F.col("sink")])
     )
-    records = planned.as_records(by_sink, uuid.uuid4().hex, batch_id=None)
-    records.write.mode("append").partitionBy("sink").parquet(folder)
+    run = {"run_id": F.lit(uuid.uuid4().hex), "batch_id": F.lit(0)}
+    records = planned.as_records(by_sink).withColumns(run)
+    write_partitioned(records, folder, ["sink", *run], FILE_OPTIONS)
     return dict(zip(routes, map(WriteReport.from_dict, observation.get["reports"])))

@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -51,26 +52,28 @@ def write_as_text(records: pa.RecordBatch, log: BinaryIO) -> None:
 
 
 def to_hidden_file(records: Iterable[pa.RecordBatch], folder: str) -> str:
-    """Write the records to a new file in ``folder`` that readers skip, and return its name."""
-    files, folder = _resolve(folder)
-    files.create_dir(folder)
+    """Write the records to a new file in ``folder`` that readers skip, and return its path."""
+    files, resolved = _resolve(folder)
+    files.create_dir(resolved)
     name = f"{_HIDDEN}part-{uuid.uuid4().hex}.parquet"
     schema = to_arrow_schema(RECORD_SCHEMA)
-    with pq.ParquetWriter(f"{folder}/{name}", schema, filesystem=files) as file:
+    with pq.ParquetWriter(f"{resolved}/{name}", schema, filesystem=files) as file:
         for row_group in in_chunks(records):
             file.write_table(row_group)
-    return name
+    return f"{folder}/{name}"
 
 
-def publish(folder: str, hidden_names: Iterable[str]) -> None:
+def publish(hidden_files: Iterable[str]) -> None:
     """Make files of :func:`to_hidden_file` part of the log."""
-    files, folder = _resolve(folder)
+    resolve = cache(_resolve)
 
-    def reveal(name: str) -> None:
-        files.move(f"{folder}/{name}", f"{folder}/{name.removeprefix(_HIDDEN)}")
+    def reveal(path: str) -> None:
+        folder, _, name = path.rpartition("/")
+        files, resolved = resolve(folder)
+        files.move(f"{resolved}/{name}", f"{resolved}/{name.removeprefix(_HIDDEN)}")
 
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(reveal, hidden_names))
+        list(pool.map(reveal, hidden_files))
 
 
 def _resolve(folder: str) -> tuple[FileSystem, str]:

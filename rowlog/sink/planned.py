@@ -54,26 +54,21 @@ def entry_of(schema: T.StructType, options: SinkOptions, taken: Column) -> Colum
         gives_entry = F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS) == 0
         record_type, message, tag = NOTICE, F.lit(MUTE_NOTICE), F.lit(None).cast("string")
     else:
-        gives_entry = taken
-        record_type, message, tag = ROW, row_message(schema, options.print_identifier), tag_of(schema)
+        gives_entry, record_type = taken, ROW
+        message, tag = row_message(schema, options.print_identifier), tag_of(schema)
     entry = F.struct(
         F.lit(record_type).alias("record_type"), message.alias("message"), tag.alias("tag")
     )
     return F.when(gives_entry, entry)
 
 
-def as_records(entries: DataFrame, run_id: str, batch_id: int | None) -> DataFrame:
-    """Log records from rows with ``writer_no`` and ``entry``. Their time is the write's start."""
-    return (
-        entries.where("entry IS NOT NULL")
-        .select(
-            "*",
-            "entry.*",
-            F.lit(run_id).alias("run_id"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.monotonically_increasing_id().alias("record_no"),
-            F.current_timestamp().alias("logged_at"),
-            F.lit(INFO).alias("level"),
-        )
-        .drop("entry")
+def as_records(entries: DataFrame) -> DataFrame:
+    """Log records from rows with a ``writer_no`` and an ``entry``."""
+    return entries.where("entry IS NOT NULL").selectExpr(
+        "* EXCEPT (entry)",
+        "entry.*",
+        "monotonically_increasing_id() AS record_no",
+        # current_timestamp would give every record the time at which the query began.
+        "timestamp_millis(bigint(reflect('java.lang.System', 'currentTimeMillis'))) AS logged_at",
+        f"'{INFO}' AS level",
     )

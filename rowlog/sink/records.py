@@ -1,4 +1,8 @@
-"""What a write leaves behind: the records of its log, and a report of its counters."""
+"""What a write leaves behind: the records of its log, and a report of its counters.
+
+A log folder is a Parquet table of records that is partitioned by ``run_id`` and ``batch_id``. So
+several jobs can share one log, and a reader can pick a run without opening the others.
+"""
 
 from __future__ import annotations
 
@@ -16,10 +20,9 @@ NOTICE = "notice"
 ROW = "row"
 CLOSING = "closing"
 
+PARTITION_SCHEMA = T.StructType().add("run_id", T.StringType()).add("batch_id", T.LongType())
 RECORD_SCHEMA = (
     T.StructType()
-    .add("run_id", T.StringType())
-    .add("batch_id", T.LongType())
     .add("writer_no", T.IntegerType())
     .add("record_no", T.LongType())
     .add("logged_at", T.TimestampType())
@@ -33,6 +36,12 @@ RECORD_SCHEMA = (
         T.StructType([T.StructField(name, T.LongType()) for name in ("rows", *COUNTER_NAMES)]),
     )
 )
+# Messages and record numbers hardly repeat, so building a dictionary for them is wasted work.
+FILE_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in ("message", "record_no")}
+
+
+def partition_folder(log_dir: str, run_id: str, batch_id: int) -> str:
+    return f"{log_dir}/run_id={run_id}/batch_id={batch_id}"
 
 
 @dataclass(frozen=True)

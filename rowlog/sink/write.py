@@ -7,6 +7,7 @@ be paced, to be counted per writer, or to reach the executor's log.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -22,7 +23,7 @@ from rowlog.functions.render import row_message
 from rowlog.options import SinkOptions
 from rowlog.sink import planned
 from rowlog.sink.outputs import to_executor_log
-from rowlog.sink.records import RECORD_SCHEMA, WriteReport
+from rowlog.sink.records import FILE_OPTIONS, RECORD_SCHEMA, WriteReport, partition_folder
 from rowlog.sink.writer import Writer
 
 
@@ -54,7 +55,7 @@ class LogSink:
         writers: The number of parallel writers. By default each partition has one.
         per_writer: Have each writer open its log, and close it with its own counters and running
             time. Paced writers and writers to the executor's log always do.
-        run_id: The name of this run in the records; a random one by default.
+        run_id: The name of this run in the log folder; a random one by default.
 
     Attributes:
         totals: The counters of all writes of this run. Any thread can read them at any time.
@@ -72,7 +73,10 @@ class LogSink:
     ):
         schema = as_schema(schema)
         self.run_id = run_id or uuid.uuid4().hex
+        if not re.fullmatch(r"[\w.-]+", self.run_id):
+            raise ValueError(f"run_id {run_id!r} cannot be part of a folder's name")
         self.totals = WriteReport()
+        self._next_batch_id = 0
         self._declared = schema.simpleString()
         self._options = options
         self._keys = list(keys)
@@ -92,7 +96,12 @@ class LogSink:
             self._content = [planned.entry_of(schema, options, F.lit(True)).alias("entry")]
 
     def write(self, df: DataFrame, batch_id: int | None = None) -> WriteReport:
-        """Log the rows of ``df`` and return the counters of this write, summed over its writers."""
+        """Log the rows of ``df`` and return the counters of this write, summed over its writers.
+
+        Without a ``batch_id``, the writes of a run are numbered from 0.
+        """
+        batch_id = self._next_batch_id if batch_id is None else batch_id
+        self._next_batch_id = batch_id + 1
         if df.schema.simpleString() != self._declared:
             raise ValueError(f"the sink takes {self._declared}, not {df.schema.simpleString()}")
         rows, writer_no = self._distributed(df.toDF(*self._names).where(self._accepts))
@@ -101,15 +110,14 @@ class LogSink:
         rows = rows.observe(observation, *self._figures)
 
         if self._uses_python:
-            records = _writer_records(rows.select(self._content), self._options, self.run_id, batch_id)
+            records = _writer_records(rows.select(self._content), self._options)
         else:
-            entries = rows.select(writer_no.alias("writer_no"), *self._content)
-            records = planned.as_records(entries, self.run_id, batch_id)
+            records = planned.as_records(rows.select(writer_no.alias("writer_no"), *self._content))
         if self._options.log_dir is None:
             records.write.format("noop").mode("append").save()
         else:
-            # A folder for each write lets several jobs share one log without sharing a commit.
-            records.write.parquet(f"{self._options.log_dir}/write-{uuid.uuid4().hex}")
+            folder = partition_folder(self._options.log_dir, self.run_id, batch_id)
+            records.write.mode("append").options(**FILE_OPTIONS).parquet(folder)
 
         report = WriteReport.from_dict(observation.get["report"])
         self.totals += report
@@ -154,13 +162,11 @@ def _writer_input(schema: StructType, options: SinkOptions) -> list[Column]:
     return [kind, message.alias("message"), planned.tag_of(schema).alias("tag")]
 
 
-def _writer_records(
-    rows: DataFrame, options: SinkOptions, run_id: str, batch_id: int | None
-) -> DataFrame:
+def _writer_records(rows: DataFrame, options: SinkOptions) -> DataFrame:
     """The records that a :class:`Writer` in each task makes; none if it logs them itself."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = Writer(options, run_id, batch_id, TaskContext.get().partitionId())
+        writer = Writer(options, TaskContext.get().partitionId())
         if options.log_dir is None:
             to_executor_log(writer.records(batches))
         else:

@@ -1,4 +1,4 @@
-"""One parallel writer, for the work that has no SQL form: waiting, and reading a clock.
+"""One parallel writer, for the work that has no SQL form: waiting, and acting at a task's end.
 
 It runs inside a task and handles Arrow batches, never single rows.
 """
@@ -46,18 +46,18 @@ def paced(
 class Writer:
     """Turns the rows of one task into log records: paces, then counts, then logs."""
 
-    def __init__(self, options: SinkOptions, run_id: str, batch_id: int | None, writer_no: int):
+    def __init__(self, options: SinkOptions, writer_no: int):
         self.report = WriteReport()
         self._options = options
-        self._identity = {"run_id": run_id, "batch_id": batch_id, "writer_no": writer_no}
+        self._writer_no = writer_no
         self._schema = to_arrow_schema(RECORD_SCHEMA)
         self._started_at = time.monotonic()
         self._next_record_no = 1
 
     def records(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The log for batches with ``kind`` and, unless muted, ``message`` and ``tag``."""
-        writer_no, rate = self._identity["writer_no"], self._options.records_per_second
-        yield self._stamped(OPENING, pa.array([OPEN_NOTICE.format(writer_no)]))
+        rate = self._options.records_per_second
+        yield self._stamped(OPENING, pa.array([OPEN_NOTICE.format(self._writer_no)]))
         if self._options.rate_limited:
             yield self._stamped(NOTICE, pa.array([RATE_NOTICE.format(rate)]))
             batches = paced(batches, rate)
@@ -69,14 +69,14 @@ class Writer:
             if not self._options.mute_output:
                 yield self._stamped(ROW, batch["message"], tag=batch["tag"])
 
-        closing = pa.array([CLOSE_NOTICE.format(writer_no, self.report)])
+        closing = pa.array([CLOSE_NOTICE.format(self._writer_no, self.report)])
         yield self._stamped(CLOSING, closing, counters=self.report.as_dict())
 
     def _stamped(self, record_type: str, messages: pa.Array, **more: object) -> pa.RecordBatch:
         size, first = len(messages), self._next_record_no
         self._next_record_no += size
         values = {
-            **self._identity,
+            "writer_no": self._writer_no,
             "record_no": pc.cumulative_sum(pa.repeat(1, size), start=first - 1),
             "logged_at": datetime.now(timezone.utc),
             "elapsed_seconds": time.monotonic() - self._started_at,

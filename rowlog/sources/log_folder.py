@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowlog.sink.records import CLOSING, RECORD_SCHEMA, ROW
+from rowlog.sink.records import CLOSING, PARTITION_SCHEMA, RECORD_SCHEMA, ROW
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -13,7 +14,7 @@ def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
 
     A writer is one ``run_id``, ``batch_id`` and ``writer_no``; ``record_no`` rises along its log.
     """
-    return spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(log_dir)
+    return spark.read.schema(StructType([*RECORD_SCHEMA, *PARTITION_SCHEMA])).parquet(log_dir)
 
 
 def read_row_messages(spark: SparkSession, log_dir: str) -> DataFrame:

@@ -8,14 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowlog.session import session_settings
-from rowlog.storage import FileSystem, scratch_folder
+from rowlog.storage import FileSystem, scratch_folder, write_partitioned
 from rowlog.streaming.tables import BatchHandler
 
 _DELIVERY = "delivery_"
+_FILES_PER_CORE = 8
+_LEAST_ROWS_PER_FILE = 40_000
 _INPUT_BYTES_PER_PARTITION = 16 * 2**20
-_RENAME_BASED_CHECKPOINTS = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+_STATE_ON_DISK_ABOVE_BYTES = 2**30
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a local disk, the default starts several processes for every file that it renames.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 class Replay:
@@ -41,7 +53,8 @@ class Replay:
         number = F.coalesce(delivery.cast("long"), F.raise_error("a row belongs to no delivery"))
         for name, table in tables.items():
             staged = f"{self._folder}/staged/{name}"
-            table.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY).parquet(staged)
+            options = {"maxRecordsPerFile": str(_rows_per_file(table))}
+            write_partitioned(table.withColumn(_DELIVERY, number), staged, [_DELIVERY], options)
             self._files.make_folder(self._inbox(name))
             for child in self._files.names_in(staged):
                 if child.startswith(_DELIVERY):
@@ -102,8 +115,17 @@ class Replay:
             self._spark.sparkContext.defaultParallelism,
         )
         configured = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        settings = {"spark.sql.shuffle.partitions": str(min(partitions, configured))}
-        if self._files.is_local:
-            # On a local disk the default starts several processes for every file that it renames.
-            settings["spark.sql.streaming.checkpointFileManagerClass"] = _RENAME_BASED_CHECKPOINTS
-        return settings
+        defaults = {
+            **(_STATE_ON_DISK if input_bytes > _STATE_ON_DISK_ABOVE_BYTES else {}),
+            **(_LOCAL_CHECKPOINTS if self._files.is_local else {}),
+        }
+        return {
+            "spark.sql.shuffle.partitions": str(min(partitions, configured)),
+            **{key: self._spark.conf.get(key, default) for key, default in defaults.items()},
+        }
+
+
+def _rows_per_file(table: DataFrame) -> int:
+    """A limit that gives a delivery several files even if a single task writes all of it."""
+    files = _FILES_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
+    return max(table.count() // files, _LEAST_ROWS_PER_FILE)

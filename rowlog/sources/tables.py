@@ -42,12 +42,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def parallelism_for(scan: DataFrame) -> int:
-    """A number of tasks that grows with a scanned table and leaves no core idle."""
-    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
-
-
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than there are cores. Large scans stay as they are."""
+    """Spread a scan that has fewer partitions than there are cores; leave a larger one alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rowlog.session import session_settings
+
+_OPEN_FILES_PER_TASK = 16
+
 
 class FileSystem:
     """The Hadoop file system that holds ``path``, reached with the session's credentials."""
@@ -102,14 +106,23 @@ def materialize_and_count(df: DataFrame, where: Column | None = None) -> tuple[D
     return table, observation.get["rows"]
 
 
+def write_partitioned(
+    df: DataFrame, folder: str, partitions: Sequence[str], options: Mapping[str, str] | None = None
+) -> None:
+    """Append to a partitioned Parquet table. A task sorts its rows only if it meets many values."""
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK)}
+    writer = df.write.mode("append").options(**(options or {})).partitionBy(*partitions)
+    with session_settings(df.sparkSession, settings):
+        writer.parquet(folder)
+
+
 def append_missing(
-    rows: DataFrame, folder: str, keys: Sequence[str], partition: str | None = None
+    rows: DataFrame, folder: str, keys: Sequence[str], partitions: Sequence[str] = ()
 ) -> DataFrame:
     """Add the rows whose keys the Parquet table in ``folder`` lacks, and return the whole table."""
     spark = rows.sparkSession
     reader = spark.read.schema(rows.schema)
-    partitions = [] if partition is None else [partition]
     if FileSystem(spark, folder).names_in(folder):
         rows = rows.join(reader.parquet(folder), list(keys), "left_anti")
-    rows.write.mode("append").partitionBy(*partitions).parquet(folder)
+    write_partitioned(rows, folder, partitions)
     return reader.parquet(folder)

@@ -9,14 +9,16 @@ folder belongs to one stream and its checkpoint.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowlog.functions.columns import other_columns
 from rowlog.operators.changelog import NEW, OLD, to_real_changes
 from rowlog.operators.upserts import DELETED, PRIORITY, expand_upserts, latest_upserts, live_rows
-from rowlog.streaming.tables import BatchHandler, KeyedTable
+from rowlog.streaming.tables import BatchHandler, KeyedTable, with_keys_of
 
 
 class ExpandUpserts:
@@ -49,12 +51,17 @@ class ExpandUpserts:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh = _first_come_first(batch, batch_id)
         applied = self._state.lookup(fresh, batch_id)
-        self._emit(expand_upserts(fresh, self._keys, applied), batch_id)
+        # A micro-batch reads only earlier ones' state, so the two writes can run side by side.
+        remember = inheritable_thread_target(batch.sparkSession)(self._remember)
+        with ThreadPoolExecutor(1) as pool:
+            remembered = pool.submit(remember, fresh, applied, batch_id)
+            self._emit(expand_upserts(fresh, self._keys, applied), batch_id)
+            remembered.result()
+
+    def _remember(self, fresh: DataFrame, applied: DataFrame, batch_id: int) -> None:
         if self._expires:
             # Even a stale row keeps its key alive, so the key's deciding row is stored anew.
-            same_key = [applied[key].eqNullSafe(fresh[key]) for key in self._keys]
-            touched = fresh.select(*self._keys).distinct()
-            fresh = fresh.unionByName(applied.join(touched, same_key, "left_semi"))
+            fresh = fresh.unionByName(with_keys_of(applied, fresh, self._keys))
         self._state.append(latest_upserts(fresh, self._keys), batch_id)
 
 

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowlog.functions.columns import as_schema
@@ -128,9 +129,7 @@ class KeyedTable:
         stored = self._scan(parts)
         if sum(self._files.bytes_in(self._path(part)) for part in parts) <= _PICK_KEYS_ABOVE_BYTES:
             return stored
-        wanted = rows.select(*self._keys).distinct()
-        same_key = [stored[key].eqNullSafe(wanted[key]) for key in self._keys]
-        return stored.join(wanted, same_key, "left_semi")
+        return with_keys_of(stored, rows, self._keys)
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The parts that make up the table as the micro-batch ``before`` (or the next) finds it."""
@@ -154,6 +153,12 @@ class KeyedTable:
             self._written.add(part)
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``. Null is a key like any other."""
+    wanted = others.select(*keys).distinct().select(F.struct(*keys).alias("_wanted"))
+    return rows.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
+
+
 def _publish(rows: DataFrame, files: FileSystem, folder: str, name: str) -> bool:
     """Store ``rows`` as ``folder/name`` unless that exists, and say whether it was done."""
     if files.exists(f"{folder}/{name}"):
