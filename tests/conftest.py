@@ -10,8 +10,12 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows up any arithmetic that leans on the session's zone.
-    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "4g"}
+    settings = {
+        # Each task gets a second attempt, as on a cluster.
+        "spark.master": "local[4, 2]",
+        # A zone with daylight saving shows up any arithmetic that leans on the session's zone.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
     return session

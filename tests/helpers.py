@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 from rowlog import read_log, read_row_messages
 from rowlog.functions.columns import as_schema
@@ -29,7 +30,11 @@ def frame(spark, rows, schema):
 
 def bag(df):
     """The rows of a DataFrame as a multiset of tuples."""
-    return Counter(zip(*[column.to_pylist() for column in df.toArrow().columns]))
+    return Counter(zip(*[_frozen(column.to_pylist()) for column in df.toArrow().columns]))
+
+
+def _frozen(value):
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
 
 
 def dicts(df):
@@ -68,6 +73,17 @@ def writer_logs(spark, log_dir):
     return list(logs.values())
 
 
+def failing_once(rows):
+    """``rows``, from tasks whose first attempt fails after it has passed on all of its rows."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("planned")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def counts(report):
     """A report's counters in the order insert, update-before, update-after, delete."""
     return tuple(report.counters.values())

@@ -54,7 +54,7 @@ def typed_messages(data_dir, identifier, wanted):
     }
     messages = []
     for row in table_rows(data_dir, "typed_rows"):
-        row |= {name: convert(row[name]) for name, convert in special.items() if row[name] is not None}
+        row |= {name: special[name](row[name]) for name in special if row[name] is not None}
         fields = [text_of(value) for name, value in row.items() if name == "row_id" or wanted(name)]
         messages.append((row["row_id"], message(identifier, "+I", *fields)))
     return sorted(messages)
