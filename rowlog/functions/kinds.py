@@ -68,8 +68,3 @@ def kind_rank() -> Column:
         .when(is_kind(INSERT), 2)
         .otherwise(3)
     )
-
-
-def counters(kind: Column) -> list[Column]:
-    """The four counters as aggregates. Null and unknown kinds are counted nowhere."""
-    return [F.count_if(kind == counted).alias(name) for counted, name in COUNTERS.items()]

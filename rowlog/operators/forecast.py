@@ -2,84 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowlog.storage import materialize
 
-_HOURS = range(24)
-# The estimate of the noise is itself noisy for small groups, so only part of the way is gone.
-_MOST_SHRINKAGE = 0.5
+HOUR = "hour_of_day"
 
+_HOURS = range(24)
 
-def forecast_hourly_rows(rows: DataFrame, group: str, time: str) -> DataFrame:
-    """Hold out the latest day, and predict each group's rows in its 24 hours from the other days.
 
-    ``baseline_rows`` is the group's own mean for the hour, which is noisy for a small group.
-    ``predicted_rows`` pulls that mean towards the daily rhythm of all groups together, the more so
-    the more of the gap between the two is explained by day-to-day noise (James-Stein shrinkage).
-    ``actual_rows`` is what the held-out day had, for judging both.
-    """
-    counts = materialize(
+def hourly_counts(rows: DataFrame, group: str, time: str) -> DataFrame:
+    """The number of ``rows`` of each group by ``day`` and ``hour_of_day``, as a stored table."""
+    return materialize(
         rows.dropna(subset=[group, time])
-        .groupBy(group, F.col(time).cast("date").alias("day"), F.hour(time).alias("hour_of_day"))
-        .count()
+        .groupBy(group, F.col(time).cast("date").alias("day"), F.hour(time).alias(HOUR))
+        .agg(F.count("*").alias("rows"))
     )
-    held_out, days = counts.agg(F.max("day"), F.count_distinct("day")).first()
-    training_days = max(days - 1, 1)
 
-    trained = F.when(F.col("day") < held_out, F.col("count"))
-    seen = counts.select(
-        group,
-        "hour_of_day",
-        trained.alias("trained"),
-        F.when(F.col("day") == held_out, F.col("count")).alias("actual"),
-    )
-    every_hour = (
-        seen.dropna(subset=["trained"])
-        .select(group)
-        .distinct()
-        .select(group, F.explode(F.sequence(F.lit(0), F.lit(_HOURS[-1]))).alias("hour_of_day"))
-        .withColumns({"trained": F.lit(0), "actual": F.lit(0)})
-    )
-    cells = (
-        seen.unionByName(every_hour)
-        .groupBy(group, "hour_of_day")
-        .agg(
-            F.sum("actual").alias("actual_rows"),
-            F.sum("trained").alias("total"),
-            F.sum(F.col("trained").cast("decimal(19,0)") * F.col("trained")).alias("squares"),
-        )
-        .dropna(subset=["total"])
-    )
 
-    # The sums run over a group's 24 cells in a fixed order, so every run gives the same digits.
+def forecast_day(counts: DataFrame, group: str) -> DataFrame:
+    """Each group's expected rows in the 24 hours of another day, learnt from hourly counts.
+
+    ``baseline_rows`` is the group's own mean for the hour, which is noisy for a small group.
+    ``predicted_rows`` pulls that mean towards the daily rhythm of all groups together, by the share
+    of the gap between the two that day-to-day noise explains (James-Stein shrinkage).
+    """
+    by_hour = F.array(*[F.expr(f"sum(if({HOUR} = {hour}, rows, 0))") for hour in _HOURS])
+    days, all_groups = counts.agg(F.count_distinct("day"), by_hour).first()
+    rhythm = [total / sum(all_groups) if days else 0.0 for total in all_groups]
+
+    # Whole numbers are summed exactly and fractions in a fixed order, so every run gives the same.
+    squares = F.sum(F.col("rows").cast("decimal(19,0)") * F.col("rows")).cast("double")
     whole_day = (
         Window.partitionBy(group)
-        .orderBy("hour_of_day")
+        .orderBy(HOUR)
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    baseline = F.col("total") / training_days
-    spread = F.col("squares").cast("double") / training_days - baseline * baseline
-    cells = cells.withColumns(
-        {
-            "gap": F.sum(baseline).over(whole_day) * _share_of_day(seen) - baseline,
-            "noise": F.sum(spread).over(whole_day) / max(training_days - 1, 1),
-        }
-    )
-    explained = F.try_divide("noise", F.sum(F.col("gap") * F.col("gap")).over(whole_day))
-    shrinkage = _MOST_SHRINKAGE * F.least(F.greatest(explained, F.lit(0)), F.lit(1))
-    return cells.select(
-        group,
-        "hour_of_day",
-        "actual_rows",
-        baseline.alias("baseline_rows"),
-        (baseline + shrinkage * F.col("gap")).alias("predicted_rows"),
+    own, pooled, shrinkage = F.col("baseline_rows"), F.col("pooled"), F.col("shrinkage")
+    noise = (F.col("squares") / days - F.sum(own * own).over(whole_day)) / max(days - 1, 1)
+    explained = F.try_divide(noise, F.sum((own - pooled) ** 2).over(whole_day))
+    return (
+        counts.groupBy(group)
+        .agg(by_hour.alias("totals"), squares.alias("squares"))
+        .select(group, "squares", F.posexplode("totals").alias(HOUR, "total"))
+        .withColumn("baseline_rows", F.col("total") / days)
+        .withColumn("pooled", F.sum(own).over(whole_day) * F.lit(rhythm)[F.col(HOUR)])
+        .withColumn("shrinkage", F.least(F.greatest(explained, F.lit(0)), F.lit(1)))
+        .withColumn("predicted_rows", (1 - shrinkage) * own + shrinkage * pooled)
+        .select(group, HOUR, "baseline_rows", "predicted_rows")
     )
 
 
-def _share_of_day(seen: DataFrame) -> Column:
-    """The share of all training rows that fell in a cell's hour."""
-    by_hour = dict(seen.groupBy("hour_of_day").agg(F.sum("trained")).collect())
-    totals = [by_hour.get(hour) or 0 for hour in _HOURS]
-    return F.lit([total / max(sum(totals), 1) for total in totals])[F.col("hour_of_day")]
+def backtest_latest_day(counts: DataFrame, group: str) -> DataFrame:
+    """Forecast the latest day from the days before it, and add its ``actual_rows``."""
+    latest = counts.agg(F.max("day")).first()[0]
+    return (
+        forecast_day(counts.where(F.col("day") < latest), group)
+        .join(counts.where(F.col("day") == latest), [group, HOUR], "left")
+        .withColumn("actual_rows", F.zeroifnull("rows"))
+        .select(group, HOUR, "actual_rows", "baseline_rows", "predicted_rows")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowlog.functions.columns import unique_names
-from rowlog.functions.kinds import COUNTERS, INSERT, UPDATE_BEFORE, counters, kind_of
+from rowlog.functions.kinds import COUNTERS, INSERT, UPDATE_BEFORE, kind_of
 from rowlog.functions.render import row_message
 
 
@@ -20,7 +20,9 @@ def format_rows(df: DataFrame, identifier: str = "", keep: Sequence[str] = ()) -
 
 def count_kinds(df: DataFrame) -> DataFrame:
     """One row with the number of ``rows`` and the four counters. Works on streams too."""
-    return df.agg(F.count("*").alias("rows"), *counters(kind_of(df.columns)))
+    kind = kind_of(df.columns)
+    counters = [F.count_if(kind == counted).alias(name) for counted, name in COUNTERS.items()]
+    return df.agg(F.count("*").alias("rows"), *counters)
 
 
 def count_kinds_by_mode(df: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowlog.functions.kinds import ROW_KIND, is_known_kind
@@ -39,16 +39,13 @@ def find_hot_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     pass counts the candidates exactly, so the many other keys are never shuffled.
     """
     keys = rows.select(key).dropna()
-    observation = Observation()
-    counted = keys.observe(observation, F.count("*").alias("rows"))
-    candidates = counted.freqItems([key], share).collect()[0][0]
-    total_rows = observation.get["rows"]
+    candidates = keys.freqItems([key], share).first()[0]
     return (
-        keys.where(F.col(key).isin(candidates))
-        .groupBy(key)
+        keys.groupBy(F.when(F.col(key).isin(candidates), F.col(key)).alias(key))
         .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") / total_rows >= share)
-        .withColumn("total_rows", F.lit(total_rows).cast("long"))
+        # This window sees one row for each candidate and one for all other keys.
+        .withColumn("total_rows", F.sum("rows").over(Window.partitionBy()))
+        .where(F.isnotnull(key) & (F.col("rows") / F.col("total_rows") >= share))
     )
 
 

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from rowlog.functions.columns import other_columns
 
-MIN_SLICE_ROWS_SETTING = "spark.rowlog.minSliceRows"
+HOT_KEY_ROWS_SETTING = "spark.rowlog.minHotKeyRows"
 
-_MIN_SLICE_ROWS = 50_000
-_SLICES_PER_PARTITION = 2
-_SAMPLES_PER_SLICE = 16
+# A key is hot if it has this many rows and would also fill half of an average shuffle partition.
+_MIN_HOT_KEY_ROWS = 50_000
+_SLICES_PER_PARTITION = 8
+_LEAST_SLICES_PER_KEY = 4
+_SAMPLES_PER_SLICE = 8
 # This bounds the sample, the list of cuts and the broadcast summaries, however large the input is.
-_MAX_SLICES = 2**14
+_MAX_SLICES = 2**15
 
 _SLICE = "_slice"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -147,7 +149,8 @@ class Timeline:
 
     def _steps(self, rows: DataFrame) -> DataFrame:
         if len(set(self._cuts)) < len(self._cuts):
-            # The rows of one step fill a slice, so they are merged before they are shuffled.
+            # A repeated cut means that the rows of one step fill a slice, so they are merged
+            # before they are shuffled.
             best = F.max_by(F.struct(*other_columns(rows)), F.struct(*self._order)).alias("_row")
             rows = rows.groupBy(*self._keys, *self._step).agg(best).select("_row.*")
         step = F.struct(*self._step)
@@ -174,9 +177,9 @@ class Timeline:
         )
 
     def _find_cuts(self, rows: DataFrame) -> list[tuple[int, int]]:
-        """Evenly spaced points in each history that is longer than a slice, in ascending order."""
+        """Evenly spaced points in the history of each hot key, in ascending order."""
         spark = rows.sparkSession
-        least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+        least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_MIN_HOT_KEY_ROWS)))
         total_rows = rows.count()
         if total_rows <= least_rows:
             return []
@@ -185,14 +188,16 @@ class Timeline:
             spark.sparkContext.defaultParallelism,
         )
         slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
-        slice_rows = max(least_rows, total_rows // slices)
+        slice_rows = max(least_rows // _LEAST_SLICES_PER_KEY, total_rows // slices, 1)
         spacing = min(_SAMPLES_PER_SLICE, slice_rows)
         points = rows.sample(spacing / slice_rows, seed=0).select(self._point.alias("point"))
         sample = sorted(map(tuple, points.select("point.*").collect()))
 
         cuts = []
-        for _, history in groupby(sample, key=lambda point: point[0]):
-            cuts += list(history)[spacing::spacing]
+        for _, points_of_key in groupby(sample, key=lambda point: point[0]):
+            history = list(points_of_key)
+            if len(history) >= _LEAST_SLICES_PER_KEY * spacing:
+                cuts += history[spacing::spacing]
         return cuts
 
     def _is_hot(self, point: Column) -> Column:

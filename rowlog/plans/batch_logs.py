@@ -188,7 +188,7 @@ def muted_write(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         report = write_log(read_table(spark, data_dir, table), options)
         summary = _summary(spark, report, log_dir).drop("message_bytes")
         summaries.append(summary.select(F.lit(table).alias("source_table"), "*"))
-    return reduce(lambda one, other: one.union(other), summaries)
+    return reduce(DataFrame.union, summaries)
 
 
 def log_sink_fanout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -204,7 +204,7 @@ def log_sink_fanout(spark: SparkSession, data_dir: str, output_dir: str | None =
         _summary(spark, report, fanout_log_dir(folder, name)).select(F.lit(name).alias("sink"), "*")
         for name, report in write_fanout(changes, routes, folder).items()
     ]
-    return reduce(lambda one, other: one.union(other), summaries)
+    return reduce(DataFrame.union, summaries)
 
 
 def _summary(spark: SparkSession, report: WriteReport, log_dir: str) -> DataFrame:
@@ -223,7 +223,7 @@ def row_kind_counts_per_writer(
 ) -> DataFrame:
     """Drain the stock changes by article; return each writer's counters beside their totals.
 
-    The job exists to show the load that a hot article puts on its writer, so it does not split it.
+    That shows how unevenly a write in article order would load its writers.
     """
     log_dir = output_folder(spark, output_dir)
     options = SinkOptions(all_changelog_mode=True, mute_output=True, log_dir=log_dir)

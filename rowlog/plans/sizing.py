@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowlog.operators.forecast import forecast_hourly_rows
+from rowlog.operators.forecast import backtest_latest_day, hourly_counts
 from rowlog.operators.sizing import estimate_keys, estimate_message_sizes, find_hot_keys
 from rowlog.plans.inputs import ARTICLE, stock_changes, stock_rows
 from rowlog.sources.tables import read_table
@@ -30,4 +30,4 @@ def approx_message_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each depot's stock changes in each hour of the latest day, predicted from the days before."""
     changes = stock_rows(spark, data_dir, "depot", "changed_at")
-    return forecast_hourly_rows(changes, "depot", "changed_at")
+    return backtest_latest_day(hourly_counts(changes, "depot", "changed_at"), "depot")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowlog.functions.columns import unique_names
+from rowlog.functions.kinds import kind_of
 from rowlog.options import SinkOptions
 from rowlog.sink import planned
 from rowlog.sink.records import FILE_OPTIONS, WriteReport
@@ -64,7 +65,7 @@ def _write_together(
     reports, entries = [], []
     for name, route in routes.items():
         taken = route.takes(rows)
-        reports.append(planned.report_of(schema, taken))
+        reports.append(planned.report_of(kind_of(schema.names), F.when(taken, 1)))
         entries.append(planned.entry_of(schema, route.options, taken))
     figures = [F.array(*reports).alias("reports")]
     if any(route.options.mute_output for route in routes.values()):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowlog.functions.columns import quoted
-from rowlog.functions.kinds import TAG, UPDATE_BEFORE, counters, kind_of
+from rowlog.functions.kinds import COUNTERS, TAG, UPDATE_BEFORE, kind_of
 from rowlog.functions.render import row_message
 from rowlog.options import SinkOptions
 from rowlog.sink.records import NOTICE, ROW
@@ -24,10 +24,10 @@ def accepts(schema: T.StructType, options: SinkOptions) -> Column:
     return ~kind_of(schema.names).eqNullSafe(UPDATE_BEFORE)
 
 
-def report_of(schema: T.StructType, taken: Column) -> Column:
-    """An aggregate with the number of ``taken`` rows and their four counters."""
-    kind = F.when(taken, kind_of(schema.names))
-    return F.struct(F.count_if(taken).alias("rows"), *counters(kind))
+def report_of(kind: Column, rows: Column) -> Column:
+    """An aggregate of the total and the four counters, where each input stands for ``rows``."""
+    terms = {"rows": rows, **{name: F.when(kind == own, rows) for own, name in COUNTERS.items()}}
+    return F.struct(*[F.coalesce(F.sum(term), F.lit(0)).alias(n) for n, term in terms.items()])
 
 
 def digest_of(schema: T.StructType) -> Column:

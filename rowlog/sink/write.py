@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rowlog.functions.columns import as_schema, unique_names
-from rowlog.functions.kinds import ROW_KIND, SEQ, kind_of, kind_rank
+from rowlog.functions.kinds import SEQ, kind_of
 from rowlog.functions.render import row_message
 from rowlog.options import SinkOptions
 from rowlog.sink import planned
+from rowlog.sink.distribution import as_tallies, in_segments, one_task_each, writer_of
 from rowlog.sink.outputs import to_executor_log
 from rowlog.sink.records import FILE_OPTIONS, RECORD_SCHEMA, WriteReport, partition_folder
 from rowlog.sink.writer import Writer
@@ -81,85 +82,75 @@ class LogSink:
         self._options = options
         self._keys = list(keys)
         self._writers = writers
-        self._uses_python = per_writer or options.rate_limited or options.log_dir is None
+        self._is_tallied = bool(keys) and options.mute_output and not options.rate_limited
+        self._uses_python = (
+            per_writer or self._is_tallied or options.rate_limited or options.log_dir is None
+        )
 
         # Building expressions takes longer than logging a small micro-batch, so it is done once.
         self._names = unique_names(schema.names)
         schema = StructType([StructField(n, f.dataType) for n, f in zip(self._names, schema)])
         self._accepts = planned.accepts(schema, options)
-        self._figures = _observed_figures(schema, options)
-        self._order = [F.col(SEQ)] if SEQ in self._names else [F.col(key) for key in keys]
-        self._order += [kind_rank()] if keys and ROW_KIND in self._names else []
-        if self._uses_python:
-            self._content = _writer_input(schema, options)
-        else:
-            self._content = [planned.entry_of(schema, options, F.lit(True)).alias("entry")]
+        self._figures = self._observed_figures(schema)
+        self._content = self._writer_input(schema)
 
     def write(self, df: DataFrame, batch_id: int | None = None) -> WriteReport:
         """Log the rows of ``df`` and return the counters of this write, summed over its writers.
 
         Without a ``batch_id``, the writes of a run are numbered from 0.
         """
-        batch_id = self._next_batch_id if batch_id is None else batch_id
-        self._next_batch_id = batch_id + 1
         if df.schema.simpleString() != self._declared:
             raise ValueError(f"the sink takes {self._declared}, not {df.schema.simpleString()}")
+        batch_id = self._next_batch_id if batch_id is None else batch_id
+        self._next_batch_id = batch_id + 1
+
         rows, writer_no = self._distributed(df.toDF(*self._names).where(self._accepts))
         # Counting in the last stage counts each row once, however often earlier stages are rerun.
         observation = Observation()
         rows = rows.observe(observation, *self._figures)
-
         if self._uses_python:
             records = _writer_records(rows.select(self._content), self._options)
         else:
             records = planned.as_records(rows.select(writer_no.alias("writer_no"), *self._content))
+
         if self._options.log_dir is None:
             records.write.format("noop").mode("append").save()
         else:
             folder = partition_folder(self._options.log_dir, self.run_id, batch_id)
             records.write.mode("append").options(**FILE_OPTIONS).parquet(folder)
-
         report = WriteReport.from_dict(observation.get["report"])
         self.totals += report
         return report
 
     def _distributed(self, rows: DataFrame) -> tuple[DataFrame, Column]:
         """The rows in the partitions and the order in which they are logged, and their writer."""
-        writers = [] if self._writers is None else [self._writers]
-        is_ordered = self._keys and not self._options.mute_output
-        if is_ordered and SEQ in self._names and not self._uses_python:
-            return self._in_segments(rows)
-        if self._keys or writers:
-            rows = rows.repartition(*writers, *self._keys)
-        if is_ordered:
-            rows = rows.sortWithinPartitions(*self._order)
-        return rows, F.spark_partition_id()
-
-    def _in_segments(self, rows: DataFrame) -> tuple[DataFrame, Column]:
-        """Cut the writers' logs into consecutive segments of equal size, one for each task.
-
-        So the log of a writer with a hot key is written by many tasks, and ``record_no``, which
-        rises with the partition, still runs in order along it.
-        """
+        keys, own_task = self._keys, F.spark_partition_id()
+        if not keys:
+            return rows.repartition(self._writers) if self._writers else rows, own_task
         writers = self._writers or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        writer_no = F.pmod(F.hash(*self._keys), writers)
-        # The input partition comes last in the order, where it separates a mass of copies.
-        rows = rows.withColumn("_origin", F.spark_partition_id())
-        segments = rows.repartitionByRange(writer_no, *self._order, "_origin")
-        return segments.sortWithinPartitions(*self._order), writer_no
-
-
-def _observed_figures(schema: StructType, options: SinkOptions) -> list[Column]:
-    report = planned.report_of(schema, F.lit(True)).alias("report")
-    return [report, planned.digest_of(schema).alias("digest")] if options.mute_output else [report]
-
-
-def _writer_input(schema: StructType, options: SinkOptions) -> list[Column]:
-    kind = kind_of(schema.names).alias("kind")
-    if options.mute_output:
-        return [kind]
-    message = row_message(schema, options.print_identifier)
-    return [kind, message.alias("message"), planned.tag_of(schema).alias("tag")]
+        if self._is_tallied:
+            return as_tallies(rows, keys, writers), own_task
+        if SEQ in self._names and not self._uses_python:
+            return in_segments(rows, keys, writers), writer_of(keys, writers)
+        return one_task_each(rows, keys, self._writers), own_task
+
+    def _observed_figures(self, schema: StructType) -> list[Column]:
+        if self._is_tallied:
+            report = planned.report_of(F.col("kind"), F.col("rows"))
+            return [report.alias("report"), F.bit_xor("digest")]
+        report = planned.report_of(kind_of(schema.names), F.lit(1)).alias("report")
+        return [report, planned.digest_of(schema)] if self._options.mute_output else [report]
+
+    def _writer_input(self, schema: StructType) -> list[Column]:
+        if self._is_tallied:
+            return [F.col("kind"), F.col("rows")]
+        if not self._uses_python:
+            return [planned.entry_of(schema, self._options, F.lit(True)).alias("entry")]
+        kind = kind_of(schema.names).alias("kind")
+        if self._options.mute_output:
+            return [kind]
+        message = row_message(schema, self._options.print_identifier)
+        return [kind, message.alias("message"), planned.tag_of(schema).alias("tag")]
 
 
 def _writer_records(rows: DataFrame, options: SinkOptions) -> DataFrame:

@@ -55,7 +55,10 @@ class Writer:
         self._next_record_no = 1
 
     def records(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The log for batches with ``kind`` and, unless muted, ``message`` and ``tag``."""
+        """The log for batches with ``kind`` and, unless muted, ``message`` and ``tag``.
+
+        A muted writer without a cap also takes tallies, whose column ``rows`` says how many.
+        """
         rate = self._options.records_per_second
         yield self._stamped(OPENING, pa.array([OPEN_NOTICE.format(self._writer_no)]))
         if self._options.rate_limited:
@@ -65,7 +68,7 @@ class Writer:
             yield self._stamped(NOTICE, pa.array([MUTE_NOTICE]))
 
         for batch in batches:
-            self.report += _counted(batch["kind"])
+            self.report += _counted(batch)
             if not self._options.mute_output:
                 yield self._stamped(ROW, batch["message"], tag=batch["tag"])
 
@@ -95,6 +98,11 @@ def _column(value: object, data_type: pa.DataType, size: int) -> pa.Array:
     return pa.repeat(pa.scalar(value, data_type), size)
 
 
-def _counted(kinds: pa.Array) -> WriteReport:
-    counts = {name: pc.equal(kinds, kind).true_count for kind, name in COUNTERS.items()}
-    return WriteReport(len(kinds), counts)
+def _counted(batch: pa.RecordBatch) -> WriteReport:
+    rows = batch["rows"] if "rows" in batch.schema.names else pa.repeat(1, batch.num_rows)
+
+    def total(counted: pa.Array) -> int:
+        return pc.sum(counted, min_count=0).as_py()
+
+    by_kind = {name: rows.filter(pc.equal(batch["kind"], kind)) for kind, name in COUNTERS.items()}
+    return WriteReport(total(rows), {name: total(own) for name, own in by_kind.items()})

@@ -17,6 +17,7 @@ _LEAST_ROWS_PER_FILE = 40_000
 _INPUT_BYTES_PER_PARTITION = 16 * 2**20
 _STATE_ON_DISK_ABOVE_BYTES = 2**30
 
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -49,6 +50,7 @@ class Replay:
         self._waiting: dict[int, list[str]] = {}
         self._newest: int | None = None
         self._is_handled = True
+        self._ids: dict[int, int] = {}
 
         number = F.coalesce(delivery.cast("long"), F.raise_error("a row belongs to no delivery"))
         for name, table in tables.items():
@@ -59,7 +61,6 @@ class Replay:
             for child in self._files.names_in(staged):
                 if child.startswith(_DELIVERY):
                     self._waiting.setdefault(int(child.partition("=")[2]), []).append(name)
-        self.deliveries = sorted(self._waiting)
         self._settings = self._stream_settings()
 
     def stream(self, name: str) -> DataFrame:
@@ -76,19 +77,24 @@ class Replay:
         """Run ``stream`` until every delivery up to ``through`` is handled, then stop it.
 
         ``handler`` is called as by ``foreachBatch``, with the number of the delivery as the batch
-        id. Progress is saved: the next call resumes after the last delivery that was finished.
+        id. If the last delivery of all moves a watermark, one more call with the next number gives
+        out what that closes. Progress is saved: the next run resumes where this one ended.
         """
 
-        def handle(batch: DataFrame, _: int) -> None:
-            handler(batch, self._newest)
-            self._is_handled = True
-            # Spark lists the inbox only between micro-batches, so it never sees half a delivery.
-            self._release_next(through)
+        def handle(batch: DataFrame, spark_id: int) -> None:
+            number = self._ids.setdefault(spark_id, self._newest + int(self._is_handled))
+            handler(batch, number)
+            if number == self._newest:
+                self._is_handled = True
+                # Spark lists the inbox only between micro-batches, so it sees deliveries whole.
+                self._release_next(through)
 
+        reaches_end = all(number <= through for number in self._waiting)
+        settings = {**self._settings, _BATCHES_WITHOUT_DATA: str(reaches_end).lower()}
         if self._is_handled:
             self._release_next(through)
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-        with session_settings(self._spark, self._settings):
+        with session_settings(self._spark, settings):
             query = writer.option("checkpointLocation", f"{self._folder}/progress").start()
             try:
                 query.processAllAvailable()

@@ -23,7 +23,7 @@ BatchHandler = Callable[[DataFrame, int], object]
 
 _BEFORE_ALL_BATCHES = -(2**63)
 # Below this size a table is shuffled whole, which is cheaper than picking keys from it first.
-_PICK_KEYS_ABOVE_BYTES = 32 * 2**20
+_PICK_KEYS_ABOVE_BYTES = 8 * 2**20
 
 
 class AppendTable:

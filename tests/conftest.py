@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from rowlog.operators.timeline import MIN_SLICE_ROWS_SETTING
+from rowlog.operators.timeline import HOT_KEY_ROWS_SETTING
 from rowlog.session import local_session, session_settings
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
@@ -44,7 +44,7 @@ def empty_dir(sample_dir, tmp_path_factory):
 @pytest.fixture
 def small_slices(spark):
     """Treat a key with a handful of rows as hot."""
-    settings = {MIN_SLICE_ROWS_SETTING: "3", "spark.sql.shuffle.partitions": "16"}
+    settings = {HOT_KEY_ROWS_SETTING: "3", "spark.sql.shuffle.partitions": "16"}
     with session_settings(spark, settings):
         yield
 

@@ -1,6 +1,8 @@
 """Jobs whose result SQL cannot state, checked against plain Python or against their laws."""
 
+import json
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 from statistics import fmean
@@ -9,7 +11,7 @@ import numpy as np
 import pytest
 
 from rowlog.functions.kinds import COUNTERS, KINDS
-from rowlog.plans import batch_logs, formats, sizing, stream_logs
+from rowlog.plans import batch_logs, formats, sizing, stream_changelogs, stream_logs
 from tests.helpers import dicts, message, table_rows, writer_logs
 from tests.odd_tables import PAYLOADS
 
@@ -102,10 +104,31 @@ def test_sampled_articles_are_logged_whole(spark, data_dir):
     assert abs(sum(row["chosen"] for row in result) - 0.05 * len(rows)) <= 1 + math.sqrt(len(rows))
 
 
-def test_feed_messages_are_logged_dropped_or_quarantined(spark, odd_dir, tmp_path):
-    messages, expected = table_rows(odd_dir, "feed_messages"), []
+def decode(payload):
+    """The kind, id, name and qty in a payload, or None if it is bad."""
+    try:
+        document = json.loads(payload or "", parse_constant=int)
+    except ValueError:
+        return None
+    if not isinstance(document, dict):
+        return None
+    kind, key, name, qty = values = tuple(map(document.get, ("_row_kind", "id", "name", "qty")))
+    texts_fit = all(text is None or type(text) is str for text in (kind, name))
+    numbers_fit = all(
+        number is None or (type(number) is int and -limit <= number < limit)
+        for number, limit in ((key, 2**63), (qty, 2**31))
+    )
+    return values if texts_fit and numbers_fit else None
+
+
+def test_the_plain_decoder_agrees_with_the_worked_payloads():
+    assert {payload: decode(payload) for payload in PAYLOADS} == PAYLOADS
+
+
+def test_feed_messages_are_logged_dropped_or_quarantined(spark, data_dir, tmp_path):
+    messages, expected = table_rows(data_dir, "feed_messages"), []
     for row in messages:
-        decoded = PAYLOADS[row["payload"]]
+        decoded = decode(row["payload"])
         if decoded is None:
             expected.append((row["msg_id"], "quarantined", None))
         elif decoded[0] == "-U":
@@ -114,15 +137,29 @@ def test_feed_messages_are_logged_dropped_or_quarantined(spark, odd_dir, tmp_pat
             text = message("feed", decoded[0], row["msg_id"], *decoded[1:])
             expected.append((row["msg_id"], "logged", text))
 
-    result = batch_logs.log_json_feed(spark, odd_dir, str(tmp_path))
+    result = batch_logs.log_json_feed(spark, data_dir, str(tmp_path))
     assert sorted(map(tuple, result.collect())) == sorted(expected)
     quarantined = dicts(spark.read.parquet(f"{tmp_path}/quarantine").orderBy("msg_id"))
-    bad = [row for row in messages if PAYLOADS[row["payload"]] is None]
+    bad = [row for row in messages if decode(row["payload"]) is None]
     assert quarantined == sorted(bad, key=lambda row: row["msg_id"])
 
 
-def test_an_empty_feed_has_no_outcomes(spark, empty_dir):
-    assert batch_logs.log_json_feed(spark, empty_dir).isEmpty()
+@pytest.mark.parametrize(
+    "job", [batch_logs.log_event_changelog, stream_changelogs.log_aggregate_changelog_stream]
+)
+def test_a_derived_log_can_be_applied_in_the_order_in_which_it_stands(spark, odd_dir, log_dir, job):
+    job(spark, odd_dir, log_dir)
+    table, awaited = {}, set()
+    for log in sorted(writer_logs(spark, log_dir), key=lambda log: log[0]["batch_id"]):
+        for record in log:
+            kind, key, values = re.search(r": (..)\[(.*?), (.*)", record["message"]).groups()
+            assert (key in awaited) == (kind == "+U")
+            assert table.pop(key, None) == (values if kind in ("-U", "-D") else None)
+            awaited ^= {key} if kind in ("-U", "+U") else set()
+            if kind in ("+I", "+U"):
+                table[key] = values
+        assert not awaited
+    assert table
 
 
 def test_a_capped_write_drops_nothing_and_never_runs_ahead(spark, data_dir):

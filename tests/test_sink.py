@@ -98,11 +98,11 @@ def test_a_muted_writer_counts_and_logs_only_its_notice(spark, log_dir, per_writ
     assert notices == [["output muted"]] * 3
 
 
-@both_writers
-def test_a_muted_write_computes_every_column(spark, log_dir, per_writer):
-    rows = spark.range(5).selectExpr("map(id, if(id = 3, raise_error('computed'), id)) AS value")
+@pytest.mark.parametrize("how", [{}, {"per_writer": True}, {"keys": ["id"]}])
+def test_a_muted_write_computes_every_column(spark, log_dir, how):
+    rows = spark.range(5).selectExpr("id", "map(id, if(id = 3, raise_error('computed'), id))")
     with pytest.raises(SparkRuntimeException, match="computed"):
-        write_log(rows, SinkOptions(mute_output=True, log_dir=log_dir), per_writer=per_writer)
+        write_log(rows, SinkOptions(mute_output=True, log_dir=log_dir), **how)
 
 
 @pytest.mark.parametrize("muted", [False, True])
@@ -123,9 +123,11 @@ def test_a_rate_of_zero_or_less_gives_no_notice(spark, log_dir, rate):
     assert types == {"opening", "row", "closing"}
 
 
-def test_each_writer_keeps_its_own_counters(spark, changes, log_dir):
-    options = SinkOptions(all_changelog_mode=True, log_dir=log_dir)
-    write_log(changes, options, keys=["id"], writers=5, per_writer=True)
+@pytest.mark.parametrize("muted", [False, True])
+def test_each_writer_keeps_its_own_counters(spark, changes, log_dir, muted):
+    options = SinkOptions(all_changelog_mode=True, mute_output=muted, log_dir=log_dir)
+    report = write_log(changes, options, keys=["id"], writers=5, per_writer=True)
+    assert (report.rows, counts(report)) == (6, (3, 1, 1, 1))
     writers = dicts(read_writer_counters(spark, log_dir))
     assert sorted(writer["writer_no"] for writer in writers) == list(range(5))
     inserts_and_rows = sorted((w["numberOfInsertRecords"], w["rows"]) for w in writers)

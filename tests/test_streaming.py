@@ -189,3 +189,13 @@ def test_an_hour_is_given_out_once_and_only_after_it_closes(spark):
     assert {batch_no: out for batch_no, out in seen.items() if out} == {
         5: {(datetime(1969, 1, 1), 2): 1}
     }
+
+
+def test_hours_that_the_last_delivery_of_a_run_closes_are_not_lost(spark, tmp_path):
+    rows = [(batch_no, datetime(2024, 3, 4, batch_no)) for batch_no in (1, 2, 3)]
+    replay, stream = by_delivery(frame(spark, rows, "batch_no int, at timestamp_ntz"))
+    hours = count_closed_hours(stream, "at", [], "0 seconds")
+    table = AppendTable(spark, str(tmp_path), hours.schema)
+    replay.run(hours, table.append, through=2)
+    replay.run(hours, table.append)
+    assert bag(table.read().select(F.hour("hour"), "n", "batch_id")) == {(1, 1, 3): 1, (2, 1, 4): 1}
