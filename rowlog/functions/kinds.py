@@ -62,9 +62,4 @@ def sign() -> Column:
 
 def kind_rank() -> Column:
     """The order in which changes with the same ``_seq`` apply: retractions before additions."""
-    return (
-        F.when(is_kind(UPDATE_BEFORE), 0)
-        .when(is_kind(DELETE), 1)
-        .when(is_kind(INSERT), 2)
-        .otherwise(3)
-    )
+    return F.expr(f"decode({ROW_KIND}, '{UPDATE_BEFORE}', 0, '{DELETE}', 1, '{INSERT}', 2, 3)")

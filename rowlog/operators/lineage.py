@@ -151,7 +151,9 @@ def follow_parents(nodes: DataFrame, node: str, parent: str, weight: str) -> Dat
 
 def _extended(paths: DataFrame, stretches: DataFrame) -> DataFrame:
     onward = stretches.selectExpr("node AS start", "struct(top, above, steps, total) AS onward")
-    return paths.join(onward, F.col("above") == F.col("start"), "left").selectExpr(
+    # Closed paths are shuffled by their own node, or they would all meet in the partition of null.
+    continues = F.expr("coalesce(above, node) = start AND above IS NOT NULL")
+    return paths.join(onward, continues, "left").selectExpr(
         "node",
         "weight",
         "coalesce(onward.top, top) AS top",

@@ -15,7 +15,7 @@ from rowlog.functions import log_text
 from rowlog.functions.kinds import DELETE, INSERT, ROW_KIND, SEQ, UPDATE_AFTER
 from rowlog.operators.timeline import Timeline, running_max
 from rowlog.operators.upserts import replay_changelog
-from rowlog.storage import append_missing
+from rowlog.storage import append_missing, cached
 from rowlog.wording import FIELD_SEPARATOR, INFO, NULL_TEXT
 
 WRITER = ["run_id", "writer_no"]
@@ -67,13 +67,10 @@ def archive_records(lines: DataFrame, archive_dir: str, quarantine_dir: str) ->
 
     Stray lines go to ``quarantine_dir``. Nothing is stored twice, so a run can be repeated.
     """
-    placed = place_lines(lines).persist()
-    try:
+    with cached(place_lines(lines)) as placed:
         records = assemble_records(placed).withColumn("day", F.col("logged_at").cast("date"))
         archive = append_missing(records, archive_dir, LINE_KEY, partitions=["day"])
         append_missing(stray_lines(placed), quarantine_dir, LINE_KEY)
-    finally:
-        placed.unpersist()
     return archive
 
 

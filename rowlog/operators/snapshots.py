@@ -22,10 +22,10 @@ def list_versions(df: DataFrame, version: str) -> list:
     The list grows with time and not with the rows. A column with more values than any calendar has
     is a mistake, and is refused.
     """
-    found = df.select(version).dropna().distinct().orderBy(version).take(_MAX_VERSIONS + 1)
+    found = df.select(version).dropna().distinct().limit(_MAX_VERSIONS + 1).toArrow()
     if len(found) > _MAX_VERSIONS:
         raise ValueError(f"{version} has more than {_MAX_VERSIONS} values")
-    return [row[0] for row in found]
+    return sorted(found.column(0).to_pylist())
 
 
 def latest_snapshot(snapshots: DataFrame, version: str) -> DataFrame:

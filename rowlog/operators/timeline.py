@@ -160,7 +160,7 @@ class Timeline:
 
     def _carried(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """For each slice of a hot key, what it needs to know about the key's other slices."""
-        hot = rows.where(self._is_hot(self._point))
+        hot = rows.where(self._is_hot())
         counts_copies = any(fold.counts_copies for fold in folds.values())
         order = F.struct(*self._order)
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
@@ -200,21 +200,19 @@ class Timeline:
                 cuts += history[spacing::spacing]
         return cuts
 
-    def _is_hot(self, point: Column) -> Column:
-        return point["key"].isin(*{key for key, _ in self._cuts})
+    def _is_hot(self) -> Column:
+        return self._point["key"].isin(*{key for key, _ in self._cuts})
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Number each row of a hot key by the cuts up to it, which a binary search counts."""
         if not self._cuts or _SLICE in rows.columns:
             return rows
         listed = json.dumps([{"key": key, "position": position} for key, position in self._cuts])
-        cuts = F.from_json(F.lit(listed), "array<struct<key: bigint, position: bigint>>")
-        strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
-        point = F.col("_point")
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get(cuts, further - 1) <= point, further).otherwise(passed)
-
-        number = F.when(self._is_hot(point), F.aggregate(F.lit(strides), F.lit(0), advance))
+        cuts = f"from_json('{listed}', 'array<struct<key: bigint, position: bigint>>')"
+        strides = ", ".join(str(2**bit) for bit in reversed(range(len(self._cuts).bit_length())))
+        search = f"""
+            aggregate(array({strides}), 0, (passed, stride) ->
+                if(get({cuts}, passed + stride - 1) <= _point, passed + stride, passed))
+        """
+        number = F.when(self._is_hot(), F.expr(search))
         return rows.withColumn("_point", self._point).withColumn(_SLICE, number).drop("_point")

@@ -20,11 +20,15 @@ from rowlog.sink.write import write_log
 from rowlog.sources.json_feed import DECODED, decode_json
 from rowlog.sources.log_folder import measure_row_messages, read_row_messages, read_writer_counters
 from rowlog.sources.tables import on_all_cores, read_table
-from rowlog.storage import output_folder
+from rowlog.storage import cached, output_folder
 
 
 def log_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Log every purchase event; return the messages with the write's insert counter."""
+    """Log every purchase event; return the messages with the write's insert counter.
+
+    This is the smallest whole use of the sink: look at the rows that a filter lets through, and
+    learn their number without a second pass.
+    """
     log_dir = output_folder(spark, output_dir)
     events = read_table(spark, data_dir, "events").select("event_id", "user_id", "event_type")
     purchases = events.where(F.col("event_type") == "purchase")
@@ -34,7 +38,11 @@ def log_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def log_sink_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Log every row of the shelf dumps with default options; return levels and messages."""
+    """Log every row of the shelf dumps with default options; return levels and messages.
+
+    The dumps have no change kind, so every row is an insert, and a repeated row is logged each
+    time.
+    """
     log_dir = output_folder(spark, output_dir)
     dumps = read_table(spark, data_dir, "shelf_snapshots")
     write_log(on_all_cores(dumps), SinkOptions(log_dir=log_dir))
@@ -42,7 +50,11 @@ def log_sink_batch(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def log_sink_sql(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Declare a sink table in SQL and insert each order with its buyer; return the messages."""
+    """Declare a sink table in SQL and insert each order with its buyer; return the messages.
+
+    This is how someone who writes only SQL inspects a query. An order without a known customer is
+    logged with a null buyer.
+    """
     log_dir = output_folder(spark, output_dir)
     register(spark)
     spark.sql(
@@ -79,7 +91,11 @@ def log_multiline_values(
 
 
 def log_changelog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Log the stock changes without before-images; return the messages and the rows counted."""
+    """Log the stock changes without before-images; return the messages and the rows counted.
+
+    Rows of a null or unknown kind are logged but not counted, so a gap between the number of
+    messages and ``counted_rows`` points to a faulty source.
+    """
     log_dir = output_folder(spark, output_dir)
     changes = stock_rows(spark, data_dir, ROW_KIND, "id", "name", "qty", "depot")
     report = write_log(changes, SinkOptions("stock", log_dir=log_dir))
@@ -88,7 +104,11 @@ def log_changelog(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def changelog_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Log all stock changes, each article's in order; return the messages and their places."""
+    """Log all stock changes, each article's in order; return the messages and their places.
+
+    Reading one ``writer_no`` by rising ``record_no`` tells the whole story of each of its articles,
+    with every before-image ahead of its after-image.
+    """
     log_dir = output_folder(spark, output_dir)
     changes = stock_changes(spark, data_dir, "id", "name", "qty")
     write_log(changes, SinkOptions("stock", all_changelog_mode=True, log_dir=log_dir), keys=ARTICLE)
@@ -121,7 +141,11 @@ def log_event_changelog(
 def log_key_sample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, share: float = 0.05
 ) -> DataFrame:
-    """Log the whole histories of a sample of articles; return each article's rows in and out."""
+    """Log the whole histories of a sample of articles; return each article's rows in and out.
+
+    A sample of keys keeps the log of a huge stream readable, where a sample of rows would tear the
+    histories apart.
+    """
     log_dir = output_folder(spark, output_dir)
     changes = stock_changes(spark, data_dir, "id", "name", "qty", "depot").dropna(subset=ARTICLE)
     chosen = in_key_sample(ARTICLE, share)
@@ -150,13 +174,10 @@ def log_json_feed(spark: SparkSession, data_dir: str, output_dir: str | None = N
     log_dir, quarantine_dir = f"{folder}/log", f"{folder}/quarantine"
     messages = read_table(spark, data_dir, "feed_messages")
     schema = "_row_kind string, id bigint, name string, qty int"
-    decoded = decode_json(on_all_cores(messages), "payload", schema).persist()
-    try:
+    with cached(decode_json(on_all_cores(messages), "payload", schema)) as decoded:
         decoded.where(F.isnull(DECODED)).drop(DECODED).write.parquet(quarantine_dir)
         good = decoded.where(F.isnotnull(DECODED)).select("msg_id", f"{DECODED}.*")
         write_log(good.withColumn(TAG, F.col("msg_id")), SinkOptions("feed", log_dir=log_dir))
-    finally:
-        decoded.unpersist()
 
     logged = read_row_messages(spark, log_dir).selectExpr("bigint(tag) AS msg_id", "message")
     quarantined = spark.read.schema(messages.schema).parquet(quarantine_dir)
@@ -171,7 +192,11 @@ def log_json_feed(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def rate_limited_write(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rate: int = 10_000
 ) -> DataFrame:
-    """Log the shelf dumps at a capped rate for each writer; return the messages and their times."""
+    """Log the shelf dumps at a capped rate for each writer; return the messages and their times.
+
+    A cap protects whatever collects the logs. Writers wait rather than drop rows, and
+    ``elapsed_seconds`` is the time from a writer's start to each message.
+    """
     log_dir = output_folder(spark, output_dir)
     dumps = read_table(spark, data_dir, "shelf_snapshots").select("id", "qty", "taken_on")
     write_log(on_all_cores(dumps), SinkOptions("paced", records_per_second=rate, log_dir=log_dir))
@@ -179,7 +204,11 @@ def rate_limited_write(
 
 
 def muted_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Drain two whole tables through the muted sink; return the counters of each write."""
+    """Drain two whole tables through the muted sink; return the counters of each write.
+
+    Every column of every row is read, so this measures how fast a source can deliver when logging
+    costs nothing.
+    """
     folder = output_folder(spark, output_dir)
     summaries = []
     for table in ("stock_changelog", "lineitem"):
@@ -192,7 +221,11 @@ def muted_write(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def log_sink_fanout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Feed the stock changes to three sinks in one pass; return each sink's counters and volume."""
+    """Feed the stock changes to three sinks in one pass; return each sink's counters and volume.
+
+    ``full`` logs every change, ``negative`` only those with a quantity below zero, and ``meter``
+    only counts.
+    """
     folder = output_folder(spark, output_dir)
     routes = {
         "full": Route(SinkOptions("full", all_changelog_mode=True)),
@@ -214,7 +247,10 @@ def _summary(spark: SparkSession, report: WriteReport, log_dir: str) -> DataFram
 
 
 def row_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counters that the stock changes would give in each changelog mode."""
+    """The counters that the stock changes would give in each changelog mode.
+
+    They count messages and not net rows, so they show how much log a choice of mode saves.
+    """
     return count_kinds_by_mode(stock_rows(spark, data_dir, ROW_KIND))
 
 

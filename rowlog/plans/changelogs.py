@@ -18,17 +18,27 @@ from rowlog.storage import output_folder
 
 
 def changelog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock changes without their before-images, as a sink in default mode takes them."""
+    """The stock changes without their before-images, as a sink in default mode takes them.
+
+    Nothing is paired or repaired. A change of id loses the old id's removal, which
+    :func:`changelog_split_key_changes` avoids.
+    """
     return drop_before_images(read_table(spark, data_dir, "stock_changelog"))
 
 
 def changelog_split_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock changes without before-images, a change of id being a delete and an insert."""
+    """The stock changes without before-images, a change of id being a delete and an insert.
+
+    A consumer that applies upserts by id then ends up with the right table.
+    """
     return split_key_changes(stock_changes(spark, data_dir, "id", "name", "qty"), ARTICLE)
 
 
 def changelog_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The net change of each stock article in each delivery."""
+    """The net change of each stock article in each delivery.
+
+    Logging these instead of every step keeps the log of a busy article short.
+    """
     changes = stock_changes(spark, data_dir, "batch_no", "id", "name", "qty")
     return compact_changelog(changes, ARTICLE, within=["batch_no"])
 
@@ -36,7 +46,10 @@ def changelog_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def changelog_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the stock table that its changes add up to, and return it."""
+    """Store the stock table that its changes add up to, and return it.
+
+    Only ``_seq`` orders the changes, so late and repeated rows do no harm.
+    """
     table_dir = output_folder(spark, output_dir)
     changes = stock_changes(spark, data_dir, "id", "name", "qty", "depot")
     table = replay_changelog(changes, ARTICLE).withColumnRenamed(SEQ, "last_seq")
@@ -45,49 +58,78 @@ def changelog_replay(
 
 
 def changelog_expand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four-kind changelog of the shelf upserts, starting from an empty table."""
+    """The four-kind changelog of the shelf upserts, starting from an empty table.
+
+    The source sends only new values. This adds what they replaced, which a consumer needs in order
+    to keep totals right.
+    """
     return expand_upserts(shelf_upserts(spark, data_dir, "id", "name", "qty"), ARTICLE)
 
 
 def changelog_expand_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four-kind changelog of the shelf upserts, starting from the table's latest dump."""
+    """The four-kind changelog of the shelf upserts, starting from the table's latest dump.
+
+    The first change of an article that is in the dump is then an update or a delete with a true
+    before-image, and not an insert.
+    """
     upserts = shelf_upserts(spark, data_dir, "id", "name", "qty")
     return expand_upserts(upserts, ARTICLE, applied=shelf_dump(spark, data_dir, like=upserts))
 
 
 def snapshot_diff_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes from each nightly dump of the shelf table to the next."""
+    """The changes from each nightly dump of the shelf table to the next.
+
+    This gives a changelog for a source that has none of its own.
+    """
     return diff_snapshots(read_table(spark, data_dir, "shelf_snapshots"), ARTICLE, "taken_on")
 
 
 def changelog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock changes that break the rules of a changelog, each with its problems."""
+    """The stock changes that break the rules of a changelog, each with its problems.
+
+    Use it to find where changes were lost, repeated or given a wrong before-image.
+    """
     return audit_changelog(stock_changes(spark, data_dir, "id", "name", "qty", "depot"), ARTICLE)
 
 
 def changelog_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each depot's rows and quantity, by signed sums of the changes and by the replayed table."""
+    """Each depot's rows and quantity, by signed sums of the changes and by the replayed table.
+
+    Where the two differ, a consumer that keeps totals from this changelog has drifted.
+    """
     changes = stock_changes(spark, data_dir, "id", "qty", "depot")
     return balance_changelog(changes, ARTICLE, ["depot"], "qty")
 
 
 def filtered_view_changelog(spark: SparkSession, data_dir: str, below: int = 10) -> DataFrame:
-    """The changelog of the articles that are low in stock, as they enter and leave that view."""
+    """The changelog of the articles that are low in stock, as they enter and leave that view.
+
+    It is what a restocking alert on quantities under ``below`` would be sent.
+    """
     changes = stock_changes(spark, data_dir, "id", "name", "qty")
     return filter_changelog(changes, F.col("qty") < below)
 
 
 def running_total_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changelog of each depot's number of articles and total quantity, change by change."""
+    """The changelog of each depot's number of articles and total quantity, change by change.
+
+    It shows what a continuous grouped query sends to its sink: up to two rows for each input row.
+    """
     return running_totals(stock_changes(spark, data_dir, "depot", "qty"), ["depot"], "qty")
 
 
 def top_ranks_changelog(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
-    """The changelog of each depot's best-stocked shelf articles, delivery by delivery."""
+    """The changelog of each depot's best-stocked shelf articles, delivery by delivery.
+
+    Only places whose article or quantity changed are reported, as a live ranking would send them.
+    """
     upserts = shelf_upserts(spark, data_dir, "id", "depot", "qty", "batch_no")
     return top_ranks(upserts, ARTICLE, group="depot", score="qty", step="batch_no", size=size)
 
 
 def key_change_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of article ids that updates have turned into one another."""
+    """The groups of article ids that updates have turned into one another.
+
+    Search a log for all ids of a group to see the whole history of a row that was renumbered.
+    """
     return key_lineages(stock_changes(spark, data_dir, "id"), "id")

@@ -31,20 +31,30 @@ _NESTED = ("readings", "tags", "place", "boxes")
 
 
 def format_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log message of each typed row's scalar columns, with ``wait_days`` as an interval."""
+    """The log message of each typed row's scalar columns, with ``wait_days`` as an interval.
+
+    Nothing is written, so this is a cheap way to preview a log. The sink prints the same text.
+    """
     rows = read_table(spark, data_dir, "typed_rows").select("row_id", *_SCALARS)
     rows = rows.withColumn("wait_days", days_as_interval_text(F.col("wait_days")))
     return format_rows(rows, "types", keep=["row_id"])
 
 
 def format_nested_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log message of each typed row's arrays and structs, with its tags as a multiset."""
+    """The log message of each typed row's arrays and structs, with its tags as a multiset.
+
+    Null keeps its place at every depth, so a null struct reads differently from a struct of nulls.
+    """
     rows = read_table(spark, data_dir, "typed_rows").select("row_id", *_NESTED)
     return format_rows(rows.withColumn("tags", multiset(F.col("tags"))), keep=["row_id"])
 
 
 def log_types_sql(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert the typed rows into a sink table that declares every type; return the messages."""
+    """Insert the typed rows into a sink table that declares every type; return the messages.
+
+    Rows that come through SQL are printed by the data source instead of the query plan. The text is
+    the same.
+    """
     log_dir = output_folder(spark, output_dir)
     register(spark)
     spark.sql(

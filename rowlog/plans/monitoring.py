@@ -18,18 +18,28 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def sink_options_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each declared sink's bad option keys or, if it has none, its options with their defaults."""
+    """Each declared sink's bad option keys or, if it has none, its options with their defaults.
+
+    Run it before a deployment to catch the declarations that the sink would refuse.
+    """
     return declarations.validate_options(read_table(spark, data_dir, "sink_options"))
 
 
 def startup_notice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run's writers announced the rate cap and muting that its sink declares."""
+    """Whether each run's writers announced the rate cap and muting that its sink declares.
+
+    A run that disagrees was started with other options than are declared now, or lost the start of
+    its log.
+    """
     lines, runs, options = _tables(spark, data_dir, "worker_logs", "sink_runs", "sink_options")
     return declarations.audit_notices(lines, runs, options)
 
 
 def rate_cap_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each writer's busiest second in its log, set against the cap that its sink declares."""
+    """Each writer's busiest second in its log, set against the cap that its sink declares.
+
+    A second is any span of 1000 milliseconds, so a burst across a tick of the clock is caught too.
+    """
     lines, runs, options = _tables(spark, data_dir, "worker_logs", "sink_runs", "sink_options")
     return declarations.check_rate_caps(lines, runs, options)
 
@@ -49,13 +59,19 @@ def log_records_archive(
 
 
 def log_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last known rows of the logged tables, recovered from each writer's log text alone."""
+    """The last known rows of the logged tables, recovered from each writer's log text alone.
+
+    It is the last resort when a source is gone and only the log is left.
+    """
     placed = log_records.place_lines(read_table(spark, data_dir, "worker_logs"))
     return log_records.rebuild_table(log_records.assemble_records(placed), "id", "name", "qty")
 
 
 def log_replay_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many row messages each writer logged again after a restart."""
+    """How many row messages each writer logged again after a restart.
+
+    That is the price of at-least-once delivery, and what a reader of the log has to allow for.
+    """
     return log_activity.count_replays(read_table(spark, data_dir, "worker_logs"))
 
 
@@ -84,30 +100,48 @@ def log_volume_stream(
 
 
 def counter_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of each change kind that each sink took in each hour."""
+    """The rows of each change kind that each sink took in each hour.
+
+    Counters only rise and start again from zero, so they are turned into gains before they are
+    added up.
+    """
     samples, runs = _tables(spark, data_dir, "counter_samples", "sink_runs")
     return counter_samples.hourly_throughput(samples, runs)
 
 
 def counter_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each writer's counters set against its log, to find lost lines and muted writers."""
+    """Each writer's counters set against its log, to find lost lines and muted writers.
+
+    There are four rows for each writer, one for each change kind, each with a verdict.
+    """
     samples, lines = _tables(spark, data_dir, "counter_samples", "worker_logs")
     return counter_samples.reconcile_with_log(samples, lines)
 
 
 def writer_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly each run's rows were spread over its writers."""
+    """How unevenly each run's rows were spread over its writers.
+
+    A ``skew`` of 1 is an even spread. Near the run's parallelism, one writer did all the work and
+    more writers would not help.
+    """
     samples, runs = _tables(spark, data_dir, "counter_samples", "sink_runs")
     return counter_samples.measure_skew(samples, runs)
 
 
 def writer_stalls(spark: SparkSession, data_dir: str, least_seconds: int = 300) -> DataFrame:
-    """The periods in which a running writer took no rows."""
+    """The periods in which a running writer took no rows.
+
+    A stall that has not ``recovered`` lasted until the writer's final sample.
+    """
     samples = read_table(spark, data_dir, "counter_samples")
     return counter_samples.find_stalls(samples, least_seconds)
 
 
 def run_restart_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's first ancestor, its number of restarts, and the rows written over all of them."""
+    """Each run's first ancestor, its number of restarts, and the rows written over all of them.
+
+    Counters start from zero in every run, so only ``lifetime_rows`` says how much a job has written
+    in all.
+    """
     samples, runs = _tables(spark, data_dir, "counter_samples", "sink_runs")
     return counter_samples.restart_lineage(samples, runs)

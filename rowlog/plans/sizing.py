@@ -11,23 +11,35 @@ from rowlog.sources.tables import read_table
 
 
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many shelf articles each delivery touches, and all deliveries up to it."""
+    """About how many shelf articles each delivery touches, and all deliveries up to it.
+
+    Expanding a stream keeps one row for each key, so ``keys_so_far`` is the size of its state.
+    """
     return estimate_keys(read_table(spark, data_dir, "shelf_upserts"), ARTICLE, "batch_no")
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """The articles with so many stock changes that they would overload the writer that has them."""
+    """The articles with so many stock changes that they would overload the writer that has them.
+
+    An article is hot if it has at least ``share`` of the changes that have an id.
+    """
     hot = find_hot_keys(stock_rows(spark, data_dir, "id"), "id", share)
     return hot.withColumnRenamed("rows", "approx_rows")
 
 
 def approx_message_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How large the messages of the stock changes would be, by change kind."""
+    """How large the messages of the stock changes would be, by change kind.
+
+    Use it to plan log storage before unmuting a sink. Only the percentiles are estimates.
+    """
     changes = stock_changes(spark, data_dir, "id", "name", "qty", "depot")
     return estimate_message_sizes(changes, "stock")
 
 
 def change_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each depot's stock changes in each hour of the latest day, predicted from the days before."""
+    """Each depot's stock changes in each hour of the latest day, predicted from the days before.
+
+    The daily rhythm tells which rate cap and how many writers the busiest hours need.
+    """
     changes = stock_rows(spark, data_dir, "depot", "changed_at")
     return backtest_latest_day(hourly_counts(changes, "depot", "changed_at"), "depot")

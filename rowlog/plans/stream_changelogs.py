@@ -49,7 +49,11 @@ def changelog_expand_stream(
 def changelog_expand_expiry_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, idle_batches: int = 3
 ) -> DataFrame:
-    """Append the changelog of the shelf upserts to a table, forgetting idle ids; return it."""
+    """Append the changelog of the shelf upserts to a table, forgetting idle ids; return it.
+
+    The state stays bounded, at the price that an id which was idle for ``idle_batches`` deliveries
+    comes back as an insert.
+    """
     changes = AppendTable(spark, output_folder(spark, output_dir), _SHELF_CHANGES)
     replay, upserts = by_delivery(shelf_upserts(spark, data_dir, "batch_no", "id", "name", "qty"))
     state_dir = scratch_folder(spark, "state")
@@ -60,7 +64,11 @@ def changelog_expand_expiry_stream(
 def log_upsert_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 4
 ) -> DataFrame:
-    """Log the shelf upserts as inserts, updates and deletes, in two runs; return the log."""
+    """Log the shelf upserts as inserts, updates and deletes, in two runs; return the log.
+
+    The second run takes over the first one's progress and state, so the log is that of one unbroken
+    run. Stale rows are ignored.
+    """
     options = SinkOptions("shelf", log_dir=output_folder(spark, output_dir))
     replay, upserts = by_delivery(shelf_upserts(spark, data_dir, "batch_no", "id", "name", "qty"))
     state_dir = scratch_folder(spark, "state")
@@ -73,7 +81,10 @@ def log_upsert_stream(
 def log_aggregate_changelog_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Log each article's running number of changes, retracting old numbers; return the messages."""
+    """Log each article's running number of changes, retracting old numbers; return the messages.
+
+    A consumer that adds ``+I`` and ``+U`` and subtracts ``-U`` always has the right total.
+    """
     log_dir = output_folder(spark, output_dir)
     replay, stream = by_delivery(stock_rows(spark, data_dir, "batch_no", "id"))
     counts = stream.groupBy("id").agg(F.count("*").alias("n"))
@@ -87,7 +98,11 @@ def log_aggregate_changelog_stream(
 def join_changelog_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the changelog of each shelf article's quantities on shelf and in stock; return it."""
+    """Store the changelog of each shelf article's quantities on shelf and in stock; return it.
+
+    This is a continuous left join: a change on either side updates the joined row, and an article
+    without stock has a null ``stock_qty``.
+    """
     changes = AppendTable(spark, output_folder(spark, output_dir), _JOIN_CHANGES)
     replay = Replay(
         F.col("batch_no"),

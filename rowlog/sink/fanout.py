@@ -15,7 +15,7 @@ from rowlog.options import SinkOptions
 from rowlog.sink import planned
 from rowlog.sink.records import FILE_OPTIONS, WriteReport
 from rowlog.sink.write import write_log
-from rowlog.storage import FileSystem, write_partitioned
+from rowlog.storage import FileSystem
 
 
 @dataclass(frozen=True)
@@ -80,5 +80,5 @@ def _write_together(
     )
     run = {"run_id": F.lit(uuid.uuid4().hex), "batch_id": F.lit(0)}
     records = planned.as_records(by_sink).withColumns(run)
-    write_partitioned(records, folder, ["sink", *run], FILE_OPTIONS)
+    records.write.mode("append").options(**FILE_OPTIONS).partitionBy("sink", *run).parquet(folder)
     return dict(zip(routes, map(WriteReport.from_dict, observation.get["reports"])))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowlog.session import session_settings
-from rowlog.storage import FileSystem, scratch_folder, write_partitioned
+from rowlog.storage import FileSystem, scratch_folder
 from rowlog.streaming.tables import BatchHandler
 
 _DELIVERY = "delivery_"
@@ -55,8 +55,8 @@ class Replay:
         number = F.coalesce(delivery.cast("long"), F.raise_error("a row belongs to no delivery"))
         for name, table in tables.items():
             staged = f"{self._folder}/staged/{name}"
-            options = {"maxRecordsPerFile": str(_rows_per_file(table))}
-            write_partitioned(table.withColumn(_DELIVERY, number), staged, [_DELIVERY], options)
+            writer = table.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY)
+            writer.option("maxRecordsPerFile", _rows_per_file(table)).parquet(staged)
             self._files.make_folder(self._inbox(name))
             for child in self._files.names_in(staged):
                 if child.startswith(_DELIVERY):

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowlog.session import session_settings
-
-_OPEN_FILES_PER_TASK = 16
-
 
 class FileSystem:
     """The Hadoop file system that holds ``path``, reached with the session's credentials."""
@@ -86,6 +83,15 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors during a ``with`` block. Lost blocks are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to shared storage and read it back.
 
@@ -106,16 +112,6 @@ def materialize_and_count(df: DataFrame, where: Column | None = None) -> tuple[D
     return table, observation.get["rows"]
 
 
-def write_partitioned(
-    df: DataFrame, folder: str, partitions: Sequence[str], options: Mapping[str, str] | None = None
-) -> None:
-    """Append to a partitioned Parquet table. A task sorts its rows only if it meets many values."""
-    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK)}
-    writer = df.write.mode("append").options(**(options or {})).partitionBy(*partitions)
-    with session_settings(df.sparkSession, settings):
-        writer.parquet(folder)
-
-
 def append_missing(
     rows: DataFrame, folder: str, keys: Sequence[str], partitions: Sequence[str] = ()
 ) -> DataFrame:
@@ -124,5 +120,5 @@ def append_missing(
     reader = spark.read.schema(rows.schema)
     if FileSystem(spark, folder).names_in(folder):
         rows = rows.join(reader.parquet(folder), list(keys), "left_anti")
-    write_partitioned(rows, folder, partitions)
+    rows.write.mode("append").partitionBy(*partitions).parquet(folder)
     return reader.parquet(folder)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rowlog.functions.columns import other_columns
 from rowlog.operators.changelog import NEW, OLD, to_real_changes
 from rowlog.operators.upserts import DELETED, PRIORITY, expand_upserts, latest_upserts, live_rows
+from rowlog.storage import cached
 from rowlog.streaming.tables import BatchHandler, KeyedTable, with_keys_of
 
 
@@ -49,13 +50,13 @@ class ExpandUpserts:
         self._state = _upsert_table(upserts, keys, state_dir, idle_batches)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_come_first(batch, batch_id)
-        applied = self._state.lookup(fresh, batch_id)
-        # A micro-batch reads only earlier ones' state, so the two writes can run side by side.
         remember = inheritable_thread_target(batch.sparkSession)(self._remember)
-        with ThreadPoolExecutor(1) as pool:
+        with cached(_first_come_first(batch, batch_id)) as fresh, ThreadPoolExecutor(1) as pool:
+            applied = self._state.lookup(fresh, batch_id)
+            changes = expand_upserts(fresh, self._keys, applied)
+            # A micro-batch reads only earlier ones' state, so the two writes can run side by side.
             remembered = pool.submit(remember, fresh, applied, batch_id)
-            self._emit(expand_upserts(fresh, self._keys, applied), batch_id)
+            self._emit(changes, batch_id)
             remembered.result()
 
     def _remember(self, fresh: DataFrame, applied: DataFrame, batch_id: int) -> None:

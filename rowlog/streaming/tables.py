@@ -98,8 +98,9 @@ class KeyedTable:
         self._files.make_folder(folder)
 
     def load(self, rows: DataFrame) -> None:
-        """Store the rows that the table starts with, unless an earlier run has done so."""
-        self._store(self._merge(rows), _Part(_BEFORE_ALL_BATCHES, is_merged=True))
+        """Store the rows that the table starts with, unless it exists from an earlier run."""
+        if not self._parts():
+            self._store(self._merge(rows), _Part(_BEFORE_ALL_BATCHES, is_merged=True))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a micro-batch, at most one for each key, and return them as stored."""

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rowlog import register
@@ -83,6 +84,23 @@ def test_session_settings_do_not_change_the_text(spark, all_types):
         assert messages(all_types) == EXPECTED
 
 
+def test_times_of_day_are_printed_where_spark_has_them_enabled(spark, log_dir):
+    with session_settings(spark, {"spark.sql.timeType.enabled": "true"}):
+        times = spark.sql("SELECT TIME'10:00:00', TIME'00:00:00.120'")
+        expected = ["-toString: +I[10:00:00, 00:00:00.12]"]
+        assert messages(times) == through_data_source(times, log_dir) == expected
+
+
+@pytest.mark.parametrize(
+    ("value", "text"), [("parse_json('[1]')", "[1]"), ("INTERVAL 14 MONTH", "INTERVAL '14' MONTH")]
+)
+def test_types_that_only_the_plan_prints_are_refused_by_the_source(spark, log_dir, value, text):
+    rows = spark.sql(f"SELECT {value}")
+    assert messages(rows) == [f"-toString: +I[{text}]"]
+    with pytest.raises(AnalysisException, match="cast (variant|interval month) columns to string"):
+        through_data_source(rows, log_dir)
+
+
 def test_both_ways_agree_on_random_numbers(spark, log_dir):
     chance = np.random.default_rng(0)
     usual = chance.normal(size=20_000) * 10.0 ** chance.integers(-5, 10, 20_000)
