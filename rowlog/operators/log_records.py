@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowlog.functions import log_text
 from rowlog.functions.kinds import DELETE, INSERT, ROW_KIND, SEQ, UPDATE_AFTER
 from rowlog.operators.timeline import Timeline, running_max
 from rowlog.operators.upserts import replay_changelog
-from rowlog.storage import append_missing, cached
+from rowlog.storage import append_missing, materialize
 from rowlog.wording import FIELD_SEPARATOR, INFO, NULL_TEXT
 
 WRITER = ["run_id", "writer_no"]
@@ -24,33 +24,23 @@ LINE_KEY = [*WRITER, "line_no"]
 _WHOLE_NUMBER = r"-?\d{1,18}"
 
 
-def place_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line with ``opened_at``, the ``line_no`` at which its record starts, if any.
-
-    A line that starts with a valid time opens a record, and other lines continue the one before.
-    """
-    lines = lines.select(*LINE_KEY, "line")
-    opening = F.when(log_text.time_of(F.col("line")).isNotNull(), F.col("line_no"))
-    placed = Timeline(lines, WRITER, "line_no").walk(lines, opened_at=running_max(opening))
-    return placed.select(*lines.columns, "opened_at")
-
-
-def stray_lines(placed: DataFrame) -> DataFrame:
-    """The lines that belong to no record: null ones, and those before a file's first record."""
-    return placed.where("line IS NULL OR opened_at IS NULL").drop("opened_at")
-
-
-def assemble_records(placed: DataFrame) -> DataFrame:
+def assemble_records(lines: DataFrame) -> DataFrame:
     """One row for each record, under the ``line_no`` of its opening line.
 
+    A line that starts with a valid time opens a record, and other lines continue the one before.
     ``level`` and ``message`` are null unless a known level follows the time. ``print_identifier``
-    and ``row_kind`` are set for the sink's row messages.
+    and ``row_kind`` are set for the sink's row messages. A long file is split over many tasks; only
+    the lines of one record, which become one value, have to meet.
     """
+    lines = lines.select(*LINE_KEY, "line").dropna(subset=["line"])
+    opening = F.when(_opens_record(), F.col("line_no"))
     lines_in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     text, level = F.col("text"), F.col("level")
     info = F.when(level == INFO, F.col("message"))
     return (
-        placed.dropna(subset=["line", "opened_at"])
+        Timeline(lines, WRITER, "line_no")
+        .walk(lines, opened_at=running_max(opening))
+        .dropna(subset=["opened_at"])
         .groupBy(*WRITER, "opened_at")
         .agg(F.array_join(lines_in_order, "\n").alias("text"))
         .withColumnRenamed("opened_at", "line_no")
@@ -62,15 +52,33 @@ def assemble_records(placed: DataFrame) -> DataFrame:
     )
 
 
+def stray_lines(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """The distinct lines that belong to no record: null ones, and those before a file's first."""
+    # Stored, the starts can be broadcast if few, or else repeated for the parts of a hot file.
+    starts = materialize(records.groupBy(*WRITER).agg(F.min("line_no").alias("start")))
+    return (
+        lines.where(~_opens_record())
+        .select(*LINE_KEY, "line")
+        .distinct()
+        .join(starts, WRITER, "left")
+        .where("line IS NULL OR start IS NULL OR line_no < start")
+        .drop("start")
+    )
+
+
+def _opens_record() -> Column:
+    return log_text.time_of(F.col("line")).isNotNull()
+
+
 def archive_records(lines: DataFrame, archive_dir: str, quarantine_dir: str) -> DataFrame:
     """Add the records of ``lines`` to a table that is divided by day, and return the whole table.
 
-    Stray lines go to ``quarantine_dir``. Nothing is stored twice, so a run can be repeated.
+    Stray lines go to ``quarantine_dir``. Nothing is stored twice, so a run can be repeated. A
+    stored record is never changed, so archive a file only when its last record is complete.
     """
-    with cached(place_lines(lines)) as placed:
-        records = assemble_records(placed).withColumn("day", F.col("logged_at").cast("date"))
-        archive = append_missing(records, archive_dir, LINE_KEY, partitions=["day"])
-        append_missing(stray_lines(placed), quarantine_dir, LINE_KEY)
+    records = assemble_records(lines).withColumn("day", F.col("logged_at").cast("date"))
+    archive = append_missing(records, archive_dir, LINE_KEY, partitions=["day"])
+    append_missing(stray_lines(lines, archive), quarantine_dir, LINE_KEY)
     return archive
 
 

@@ -63,8 +63,8 @@ def log_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is the last resort when a source is gone and only the log is left.
     """
-    placed = log_records.place_lines(read_table(spark, data_dir, "worker_logs"))
-    return log_records.rebuild_table(log_records.assemble_records(placed), "id", "name", "qty")
+    records = log_records.assemble_records(read_table(spark, data_dir, "worker_logs"))
+    return log_records.rebuild_table(records, "id", "name", "qty")
 
 
 def log_replay_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,12 +52,11 @@ class _Part(NamedTuple):
 
     @classmethod
     def parse(cls, name: str) -> _Part:
-        label, _, number = name.partition("_")
-        return cls(int(number), label == "merged")
+        return cls(_batch_id(name), name.startswith("merged"))
 
     @property
     def name(self) -> str:
-        return f"{'merged' if self.is_merged else 'batch'}_{self.batch_id}"
+        return f"{'merged' if self.is_merged else 'batch'}={self.batch_id}"
 
 
 class KeyedTable:
@@ -109,7 +108,7 @@ class KeyedTable:
         for part in [p for p in self._written if p.batch_id < batch_id and p not in earlier]:
             self._files.remove(self._path(part))
             self._written.remove(part)
-        if self._keep_batches is None and len(earlier) >= self._merge_every:
+        if self._keep_batches is None and len(earlier) >= max(self._merge_every, 2):
             merged = _Part(earlier[-1].batch_id, is_merged=True)
             self._store(self._merge(self._scan(earlier)), merged)
 
@@ -134,8 +133,7 @@ class KeyedTable:
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The parts that make up the table as the micro-batch ``before`` (or the next) finds it."""
-        names = self._files.names_in(self._folder)
-        parts = sorted(_Part.parse(name) for name in names if not name.startswith(("_", ".")))
+        parts = sorted(map(_Part.parse, _published(self._files, self._folder)))
         if before is None:
             before = parts[-1].batch_id + 1 if parts else 0
         oldest = before - (self._keep_batches or math.inf)
@@ -163,6 +161,9 @@ def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 def _publish(rows: DataFrame, files: FileSystem, folder: str, name: str) -> bool:
     """Store ``rows`` as ``folder/name`` unless that exists, and say whether it was done."""
     if files.exists(f"{folder}/{name}"):
+        # Spark replays only its last micro-batch, so an earlier id means a new checkpoint.
+        if _batch_id(name) < max(map(_batch_id, _published(files, folder))):
+            raise ValueError(f"{folder} is ahead of this stream, and belongs to another checkpoint")
         # Stateful operators save their state only when their output is consumed.
         rows.write.format("noop").mode("append").save()
         return False
@@ -170,3 +171,11 @@ def _publish(rows: DataFrame, files: FileSystem, folder: str, name: str) -> bool
     rows.write.parquet(attempt)
     files.rename(attempt, f"{folder}/{name}")
     return True
+
+
+def _published(files: FileSystem, folder: str) -> list[str]:
+    return [name for name in files.names_in(folder) if not name.startswith(("_", "."))]
+
+
+def _batch_id(name: str) -> int:
+    return int(name.partition("=")[2])

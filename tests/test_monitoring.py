@@ -5,12 +5,7 @@ from datetime import datetime, timedelta
 from rowlog.functions.kinds import COUNTER_NAMES
 from rowlog.operators.counter_samples import counter_gains, find_stalls
 from rowlog.operators.log_activity import count_replays, peak_rates
-from rowlog.operators.log_records import (
-    archive_records,
-    assemble_records,
-    place_lines,
-    rebuild_table,
-)
+from rowlog.operators.log_records import archive_records, assemble_records, rebuild_table
 from rowlog.sources.tables import SCHEMAS
 from tests.helpers import bag, frame
 
@@ -65,7 +60,7 @@ def test_a_table_is_rebuilt_from_whole_changes_only(spark):
         info("t-toString: +I[3, gone, 1]"),
         info("t-toString: -D[3, gone, 1]"),
     )
-    table = rebuild_table(assemble_records(place_lines(lines)), "id", "name", "qty")
+    table = rebuild_table(assemble_records(lines), "id", "name", "qty")
     expected = {(1, "a, 2], b\nc", None, 2), (2, None, -4, 6)}
     assert set(bag(table.drop("run_id", "writer_no"))) == expected
 

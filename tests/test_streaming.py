@@ -105,7 +105,7 @@ def test_an_idle_key_is_forgotten_and_its_state_removed(spark, tmp_path):
     replay.run(upserts, ExpandUpserts(upserts, ["id"], str(tmp_path), seen, idle_batches=3))
     assert (seen[3], seen[4]) == ({}, {(2, 2, "+I", 21): 1})
     assert seen[5] == {(1, 6, "-U", 10): 1, (1, 6, "+U", 11): 1}
-    assert parts(tmp_path) == ["batch_3", "batch_4", "batch_5"]
+    assert parts(tmp_path) == ["batch=3", "batch=4", "batch=5"]
 
 
 def test_a_merged_table_is_current_after_each_micro_batch(spark, tmp_path):
@@ -169,7 +169,17 @@ def test_a_keyed_table_stays_short_and_removes_only_its_own_parts(spark, tmp_pat
         table.append(rows(None, batch_id), batch_id)
         assert bag(add_up(table.lookup(rows(None, None), batch_id))) == {(None, batch_id): 1}
     assert bag(table.read()) == Counter([(None, 9), *[(key, 1) for key in range(9)]])
-    assert parts(tmp_path) == ["batch_0", "batch_7", "batch_8", "merged_6"]
+    assert parts(tmp_path) == ["batch=0", "batch=7", "batch=8", "merged=6"]
+
+
+def test_a_table_refuses_a_stream_that_starts_over(spark, tmp_path):
+    rows = spark.range(1)
+    table = AppendTable(spark, str(tmp_path), rows.schema)
+    for batch_id in (0, 1, 1):
+        table.append(rows, batch_id)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.append(rows, 0)
+    assert bag(table.read()) == {(0, 0): 1, (0, 1): 1}
 
 
 def test_a_row_arrives_first_only_once(spark):
