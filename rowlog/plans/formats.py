@@ -53,7 +53,7 @@ def log_types_sql(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Insert the typed rows into a sink table that declares every type; return the messages.
 
     Rows that come through SQL are printed by the data source instead of the query plan. The text is
-    the same.
+    the same, except that a day count too large for ``INTERVAL DAY`` is inserted as null.
     """
     log_dir = output_folder(spark, output_dir)
     register(spark)
@@ -72,7 +72,7 @@ def log_types_sql(spark: SparkSession, data_dir: str, output_dir: str | None = N
     rows = (
         read_table(spark, data_dir, "typed_rows")
         .select("row_id", *_SCALARS, *_NESTED)
-        .withColumn("wait_days", F.col("wait_days").cast("interval day"))
+        .withColumn("wait_days", F.col("wait_days").try_cast("interval day"))
         .withColumn("tags", multiset(F.col("tags")))
     )
     spark.sql("INSERT INTO type_log SELECT *, row_id FROM {rows}", rows=rows)

@@ -51,8 +51,11 @@ class ExpandUpserts:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         remember = inheritable_thread_target(batch.sparkSession)(self._remember)
-        with cached(_first_come_first(batch, batch_id)) as fresh, ThreadPoolExecutor(1) as pool:
-            applied = self._state.lookup(fresh, batch_id)
+        with (
+            cached(_first_come_first(batch, batch_id)) as fresh,
+            cached(self._state.lookup(fresh, batch_id)) as applied,
+            ThreadPoolExecutor(1) as pool,
+        ):
             changes = expand_upserts(fresh, self._keys, applied)
             # A micro-batch reads only earlier ones' state, so the two writes can run side by side.
             remembered = pool.submit(remember, fresh, applied, batch_id)

@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 
 from rowlog.session import session_settings
@@ -11,6 +13,12 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert one.rpartition("/")[0] == FileSystem(spark, root).qualified(root)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
 def test_a_materialized_table_is_read_from_files(spark):
     numbers = spark.range(10)
     table, odd = materialize_and_count(numbers, numbers.id % 2 == 1)

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rowlog import LogSink, SinkOptions
-from rowlog.operators.upserts import as_upserts
+from rowlog.operators.changelog import drop_before_images
+from rowlog.operators.formatting import count_kinds
+from rowlog.operators.upserts import as_upserts, expand_upserts
 from rowlog.plans.inputs import by_delivery
 from rowlog.sources import replay as replay_module
 from rowlog.sources.replay import Replay
@@ -49,6 +51,14 @@ def test_tables_advance_together_one_delivery_at_a_time(spark):
     assert list(seen.items()) == [(5, {(5, "right"): 1}), (10, {(10, "left"): 4})]
 
 
+def test_the_batch_counters_also_run_on_a_stream(spark):
+    rows = [(1, "+I"), (1, None), (2, "-U"), (2, "+U"), (2, "-D")]
+    replay, stream = by_delivery(frame(spark, rows, "batch_no int, _row_kind string"))
+    seen = Collector()
+    replay.run(count_kinds(drop_before_images(stream)), seen, "complete")
+    assert seen == {1: {(2, 1, 0, 0, 0): 1}, 2: {(4, 1, 0, 1, 1): 1}}
+
+
 def test_a_drill_does_not_hide_a_real_failure(spark):
     replay, stream = by_delivery(spark.range(3).selectExpr("id AS batch_no", "id"))
     with pytest.raises(StreamingQueryException, match="division"):
@@ -88,6 +98,17 @@ def test_an_expansion_is_stored_exactly_once_despite_a_crash(spark, tmp_path, id
     assert bag(changes.read()) == Counter(expected)
 
 
+def test_a_long_stream_in_order_gives_the_batch_expansion(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_PICK_KEYS_ABOVE_BYTES", 0)
+    keys = [None, 1, 1, 2, 3, 4, 5]
+    table = upserts_of(spark, *[(n // 3, n, keys[n % 7], n % 5 or None) for n in range(39)])
+    replay, upserts = by_delivery(table)
+    seen = Collector()
+    replay.run(upserts, ExpandUpserts(upserts, ["id"], str(tmp_path), seen))
+    assert sum(seen.values(), Counter()) == bag(expand_upserts(table.drop("batch_no"), ["id"]))
+    assert parts(tmp_path) == ["batch=10", "batch=11", "batch=12", "merged=9"]
+
+
 def test_a_replayed_micro_batch_is_expanded_as_it_was_the_first_time(spark, tmp_path):
     first, second = (upserts_of(spark, (0, seq, 1, seq)).drop("batch_no") for seq in (1, 2))
     seen = Collector()
