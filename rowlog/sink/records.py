@@ -36,8 +36,13 @@ RECORD_SCHEMA = (
         T.StructType([T.StructField(name, T.LongType()) for name in ("rows", *COUNTER_NAMES)]),
     )
 )
-# Messages and record numbers hardly repeat, so building a dictionary for them is wasted work.
-FILE_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in ("message", "record_no")}
+# Messages and record numbers hardly repeat, so a dictionary is wasted on them. Each is close to the
+# one before, though, which the delta encodings of format version 2 make use of.
+FILE_OPTIONS = {
+    "parquet.enable.dictionary#message": "false",
+    "parquet.enable.dictionary#record_no": "false",
+    "parquet.writer.version": "v2",
+}
 
 
 def partition_folder(log_dir: str, run_id: str, batch_id: int) -> str:

@@ -11,6 +11,16 @@ from rowlog import read_log, read_row_messages
 from rowlog.functions.columns import as_schema
 from rowlog.session import small_table
 
+SPARK_TYPES = {
+    "BIGINT": "bigint",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "DOUBLE": "double",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR": "string",
+}
+
 CHANGE_SCHEMA = "_row_kind string, _seq bigint, id bigint, name string, qty int"
 CHANGES = [
     ("+I", 1, 1, "apple", 10),
@@ -46,12 +56,13 @@ def table_rows(data_dir, name):
 
 
 def run_sql(data_dir, statement):
-    """The column names and the multiset of rows that DuckDB gives over the tables."""
+    """The columns with their Spark types, and the multiset of rows that DuckDB gives."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.sql(statement)
-        return list(result.columns), Counter(result.fetchall())
+        types = [SPARK_TYPES[str(sql_type)] for sql_type in result.types]
+        return list(zip(result.columns, types)), Counter(result.fetchall())
 
 
 def message(identifier, kind, *fields):

@@ -20,5 +20,5 @@ def jobs_with_sql():
 def test_job_gives_the_rows_of_its_sql(spark, data_dir, job, statement):
     columns, rows = run_sql(data_dir, statement)
     result = job(spark, data_dir)
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert bag(result) == rows
