@@ -57,7 +57,11 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in find_jobs().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
-            name, parents=[shared], help=about.splitlines()[0], description=about
+            name,
+            parents=[shared],
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():

@@ -83,19 +83,19 @@ def balance_changelog(
     lost a change or got a wrong before-image. Copies count once, and a null amount is 0.
     """
     changes = applicable_changes(changelog, keys).select(SEQ, ROW_KIND, *keys, *groups, amount)
-    value = F.coalesce(amount, F.lit(0)).alias("value")
-    net = changes.distinct().select(*groups, value, sign().alias("net"), F.lit(0).alias("live"))
+    value = F.coalesce(amount, F.lit(0)).alias("_value")
+    net = changes.distinct().select(*groups, value, sign().alias("_net"), F.lit(0).alias("_live"))
     live = replay_changelog(changes, keys).select(
-        *groups, value, F.lit(0).alias("net"), F.lit(1).alias("live")
+        *groups, value, F.lit(0).alias("_net"), F.lit(1).alias("_live")
     )
     totals = (
         net.unionByName(live)
         .groupBy(*groups)
         .agg(
-            F.sum("net").alias("net_rows"),
-            F.sum(F.col("net") * F.col("value")).alias(f"net_{amount}"),
-            F.sum("live").alias("live_rows"),
-            F.sum(F.col("live") * F.col("value")).alias(f"live_{amount}"),
+            F.sum("_net").alias("net_rows"),
+            F.sum(F.col("_net") * F.col("_value")).alias(f"net_{amount}"),
+            F.sum("_live").alias("live_rows"),
+            F.sum(F.col("_live") * F.col("_value")).alias(f"live_{amount}"),
         )
     )
     rows_agree = F.col("net_rows") == F.col("live_rows")

@@ -1,6 +1,7 @@
 """Worked examples of the changelog operators, and the laws that tie them together."""
 
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,15 @@ def test_a_changed_key_survives_the_loss_of_before_images(spark):
     assert set(bag(replay_changelog(split, ["id"]).select("id"))) == {(2,)}
 
 
+@pytest.mark.parametrize(("first", "second"), list(combinations(["-U", "-D", "+I", "+U"], 2)))
+def test_changes_with_the_same_seq_apply_in_a_fixed_order(spark, first, second):
+    rows = [("+I", seq, seq, "a", 0) for seq in (1, 2, 3)]
+    rows += [(second, 9, 1, "a", 10), (first, 9, 1, "a", 1)]
+    totals = running_totals(frame(spark, rows, CHANGE_SCHEMA), ["name"], "qty")
+    from_zero = totals.where("_seq = 9 AND _row_kind = '-U' AND total = 0")
+    assert bag(from_zero.select("source_kind")) == {(first,): 1}
+
+
 def test_each_breach_is_named(spark):
     rows = [
         ("+I", 1, 1, "a", 1),
