@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,18 +23,18 @@ from rowlog.session import local_session
 _MODULES = (batch_logs, formats, stream_logs, changelogs, stream_changelogs, monitoring, sizing)
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the modules in :mod:`rowlog.plans`, by name."""
+def find_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``modules`` by name; by default those of :mod:`rowlog.plans`."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    arguments = vars(_parser(modules).parse_args(argv))
     job, cores, result_dir = (arguments.pop(name) for name in ("job", "local", "result_dir"))
     if cores:
         spark = local_session(cores)
@@ -46,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=100)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("data_dir", help="the folder that holds <table>.parquet")
     shared.add_argument("--result-dir", help="write the result here instead of showing its start")
@@ -54,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="rowlog", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
