@@ -142,7 +142,7 @@ def decode_ids(
                 bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
                 decoded = decoder.decode(lists.flatten().fill_null(-1).to_numpy(), bounds)
                 texts, unfinished = zip(*map(_whole_characters, decoded.to_pylist()))
-                columns = batch["doc_id"][part], decoded, pa.array(texts), pa.array(unfinished)
+                columns = [batch["doc_id"][part], decoded, pa.array(texts), pa.array(unfinished)]
                 yield pa.record_batch(columns, names=["doc_id", "decoded", "text", "unfinished"])
 
     lists = rows.select(

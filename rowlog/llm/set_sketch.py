@@ -68,6 +68,7 @@ class JointLikelihood:
         self._greater = (one > other).sum(axis=1, dtype=np.int32)
         self._less = (one < other).sum(axis=1, dtype=np.int32)
         self._share = one_size / (one_size + other_size)
+        self._highest = np.minimum(one_size, other_size) / np.maximum(one_size, other_size)
 
     def estimate(self) -> np.ndarray:
         """The most likely similarity."""
@@ -78,10 +79,10 @@ class JointLikelihood:
         return (left + right - root) / (2 * self._registers * u * v)
 
     def may_reach(self, threshold: float, deviations: float = 5) -> np.ndarray:
-        """False only where a likelihood-ratio test rules out a similarity of ``threshold``."""
+        """False only where the sizes or a likelihood-ratio test rule ``threshold`` out."""
         estimate = self.estimate()
         evidence = 2 * (self._log_likelihood(estimate) - self._log_likelihood(threshold))
-        return (estimate >= threshold) | (evidence <= deviations**2)
+        return (self._highest >= threshold) & ((estimate >= threshold) | (evidence <= deviations**2))
 
     def _log_likelihood(self, similarity: np.ndarray | float) -> np.ndarray:
         u, v = self._share, 1 - self._share
