@@ -1,4 +1,4 @@
-"""Byte-level BPE: encoding with the ``tokenizers`` library, and decoding by the reversed byte table."""
+"""Byte-level BPE: encoding with ``tokenizers``, and decoding by the reversed byte table."""
 
 from __future__ import annotations
 
@@ -61,7 +61,9 @@ class Vocabulary:
         path = Path(path)
         if path.suffix == ".json":
             model = json.loads(path.read_bytes())["model"]
-            merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+            merges = [
+                pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]
+            ]
             return cls(model["vocab"], list(map(tuple, merges)))
         ranks = {
             base64.b64decode(token).decode("latin-1").translate(_BYTE_TO_CHARACTER): int(rank)
@@ -92,7 +94,7 @@ def encode_texts(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Encode whole texts, split by the GPT-2 pattern and without special tokens. Nothing is shuffled.
+    """Encode whole texts, split by the GPT-2 pattern and without special tokens.
 
     Each input row gives ``doc_id``, ``n_tokens`` and the chosen ``outputs``:
 
@@ -210,7 +212,9 @@ class Encoder:
             return as_lists(ids, bounds)
         if name == "packed_ids":
             return as_binary(ids.astype("<u4"), bounds)
-        return self._offsets(ids, bounds) if name == "offsets" else self._decoder.decode(ids, bounds)
+        if name == "offsets":
+            return self._offsets(ids, bounds)
+        return self._decoder.decode(ids, bounds)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found = [np.zeros(0, np.int32)]

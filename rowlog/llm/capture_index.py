@@ -29,7 +29,8 @@ _URL = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(:\d*)?([^?
 def url_key(url: Column) -> Column:
     """A key that sorts a site's pages together, such as ``com,example,blog)/post?a=1&b=2``.
 
-    Case, ``www.``, the ports 80 and 443 and the order of arguments are ignored. Null counts as empty.
+    Case, ``www.``, the ports 80 and 443 and the order of arguments are ignored. Null counts as
+    empty.
     """
     plain = F.regexp_replace(F.lower(F.trim(F.coalesce(url, F.lit("")))), r"[\x00-\x20]", "%20")
     host, port, path, query = (F.regexp_extract(plain, _URL, group) for group in range(1, 5))
@@ -75,8 +76,8 @@ def search_index(keys: DataFrame, folder: str) -> DataFrame:
     """All entries under the distinct values of ``keys.key``.
 
     Keys are sorted first, so a task opens each directory once. The blocks are then dealt out anew,
-    so many tasks read those of a hot key. Only the list of files, one row for each shuffle partition
-    of the write, goes to every task.
+    so many tasks read those of a hot key. Only the list of files, one row for each shuffle
+    partition of the write, goes to every task.
     """
     listed = keys.sparkSession.read.schema(_RANGE).parquet(f"{folder}/files").toArrow().to_pylist()
     files = sorted(listed, key=itemgetter("first", "last"))
@@ -103,7 +104,9 @@ def search_index(keys: DataFrame, folder: str) -> DataFrame:
 
     sought = sorted_by(keys.select("key").distinct(), "key")
     blocks = map_rows(sought, find_blocks, f"key string, {_PLACE}")
-    return map_rows(sorted_by(blocks, "file", "offset", "key"), read_blocks, "key string, value string")
+    return map_rows(
+        sorted_by(blocks, "file", "offset", "key"), read_blocks, "key string, value string"
+    )
 
 
 def _place(entry: dict) -> tuple[str, int, int]:

@@ -43,7 +43,7 @@ def attach(
 
 
 def sorted_by(rows: DataFrame, *names: str) -> DataFrame:
-    """Rows in ordered ranges. They are stored first, or sampling the ranges would compute them twice."""
+    """Rows in ordered ranges. They are stored first, or sampling would compute them twice."""
     return materialize(rows).repartitionByRange(*names).sortWithinPartitions(*names)
 
 

@@ -57,11 +57,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the toxicity classifier on two thirds of the labels, and score every document.
 
     ``held_out`` marks the third whose labels were not used. ``predicted`` applies the default
-    threshold to all languages, and ``rejected`` the ``threshold`` calibrated for the document's own.
+    threshold to all languages, and ``rejected`` the ``threshold`` calibrated for the document's
+    own.
     """
     documents, labels = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
     scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
-    scored = materialize(scored.withColumn("document", F.struct("document.doc_id", "document.lang")))
+    scored = materialize(
+        scored.withColumn("document", F.struct("document.doc_id", "document.lang"))
+    )
     return toxicity.apply_thresholds(scored, toxicity.calibrate_thresholds(scored, labels)).select(
         "document.doc_id",
         is_held_out(F.col("document.doc_id")).alias("held_out"),

@@ -20,7 +20,8 @@ ARCHIVE_PAGES = """
 NEAR_DUPLICATE_GROUPS = r"""
     WITH RECURSIVE words AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                          'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+'
         ) AS words
         FROM documents
@@ -68,11 +69,13 @@ BOILERPLATE_REMOVAL = """
     WITH split AS (
         SELECT *, string_split(nullif(text, ''), chr(10)) AS lines FROM documents
     ), numbered AS (
-        SELECT doc_id, source, unnest(lines) AS line, unnest(range(len(lines))) AS line_no FROM split
+        SELECT doc_id, source, unnest(lines) AS line, unnest(range(len(lines))) AS line_no
+        FROM split
     ), stripped AS (
         SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS core FROM numbered
     ), spread AS (
-        SELECT core, core != '' AND count(DISTINCT [source]) >= 5 AS goes FROM stripped GROUP BY core
+        SELECT core, core != '' AND count(DISTINCT [source]) >= 5 AS goes
+        FROM stripped GROUP BY core
     ), cleaned AS (
         SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_removed,
                coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), '') AS rest

@@ -8,7 +8,7 @@ verified. Only the word counts are shuffled, and they are bounded by the templat
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -114,7 +114,7 @@ class _Postings:
         return np.unique(places - np.repeat(offsets, ends - firsts))
 
     def has(self, words: np.ndarray, starts: np.ndarray, slack: int = 0) -> np.ndarray:
-        """For each start and each of a run of ``words``, whether it stands about where it should."""
+        """For each start and each of a run of ``words``, whether it stands about in place."""
         expected = words * self.WORD + starts[..., None] + np.arange(len(words))
         return self._entries[np.searchsorted(self._entries, expected - slack)] <= expected + slack
 
@@ -126,7 +126,9 @@ class _Pattern:
         self._template = template
         self._words = vocabulary.find(_hashes(template.text)).astype(np.int64)
         self._shares = weights[self._words] / weights[self._words].sum()
-        self._phrases = [self._locate(vocabulary.find(_hashes(key))) for key in template.key_phrases]
+        self._phrases = [
+            self._locate(vocabulary.find(_hashes(key))) for key in template.key_phrases
+        ]
         if not self._phrases:
             raise ValueError(f"the template of {template.label} needs a key phrase")
         # The rarest words, until they weigh more than a match may lack: it must have one of them.
@@ -150,7 +152,9 @@ class _Pattern:
         coverages = postings.has(self._words, starts, slack) @ self._shares
         passed = coverages >= self._template.min_coverage - _ROUNDING
         nearby = starts[:, None] + sorted(range(-slack, slack + 1), key=abs)
-        stands = [postings.has(self._words[key], nearby + key.start).all(2) for key in self._phrases]
+        stands = [
+            postings.has(self._words[key], nearby + key.start).all(2) for key in self._phrases
+        ]
         passed &= np.any(stands, axis=2).all(axis=0)
         places = nearby[np.arange(len(starts)), stands[0].argmax(axis=1)] + self._phrases[0].start
         return places[passed], coverages[passed]

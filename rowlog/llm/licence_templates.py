@@ -9,8 +9,8 @@ from dataclasses import dataclass
 class Template:
     """A wording that earns ``label``.
 
-    A match has ``min_coverage`` of the wording's IDF weight, each word at most ``slack`` places from
-    where it belongs, and all ``key_phrases`` word for word. Its score is its coverage times
+    A match has ``min_coverage`` of the wording's IDF weight, each word at most ``slack`` places
+    from where it belongs, and all ``key_phrases`` word for word. Its score is its coverage times
     ``confidence``.
     """
 
@@ -93,7 +93,9 @@ NOTICES = (
         ("unencumbered software", "public domain"),
     ),
     Template("cc0-1.0", "CC0 1.0 Universal", ("CC0 1.0",), min_coverage=0.5),
-    Template("all-rights-reserved", "All rights reserved", ("All rights reserved",), confidence=0.8),
+    Template(
+        "all-rights-reserved", "All rights reserved", ("All rights reserved",), confidence=0.8
+    ),
     *(
         Template(label, notice.format(name=name, version=version), (name, version))
         for label, (name, version) in _GNU_LICENCES.items()

@@ -54,7 +54,7 @@ def find_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Link documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Link documents whose sets of word shingles reach a Jaccard similarity of ``threshold``.
 
     Each input row gives ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links
     lead to) and ``kept`` (whether that is its own). Words lie between ASCII white space, and A-Z
@@ -102,7 +102,8 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of each group, with all its columns.
 
     Of rows that share that id, the one with the greatest text stays. Rows without an id, and null
-    or blank texts, are no copies of anything. ``options`` are those of :func:`find_near_duplicates`.
+    or blank texts, are no copies of anything. ``options`` are those of
+    :func:`find_near_duplicates`.
     """
     found = find_near_duplicates(documents, id_column=id_column, text_column=text_column, **options)
     exceptions = (
@@ -209,7 +210,7 @@ def _numbers_below(count: Column) -> Column:
 
 
 def _links(tiles: DataFrame, candidates: DataFrame, matcher: _Matcher) -> DataFrame:
-    """Confirmed links. Texts travel only to the tiles in which their sketch has a likely partner."""
+    """Confirmed links. Texts travel only to tiles where their sketch has a likely partner."""
 
     def by_tile(rows: DataFrame) -> DataFrame:
         return rows.repartition("tile").sortWithinPartitions("tile", F.desc("side"), "doc_id")

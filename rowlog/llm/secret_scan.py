@@ -1,7 +1,7 @@
-"""Finding credentials, and telling by their spread which ones matter. Only built-in functions are used.
+"""Finding credentials, and telling by their spread which ones matter.
 
 A key that turns up under many unrelated owners was copied from a manual. One that looks random and
-stays with a single owner is probably live.
+stays with a single owner is probably live. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -51,7 +52,7 @@ EXTRA_RULES = (
 
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxx|123456"
 _MIN_DISTINCT_CHARACTERS = 5
-_CANDIDATES = "array<struct<start: int, rule: int, end: int, secret_sha256: string, plain: boolean>>"
+_CANDIDATES = "array<struct<start int, rule int, end int, secret_sha256 string, plain boolean>>"
 
 
 def scan_secrets(
@@ -101,7 +102,9 @@ def scan_secrets(
         .otherwise("live")
     )
     kind = F.get(F.lit([rule.kind for rule in rules]), "rule").alias("kind")
-    finding = F.struct(kind, "start", "end", "secret_sha256", "n_repositories", "n_owners", "verdict")
+    finding = F.struct(
+        kind, "start", "end", "secret_sha256", "n_repositories", "n_owners", "verdict"
+    )
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", finding.alias("finding"))))
     findings = (
         attach(sightings, spread, "secret_sha256")
@@ -142,6 +145,10 @@ def _running_sums(numbers: Column) -> Column:
 
     def add_shifted(sums: Column, power: Column) -> Column:
         distance = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - distance), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - distance), F.lit(0))
+        )
 
-    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int")), numbers, add_shifted)
+    return F.aggregate(
+        F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int")), numbers, add_shifted
+    )

@@ -21,7 +21,8 @@ def sketch(elements: np.ndarray, bounds: np.ndarray, registers: int) -> np.ndarr
     """One row of registers for each set of hashes. The empty set has zeros.
 
     An element yields ascending points with exponential gaps, each for a random register. It stops
-    once its point lies above all minima of its set, so a large set costs about one point an element.
+    once its point lies above all minima of its set, so a large set costs about one point an
+    element.
     """
     minima = np.full((len(bounds) - 1, registers), np.inf)
     owners, last_points, drawn = row_numbers(bounds), np.zeros(len(elements)), 0
@@ -82,7 +83,9 @@ class JointLikelihood:
         """False only where the sizes or a likelihood-ratio test rule ``threshold`` out."""
         estimate = self.estimate()
         evidence = 2 * (self._log_likelihood(estimate) - self._log_likelihood(threshold))
-        return (self._highest >= threshold) & ((estimate >= threshold) | (evidence <= deviations**2))
+        return (self._highest >= threshold) & (
+            (estimate >= threshold) | (evidence <= deviations**2)
+        )
 
     def _log_likelihood(self, similarity: np.ndarray | float) -> np.ndarray:
         u, v = self._share, 1 - self._share

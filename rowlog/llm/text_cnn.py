@@ -47,7 +47,9 @@ class TextCnn:
         widths = np.repeat(settings.widths, settings.filters_per_width)
         self._index, self._reach = HashIndex(features), max(settings.widths)
         # A narrow filter is stored as a wide one whose further taps stay zero.
-        self._taps = np.repeat(np.arange(self._reach) < widths[:, None], settings.dimensions, axis=1)
+        self._taps = np.repeat(
+            np.arange(self._reach) < widths[:, None], settings.dimensions, axis=1
+        )
 
         embeddings = random.normal(0, 0.02, (len(features) + 1, settings.dimensions))
         embeddings[:-1, 0], embeddings[-1] = evidence, 0
@@ -108,7 +110,8 @@ class TextCnn:
         likely_labels = scores * trust / (scores * trust + (1 - scores) * (1 - trust) + 1e-12)
         errors = (scores - likely_labels) / len(labels)
         pooled_errors = errors[:, None] * self.weights["output"] * (pooled > 0)
-        window_errors = (pooled_errors[:, :, None] * filters).reshape(*best.shape, self._reach, 1, -1)
+        taps = filters.reshape(len(filters), self._reach, 1, -1)
+        window_errors = pooled_errors[:, :, None, None, None] * taps
         embeddings = np.zeros_like(self.weights["embeddings"])
         np.add.at(embeddings, rows[best[:, :, None] + np.arange(self._reach)], window_errors)
         embeddings[self._index.missing] = 0
@@ -165,11 +168,15 @@ def _features_with_evidence(
         seen.append(features)
         in_positive.append(features[np.repeat(labels[part] == 1, np.diff(bounds))])
     features, total = np.unique(np.concatenate(seen), return_counts=True)
-    hits = np.bincount(features.searchsorted(np.sort(np.concatenate(in_positive))), None, len(total))
+    hits = np.bincount(
+        features.searchsorted(np.sort(np.concatenate(in_positive))), None, len(total)
+    )
 
     base_rate = (labels.sum() + 1) / (len(labels) + 2)
     rate = (hits + base_rate) / (total + 1)
-    log_odds = hits * np.log(rate / base_rate) + (total - hits) * np.log((1 - rate) / (1 - base_rate))
+    log_odds = hits * np.log(rate / base_rate) + (total - hits) * np.log(
+        (1 - rate) / (1 - base_rate)
+    )
     # Few features are telling, so it takes odds of about 150 to 1 to believe in one by half.
     belief = (1 + np.tanh((log_odds - 5) / 2)) / 2
     evidence = belief * np.maximum((rate - base_rate) / (1 - base_rate), 0) ** 2
@@ -178,7 +185,7 @@ def _features_with_evidence(
 
 
 class _Adam:
-    """Adam with one scale for each array, so that rare features move no faster than their gradient."""
+    """Adam with one scale for each array, so that rare features are not learnt by heart."""
 
     def __init__(self, weights: dict[str, np.ndarray]):
         self._weights, self._steps = weights, 0
@@ -191,4 +198,5 @@ class _Adam:
         for name, gradient in gradients.items():
             self._means[name] += 0.1 * (gradient - self._means[name])
             self._scales[name] += 0.01 * (float(np.abs(gradient).max()) ** 2 - self._scales[name])
-            self._weights[name] -= float(rate / (np.sqrt(self._scales[name]) + 1e-8)) * self._means[name]
+            stride = float(rate / (np.sqrt(self._scales[name]) + 1e-8))
+            self._weights[name] -= stride * self._means[name]

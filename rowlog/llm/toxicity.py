@@ -1,4 +1,4 @@
-"""Scoring toxicity with a convolutional classifier, and rejecting texts by their language's threshold."""
+"""Scoring toxicity with a convolutional classifier, and a threshold for each language."""
 
 from __future__ import annotations
 
@@ -117,7 +117,7 @@ def calibrate_thresholds(
 def apply_thresholds(
     scored: DataFrame, thresholds: DataFrame, language_column: str = "lang"
 ) -> DataFrame:
-    """Add the ``threshold`` of each row's language, or the default, and whether it is ``rejected``."""
+    """Add each row's ``threshold``, its language's or the default, and if it is ``rejected``."""
     rows = scored.withColumn("language", _field(language_column))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return attach(rows, thresholds, "language", "left").select(

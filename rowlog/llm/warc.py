@@ -32,7 +32,9 @@ _PLACE = "struct<file: string, offset: bigint, length: bigint>"
 _CAPTURE = f"page_id bigint, url string, digest string, is_revisit boolean, record {_PLACE}"
 _PAGE = """page_id bigint, url string, record_type string, refers_to bigint, payload binary,
     payload_digest string"""
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -51,9 +53,9 @@ def write_archive(
     a response record and the others revisit it. ``folder`` must be new or empty, and defaults to a
     scratch folder. A file is closed once it has ``file_bytes``.
 
-    A null ``html`` is an empty payload, and a page without a URL is filed under the empty one. A null
-    id counts as smallest. Repeated rows get a record each, and all rows that share the largest id
-    are responses. Other columns are ignored.
+    A null ``html`` is an empty payload, and a page without a URL is filed under the empty one. A
+    null id counts as smallest. Repeated rows get a record each, and all rows that share the largest
+    id are responses. Other columns are ignored.
     """
     folder = output_folder(pages.sparkSession, folder)
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
@@ -125,7 +127,7 @@ def read_archive(urls: DataFrame, folder: str, url_column: str = "url") -> DataF
 
 
 def _index_entries(captures: DataFrame) -> DataFrame:
-    """A revisit's entry also says where its response lies, so that fetching needs no second search."""
+    """A revisit's entry also says where its response lies, which saves a second search."""
     revisits, responses = captures.where("is_revisit"), captures.where("NOT is_revisit")
     revisited = responses.join(revisits.select("digest").distinct(), "digest", "left_semi")
     places = revisited.groupBy("digest").agg(F.min("record").alias("response"))

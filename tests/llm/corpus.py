@@ -15,7 +15,9 @@ CLASHING = "row document score shard slot size node tile lines payload digest ve
 def prose(seed, count):
     """A list of words that no other seed gives."""
     draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghiklmnoprstuvéñ", k=draw.randint(3, 11))) for _ in range(count)]
+    return [
+        "".join(draw.choices("abcdefghiklmnoprstuvéñ", k=draw.randint(3, 11))) for _ in range(count)
+    ]
 
 
 def edited(words, places, mark="changed"):

@@ -44,10 +44,13 @@ def by_ranks():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text(st.sampled_from(" \n\t\x1c\x85\xa0 　'sdé1.") | st.characters(codec="utf-8"))))
+@given(
+    st.lists(st.text(st.sampled_from(" \n\t\x1c\x85\xa0 　'sdé1.") | st.characters(codec="utf-8")))
+)
 def test_any_text_is_encoded_as_by_its_ranks(encoder, by_ranks, texts):
     ids, bounds = encoder.encode(pa.array(texts, pa.string()))
-    assert [one.tolist() for one in np.split(ids, bounds)[1:-1]] == by_ranks.encode_ordinary_batch(texts)
+    by_text = [one.tolist() for one in np.split(ids, bounds)[1:-1]]
+    assert by_text == list(map(by_ranks.encode_ordinary, texts))
 
 
 def test_offsets_are_those_of_the_library():
@@ -61,19 +64,25 @@ def test_offsets_are_those_of_the_library():
 
 def test_every_row_gets_all_outputs(spark, vocabulary, by_ranks):
     texts = dict(enumerate([*TEXTS, " ".join(prose(1, 50_000)), "", None])) | {None: "no id"}
-    rows = dicts(encode_texts(table(spark, [*texts.items()] * 2), vocabulary, outputs=list(OUTPUTS)))
+    rows = dicts(
+        encode_texts(table(spark, [*texts.items()] * 2), vocabulary, outputs=list(OUTPUTS))
+    )
     assert len(rows) == 2 * len(texts)
     for row in rows:
         text = texts[row["doc_id"]] or ""
         ids = by_ranks.encode_ordinary(text)
         assert (row["token_ids"], row["n_tokens"], len(row["offsets"])) == (ids, len(ids), len(ids))
-        assert (row["packed_ids"], row["decoded"]) == (struct.pack(f"<{len(ids)}I", *ids), text.encode())
+        assert (row["packed_ids"], row["decoded"]) == (
+            struct.pack(f"<{len(ids)}I", *ids), text.encode()
+        )
 
 
 def test_a_list_may_end_or_begin_inside_a_character(spark, vocabulary, by_ranks):
     ids = [by_ranks.encode_single_token(bytes([byte])) for byte in "a𝄞b".encode()]
     lists = [ids, ids[:3], ids[3:], [ids[0], None, 10**6, -1], [], None]
-    decoded = decode_ids(table(spark, enumerate(lists), "doc_id int, token_ids array<int>"), vocabulary)
+    decoded = decode_ids(
+        table(spark, enumerate(lists), "doc_id int, token_ids array<int>"), vocabulary
+    )
     rows = sorted(dicts(decoded), key=lambda row: row["doc_id"])
     assert [row["text"] for row in rows] == ["a𝄞b", "a", "��b", "a���", "", ""]
     assert (rows[1]["unfinished"] + rows[2]["decoded"]).decode() == "𝄞b"

@@ -27,7 +27,10 @@ def test_sliding_fingerprints_are_those_of_each_window_alone():
 def test_the_index_finds_every_fingerprint_within_its_radius(radius, blocks):
     draw = np.random.default_rng(radius)
     stored, classes = draw.integers(2**64, size=400, dtype=np.uint64), np.arange(400) % 2
-    flips = [sum(1 << int(bit) for bit in draw.permutation(64)[: radius + n % 3 // 2]) for n in range(400)]
+    flips = [
+        sum(1 << int(bit) for bit in draw.permutation(64)[: radius + n % 3 // 2])
+        for n in range(400)
+    ]
     sought = stored ^ np.array(flips, np.uint64)
     near = (np.bitwise_count(sought[:, None] ^ stored) <= radius) & (classes[:, None] == classes)
     found = HammingIndex(stored, classes, radius, blocks).search(sought, classes)
@@ -37,7 +40,9 @@ def test_the_index_finds_every_fingerprint_within_its_radius(radius, blocks):
 def test_without_a_radius_the_matches_are_those_of_all_windows(spark):
     items = [prose(n, 12 + 7 * n) for n in range(5)]
     texts = [
-        prose(50 + n, n % 4 * 9) + edited(items[n % 5], range(n % 7, 99, 9 + n))[n % 3 :] + prose(n + 99, n % 5)
+        prose(50 + n, n % 4 * 9)
+        + edited(items[n % 5], range(n % 7, 99, 9 + n))[n % 3 :]
+        + prose(n + 99, n % 5)
         for n in range(40)
     ]
 
@@ -49,7 +54,9 @@ def test_without_a_radius_the_matches_are_those_of_all_windows(spark):
         for item_id, item in enumerate(items):
             starts = range(max(len(words) - len(item) + 1, 1))
             windows = [shingles(words[start : start + len(item)]) for start in starts]
-            scores = [(one & shingles(item)).total() / (one | shingles(item)).total() for one in windows]
+            scores = [
+                (one & shingles(item)).total() / (one | shingles(item)).total() for one in windows
+            ]
             if max(scores) >= 0.7:
                 expected[doc_id, item_id, max(scores), scores.index(max(scores))] = 1
     found = find_contamination(
@@ -72,7 +79,11 @@ def test_a_phrase_that_all_items_share_counts_for_little(spark):
 def test_restyled_and_edited_items_are_found_among_odd_rows(spark):
     item, long = prose(1, 40), prose(2, 150_000)
     items = table(spark, [(7, " ".join(item))] * 2 + [(8, None), (9, ""), (10, "too short")], ITEMS)
-    leaks = [(1, " ".join(long + item)), (2, "!! ".join(item).upper()), (None, " ".join(edited(item, {20})))]
+    leaks = [
+        (1, " ".join(long + item)),
+        (2, "!! ".join(item).upper()),
+        (None, " ".join(edited(item, {20}))),
+    ]
     clean = [(3, " ".join(item[:15])), (4, None), (5, ""), (6, "too short"), (None, "other words")]
     documents = table(spark, leaks + leaks[1:2] + clean)
 

@@ -51,8 +51,13 @@ def test_held_out_documents_are_judged_well(spark, larger_sample_dir):
 
 
 def test_the_base_secrets_are_those_of_the_plain_patterns(spark, larger_sample_dir):
-    assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?i)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [
+        ("assign", assign, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = by_id(jobs.secret_findings(spark, larger_sample_dir))
     for doc_id, text in texts_in(larger_sample_dir).items():
         spans = sorted(
@@ -72,7 +77,9 @@ def test_exactly_the_documents_that_quote_an_item_are_listed(spark, larger_sampl
     def plain(text):
         return " ".join(["", *re.findall(r"\w+", text.casefold()), ""])
 
-    items = {row["item_id"]: plain(row["text"]) for row in table_rows(larger_sample_dir, "benchmark")}
+    items = {
+        row["item_id"]: plain(row["text"]) for row in table_rows(larger_sample_dir, "benchmark")
+    }
     texts = {doc_id: plain(text) for doc_id, text in texts_in(larger_sample_dir).items()}
     quoted = [(doc_id, item) for doc_id in texts for item in items if items[item] in texts[doc_id]]
     leaks = jobs.benchmark_leaks(spark, larger_sample_dir)
@@ -102,11 +109,15 @@ def test_the_base_licences_are_the_places_of_their_names(spark, larger_sample_di
 
 
 def test_shards_are_even_and_hold_equal_texts_together(spark, larger_sample_dir):
-    texts, found = texts_in(larger_sample_dir), by_id(jobs.document_shards(spark, larger_sample_dir))
+    texts, found = texts_in(larger_sample_dir), by_id(
+        jobs.document_shards(spark, larger_sample_dir)
+    )
     loads, slots, homes = Counter(), defaultdict(list), defaultdict(set)
     for doc_id, text in texts.items():
         row = found[doc_id]
-        assert (row["size"], row["text_crc32"]) == (len(text.encode()) + 1, zlib.crc32(text.encode()))
+        assert (row["size"], row["text_crc32"]) == (
+            len(text.encode()) + 1, zlib.crc32(text.encode())
+        )
         loads[row["shard"]] += row["size"]
         slots[row["shard"]].append(row["slot"])
         homes[text].add(row["shard"])

@@ -11,7 +11,9 @@ from tests.llm.corpus import prose, table
 def matches(spark, rows, templates, *fields):
     result = dicts(scan_licences(table(spark, rows), templates))
     assert len(result) == len(rows)
-    return {row["doc_id"]: [tuple(map(one.get, fields)) for one in row["matches"]] for row in result}
+    return {
+        row["doc_id"]: [tuple(map(one.get, fields)) for one in row["matches"]] for row in result
+    }
 
 
 def test_each_notice_earns_its_own_label_and_no_other(spark):

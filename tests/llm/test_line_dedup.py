@@ -13,7 +13,9 @@ SCHEMA = "doc_id bigint, text string, source string"
 
 def lines_on_sites(spark, most):
     """Line n is on n sites."""
-    return spark.range(1, most + 1).selectExpr("string(id) AS text", "explode(sequence(id, 2 * id - 1)) AS source")
+    return spark.range(1, most + 1).selectExpr(
+        "string(id) AS text", "explode(sequence(id, 2 * id - 1)) AS source"
+    )
 
 
 def test_only_lines_on_enough_sites_are_removed(spark):
@@ -36,15 +38,23 @@ def test_only_lines_on_enough_sites_are_removed(spark):
 
 def test_a_coarse_sketch_is_corrected_near_the_threshold(spark):
     documents = lines_on_sites(spark, 400)
-    sites_of = dict(documents.select(F.xxhash64("text"), F.col("text").cast("int")).distinct().collect())
+    sites_of = dict(
+        documents.select(F.xxhash64("text"), F.col("text").cast("int")).distinct().collect()
+    )
     found = dicts(find_boilerplate(documents, min_sites=150, precision=7))
     assert sorted(sites_of[line["line_hash"]] for line in found) == list(range(150, 401))
-    is_right = {(line["is_exact"], line["n_sites"] == sites_of[line["line_hash"]]) for line in found}
+    is_right = {
+        (line["is_exact"], line["n_sites"] == sites_of[line["line_hash"]]) for line in found
+    }
     assert (True, False) not in is_right and {(True, True), (False, False)} <= is_right
 
 
 def test_the_sketches_of_two_crawls_merge(spark):
     documents = lines_on_sites(spark, 20)
-    crawls = site_sketches(documents.where("source < 25")).union(site_sketches(documents.where("source > 15")))
-    merged = crawls.groupBy("line_hash").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n"))
+    crawls = site_sketches(documents.where("source < 25")).union(
+        site_sketches(documents.where("source > 15"))
+    )
+    merged = crawls.groupBy("line_hash").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n")
+    )
     assert sorted(row.n for row in merged.collect()) == list(range(1, 21))

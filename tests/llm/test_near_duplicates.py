@@ -24,7 +24,9 @@ def by_all_pairs(rows, width):
     sets = {}
     for doc_id, text in rows:
         words = text.encode().lower().split()
-        sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))}
+        sets[doc_id] = {
+            tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))
+        }
     group = {doc_id: doc_id for doc_id in sets}
     for one, other in combinations(sets, 2):
         if 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other]):
@@ -61,7 +63,9 @@ def test_groups_are_those_of_all_pairs(spark, width, block_shingles):
     texts += [chain[at : at + 100] for at in range(0, 400, 10)]
     ids = draw.sample(range(-500, 500), len(texts))
     rows = [(doc_id, " ".join(words)) for doc_id, words in zip(ids, texts)]
-    found = find_near_duplicates(table(spark, rows), shingle_words=width, block_shingles=block_shingles)
+    found = find_near_duplicates(
+        table(spark, rows), shingle_words=width, block_shingles=block_shingles
+    )
     assert bag(found) == by_all_pairs(rows, width)
 
 
@@ -94,4 +98,6 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     documents = table(spark, rows)
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
-    assert bag(kept.select("doc_id", "text")) == Counter([(1, "a"), (3, "c"), (None, "a"), (5, None)])
+    assert bag(kept.select("doc_id", "text")) == Counter(
+        [(1, "a"), (3, "c"), (None, "a"), (5, None)]
+    )

@@ -11,10 +11,14 @@ KEY = "AKIA" + "MADEUP0TEST0KEY7"
 
 
 def findings(spark, rows, *fields):
-    scanned = scan_secrets(table(spark, rows, SCHEMA), repository_column="repository", owner_column="owner")
+    scanned = scan_secrets(
+        table(spark, rows, SCHEMA), repository_column="repository", owner_column="owner"
+    )
     result = dicts(scanned)
     assert len(result) == len(rows)
-    return {row["doc_id"]: [tuple(map(one.get, fields)) for one in row["findings"]] for row in result}
+    return {
+        row["doc_id"]: [tuple(map(one.get, fields)) for one in row["findings"]] for row in result
+    }
 
 
 def test_spans_are_whole_matches_in_code_points(spark):
@@ -27,7 +31,9 @@ def test_spans_are_whole_matches_in_code_points(spark):
         "",
         "é" * 500_000 + f" {KEY}" * 3000,
     ]
-    found = findings(spark, [(n, text, "r", "o") for n, text in enumerate(texts)], "kind", "start", "end")
+    found = findings(
+        spark, [(n, text, "r", "o") for n, text in enumerate(texts)], "kind", "start", "end"
+    )
     assert found == {
         0: [("access", 3, 23)],
         1: [("assign", 0, 36), ("hex", 12, 36)],
@@ -43,7 +49,10 @@ def test_the_spread_over_owners_decides_the_verdict(spark):
     rows = [(n, f"key {KEY}", f"repository{n}", f"owner{n % 3}") for n in range(6)]
     rows += [(n, "token=q7w8e9r0", f"repository{n}", "one") for n in (10, 11, 11, 12)]
     rows += [(n, "token=z1x2c3v4", "same", f"owner{n}") for n in (20, 21)]
-    rows += [(30, "password=changeme password=aaaabbbb", "r", "o"), (None, "secret=m5n6b7", None, None)]
+    rows += [
+        (30, "password=changeme password=aaaabbbb", "r", "o"),
+        (None, "secret=m5n6b7", None, None),
+    ]
     found = findings(spark, rows, "n_repositories", "n_owners", "verdict")
     assert found[0] == [(6, 3, "example")]
     assert found[11] == [(3, 1, "live")]
@@ -59,4 +68,6 @@ def test_uncertain_rules_report_only_what_looks_live(spark):
     found = findings(spark, rows, "kind", "secret_sha256")
     secrets = {"vendor": own, "url": "p4ssm4deup"}
     assert found[0] == []
-    assert found[3] == [(kind, hashlib.sha256(text.encode()).hexdigest()) for kind, text in secrets.items()]
+    assert found[3] == [
+        (kind, hashlib.sha256(text.encode()).hexdigest()) for kind, text in secrets.items()
+    ]

@@ -18,7 +18,9 @@ def placements(spark, rows, links, shards, **options):
     placed = list(bag(result.select("document.doc_id", "shard", "slot")).elements())
     assert Counter(doc_id for doc_id, *_ in placed) == Counter(doc_id for doc_id, _ in rows)
     counts = Counter(shard for _, shard, _ in placed)
-    assert {row[1:] for row in placed} == {(s, slot) for s in range(shards) for slot in range(counts[s])}
+    assert {row[1:] for row in placed} == {
+        (s, slot) for s in range(shards) for slot in range(counts[s])
+    }
     return placed
 
 
@@ -52,5 +54,15 @@ def test_odd_rows_and_links_get_a_slot_each(spark):
 
 
 def test_equal_texts_are_linked_in_a_star(spark):
-    rows = [(3, "a"), (1, "a"), (2, "a"), (4, "b"), (5, None), (6, None), (None, "a"), (7, ""), (8, "")]
+    rows = [
+        (3, "a"),
+        (1, "a"),
+        (2, "a"),
+        (4, "b"),
+        (5, None),
+        (6, None),
+        (None, "a"),
+        (7, ""),
+        (8, ""),
+    ]
     assert bag(equal_text_links(table(spark, rows))) == {(2, 1): 1, (3, 1): 1, (8, 7): 1}

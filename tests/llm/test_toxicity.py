@@ -48,7 +48,9 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
 
 
 def test_a_score_depends_on_its_own_text_alone(monkeypatch):
-    texts = pa.array([sentence(n, "grimtoad" * (n % 2)) for n in range(40)] + [None, "", "grimtoad"])
+    texts = pa.array(
+        [sentence(n, "grimtoad" * (n % 2)) for n in range(40)] + [None, "", "grimtoad"]
+    )
     model = TextCnn.fit(texts[:40], np.arange(40) % 2, CnnSettings(updates=20))
     alone = [model.score(texts[n : n + 1])[0] for n in range(len(texts))]
     monkeypatch.setattr(text_cnn, "_PLACES_AT_ONCE", 7)
@@ -73,7 +75,9 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
     rows = [(lang, border + gap) for lang, border in borders.items() for gap in (-0.055, 0.055) * 5]
     rows += [("rare", 0.2), ("rare", 0.4)]
     labels = frame(spark, [(n, n % 2) for n in range(len(rows))], LABELS)
-    scored = frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id int, lang string, score double")
+    scored = frame(
+        spark, [(n, *row) for n, row in enumerate(rows)], "doc_id int, lang string, score double"
+    )
     scored = scored.select(F.struct("doc_id", "lang").alias("document"), "score")
     judged = dicts(toxicity.apply_thresholds(scored, toxicity.calibrate_thresholds(scored, labels)))
     thresholds = {row["document"]["lang"]: row["threshold"] for row in judged}

@@ -43,7 +43,11 @@ def test_odd_pages_come_back_whole_although_tasks_fail(spark, tmp_path):
     ]
     pages = table(spark, [page for page, _ in cases], PAGES)
     folder = write_archive(
-        failing_once(pages.drop("a.b")), f"{tmp_path}/an archive", min_revisit_bytes=1, file_bytes=900, block_lines=2
+        failing_once(pages.drop("a.b")),
+        f"{tmp_path}/an archive",
+        min_revisit_bytes=1,
+        file_bytes=900,
+        block_lines=2,
     )
     fetched = read_archive(pages, folder).drop("payload_digest")
     assert bag(fetched) == Counter(
@@ -71,10 +75,14 @@ def test_files_are_plain_warc_with_each_payload_once(spark, tmp_path):
 
 
 def test_a_search_reads_only_the_blocks_of_its_keys(spark, tmp_path):
-    entries = spark.range(600).selectExpr("if(id % 3 = 0, 'hot', format_string('k%03d', id)) AS key", "string(id) AS value")
+    entries = spark.range(600).selectExpr(
+        "if(id % 3 = 0, 'hot', format_string('k%03d', id)) AS key", "string(id) AS value"
+    )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_index(entries, str(tmp_path), block_lines=16)
-    directories = [json.loads(gzip.decompress(path.read_bytes())) for path in tmp_path.glob("*.idx.gz")]
+    directories = [
+        json.loads(gzip.decompress(path.read_bytes())) for path in tmp_path.glob("*.idx.gz")
+    ]
     assert sum(directory[0]["first"] == "hot" for directory in directories) > 1
 
     # The blocks of the other keys are corrupted on purpose.

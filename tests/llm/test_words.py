@@ -51,5 +51,8 @@ def test_an_index_finds_keys_that_share_a_slot():
 
 
 def test_groups_are_whole_across_batches():
-    parts = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3])]
-    assert [group["key"].to_pylist() for group in batches.groups(parts, "key")] == [[1], [2] * 3, [3]]
+    parts = [
+        pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3])
+    ]
+    found = [group["key"].to_pylist() for group in batches.groups(parts, "key")]
+    assert found == [[1], [2] * 3, [3]]
