@@ -7,9 +7,7 @@ same as that of :mod:`rowlog.functions.render`.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 from functools import partial
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +18,16 @@ from rowlog.wording import ENTRY_SEPARATOR, FIELD_SEPARATOR, NULL_TEXT, ROW_MARK
 
 Renderer = Callable[[pa.Array], pa.Array]
 
+_HEX_PAIRS = np.frombuffer(bytes(range(256)).hex().upper().encode(), np.uint16)
+_NUMBER = r"(?P<whole>\d+)\.?(?P<fraction>\d*)e?\+?(?P<power>.*)"
+# Each field of an interval: its name, what precedes it, its least digits and its microseconds.
+_INTERVAL_UNITS = [
+    ("DAY", "", 1, 86_400 * 10**6),
+    ("HOUR", " ", 2, 3_600 * 10**6),
+    ("MINUTE", ":", 2, 60 * 10**6),
+    ("SECOND", ":", 2, 10**6),
+]
+
 
 def row_messages(identifier: str, kinds: pa.Array, fields: list[pa.Array]) -> pa.Array:
     """The messages of rows with these kinds and these fields, which are already text."""
@@ -41,13 +49,13 @@ def _nullable_renderer(data_type: T.DataType) -> Renderer:
         case T.DecimalType():
             return _decimals
         case T.BinaryType():
-            return partial(_each, lambda value: value.hex().upper())
+            return lambda values: _hex(values.cast(pa.binary()))
         case T.TimestampType() | T.TimestampNTZType():
             return lambda values: _times(values.cast(pa.timestamp("us")))
         case T.TimeType():
             return _times
         case T.DayTimeIntervalType():
-            return partial(_each, partial(_interval, data_type))
+            return partial(_intervals, data_type)
         case T.ArrayType():
             return partial(_lists, renderer(data_type.elementType), "[", "]")
         case T.MapType():
@@ -69,60 +77,81 @@ def _listed(fields: list[pa.Array]) -> pa.Array | str:
     return pc.binary_join_element_wise(*fields, FIELD_SEPARATOR) if fields else ""
 
 
-def _each(text_of: Callable[[Any], str], values: pa.Array) -> pa.Array:
-    texts = [None if value is None else text_of(value) for value in values.to_pylist()]
-    return pa.array(texts, pa.string())
-
-
-def _corrected(
-    texts: pa.Array, wrong: pa.Array, text_of: Callable[[Any], str], values: pa.Array
-) -> pa.Array:
-    """Redo value by value the few texts that Arrow's cast does not spell as Spark does."""
-    wrong = wrong.fill_null(False)
-    return pc.replace_with_mask(texts, wrong, _each(text_of, values.filter(wrong)))
+def _hex(values: pa.Array) -> pa.Array:
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    digits = _HEX_PAIRS[np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]]
+    doubled = pa.array(2 * (bounds - np.int64(bounds[0])), pa.int32()).buffers()[1]
+    texts = pa.StringArray.from_buffers(len(values), doubled, pa.py_buffer(digits))
+    return pc.if_else(values.is_valid(), texts, None)
 
 
 def _floats(values: pa.Array) -> pa.Array:
     digits = _cast(values)
-    plain = pc.if_else(pc.match_substring(digits, "."), digits, _concat(digits, ".0"))
-    size = np.abs(values.fill_null(0).to_numpy())
+    texts = pc.if_else(pc.match_substring(digits, "."), digits, _concat(digits, ".0"))
+    numbers = values.fill_null(0).to_numpy()
+    size = np.abs(numbers)
     is_plain = (size == 0) | ((size >= 1e-3) & (size < 1e7))
-    return _corrected(plain, pa.array(~is_plain), lambda x: _scientific(size.dtype.type(x)), values)
-
-
-def _scientific(value: np.floating) -> str:
-    if np.isnan(value):
-        return "NaN"
-    if np.isinf(value):
-        return "Infinity" if value > 0 else "-Infinity"
-    digits, exponent = np.format_float_scientific(value, min_digits=1).split("e")
-    return f"{digits}E{int(exponent)}"
+    if is_plain.all():
+        return texts
+    return pc.replace_with_mask(texts, pa.array(~is_plain), _scientific(numbers[~is_plain]))
+
+
+def _scientific(numbers: np.ndarray) -> pa.Array:
+    """Arrow's shortest digits, with the point moved behind the first of them."""
+    size = np.abs(numbers)
+    shortest = _cast(pa.array(np.where(np.isfinite(size), size, 1)))
+    whole, fraction, power = pc.extract_regex(shortest, _NUMBER).flatten()
+    digits = pc.ascii_ltrim(_concat(whole, fraction), "0")
+    moved = pc.subtract(pc.binary_length(digits), pc.add(pc.binary_length(fraction), 1))
+    exponent = pc.add(pc.ascii_lpad(power, 1, "0").cast(pa.int64()), moved)
+    digits = pc.ascii_rpad(pc.ascii_rtrim(digits, "0"), 2, "0")
+    texts = _concat(pc.binary_replace_slice(digits, 1, 1, "."), "E", _cast(exponent))
+
+    # The very smallest numbers are so coarse that a second digit differs from a padded zero.
+    smallest = np.arange(100, dtype=size.dtype) * np.finfo(size.dtype).smallest_subnormal
+    if (is_tiny := size <= smallest[-1]).any():
+        listed = pa.array([np.format_float_scientific(x, min_digits=1).upper() for x in smallest])
+        texts = pc.if_else(is_tiny, listed.take(smallest[:-1].searchsorted(size)), texts)
+    texts = pc.if_else(np.isnan(size), "NaN", pc.if_else(np.isinf(size), "Infinity", texts))
+    return _concat(pc.if_else(numbers < 0, "-", ""), texts)
 
 
 def _decimals(values: pa.Array) -> pa.Array:
+    """Arrow gives small decimals an exponent; their digits are the end of the fraction."""
     texts = _cast(values)
-    return _corrected(texts, pc.match_substring(texts, "E"), "{:f}".format, values)
+    is_small = pc.match_substring(texts, "E").fill_null(False)
+    small = texts.filter(is_small)
+    fraction = pc.ascii_lpad(
+        pc.replace_substring_regex(small, r"E.*|\D", ""), values.type.scale, "0"
+    )
+    plain = _concat(pc.if_else(pc.starts_with(small, "-"), "-0.", "0."), fraction)
+    return pc.replace_with_mask(texts, is_small, plain)
 
 
 def _times(values: pa.Array) -> pa.Array:
-    return pc.utf8_rtrim(pc.utf8_rtrim(_cast(values), "0"), ".")
-
-
-def _interval(data_type: T.DayTimeIntervalType, value: timedelta) -> str:
-    units = [
-        ("DAY", "", timedelta(days=1)),
-        ("HOUR", " ", timedelta(hours=1)),
-        ("MINUTE", ":", timedelta(minutes=1)),
-        ("SECOND", ":", timedelta(seconds=1)),
-    ][data_type.startField : data_type.endField + 1]
-    text, rest = "", abs(value)
-    for name, separator, length in units:
-        count, rest = divmod(rest, length)
-        text += str(count) if name == "DAY" else f"{separator if text else ''}{count:02}"
-    if rest:
-        text += f".{rest.microseconds:06}".rstrip("0")
+    return _without_trailing_zeros(_cast(values))
+
+
+def _without_trailing_zeros(texts: pa.Array) -> pa.Array:
+    return pc.ascii_rtrim(pc.ascii_rtrim(texts, "0"), ".")
+
+
+def _intervals(data_type: T.DayTimeIntervalType, values: pa.Array) -> pa.Array:
+    def padded(numbers: np.ndarray, width: int) -> pa.Array:
+        return pc.ascii_lpad(_cast(pa.array(numbers)), width, "0")
+
+    units = _INTERVAL_UNITS[data_type.startField : data_type.endField + 1]
+    micros = values.cast(pa.duration("us")).cast(pa.int64())
+    rest = np.abs(micros.fill_null(0).to_numpy()).view(np.uint64)
+    parts = []
+    for _, separator, width, length in units:
+        count, rest = np.divmod(rest, np.uint64(length))
+        parts += [separator if parts else "", padded(count, width)]
+    fraction = _without_trailing_zeros(_concat(".", padded(rest, 6)))
     span = " TO ".join(dict.fromkeys([units[0][0], units[-1][0]]))
-    return f"INTERVAL '{'-' if value < timedelta() else ''}{text}' {span}"
+    sign = pc.if_else(pc.less(micros, 0), "-", "")
+    return _concat("INTERVAL '", sign, *parts, fraction, f"' {span}")
 
 
 def _lists(render_item: Renderer, opening: str, closing: str, lists: pa.Array) -> pa.Array:
