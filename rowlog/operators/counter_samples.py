@@ -89,7 +89,8 @@ def find_stalls(samples: DataFrame, least_seconds: int) -> DataFrame:
     backwards = _readings(samples).withColumn("age", -F.col("at"))
     timeline = Timeline(backwards, WRITER, "age")
     full = backwards.groupBy(*WRITER, "age").agg(*readings)
-    compared = timeline.walk(full.dropna(subset=COUNTER_NAMES), later=previous(*COUNTER_NAMES))
+    full = timeline.keep(full.dropna(subset=COUNTER_NAMES))
+    compared = timeline.keep(timeline.walk(full, later=previous(*COUNTER_NAMES)))
     is_end = ~F.col("later").eqNullSafe(F.struct(*COUNTER_NAMES))
     return (
         timeline.walk(compared, stretch=running_max(F.when(is_end, F.col("age"))))

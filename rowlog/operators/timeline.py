@@ -8,6 +8,7 @@ every slice what came before it. All other keys take the plain window and nothin
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowlog.functions.columns import other_columns
+from rowlog.storage import cached, materialize
 
 HOT_KEY_ROWS_SETTING = "spark.rowlog.minHotKeyRows"
 
@@ -105,6 +107,7 @@ class Timeline:
         position: A whole-number column that orders a history. Nulls come first.
         ties: Columns that order the steps at one position.
         prefer: Columns that choose among the rows of a step, if they differ: the greatest wins.
+        longest: A bound on the rows of any one key, if it is known. A low one saves the sampling.
     """
 
     def __init__(
@@ -114,6 +117,7 @@ class Timeline:
         position: str,
         ties: Sequence[str] = (),
         prefer: Sequence[str] = (),
+        longest: float = math.inf,
     ):
         self._keys = list(keys)
         self._step = [position, *ties]
@@ -122,7 +126,7 @@ class Timeline:
             F.xxhash64(*keys).alias("key"),
             F.coalesce(position, F.lit(-(2**63))).alias("position"),
         )
-        self._cuts = self._find_cuts(rows)
+        self._cuts = self._find_cuts(rows, longest)
         self._group = [*keys, _SLICE] if self._cuts else self._keys
 
     def walk(self, rows: DataFrame, **folds: Fold) -> DataFrame:
@@ -147,6 +151,10 @@ class Timeline:
             .drop("_for_slice", "_for_key", "_carried")
         )
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store costly rows before walking them, if hot keys make the walk read them twice."""
+        return materialize(rows) if self._cuts else rows
+
     def _steps(self, rows: DataFrame) -> DataFrame:
         if len(set(self._cuts)) < len(self._cuts):
             # A repeated cut means that the rows of one step fill a slice, so they are merged
@@ -176,22 +184,28 @@ class Timeline:
             )
         )
 
-    def _find_cuts(self, rows: DataFrame) -> list[tuple[int, int]]:
-        """Evenly spaced points in the history of each hot key, in ascending order."""
+    def _find_cuts(self, rows: DataFrame, longest: float) -> list[tuple[int, int]]:
+        """Evenly spaced points in the history of each hot key, in ascending order.
+
+        One pass takes the densest sample that could be needed. It tells the number of rows, and is
+        thinned out to a bounded size before it leaves the executors.
+        """
         spark = rows.sparkSession
         least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_MIN_HOT_KEY_ROWS)))
-        total_rows = rows.count()
-        if total_rows <= least_rows:
+        if longest <= least_rows:
             return []
         partitions = max(
             int(spark.conf.get("spark.sql.shuffle.partitions")),
             spark.sparkContext.defaultParallelism,
         )
         slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
-        slice_rows = max(least_rows // _LEAST_SLICES_PER_KEY, total_rows // slices, 1)
-        spacing = min(_SAMPLES_PER_SLICE, slice_rows)
-        points = rows.sample(spacing / slice_rows, seed=0).select(self._point.alias("point"))
-        sample = sorted(map(tuple, points.select("point.*").collect()))
+        least_slice_rows = max(least_rows // _LEAST_SLICES_PER_KEY, 1)
+        share = min(_SAMPLES_PER_SLICE / least_slice_rows, 1.0)
+        with cached(rows.sample(share, seed=0).select(self._point.alias("point"))) as points:
+            slice_rows = max(least_slice_rows, round(points.count() / share) // slices)
+            spacing = min(_SAMPLES_PER_SLICE, slice_rows)
+            thinned = points.sample(min(spacing / slice_rows / share, 1.0), seed=1)
+            sample = sorted(map(tuple, thinned.select("point.*").collect()))
 
         cuts = []
         for _, points_of_key in groupby(sample, key=lambda point: point[0]):

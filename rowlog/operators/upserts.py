@@ -7,6 +7,7 @@ Upserts have three columns beside their keys and values. ``_seq`` orders the row
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -84,7 +85,10 @@ def replay_changelog(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def expand_upserts(
-    upserts: DataFrame, keys: Sequence[str], applied: DataFrame | None = None
+    upserts: DataFrame,
+    keys: Sequence[str],
+    applied: DataFrame | None = None,
+    longest: float = math.inf,
 ) -> DataFrame:
     """The four-kind changelog of upserts: ``keys``, ``_seq``, ``_row_kind`` and the values.
 
@@ -97,16 +101,18 @@ def expand_upserts(
         keys: The columns of the key.
         applied: Upserts that were applied earlier. They supply the first before-images and give no
             changes themselves. A row whose ``_seq`` is not above theirs is stale and is ignored.
+        longest: A bound on the upserts of any one key, if it is known.
     """
     new = F.when(~F.col(DELETED), F.struct(*value_columns(upserts, keys)))
     before = previous(new.alias("row"))
     if applied is None:
-        steps = Timeline(upserts, keys, SEQ, prefer=[PRIORITY]).walk(upserts, _before=before)
+        timeline = Timeline(upserts, keys, SEQ, prefer=[PRIORITY], longest=longest)
+        steps = timeline.walk(upserts, _before=before)
     else:
         rows = upserts.withColumn("_applied", F.lit(False))
         rows = rows.unionByName(applied.withColumn("_applied", F.lit(True)))
         steps = (
-            Timeline(rows, keys, SEQ, prefer=["_applied", PRIORITY])
+            Timeline(rows, keys, SEQ, prefer=["_applied", PRIORITY], longest=longest)
             .walk(rows, _before=before, _floor=overall_max(F.expr(f"if(_applied, {SEQ}, NULL)")))
             .where(f"NOT _applied AND coalesce({SEQ} > _floor, true)")
         )

@@ -45,6 +45,16 @@ def test_without_hot_keys_a_job_shuffles_at_most_once(spark, sample_dir, job, sh
     assert not [name for name in used if re.search("Python|Arrow|Pandas|Cartesian|Loop", name)]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [changelogs.changelog_expand, changelogs.running_total_changelog, monitoring.writer_stalls],
+)
+def test_hot_keys_cost_one_more_scan_and_a_few_exchanges(spark, sample_dir, small_slices, job):
+    used = operators(plan_of(job(spark, sample_dir)))
+    assert (used.count("Scan"), used.count("BroadcastExchange")) == (2, 1)
+    assert used.count("Exchange") <= 4
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     plan = plan_of(changelogs.filtered_view_changelog(spark, sample_dir))
     assert "LessThan(qty,10)" in plan
