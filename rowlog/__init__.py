@@ -5,8 +5,10 @@ import sys
 from pyspark import cloudpickle
 
 from rowlog.options import SinkOptions
-from rowlog.sink.datasource import register
+from rowlog.sink.catalog import bind_table, insert_into
+from rowlog.sink.datasource import log_stream, register
 from rowlog.sink.fanout import Route, write_fanout
+from rowlog.sink.planned import observe_counters
 from rowlog.sink.records import WriteReport
 from rowlog.sink.write import LogSink, write_log
 from rowlog.sources.log_folder import read_log, read_row_messages, read_writer_counters
@@ -16,6 +18,10 @@ __all__ = [
     "Route",
     "SinkOptions",
     "WriteReport",
+    "bind_table",
+    "insert_into",
+    "log_stream",
+    "observe_counters",
     "read_log",
     "read_row_messages",
     "read_writer_counters",

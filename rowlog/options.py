@@ -58,7 +58,7 @@ class SinkOptions:
             means no cap.
         mute_output: Pace and count the rows, but log none of them.
         log_dir: A folder on shared storage in which to keep the log as a table of records. Without
-            it, each writer logs to its executor's standard error.
+            it, each writer logs through its worker's logger (see :mod:`rowlog.sink.worker_log`).
     """
 
     print_identifier: str = PRINT_IDENTIFIER.default
@@ -77,6 +77,12 @@ class SinkOptions:
     def rate_limited(self) -> bool:
         return self.records_per_second > 0
 
+    def declared(self) -> dict[str, str]:
+        """The options as they are typed in SQL or given to ``format("logger")``."""
+        values = {option.key: str(getattr(self, option.name)) for option in OPTIONS}
+        folder = {} if self.log_dir is None else {LOG_DIR_KEY: self.log_dir}
+        return {CONNECTOR_KEY: CONNECTOR, **values, **folder}
+
     @classmethod
     def parse(cls, declared: Mapping[str, str]) -> SinkOptions:
         """Read options as they are typed in SQL. A ValueError names every key that is wrong."""

@@ -65,7 +65,8 @@ def log_types_sql(spark: SparkSession, data_dir: str, output_dir: str | None = N
             due_on DATE, local_at TIMESTAMP_NTZ, instant_at TIMESTAMP_LTZ, wait INTERVAL DAY,
             readings ARRAY<INT>, tags MAP<STRING, INT>, place STRUCT<site: STRING, slot: INT>,
             boxes ARRAY<STRUCT<tag: STRING, sizes: ARRAY<INT>>>, _tag BIGINT
-        ) USING logger OPTIONS ('print-identifier' = 'types', 'log-dir' = {log_dir})
+        ) USING logger
+        OPTIONS ('connector' = 'logger', 'print-identifier' = 'types', 'log-dir' = {log_dir})
         """,
         log_dir=log_dir,
     )

@@ -2,67 +2,102 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceArrowWriter,
     DataSourceStreamArrowWriter,
     WriterCommitMessage,
 )
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rowlog.functions.kinds import INSERT, METADATA, ROW_KIND, TAG, UPDATE_BEFORE
-from rowlog.options import CONNECTOR, SinkOptions
+from rowlog.options import CONNECTOR, CONNECTOR_KEY, SinkOptions
 from rowlog.sink.arrow_render import renderer, row_messages
-from rowlog.sink.outputs import publish, to_executor_log, to_hidden_file
+from rowlog.sink.outputs import discard_unpublished, publish, to_hidden_file
+from rowlog.sink.planned import observe_counters
 from rowlog.sink.records import WriteReport, partition_folder
+from rowlog.sink.worker_log import to_worker_log
 from rowlog.sink.writer import Writer
+from rowlog.storage import FileSystem
 
 # Keys that Spark adds to the options of a stream.
 _STREAM_KEYS = ("checkpointlocation", "queryname")
+_SCHEME_AND_HOST = r"\w+:(?=/)(?://[^/]*)?"
 
 
 def register(spark: SparkSession) -> None:
     """Make ``USING logger`` and ``format("logger")`` available in this session.
 
-    Declare sink tables with ``CREATE TEMPORARY VIEW ... USING logger OPTIONS (...)``. Spark does
-    not pass the options of a ``CREATE TABLE`` on to a Python data source.
+    Every declaration needs the option ``'connector' = 'logger'``. Spark passes no option of a
+    ``CREATE TABLE`` on, and without this one such a write fails instead of logging with defaults.
+    :mod:`rowlog.sink.catalog` supplies the stored options.
     """
-    spark.dataSource.register(LoggerDataSource)
+    working_folder = FileSystem(spark, ".").qualified(".")
+
+    class LoggerDataSource(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return CONNECTOR
+
+        def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
+            return _BatchWrite(schema, checked_options(self.options, working_folder))
 
+        def streamWriter(self, schema: StructType, overwrite: bool) -> DataSourceStreamArrowWriter:
+            declared = {key: text for key, text in self.options.items() if key not in _STREAM_KEYS}
+            return _StreamWrite(schema, checked_options(declared, working_folder))
+
+    spark.dataSource.register(LoggerDataSource)
 
-class LoggerDataSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return CONNECTOR
 
-    def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
-        return _BatchWrite(schema, self.options)
+def log_stream(stream: DataFrame, options: SinkOptions = SinkOptions()) -> DataStreamWriter:
+    """A writer, ready to start, that has the sink as the stream's own output.
 
-    def streamWriter(self, schema: StructType, overwrite: bool) -> DataSourceStreamArrowWriter:
-        declared = {key: text for key, text in self.options.items() if key not in _STREAM_KEYS}
-        return _StreamWrite(schema, declared)
+    The counters of each micro-batch are in its progress, as ``observedMetrics["logger"]``.
+    """
+    register(stream.sparkSession)
+    writer = observe_counters(stream, options).writeStream
+    return writer.format(CONNECTOR).options(**options.declared())
+
+
+def checked_options(declared: Mapping[str, str], working_folder: str) -> SinkOptions:
+    """The options of a write. A ``log-dir`` without a scheme lies where Spark would look for it."""
+    if CONNECTOR_KEY not in declared:
+        raise ValueError(
+            f"the option '{CONNECTOR_KEY}' = '{CONNECTOR}' is missing. Spark drops the options of "
+            "a catalog table; supply them with rowlog.bind_table or rowlog.insert_into"
+        )
+    options = SinkOptions.parse(declared)
+    if options.log_dir is None or re.match(_SCHEME_AND_HOST, options.log_dir):
+        return options
+    root = re.match(_SCHEME_AND_HOST, working_folder)[0]
+    path = posixpath.join(working_folder.removeprefix(root), options.log_dir)
+    return replace(options, log_dir=root + path)
 
 
 @dataclass
 class _Written(WriterCommitMessage):
     figures: dict[str, int]
-    hidden_file: str | None
+    folder: str | None = None
+    hidden_name: str | None = None
 
 
 class _Write:
     """One write. It is made while Spark plans, so bad options fail before any row is written."""
 
-    def __init__(self, schema: StructType, declared: Mapping[str, str]):
-        self._options = SinkOptions.parse(declared)
+    def __init__(self, schema: StructType, options: SinkOptions):
+        self._options = options
         self._run_id = uuid.uuid4().hex
         self._renderers = {
             place: renderer(field.dataType)
@@ -74,12 +109,12 @@ class _Write:
         task = TaskContext.get()
         writer = Writer(self._options, task.partitionId())
         records = writer.records(map(self._accepted, iterator))
-        hidden_file = None
         if self._options.log_dir is None:
-            to_executor_log(records)
-        else:
-            hidden_file = to_hidden_file(records, self._folder(task))
-        return _Written(writer.report.as_dict(), hidden_file)
+            to_worker_log(records)
+            return _Written(writer.report.as_dict())
+        folder = self._folder(task)
+        hidden_name = to_hidden_file(records, folder)
+        return _Written(writer.report.as_dict(), folder, hidden_name)
 
     def _folder(self, task: TaskContext) -> str:
         batch_id = task.getLocalProperty("streaming.sql.batchId")
@@ -104,7 +139,9 @@ class _Write:
 
     def _finish(self, messages: list[_Written], what: str) -> None:
         """Spark passes one attempt of each task, so a retried task is in the log folder once."""
-        publish([message.hidden_file for message in messages if message.hidden_file])
+        for folder in _folders(messages):
+            publish(folder, [message.hidden_name for message in messages])
+            discard_unpublished(folder)
         reports = [WriteReport.from_dict(message.figures) for message in messages]
         identifier = self._options.print_identifier
         print(f"{CONNECTOR} {identifier!r} {what}: {sum(reports, WriteReport())}", file=sys.stderr)
@@ -114,11 +151,24 @@ class _BatchWrite(_Write, DataSourceArrowWriter):
     def commit(self, messages: list[_Written]) -> None:
         self._finish(messages, "write")
 
+    def abort(self, messages: list[_Written | None]) -> None:
+        if self._options.log_dir is not None:
+            discard_unpublished(partition_folder(self._options.log_dir, self._run_id, 0))
+
 
 class _StreamWrite(_Write, DataSourceStreamArrowWriter):
     def commit(self, messages: list[_Written], batchId: int) -> None:
         self._finish(messages, f"micro-batch {batchId}")
 
+    def abort(self, messages: list[_Written | None], batchId: int) -> None:
+        for folder in _folders(messages):
+            discard_unpublished(folder)
+
+
+def _folders(messages: list[_Written | None]) -> set[str]:
+    """The folder that the tasks of one write share, if any of them wrote a file."""
+    return {message.folder for message in messages if message and message.folder}
+
 
 def _text_column(rows: pa.RecordBatch, name: str, if_absent: str | None) -> pa.Array:
     if name in rows.schema.names:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowlog.functions.columns import unique_names
 from rowlog.functions.kinds import kind_of
+from rowlog.functions.render import row_message
 from rowlog.options import SinkOptions
 from rowlog.sink import planned
 from rowlog.sink.records import FILE_OPTIONS, WriteReport
@@ -61,24 +62,28 @@ def fanout_log_dir(folder: str, name: str) -> str:
 def _write_together(
     rows: DataFrame, routes: Mapping[str, Route], folder: str
 ) -> dict[str, WriteReport]:
-    schema = rows.schema
-    reports, entries = [], []
+    schema, observation = rows.schema, Observation()
+    run = {"run_id": uuid.uuid4().hex, "batch_id": 0}
+    reports, messages, muted = [], [], []
     for name, route in routes.items():
         taken = route.takes(rows)
-        reports.append(planned.report_of(kind_of(schema.names), F.when(taken, 1)))
-        entries.append(planned.entry_of(schema, route.options, taken))
-    figures = [F.array(*reports).alias("reports")]
-    if any(route.options.mute_output for route in routes.values()):
-        figures.append(planned.digest_of(schema).alias("digest"))
-
-    observation = Observation()
-    by_sink = (
-        rows.observe(observation, *figures)
-        .select(F.spark_partition_id().alias("writer_no"), F.array(*entries).alias("entries"))
-        .select("writer_no", F.posexplode("entries").alias("sink", "entry"))
+        reports.append(F.struct(*planned.figures_of(kind_of(schema.names), F.when(taken, 1))))
+        is_logged = taken & F.lit(not route.options.mute_output)
+        messages.append(F.when(is_logged, row_message(schema, route.options.print_identifier)))
+        if route.options.mute_output:
+            muted.append({"sink": name, **run})
+    digest = [planned.digest_of(schema).alias("digest")] if muted else []
+
+    writer_no, tag = F.spark_partition_id().alias("writer_no"), planned.tag_of(schema).alias("tag")
+    records = planned.as_records(
+        rows.observe(observation, F.array(*reports).alias("reports"), *digest)
+        .select(writer_no, tag, F.array(*messages).alias("messages"))
+        .select("writer_no", "tag", F.posexplode("messages").alias("sink", "message"))
+        .where(F.isnotnull("message"))
         .withColumn("sink", F.lit(list(routes))[F.col("sink")])
+        .withColumns({name: F.lit(value) for name, value in run.items()})
     )
-    run = {"run_id": F.lit(uuid.uuid4().hex), "batch_id": F.lit(0)}
-    records = planned.as_records(by_sink).withColumns(run)
+    if muted:
+        records = planned.with_mute_notices(records, muted)
     records.write.mode("append").options(**FILE_OPTIONS).partitionBy("sink", *run).parquet(folder)
     return dict(zip(routes, map(WriteReport.from_dict, observation.get["reports"])))

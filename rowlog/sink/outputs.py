@@ -1,83 +1,59 @@
-"""Where a task's own writer puts its records: the executor's log, or a file in the log folder."""
+"""The files that the data source's tasks write to a log folder, hidden until the write commits.
+
+Folders are spelled as Hadoop spells them, with their scheme.
+"""
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from typing import BinaryIO
+from itertools import chain
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyarrow.fs import FileSelector, FileSystem
 
-from rowlog.sink.records import RECORD_SCHEMA
 from rowlog.tasks import in_chunks
 
-_STANDARD_ERROR = 2
-# All Python workers of an executor share one pipe, which keeps writes up to this size in one piece.
-_UNBROKEN_WRITE_BYTES = 4096
 _HIDDEN = "_"
+_PART = "part-"
 _PARALLEL_RENAMES = 32
 
 
-def to_executor_log(records: Iterable[pa.RecordBatch]) -> None:
-    with open(_STANDARD_ERROR, "wb", closefd=False) as log:
-        for batch in records:
-            write_as_text(batch, log)
-
-
-def write_as_text(records: pa.RecordBatch, log: BinaryIO) -> None:
-    """Write ``time LEVEL message`` lines, flushing only at the end of a record."""
-    time = records["logged_at"].cast(pa.timestamp("ms"), safe=False).cast(pa.string())
-    lines = pc.binary_join_element_wise(
-        time, " ", records["level"], " ", records["message"], "\n", ""
-    )
-    _, offsets, text = lines.buffers()
-    starts = np.frombuffer(offsets, np.int32, len(lines) + 1)
-    first = 0
-    while first < len(lines):
-        fitting = np.searchsorted(starts, starts[first] + _UNBROKEN_WRITE_BYTES, side="right") - 1
-        end = max(fitting, first + 1)
-        log.write(memoryview(text)[starts[first] : starts[end]])
-        log.flush()
-        first = end
-
-
 def to_hidden_file(records: Iterable[pa.RecordBatch], folder: str) -> str:
-    """Write the records to a new file in ``folder`` that readers skip, and return its path."""
-    files, resolved = _resolve(folder)
-    files.create_dir(resolved)
-    name = f"{_HIDDEN}part-{uuid.uuid4().hex}.parquet"
-    schema = to_arrow_schema(RECORD_SCHEMA)
-    with pq.ParquetWriter(f"{resolved}/{name}", schema, filesystem=files) as file:
-        for row_group in in_chunks(records):
+    """Write the records to a new file in ``folder`` that readers skip, and return its name."""
+    row_groups = in_chunks(records)
+    first = next(row_groups)
+    files, path = _resolve(folder)
+    files.create_dir(path)
+    name = f"{_HIDDEN}{_PART}{uuid.uuid4().hex}.parquet"
+    with pq.ParquetWriter(f"{path}/{name}", first.schema, filesystem=files) as file:
+        for row_group in chain([first], row_groups):
             file.write_table(row_group)
-    return f"{folder}/{name}"
+    return name
 
 
-def publish(hidden_files: Iterable[str]) -> None:
+def publish(folder: str, hidden_names: Iterable[str]) -> None:
     """Make files of :func:`to_hidden_file` part of the log."""
-    resolve = cache(_resolve)
+    files, path = _resolve(folder)
 
-    def reveal(path: str) -> None:
-        folder, _, name = path.rpartition("/")
-        files, resolved = resolve(folder)
-        files.move(f"{resolved}/{name}", f"{resolved}/{name.removeprefix(_HIDDEN)}")
+    def reveal(name: str) -> None:
+        files.move(f"{path}/{name}", f"{path}/{name.removeprefix(_HIDDEN)}")
 
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(reveal, hidden_files))
+        list(pool.map(reveal, hidden_names))
+
+
+def discard_unpublished(folder: str) -> None:
+    """Remove the files that are still hidden in the folder that one write made for itself."""
+    files, path = _resolve(folder)
+    for file in files.get_file_info(FileSelector(path, allow_not_found=True)):
+        if file.base_name.startswith(_HIDDEN + _PART):
+            files.delete_file(file.path)
 
 
 def _resolve(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a folder that is spelled the way Hadoop spells it."""
-    if not re.match(r"\w+:/", folder):
-        return LocalFileSystem(), os.path.abspath(folder)
     return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", folder), safe=":/@"))

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import datetime, timezone
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowlog.functions.columns import quoted
 from rowlog.functions.kinds import COUNTERS, TAG, UPDATE_BEFORE, kind_of
-from rowlog.functions.render import row_message
-from rowlog.options import SinkOptions
+from rowlog.options import CONNECTOR, SinkOptions
 from rowlog.sink.records import NOTICE, ROW
 from rowlog.wording import INFO, MUTE_NOTICE
 
-# monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
-_PLACE_BITS = 2**33 - 1
-
 
 def accepts(schema: T.StructType, options: SinkOptions) -> Column:
     """Whether the sink's changelog mode lets a row in."""
@@ -24,10 +26,21 @@ def accepts(schema: T.StructType, options: SinkOptions) -> Column:
     return ~kind_of(schema.names).eqNullSafe(UPDATE_BEFORE)
 
 
-def report_of(kind: Column, rows: Column) -> Column:
-    """An aggregate of the total and the four counters, where each input stands for ``rows``."""
+def figures_of(kind: Column, rows: Column) -> list[Column]:
+    """Aggregates of the total and the four counters, where each input stands for ``rows``."""
     terms = {"rows": rows, **{name: F.when(kind == own, rows) for own, name in COUNTERS.items()}}
-    return F.struct(*[F.coalesce(F.sum(term), F.lit(0)).alias(n) for n, term in terms.items()])
+    return [F.coalesce(F.sum(term), F.lit(0)).alias(name) for name, term in terms.items()]
+
+
+def observe_counters(
+    df: DataFrame, options: SinkOptions = SinkOptions(), observation: Observation | str = CONNECTOR
+) -> DataFrame:
+    """Publish as observed metrics the counters that a sink with ``options`` keeps for ``df``.
+
+    The rows are unchanged. On a stream, each micro-batch's progress has them under ``observation``.
+    """
+    taken = F.when(accepts(df.schema, options), 1)
+    return df.observe(observation, *figures_of(kind_of(df.columns), taken))
 
 
 def digest_of(schema: T.StructType) -> Column:
@@ -45,30 +58,41 @@ def tag_of(schema: T.StructType) -> Column:
     return (F.col(TAG) if TAG in schema.names else F.lit(None)).cast("string")
 
 
-def entry_of(schema: T.StructType, options: SinkOptions, taken: Column) -> Column:
-    """What a row adds to the log, or null: its message if it is ``taken``.
-
-    A muted writer logs nothing but its notice, when it meets the first row of its partition.
-    """
-    if options.mute_output:
-        gives_entry = F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS) == 0
-        record_type, message, tag = NOTICE, F.lit(MUTE_NOTICE), F.lit(None).cast("string")
-    else:
-        gives_entry, record_type = taken, ROW
-        message, tag = row_message(schema, options.print_identifier), tag_of(schema)
-    entry = F.struct(
-        F.lit(record_type).alias("record_type"), message.alias("message"), tag.alias("tag")
-    )
-    return F.when(gives_entry, entry)
-
-
-def as_records(entries: DataFrame) -> DataFrame:
-    """Log records from rows with a ``writer_no`` and an ``entry``."""
-    return entries.where("entry IS NOT NULL").selectExpr(
-        "* EXCEPT (entry)",
-        "entry.*",
+def as_records(messages: DataFrame) -> DataFrame:
+    """Log records from rows with a ``writer_no``, a ``message`` and a ``tag``."""
+    return messages.selectExpr(
+        "*",
+        f"'{ROW}' AS record_type",
         "monotonically_increasing_id() AS record_no",
         # current_timestamp would give every record the time at which the query began.
         "timestamp_millis(bigint(reflect('java.lang.System', 'currentTimeMillis'))) AS logged_at",
         f"'{INFO}' AS level",
     )
+
+
+def no_messages(rows: DataFrame) -> DataFrame:
+    """No messages, behind a filter that the optimizer cannot use to skip ``rows``."""
+    nothing = rows.where(F.monotonically_increasing_id() < 0)
+    return nothing.selectExpr("0 AS writer_no", "'' AS message")
+
+
+def with_mute_notices(records: DataFrame, sinks: Sequence[Mapping] = ({},)) -> DataFrame:
+    """Start each task's records with a notice for each muted sink, given by its further columns.
+
+    An expression runs only for rows, so it takes Python to speak for a writer that gets none.
+    """
+    schema = to_arrow_schema(records.schema)
+
+    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        notice = {
+            "writer_no": TaskContext.get().partitionId(),
+            "record_no": 0,
+            "logged_at": datetime.now(timezone.utc),
+            "level": INFO,
+            "record_type": NOTICE,
+            "message": MUTE_NOTICE,
+        }
+        yield pa.RecordBatch.from_pylist([notice | sink for sink in sinks], schema)
+        yield from (batch.cast(schema) for batch in batches)
+
+    return records.mapInArrow(announce, records.schema)

@@ -1,8 +1,8 @@
 """Writing DataFrames and micro-batches to the sink.
 
-The changelog mode, the counters and the message text are part of the query plan. A write to a log
-folder without a rate cap runs in the JVM from end to end. Rows pass through a Python writer only to
-be paced, to be counted per writer, or to reach the executor's log.
+The changelog mode, the counters and the message text are part of the query plan. In a write to a
+log folder without a rate cap, no row leaves the JVM. Rows pass through a Python writer only to be
+paced, to be counted per writer, or to reach the worker's logger.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from rowlog.functions.render import row_message
 from rowlog.options import SinkOptions
 from rowlog.sink import planned
 from rowlog.sink.distribution import as_tallies, in_segments, one_task_each, writer_of
-from rowlog.sink.outputs import to_executor_log
 from rowlog.sink.records import FILE_OPTIONS, RECORD_SCHEMA, WriteReport, partition_folder
+from rowlog.sink.worker_log import to_worker_log
 from rowlog.sink.writer import Writer
 
 
@@ -44,7 +44,8 @@ class LogSink:
     """One run of a sink for rows of one schema, which takes tables and micro-batches alike::
 
         sink = LogSink(stream.schema, options)
-        stream.writeStream.foreachBatch(sink.write).option("checkpointLocation", folder).start()
+        writer = observe_counters(stream, options).writeStream.foreachBatch(sink.write)
+        writer.option("checkpointLocation", folder).start()
 
     Delivery is at least once: a micro-batch that is replayed after a failure is logged again.
 
@@ -110,6 +111,8 @@ class LogSink:
         rows = rows.observe(observation, *self._figures)
         if self._uses_python:
             records = _writer_records(rows.select(self._content), self._options)
+        elif self._options.mute_output:
+            records = planned.with_mute_notices(planned.as_records(planned.no_messages(rows)))
         else:
             records = planned.as_records(rows.select(writer_no.alias("writer_no"), *self._content))
 
@@ -118,7 +121,7 @@ class LogSink:
         else:
             folder = partition_folder(self._options.log_dir, self.run_id, batch_id)
             records.write.mode("append").options(**FILE_OPTIONS).parquet(folder)
-        report = WriteReport.from_dict(observation.get["report"])
+        report = WriteReport.from_dict(observation.get)
         self.totals += report
         return report
 
@@ -136,21 +139,18 @@ class LogSink:
 
     def _observed_figures(self, schema: StructType) -> list[Column]:
         if self._is_tallied:
-            report = planned.report_of(F.col("kind"), F.col("rows"))
-            return [report.alias("report"), F.bit_xor("digest")]
-        report = planned.report_of(kind_of(schema.names), F.lit(1)).alias("report")
-        return [report, planned.digest_of(schema)] if self._options.mute_output else [report]
+            return [*planned.figures_of(F.col("kind"), F.col("rows")), F.bit_xor("digest")]
+        figures = planned.figures_of(kind_of(schema.names), F.lit(1))
+        return [*figures, planned.digest_of(schema)] if self._options.mute_output else figures
 
     def _writer_input(self, schema: StructType) -> list[Column]:
         if self._is_tallied:
             return [F.col("kind"), F.col("rows")]
-        if not self._uses_python:
-            return [planned.entry_of(schema, self._options, F.lit(True)).alias("entry")]
-        kind = kind_of(schema.names).alias("kind")
+        kind = [kind_of(schema.names).alias("kind")] if self._uses_python else []
         if self._options.mute_output:
-            return [kind]
+            return kind
         message = row_message(schema, self._options.print_identifier)
-        return [kind, message.alias("message"), planned.tag_of(schema).alias("tag")]
+        return [*kind, message.alias("message"), planned.tag_of(schema).alias("tag")]
 
 
 def _writer_records(rows: DataFrame, options: SinkOptions) -> DataFrame:
@@ -159,7 +159,7 @@ def _writer_records(rows: DataFrame, options: SinkOptions) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = Writer(options, TaskContext.get().partitionId())
         if options.log_dir is None:
-            to_executor_log(writer.records(batches))
+            to_worker_log(writer.records(batches))
         else:
             yield from writer.records(batches)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowlog.sink import worker_log
 from rowlog.sink.records import CLOSING, PARTITION_SCHEMA, RECORD_SCHEMA, ROW
 
 
@@ -28,6 +29,12 @@ def read_writer_counters(spark: SparkSession, log_dir: str) -> DataFrame:
     return closings.select("run_id", "batch_id", "writer_no", "elapsed_seconds", "counters.*")
 
 
+def read_worker_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that the sink's named logger sent to ``spark.rowlog.logger.dir``."""
+    records = spark.read.schema(worker_log.FILE_SCHEMA).json(folder, mode="FAILFAST")
+    return records.withColumn("logged_at", F.timestamp_seconds("logged_at"))
+
+
 def measure_row_messages(spark: SparkSession, log_dir: str) -> DataFrame:
     """One row: the number of ``row_messages`` in the log, and their UTF-8 ``message_bytes``."""
     return read_row_messages(spark, log_dir).agg(

@@ -1,10 +1,30 @@
 """The sink as the data source ``logger``, in SQL and in ``writeStream``."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
-from rowlog import read_log, read_writer_counters, register
-from tests.helpers import CHANGE_SCHEMA, CHANGES, bag, failing_once, frame, logged, writer_logs
+from rowlog import (
+    SinkOptions,
+    bind_table,
+    insert_into,
+    log_stream,
+    read_log,
+    read_writer_counters,
+    register,
+)
+from rowlog.sink.datasource import checked_options
+from tests.helpers import (
+    CHANGE_SCHEMA,
+    CHANGES,
+    bag,
+    counts,
+    failing_once,
+    frame,
+    logged,
+    writer_logs,
+)
 
 
 @pytest.fixture
@@ -67,18 +87,20 @@ def test_an_insert_that_does_not_fit_is_refused(spark, declare, log_dir, row):
     assert read_log(spark, log_dir).isEmpty()
 
 
-def test_a_failed_insert_publishes_nothing(spark, declare, log_dir):
+def test_a_failed_insert_leaves_no_file(spark, declare, log_dir):
     declare()
     rows = "SELECT '+I', id, id, if(id = 7, raise_error('planned'), ''), 0 FROM range(0, 8, 1, 8)"
     with pytest.raises(Exception, match="planned"):
         spark.sql(f"INSERT INTO sink {rows}")
-    assert read_log(spark, log_dir).isEmpty()
+    assert not list(Path(log_dir).rglob("*.parquet"))
 
 
 def test_a_retried_task_is_published_once(spark, log_dir):
     register(spark)
     rows = failing_once(spark.range(30_000, numPartitions=2))
-    rows.write.format("logger").option("log-dir", log_dir).mode("append").save()
+    options = SinkOptions(log_dir=log_dir).declared()
+    rows.write.format("logger").options(**options).mode("append").save()
+    assert len(list(Path(log_dir).rglob("*.parquet"))) == 2
     assert len(logged(spark, log_dir)) == 30_000
     assert counters(spark, log_dir) == (30_000, 0, 0, 0)
 
@@ -91,13 +113,62 @@ def test_a_stream_is_logged_batch_by_batch_and_resumes(spark, log_dir, tmp_path)
         for number in numbers:
             spark.range(number, number + 1, numPartitions=1).write.mode("append").parquet(inbox)
         stream = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(inbox)
-        writer = stream.writeStream.format("logger").option("log-dir", log_dir).queryName("ids")
+        writer = log_stream(stream, SinkOptions(log_dir=log_dir)).queryName("ids")
         writer.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
         query = writer.start()
         query.awaitTermination()
+        metrics = [step["observedMetrics"]["logger"] for step in query.recentProgress]
+        assert [step["numberOfInsertRecords"] for step in metrics] == [1] * len(numbers)
         return str(query.runId)
 
     first, second = deliver_and_run(1, 2), deliver_and_run(3)
     assert logged(spark, log_dir) == [f"-toString: +I[{number}]" for number in (1, 2, 3)]
     writes = bag(read_writer_counters(spark, log_dir).select("run_id", "batch_id", "rows"))
     assert set(writes) == {(first, 0, 1), (first, 1, 1), (second, 2, 1)}
+
+
+@pytest.fixture
+def create_table(spark, log_dir, tmp_path):
+    """Creates the catalog table ``sinks.kept`` with more options."""
+    register(spark)
+    spark.sql(f"CREATE DATABASE sinks LOCATION '{tmp_path}/sinks'")
+    yield lambda options: spark.sql(
+        f"CREATE TABLE sinks.kept ({CHANGE_SCHEMA}) "
+        f"USING logger OPTIONS ('connector' = 'logger', 'log-dir' = '{log_dir}', {options})"
+    )
+    spark.catalog.dropTempView("kept")
+    spark.sql("DROP DATABASE sinks CASCADE")
+
+
+def test_a_catalog_table_keeps_its_options_or_refuses_the_insert(spark, create_table, log_dir):
+    create_table("'print-identifier' = 'token {}', 'all-changelog-mode' = 'true'")
+    with pytest.raises(AnalysisException, match="bind_table"):
+        spark.sql("INSERT INTO sinks.kept VALUES ('+I', 1, 1, 'lost', 1)")
+    report = insert_into("sinks.kept", frame(spark, CHANGES[2:3], CHANGE_SCHEMA).toDF(*"abcde"))
+    bind_table(spark, "sinks.kept")
+    spark.sql("INSERT INTO kept VALUES ('-U', 9, 3, 'fig', NULL)")
+    assert counts(report) == (0, 1, 0, 0)
+    assert logged(spark, log_dir) == [
+        "token {}-toString: -U[1, apple, 10]",
+        "token {}-toString: -U[3, fig, null]",
+    ]
+
+
+def test_a_faulty_catalog_table_takes_no_row(spark, create_table, log_dir):
+    create_table("'mute_output' = 'true'")
+    with pytest.raises(ValueError, match="mute_output"):
+        insert_into("sinks.kept", frame(spark, CHANGES, CHANGE_SCHEMA))
+    assert read_log(spark, log_dir).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("log_dir", "working_folder", "meant"),
+    [
+        ("/logs", "hdfs://node:8020/user/me", "hdfs://node:8020/logs"),
+        ("logs", "hdfs://node:8020/user/me", "hdfs://node:8020/user/me/logs"),
+        ("file:/logs", "hdfs://node:8020/user/me", "file:/logs"),
+        ("/logs", "file:/home/me", "file:/logs"),
+    ],
+)
+def test_a_folder_without_a_scheme_is_on_the_default_file_system(log_dir, working_folder, meant):
+    assert checked_options(SinkOptions(log_dir=log_dir).declared(), working_folder).log_dir == meant

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from rowlog import register
+from rowlog import SinkOptions, register
 from rowlog.functions.render import multiset
 from rowlog.operators.formatting import format_rows
 from rowlog.session import session_settings
@@ -23,15 +23,19 @@ TEXTS = {
     "9999999.5D": "9999999.5",
     "1e7": "1.0E7",
     "2e23": "2.0E23",
+    "4.9e-324": "4.9E-324",
     "0.1F": "0.1",
     "1.0e10F": "1.0E10",
     "double('nan')": "NaN",
     "float('-inf')": "-Infinity",
     "cast(1.5 AS decimal(5, 2))": "1.50",
     "cast(0.000000001 AS decimal(20, 12))": "0.000000001000",
+    "cast(-0.00000012 AS decimal(9, 8))": "-0.00000012",
+    "cast(0 AS decimal(9, 8))": "0.00000000",
     "'a, b] {} %s 日志'": "a, b] {} %s 日志",
     "''": "",
     "x'00ab'": "00AB",
+    "x''": "",
     "date'0001-01-01'": "0001-01-01",
     "timestamp_ntz'2024-03-10 02:30:00.120'": "2024-03-10 02:30:00.12",
     "timestamp_ntz'1969-12-31 23:59:50'": "1969-12-31 23:59:50",
@@ -56,7 +60,8 @@ def messages(df, identifier=""):
 
 def through_data_source(df, log_dir):
     register(df.sparkSession)
-    df.write.format("logger").option("log-dir", log_dir).mode("append").save()
+    options = SinkOptions(log_dir=log_dir).declared()
+    df.write.format("logger").options(**options).mode("append").save()
     return logged(df.sparkSession, log_dir)
 
 
@@ -106,6 +111,8 @@ def test_both_ways_agree_on_random_numbers(spark, log_dir):
     usual = chance.normal(size=20_000) * 10.0 ** chance.integers(-5, 10, 20_000)
     doubles = np.append(usual, np.frombuffer(chance.bytes(8 * 20_000), np.float64))
     floats = np.append(np.float32(usual), np.frombuffer(chance.bytes(4 * 20_000), np.float32))
+    doubles = np.append(doubles, np.arange(300, dtype=np.int64).view(np.float64))
+    floats = np.append(floats, np.arange(300, dtype=np.int32).view(np.float32))
     numbers = spark.createDataFrame(pa.table({"double": doubles, "float": floats}))
     assert through_data_source(numbers, log_dir) == messages(numbers)
 

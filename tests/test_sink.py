@@ -88,9 +88,9 @@ def test_no_rows_give_zeros(spark, log_dir, per_writer, keys, nothing):
 
 
 @both_writers
-def test_a_muted_writer_counts_and_logs_only_its_notice(spark, log_dir, per_writer):
+def test_a_muted_writer_logs_only_its_notice_even_if_idle(spark, log_dir, per_writer):
     options = SinkOptions(mute_output=True, log_dir=log_dir)
-    report = write_log(spark.range(30, numPartitions=3), options, per_writer=per_writer)
+    report = write_log(spark.range(0, 60, 1, 3).where("id < 30"), options, per_writer=per_writer)
     assert counts(report) == (30, 0, 0, 0)
     assert logged(spark, log_dir) == []
     logs = writer_logs(spark, log_dir)
@@ -208,7 +208,7 @@ def test_the_sinks_of_a_fanout_do_not_affect_each_other(spark, changes, log_dir)
         "meter": Route(SinkOptions(mute_output=True)),
         "slow": Route(SinkOptions("slow", records_per_second=100), F.col("qty") < 10),
     }
-    reports = write_fanout(changes.coalesce(1), routes, log_dir)
+    reports = write_fanout(changes.repartition(3, F.lit(0)), routes, log_dir)
     assert {name: counts(report) for name, report in reports.items()} == {
         "full": (3, 1, 1, 1),
         "apples": (1, 0, 1, 0),
@@ -223,5 +223,5 @@ def test_the_sinks_of_a_fanout_do_not_affect_each_other(spark, changes, log_dir)
         "meter": [],
         "slow": due("slow", [CHANGES[5]]),
     }
-    (meter,) = writer_logs(spark, fanout_log_dir(log_dir, "meter"))
-    assert [record["message"] for record in meter] == ["output muted"]
+    meters = writer_logs(spark, fanout_log_dir(log_dir, "meter"))
+    assert [[record["message"] for record in log] for log in meters] == [["output muted"]] * 3

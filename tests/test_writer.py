@@ -1,20 +1,24 @@
 """The Python writer: its pace under a made-up clock, and the text that it logs."""
 
-import io
+import logging
 import re
 import subprocess
 import sys
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 import rowlog
 from rowlog import SinkOptions
-from rowlog.sink.outputs import write_as_text
+from rowlog.sink.worker_log import to_worker_log
 from rowlog.sink.writer import Writer, paced
 
-RECORD = re.compile(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3} INFO (.*)$", re.MULTILINE)
+ROW_RECORD = re.compile(
+    r"^[\d-]{10} [\d:]{8}\.\d{3} INFO (\w+)-toString: \+I\[(\d+), ([^]]*)]$", re.M
+)
 
 
 class Clock:
@@ -53,24 +57,7 @@ def test_idle_time_earns_no_burst():
     assert times == pytest.approx([60 + n / 10 for n in range(11)])
 
 
-def test_text_is_flushed_only_at_the_end_of_a_record():
-    pieces = []
-
-    class Pipe(io.BytesIO):
-        def write(self, data):
-            pieces.append(bytes(data).decode())
-
-    messages = ["日志" * n for n in range(0, 3000, 100)]
-    rows = pa.record_batch({"kind": ["+I"] * 30, "message": messages, "tag": [None] * 30})
-    for records in Writer(SinkOptions(), writer_no=3).records([rows]):
-        write_as_text(records, Pipe())
-    assert all(piece.endswith("\n") for piece in pieces)
-    opening, *logged, closing = RECORD.findall("".join(pieces))
-    assert (opening, logged) == ("writer 3 is open", messages)
-    assert closing.startswith("writer 3 is closed: rows=30 numberOfInsertRecords=30 ")
-
-
-def test_without_a_folder_messages_reach_the_executors_log(tmp_path):
+def test_without_a_folder_long_messages_reach_the_executors_log_whole(tmp_path):
     """The application runs elsewhere, where Spark's Python workers cannot import the package."""
     application = f"""
 import sys
@@ -78,14 +65,32 @@ sys.path.insert(0, {str(Path(rowlog.__file__).parents[1])!r})
 import rowlog
 from rowlog.session import local_session
 
-spark = local_session(1)
-rowlog.write_log(spark.range(2), rowlog.SinkOptions("python"))
+spark = local_session(4)
+spark.sparkContext.setLogLevel("OFF")
+rows = spark.range(0, 400, 1, 4).selectExpr("id", "repeat(format_string('%03dé\\n', id), 4000)")
+rowlog.write_log(rows, rowlog.SinkOptions("python"))
 rowlog.register(spark)
-spark.sql("CREATE TEMPORARY VIEW sink (n INT) USING logger OPTIONS ('print-identifier' = 'sql')")
-spark.sql("INSERT INTO sink VALUES (7)")
+for name, muted in (("sql", "false"), ("quiet", "true")):
+    options = f"connector 'logger', 'print-identifier' '{{name}}', 'mute-output' '{{muted}}'"
+    spark.sql(f"CREATE TABLE {{name}} (id BIGINT, text STRING) USING logger OPTIONS ({{options}})")
+    rowlog.insert_into(name, rows)
+spark.conf.set("spark.rowlog.logger.level", "WARN")
+assert rowlog.write_log(rows, rowlog.SinkOptions("silenced")).rows == 400
 """
     command = [sys.executable, "-c", application]
     done = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=300)
-    assert done.returncode == 0, done.stderr
-    logged = [text for text in RECORD.findall(done.stderr) if "-toString: " in text]
-    assert logged == ["python-toString: +I[0]", "python-toString: +I[1]", "sql-toString: +I[7]"]
+    assert done.returncode == 0, done.stderr[-3000:]
+    assert done.stderr.count("-toString: ") == 800
+    assert sorted(ROW_RECORD.findall(done.stderr)) == sorted(
+        (route, str(n), f"{n:03}é\n" * 4000) for route in ("python", "sql") for n in range(400)
+    )
+    assert done.stderr.count(" INFO writer 3 is closed: rows=100 numberOfInsertRecords=100 ") == 3
+
+
+def test_the_workers_own_logging_can_take_the_records(monkeypatch, caplog):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(getLocalProperty={}.get))
+    rows = pa.record_batch({"kind": ["+I"], "message": ["100%s {}"], "tag": [None]})
+    to_worker_log(Writer(SinkOptions(), writer_no=3).records([rows]))
+    opening, row, _ = caplog.record_tuples
+    assert opening == ("rowlog.sink", logging.INFO, "writer 3 is open")
+    assert row == ("rowlog.sink", logging.INFO, "100%s {}")
