@@ -7,20 +7,26 @@ the same file and ``line_no`` are copies.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowlog.functions import log_text
+from rowlog.functions.clock import micros_since
 from rowlog.functions.kinds import DELETE, INSERT, ROW_KIND, SEQ, UPDATE_AFTER
 from rowlog.operators.timeline import Timeline, running_max
 from rowlog.operators.upserts import replay_changelog
-from rowlog.storage import append_missing, materialize
+from rowlog.storage import FileSystem, materialize
 from rowlog.wording import FIELD_SEPARATOR, INFO, NULL_TEXT
 
 WRITER = ["run_id", "writer_no"]
 LINE_KEY = [*WRITER, "line_no"]
 
+_ARCHIVE_SCHEMA = """
+    run_id bigint, writer_no int, line_no bigint, logged_at timestamp_ntz, level string,
+    message string, print_identifier string, row_kind string, day date"""
+_COMPLETED = "_completed"
 _WHOLE_NUMBER = r"-?\d{1,18}"
 
 
@@ -73,13 +79,88 @@ def _opens_record() -> Column:
 def archive_records(lines: DataFrame, archive_dir: str, quarantine_dir: str) -> DataFrame:
     """Add the records of ``lines`` to a table that is divided by day, and return the whole table.
 
-    Stray lines go to ``quarantine_dir``. Nothing is stored twice, so a run can be repeated. A
-    stored record is never changed, so archive a file only when its last record is complete.
+    Pass each file from its start. Nothing is stored twice, so a run can be repeated as the files
+    grow, and it reads only the archive's days that it has records for. A stored record that has
+    gained lines is completed. Stray lines go to ``quarantine_dir``.
     """
-    records = assemble_records(lines).withColumn("day", F.col("logged_at").cast("date"))
-    archive = append_missing(records, archive_dir, LINE_KEY, partitions=["day"])
-    append_missing(stray_lines(lines, archive), quarantine_dir, LINE_KEY)
-    return archive
+    spark = lines.sparkSession
+    records = materialize(
+        assemble_records(lines).withColumn("day", F.col("logged_at").cast("date"))
+    )
+    days = [day for (day,) in records.select(F.col("day").cast("string")).distinct().collect()]
+    lengths = read_archive(spark, archive_dir, days).select(*LINE_KEY, _length().alias("stored"))
+    compared = records.join(lengths, LINE_KEY, "left")
+    news = materialize(compared.where(F.isnull("stored") | (_length() > F.col("stored"))))
+    for folder, is_stored in ((archive_dir, False), (f"{archive_dir}/{_COMPLETED}", True)):
+        added = news.where(F.isnotnull("stored") == is_stored).drop("stored")
+        added.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(folder)
+
+    stray = stray_lines(lines, records)
+    if FileSystem(spark, quarantine_dir).names_in(quarantine_dir):
+        known = spark.read.schema(stray.schema).parquet(quarantine_dir)
+        stray = stray.join(known, LINE_KEY, "left_anti")
+    stray.write.mode("append").parquet(quarantine_dir)
+    return read_archive(spark, archive_dir)
+
+
+def read_archive(spark: SparkSession, folder: str, days: Sequence[str] | None = None) -> DataFrame:
+    """The archived records, of all days or of some (``yyyy-MM-dd``).
+
+    Stored files are never rewritten. The few records that were completed later lie in a hidden
+    table beside them, and take the place of their cut versions here.
+    """
+    files = FileSystem(spark, folder)
+
+    def paths_in(table: str) -> list[str]:
+        stored = {name[4:] for name in files.names_in(table) if name.startswith("day=")}
+        return [f"{table}/day={day}" for day in (stored if days is None else stored & set(days))]
+
+    def read(table: str) -> DataFrame:
+        reader, paths = spark.read.schema(_ARCHIVE_SCHEMA), paths_in(table)
+        return reader.option("basePath", table).parquet(*paths) if paths else reader.parquet()
+
+    if not paths_in(f"{folder}/{_COMPLETED}"):
+        return read(folder)
+    completed = read(f"{folder}/{_COMPLETED}")
+    longest = completed.groupBy(*LINE_KEY).agg(F.max_by(F.struct("*"), _length()).alias("record"))
+    return read(folder).join(completed, LINE_KEY, "left_anti").union(longest.select("record.*"))
+
+
+def _length() -> Column:
+    return F.coalesce(F.octet_length("message"), F.lit(0))
+
+
+def find_failures(records: DataFrame) -> DataFrame:
+    """Each ERROR record, with the ``last_row_message`` before it and the writer's ``down_ms``.
+
+    A row message counts only if the writer has not opened again since. The downtime runs to the
+    writer's next opening, and is null if none follows.
+    """
+    message, is_error = F.col("message"), F.col("level") == "ERROR"
+    first_line = F.substring_index(message, "\n", 1)
+    is_opening = (F.col("level") == INFO) & log_text.is_open_notice(first_line)
+    is_row = (F.col("level") == INFO) & log_text.is_row_message(message)
+    events = records.where(is_error | is_opening | is_row)
+    events = materialize(events.select(*LINE_KEY, "logged_at", "level", "message"))
+
+    mark = F.when(~is_error, F.struct("line_no", F.when(is_row, message).alias("row")))
+    forwards = Timeline(events, WRITER, "line_no").walk(events, last=running_max(mark))
+    age = (-F.col("line_no")).alias("age")
+    turns = materialize(forwards.where(is_error | is_opening).select(*events.columns, "last", age))
+    micros = micros_since(F.col("logged_at"))
+    reopening = F.when(is_opening, F.struct("age", micros.alias("micros")))
+    return (
+        Timeline(turns, WRITER, "age")
+        .walk(turns, next=running_max(reopening))
+        .where(is_error)
+        .select(
+            *LINE_KEY,
+            F.col("logged_at").alias("failed_at"),
+            message.alias("error_message"),
+            F.col("last.row").alias("last_row_message"),
+            F.call_function("div", F.col("next.micros") - micros, F.lit(1000)).alias("down_ms"),
+        )
+    )
 
 
 def rebuild_table(records: DataFrame, key: str, text: str, amount: str) -> DataFrame:

@@ -4,23 +4,40 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowlog.functions.kinds import COUNTER_NAMES, COUNTERS, INSERT, ROW_KIND, TAG
+from rowlog.functions.kinds import (
+    COUNTER_NAMES,
+    COUNTERS,
+    INSERT,
+    ROW_KIND,
+    TAG,
+    UPDATE_BEFORE,
+    is_kind,
+)
+from rowlog.functions.log_text import is_row_message
 from rowlog.operators.formatting import count_kinds_by_mode
 from rowlog.operators.sizing import in_key_sample
 from rowlog.operators.upserts import as_upserts, expand_upserts
 from rowlog.options import SinkOptions
-from rowlog.plans.inputs import ARTICLE, stock_changes, stock_rows
+from rowlog.plans.inputs import ARTICLE, stock_changes, stock_rows, stock_sink_table
+from rowlog.session import session_settings, small_table
+from rowlog.sink import worker_log
+from rowlog.sink.catalog import insert_into
 from rowlog.sink.datasource import register
 from rowlog.sink.fanout import Route, fanout_log_dir, write_fanout
 from rowlog.sink.records import WriteReport
 from rowlog.sink.write import write_log
 from rowlog.sources.json_feed import DECODED, decode_json
-from rowlog.sources.log_folder import measure_row_messages, read_row_messages, read_writer_counters
+from rowlog.sources.log_folder import (
+    measure_row_messages,
+    read_row_messages,
+    read_worker_logs,
+    read_writer_counters,
+)
 from rowlog.sources.tables import on_all_cores, read_table
-from rowlog.storage import cached, output_folder
+from rowlog.storage import FileSystem, cached, materialize, output_folder
 
 
 def log_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,8 +50,7 @@ def log_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = N
     events = read_table(spark, data_dir, "events").select("event_id", "user_id", "event_type")
     purchases = events.where(F.col("event_type") == "purchase")
     report = write_log(purchases, SinkOptions("purchases", log_dir=log_dir))
-    inserts = F.lit(report.counters[COUNTERS[INSERT]]).cast("long").alias(COUNTERS[INSERT])
-    return read_row_messages(spark, log_dir).select("message", inserts)
+    return read_row_messages(spark, log_dir).select("message", _inserts(report))
 
 
 def log_sink_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +77,8 @@ def log_sink_sql(spark: SparkSession, data_dir: str, output_dir: str | None = No
         """
         CREATE OR REPLACE TEMPORARY VIEW order_log (
             order_key BIGINT, buyer STRING, status STRING, order_day DATE
-        ) USING logger OPTIONS ('print-identifier' = 'orders', 'log-dir' = {log_dir})
+        ) USING logger
+        OPTIONS ('connector' = 'logger', 'print-identifier' = 'orders', 'log-dir' = {log_dir})
         """,
         log_dir=log_dir,
     )
@@ -77,6 +94,78 @@ def log_sink_sql(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return read_row_messages(spark, log_dir).select("message")
 
 
+def log_sink_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Insert the stock changes into four catalog sinks; return what each logged and counted.
+
+    Whoever inserts names only the table, and its stored options govern every insert. ``typo``
+    misspells ``mute-output`` and is ``refused``, instead of leaking its rows into the log. A sink
+    that logged nothing gives one row without a message.
+    """
+    folder = output_folder(spark, output_dir)
+    declarations = {
+        "audit": {"print-identifier": "Audit", "all-changelog-mode": "true"},
+        "plain": {},
+        "quiet": {"mute-output": "true"},
+        "typo": {"mute_output": "true"},
+    }
+    changes = stock_rows(spark, data_dir, "batch_no", ROW_KIND, "id", "name", "qty")
+    halves = [changes.where(half).drop("batch_no") for half in ("batch_no <= 4", "batch_no > 4")]
+    results = []
+    for name, options in declarations.items():
+        log_dir = output_folder(spark, f"{folder}/{name}")
+        outcome = {"sink_table": name, "refused": False, "counted_rows": 0}
+        with stock_sink_table(spark, name, {**options, "log-dir": log_dir}) as table:
+            try:
+                for rows in halves:
+                    outcome["counted_rows"] += sum(insert_into(table, rows).counters.values())
+            except ValueError:
+                outcome["refused"] = True
+        logged = _or_nulls(read_row_messages(spark, log_dir).select("message"))
+        results.append(logged.withColumns({key: F.lit(value) for key, value in outcome.items()}))
+    return reduce(DataFrame.union, results).select(
+        "sink_table", "refused", "message", F.col("counted_rows").cast("long")
+    )
+
+
+def log_level_routing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, writers: int = 4
+) -> DataFrame:
+    """Log the documents through the workers' logger, at the thresholds INFO and WARN; return both.
+
+    The threshold silences the sink without stopping its counters, so WARN gives one row without a
+    message. The workers append to plain files, so the folder must be mounted on all of them.
+    """
+    folder = output_folder(spark, output_dir)
+    if not FileSystem(spark, folder).is_local:
+        raise ValueError("give an output_dir that is mounted on every worker, as file:/path")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    results = []
+    for threshold in ("INFO", "WARN"):
+        log_dir = output_folder(spark, f"{folder}/{threshold}")
+        settings = {
+            worker_log.LEVEL_SETTING: threshold,
+            worker_log.FOLDER_SETTING: log_dir.removeprefix("file:"),
+        }
+        with session_settings(spark, settings):
+            report = write_log(documents, SinkOptions("worker"), writers=writers)
+        logged = read_worker_logs(spark, log_dir).where(is_row_message(F.col("message")))
+        logged = logged.select("level", "message")
+        logged = logged if threshold == "INFO" else _or_nulls(logged)
+        results.append(logged.select(F.lit(threshold).alias("threshold"), "*", _inserts(report)))
+    return reduce(DataFrame.union, results)
+
+
+def _or_nulls(rows: DataFrame) -> DataFrame:
+    """The rows, or one row of nulls if there are none."""
+    return small_table(rows.sparkSession, [{}], rows.schema) if rows.isEmpty() else rows
+
+
+def _inserts(report: WriteReport) -> Column:
+    return F.lit(report.counters[COUNTERS[INSERT]]).cast("long").alias(COUNTERS[INSERT])
+
+
 def log_multiline_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -178,28 +267,33 @@ def log_json_feed(spark: SparkSession, data_dir: str, output_dir: str | None = N
         decoded.where(F.isnull(DECODED)).drop(DECODED).write.parquet(quarantine_dir)
         good = decoded.where(F.isnotnull(DECODED)).select("msg_id", f"{DECODED}.*")
         write_log(good.withColumn(TAG, F.col("msg_id")), SinkOptions("feed", log_dir=log_dir))
+        dropped = materialize(good.where(is_kind(UPDATE_BEFORE)).select("msg_id"))
 
-    logged = read_row_messages(spark, log_dir).selectExpr("bigint(tag) AS msg_id", "message")
     quarantined = spark.read.schema(messages.schema).parquet(quarantine_dir)
-    outcome = F.when(F.col("is_bad"), "quarantined").when(F.isnotnull("message"), "logged")
     return (
-        messages.join(logged, "msg_id", "left")
-        .join(quarantined.selectExpr("msg_id", "true AS is_bad"), "msg_id", "left")
-        .select("msg_id", outcome.otherwise("dropped").alias("outcome"), "message")
+        read_row_messages(spark, log_dir)
+        .selectExpr("bigint(tag) AS msg_id", "'logged' AS outcome", "message")
+        .union(quarantined.selectExpr("msg_id", "'quarantined'", "NULL"))
+        .union(dropped.selectExpr("msg_id", "'dropped'", "NULL"))
     )
 
 
 def rate_limited_write(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rate: int = 10_000
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rate: int = 10_000,
+    writers: int = 8,
 ) -> DataFrame:
     """Log the shelf dumps at a capped rate for each writer; return the messages and their times.
 
-    A cap protects whatever collects the logs. Writers wait rather than drop rows, and
-    ``elapsed_seconds`` is the time from a writer's start to each message.
+    A cap protects whatever collects the logs, which gets ``writers * rate`` rows a second at most.
+    Writers wait rather than drop rows, and ``elapsed_seconds`` runs from a writer's start.
     """
     log_dir = output_folder(spark, output_dir)
     dumps = read_table(spark, data_dir, "shelf_snapshots").select("id", "qty", "taken_on")
-    write_log(on_all_cores(dumps), SinkOptions("paced", records_per_second=rate, log_dir=log_dir))
+    options = SinkOptions("paced", records_per_second=rate, log_dir=log_dir)
+    write_log(dumps, options, writers=writers)
     return read_row_messages(spark, log_dir).select("message", "writer_no", "elapsed_seconds")
 
 

@@ -1,6 +1,6 @@
 """The results of :mod:`rowlog.plans.batch_logs` in DuckDB SQL."""
 
-from rowlog.plans.shared_sql import KIND_COUNTS, expansion, message
+from rowlog.plans.shared_sql import KIND_COUNTS, KNOWN_KIND, expansion, message
 
 LOG_PURCHASES = f"""
     SELECT {message("purchases", "'+I'", "event_id", "user_id", "event_type")} AS message,
@@ -20,6 +20,30 @@ LOG_SINK_SQL = f"""
     FROM orders LEFT JOIN customer ON o_custkey = c_custkey
 """
 
+LOG_SINK_CATALOG = f"""
+    SELECT 'audit' AS sink_table, false AS refused,
+           if(_seq IS NULL, NULL, {message("Audit", "_row_kind", "id", "name", "qty")}) AS message,
+           count(*) FILTER ({KNOWN_KIND}) OVER () AS counted_rows
+    FROM range(1) LEFT JOIN stock_changelog ON true
+    UNION ALL
+    SELECT 'plain', false, if(_seq IS NULL, NULL, {message("", "_row_kind", "id", "name", "qty")}),
+           count(*) FILTER ({KNOWN_KIND}) OVER ()
+    FROM range(1) LEFT JOIN stock_changelog ON _row_kind IS DISTINCT FROM '-U'
+    UNION ALL
+    SELECT 'quiet', false, NULL, count(*) FROM stock_changelog WHERE _row_kind IN ('+I', '+U', '-D')
+    UNION ALL
+    SELECT 'typo', true, NULL, 0
+"""
+
+LOG_LEVEL_ROUTING = f"""
+    SELECT 'INFO' AS threshold, 'INFO' AS level,
+           {message("worker", "'+I'", "doc_id", "source", "text")} AS message,
+           count(*) OVER () AS numberOfInsertRecords
+    FROM documents
+    UNION ALL
+    SELECT 'WARN', NULL, NULL, count(*) FROM documents
+"""
+
 LOG_MULTILINE_VALUES = f"""
     SELECT {message("{} %s", "'+I'", "doc_id", "lang", "text")} AS message FROM documents
 """

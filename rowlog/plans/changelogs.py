@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowlog.functions.kinds import SEQ
 from rowlog.operators.audit import audit_changelog, balance_changelog
 from rowlog.operators.changelog import compact_changelog, drop_before_images, split_key_changes
+from rowlog.operators.history import row_versions
 from rowlog.operators.lineage import key_lineages
 from rowlog.operators.snapshots import diff_snapshots
 from rowlog.operators.upserts import expand_upserts, replay_changelog
@@ -53,8 +54,24 @@ def changelog_replay(
     table_dir = output_folder(spark, output_dir)
     changes = stock_changes(spark, data_dir, "id", "name", "qty", "depot")
     table = replay_changelog(changes, ARTICLE).withColumnRenamed(SEQ, "last_seq")
-    table.write.mode("append").parquet(table_dir)
-    return spark.read.schema(table.schema).parquet(table_dir)
+    return _stored(table, table_dir)
+
+
+def changelog_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every version that each stock article has had, with when it held; return the table.
+
+    It answers what a row looked like at any point, where the replayed table knows only the end.
+    """
+    table_dir = output_folder(spark, output_dir)
+    changes = stock_changes(spark, data_dir, "id", "name", "qty", "depot", "changed_at")
+    return _stored(row_versions(changes, ARTICLE, "changed_at"), table_dir)
+
+
+def _stored(table: DataFrame, folder: str) -> DataFrame:
+    table.write.mode("append").parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
 def changelog_expand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,3 +188,11 @@ KEY_CHANGE_LINEAGE = f"""
     )
     SELECT id, lineage_id, lineage_ids, key_changes FROM members JOIN counted USING (lineage_id)
 """
+
+CHANGELOG_HISTORY = f"""
+    SELECT id, count(*) FILTER ({IS_ADDITION}) OVER history AS version_no, name, qty, depot,
+           _seq AS from_seq, lead(_seq) OVER history AS to_seq, changed_at AS valid_from,
+           lead(changed_at) OVER history AS valid_to, to_seq IS NULL AS is_current
+    FROM ({_APPLICABLE}) WINDOW history AS (PARTITION BY id ORDER BY _seq, {KIND_RANK})
+    QUALIFY {IS_ADDITION}
+"""

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowlog.functions.kinds import COUNTER_NAMES, ROW_KIND, SEQ
 from rowlog.operators.snapshots import latest_snapshot
 from rowlog.operators.upserts import as_upserts, table_as_upserts
+from rowlog.sink.datasource import register
 from rowlog.sources.replay import Replay
 from rowlog.sources.tables import read_table
+from rowlog.storage import scratch_folder
 
 ARTICLE = ["id"]
 COUNTER_COLUMNS = ", ".join(f"{name} bigint" for name in COUNTER_NAMES)
@@ -36,7 +42,27 @@ def shelf_dump(spark: SparkSession, data_dir: str, like: DataFrame) -> DataFrame
     return table_as_upserts(dump, like)
 
 
-def by_delivery(table: DataFrame) -> tuple[Replay, DataFrame]:
+def by_delivery(table: DataFrame, work_dir: str | None = None) -> tuple[Replay, DataFrame]:
     """A replay of ``table`` with one micro-batch for each ``batch_no``, and its stream."""
-    replay = Replay(F.col("batch_no"), rows=table)
+    replay = Replay(F.col("batch_no"), work_dir, rows=table)
     return replay, replay.stream("rows").drop("batch_no")
+
+
+@contextmanager
+def stock_sink_table(spark: SparkSession, name: str, options: Mapping[str, str]) -> Iterator[str]:
+    """A catalog sink for stock changes, in a database that lasts for a ``with`` block."""
+    register(spark)
+    database, declared = f"rowlog_{uuid.uuid4().hex}", {"connector": "logger", **options}
+    listed = ", ".join(f"'{key}' = {{{key}}}" for key in declared)
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{home}}", home=scratch_folder(spark, "sinks"))
+    try:
+        spark.sql(
+            f"""
+            CREATE TABLE {database}.{name} (_row_kind STRING, id BIGINT, name STRING, qty INT)
+            USING logger OPTIONS ({listed})
+            """,
+            **declared,
+        )
+        yield f"{database}.{name}"
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")

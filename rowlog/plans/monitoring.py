@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowlog.operators import counter_samples, declarations, log_activity, log_records
-from rowlog.sources.replay import Replay
-from rowlog.sources.tables import read_table
+from rowlog.sources.replay import InPlace, Replay
+from rowlog.sources.tables import read_table, stream_table
 from rowlog.storage import output_folder, scratch_folder
 from rowlog.streaming.aggregates import first_arrivals
-from rowlog.streaming.tables import KeyedTable
+from rowlog.streaming.tables import MergedTable, read_merged_table
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -49,8 +49,8 @@ def log_records_archive(
 ) -> DataFrame:
     """Add the writers' whole log records to an archive that is divided by day; return the archive.
 
-    Unlike other jobs, this one can be run again on the same ``output_dir``: it adds only what is
-    new. Lines that belong to no record go to ``output_dir/quarantine``.
+    Run again on the same ``output_dir``, it adds only what is new and completes records that were
+    cut. Lines that belong to no record go to ``output_dir/quarantine``.
     """
     folder = output_dir or scratch_folder(spark, "archive")
     lines = read_table(spark, data_dir, "worker_logs")
@@ -75,28 +75,38 @@ def log_replay_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_activity.count_replays(read_table(spark, data_dir, "worker_logs"))
 
 
+def writer_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failure in the writers' logs: its trace, the last row before it, and the downtime.
+
+    The last row is the first suspect when one value keeps bringing a writer down.
+    """
+    records = log_records.assemble_records(read_table(spark, data_dir, "worker_logs"))
+    return log_records.find_failures(records)
+
+
 def log_volume_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    in_place_bytes: int = 0,
 ) -> DataFrame:
     """Follow the log files as a stream, keeping each identifier's hourly volume; return the table.
 
-    A line counts once, however late and in whichever micro-batches its copies arrive.
+    A line counts once, however late and in whichever micro-batches its copies arrive. The lines are
+    dealt into ``batches`` by turns or, with ``in_place_bytes``, read where they lie, so many at a
+    time.
     """
-    lines = read_table(spark, data_dir, "worker_logs")
-    replay = Replay(F.pmod("line_no", batches), lines=lines)
-    new_lines = first_arrivals(log_activity.line_volumes(replay.stream("lines")))
-    volumes = KeyedTable(
-        log_activity.add_volumes(new_lines),
-        output_folder(spark, output_dir),
-        log_activity.VOLUME_KEY,
-        merge=log_activity.add_volumes,
-    )
-
-    def add_to_volumes(batch: DataFrame, batch_id: int) -> None:
-        volumes.append(log_activity.add_volumes(batch), batch_id)
-
-    replay.run(new_lines, add_to_volumes, "update")
-    return volumes.read()
+    if in_place_bytes:
+        source = InPlace(lines=stream_table(spark, data_dir, "worker_logs", in_place_bytes))
+    else:
+        lines = read_table(spark, data_dir, "worker_logs")
+        source = Replay(F.monotonically_increasing_id() % batches, lines=lines)
+    new_lines = first_arrivals(log_activity.line_volumes(source.stream("lines")))
+    table_dir, add_volumes = output_folder(spark, output_dir), log_activity.add_volumes
+    volumes = MergedTable(add_volumes(new_lines), table_dir, log_activity.VOLUME_KEY, add_volumes)
+    source.run(new_lines, lambda batch, batch_id: volumes.merge(add_volumes(batch), batch_id))
+    return read_merged_table(spark, table_dir)
 
 
 def counter_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,6 +130,20 @@ LOG_RECORDS_ARCHIVE = f"""
     FROM ({_RECORDS})
 """
 
+WRITER_FAILURES = rf"""
+    WITH marked AS (
+        SELECT *, level = 'INFO' AND regexp_matches(message, '^writer \d+ is open(\n|$)') AS opens
+        FROM ({_RECORDS})
+    )
+    SELECT run_id, writer_no, line_no, logged_at AS failed_at, message AS error_message,
+           (arg_max({{'row': if(marker_at > 0, message, NULL)}}, line_no)
+               FILTER (opens OR marker_at > 0) OVER (writer ORDER BY line_no)).row
+               AS last_row_message,
+           epoch_ms(arg_min(logged_at, line_no) FILTER (opens) OVER (writer ORDER BY line_no DESC))
+               - epoch_ms(logged_at) AS down_ms
+    FROM marked WINDOW writer AS (PARTITION BY run_id, writer_no) QUALIFY level = 'ERROR'
+"""
+
 LOG_TABLE_REBUILD = rf"""
     WITH parsed AS (
         SELECT run_id, writer_no, line_no, regexp_extract(

@@ -1,4 +1,8 @@
-"""Jobs that keep changelogs and tables current as the deliveries arrive, one micro-batch each."""
+"""Jobs that keep changelogs and tables current as the deliveries arrive, one micro-batch each.
+
+The jobs that take ``through`` end after that delivery. Called again with the same ``output_dir``,
+in this process or a new one, they go on from there.
+"""
 
 from __future__ import annotations
 
@@ -21,27 +25,37 @@ from rowlog.plans.inputs import (
 from rowlog.sink.write import LogSink
 from rowlog.sources.log_folder import read_row_messages
 from rowlog.sources.replay import Replay
-from rowlog.storage import output_folder, scratch_folder
-from rowlog.streaming.aggregates import left_join_upserts
-from rowlog.streaming.changelogs import ExpandUpserts, MergeUpserts, RetractUpdates
+from rowlog.storage import output_folder, resumable_folders, scratch_folder
+from rowlog.streaming.aggregates import add_up, join_sides, latest_sides
+from rowlog.streaming.changelogs import (
+    ExpandUpserts,
+    MergeUpserts,
+    RetractingAggregate,
+    read_live_rows,
+)
 from rowlog.streaming.tables import AppendTable
 
+_SHELF_FIELDS = ("batch_no", "id", "name", "qty")
 _SHELF_CHANGES = "id bigint, _seq bigint, _row_kind string, name string, qty int"
 _JOIN_CHANGES = "id bigint, _row_kind string, shelf_qty int, stock_qty int"
 
 
 def changelog_expand_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stop_after: int = 4,
+    through: float = math.inf,
 ) -> DataFrame:
     """Append the changelog of the shelf upserts to a table, ignoring stale rows; return the table.
 
     The stream is stopped once on the way, and a new one takes over its progress and its state.
     """
-    changes = AppendTable(spark, output_folder(spark, output_dir), _SHELF_CHANGES)
-    replay, upserts = by_delivery(shelf_upserts(spark, data_dir, "batch_no", "id", "name", "qty"))
-    state_dir = scratch_folder(spark, "state")
-    for last in (stop_after, math.inf):
-        expand = ExpandUpserts(upserts, ARTICLE, state_dir, changes.append)
+    table_dir, work_dir = resumable_folders(spark, output_dir)
+    changes = AppendTable(spark, table_dir, _SHELF_CHANGES)
+    replay, upserts = by_delivery(shelf_upserts(spark, data_dir, *_SHELF_FIELDS), work_dir)
+    for last in (min(stop_after, through), through):
+        expand = ExpandUpserts(ARTICLE, f"{work_dir}/state", changes.append)
         replay.run(upserts, expand, through=last)
     return changes.read().drop("batch_id")
 
@@ -55,27 +69,30 @@ def changelog_expand_expiry_stream(
     comes back as an insert.
     """
     changes = AppendTable(spark, output_folder(spark, output_dir), _SHELF_CHANGES)
-    replay, upserts = by_delivery(shelf_upserts(spark, data_dir, "batch_no", "id", "name", "qty"))
+    replay, upserts = by_delivery(shelf_upserts(spark, data_dir, *_SHELF_FIELDS))
     state_dir = scratch_folder(spark, "state")
-    replay.run(upserts, ExpandUpserts(upserts, ARTICLE, state_dir, changes.append, idle_batches))
+    replay.run(upserts, ExpandUpserts(ARTICLE, state_dir, changes.append, idle_batches))
     return _with_delivery(changes)
 
 
 def log_upsert_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stop_after: int = 4,
+    through: float = math.inf,
 ) -> DataFrame:
     """Log the shelf upserts as inserts, updates and deletes, in two runs; return the log.
 
     The second run takes over the first one's progress and state, so the log is that of one unbroken
     run. Stale rows are ignored.
     """
-    options = SinkOptions("shelf", log_dir=output_folder(spark, output_dir))
-    replay, upserts = by_delivery(shelf_upserts(spark, data_dir, "batch_no", "id", "name", "qty"))
-    state_dir = scratch_folder(spark, "state")
-    for last in (stop_after, math.inf):
-        sink = LogSink(_SHELF_CHANGES, options)
-        replay.run(upserts, ExpandUpserts(upserts, ARTICLE, state_dir, sink.write), through=last)
-    return read_row_messages(spark, options.log_dir).select("message")
+    log_dir, work_dir = resumable_folders(spark, output_dir)
+    replay, upserts = by_delivery(shelf_upserts(spark, data_dir, *_SHELF_FIELDS), work_dir)
+    for last in (min(stop_after, through), through):
+        sink = LogSink(_SHELF_CHANGES, SinkOptions("shelf", log_dir=log_dir))
+        replay.run(upserts, ExpandUpserts(ARTICLE, f"{work_dir}/state", sink.write), through=last)
+    return read_row_messages(spark, log_dir).select("message")
 
 
 def log_aggregate_changelog_stream(
@@ -87,11 +104,10 @@ def log_aggregate_changelog_stream(
     """
     log_dir = output_folder(spark, output_dir)
     replay, stream = by_delivery(stock_rows(spark, data_dir, "batch_no", "id"))
-    counts = stream.groupBy("id").agg(F.count("*").alias("n"))
     options = SinkOptions("counts", all_changelog_mode=True, log_dir=log_dir)
     sink = LogSink("id bigint, _row_kind string, n bigint", options, keys=ARTICLE)
-    retract = RetractUpdates(counts, ARTICLE, scratch_folder(spark, "state"), sink.write)
-    replay.run(counts, retract, "update")
+    counts = RetractingAggregate(ARTICLE, add_up, scratch_folder(spark, "state"), sink.write)
+    replay.run(stream.withColumn("n", F.lit(1).cast("long")), counts)
     return read_row_messages(spark, log_dir).select("message")
 
 
@@ -111,28 +127,29 @@ def join_changelog_stream(
     )
     shelf = replay.stream("shelf").drop("batch_no").withColumnRenamed("qty", "shelf_qty")
     stock = replay.stream("stock").drop("batch_no").withColumnRenamed("qty", "stock_qty")
-    joined = left_join_upserts(shelf, changes_as_upserts(stock, ARTICLE), ARTICLE)
-    retract = RetractUpdates(joined, ARTICLE, scratch_folder(spark, "state"), changes.append)
-    replay.run(joined, retract, "update")
+    both, joined = join_sides(shelf, changes_as_upserts(stock, ARTICLE), ARTICLE)
+    state_dir = scratch_folder(spark, "state")
+    replay.run(both, RetractingAggregate(ARTICLE, latest_sides, state_dir, changes.append, joined))
     return _with_delivery(changes)
 
 
 def upsert_merge_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stop_after: int = 4,
+    through: float = math.inf,
 ) -> DataFrame:
     """Load the shelf table from its latest dump and merge the upserts into it; return the table.
 
     The stream is stopped once on the way, and a new one takes over its progress and the table.
     """
-    table_dir = output_folder(spark, output_dir)
-    fields = ("batch_no", "id", "name", "qty", "depot")
-    replay, upserts = by_delivery(shelf_upserts(spark, data_dir, *fields))
-    first_run = MergeUpserts(upserts, ARTICLE, table_dir)
-    first_run.load(shelf_dump(spark, data_dir, like=upserts))
-    replay.run(upserts, first_run, through=stop_after)
-    second_run = MergeUpserts(upserts, ARTICLE, table_dir)
-    replay.run(upserts, second_run)
-    return second_run.read().withColumnRenamed(SEQ, "last_seq")
+    table_dir, work_dir = resumable_folders(spark, output_dir)
+    replay, upserts = by_delivery(shelf_upserts(spark, data_dir, *_SHELF_FIELDS, "depot"), work_dir)
+    MergeUpserts(upserts, ARTICLE, table_dir).load(shelf_dump(spark, data_dir, like=upserts))
+    for last in (min(stop_after, through), through):
+        replay.run(upserts, MergeUpserts(upserts, ARTICLE, table_dir), through=last)
+    return read_live_rows(spark, table_dir).withColumnRenamed(SEQ, "last_seq")
 
 
 def _with_delivery(changes: AppendTable) -> DataFrame:

@@ -12,6 +12,16 @@ LOG_STREAM_CONNECTOR = f"""
     SELECT {message("stock", "_row_kind", "id", "name", "qty")} AS message FROM stock_changelog
 """
 
+SINK_ENGINE_METRICS = f"""
+    SELECT 'stream' AS route, batch_no, {KIND_COUNTS}, count(*) AS row_messages
+    FROM stock_changelog GROUP BY batch_no
+    UNION ALL
+    SELECT 'batch', NULL, {KIND_COUNTS}, count(*) FROM stock_changelog
+    UNION ALL
+    SELECT 'sql', NULL, {KIND_COUNTS}, count(*)
+    FROM stock_changelog WHERE _row_kind IS DISTINCT FROM '-U'
+"""
+
 LOG_STREAM_RESTART = f"""
     SELECT if(batch_no <= 4, 1, 2) AS run_no,
            {message("stock", "_row_kind", "id", "name", "qty")} AS message

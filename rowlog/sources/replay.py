@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowlog.session import session_settings
-from rowlog.storage import FileSystem, scratch_folder
+from rowlog.storage import FileSystem, scratch_folder, write_atomically
 from rowlog.streaming.tables import BatchHandler
 
 _DELIVERY = "delivery_"
-_FILES_PER_CORE = 8
-_LEAST_ROWS_PER_FILE = 40_000
 _INPUT_BYTES_PER_PARTITION = 16 * 2**20
-_STATE_ON_DISK_ABOVE_BYTES = 2**30
 
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -39,28 +39,34 @@ class Replay:
 
     Args:
         delivery: The whole number of the delivery that a row belongs to; never null.
+        work_dir: Holds the deliveries and all progress, so that a replay in a new process takes up
+            where the last one ended. By default it is a scratch folder.
         tables: The tables, under the names by which :meth:`stream` gives them out.
     """
 
-    def __init__(self, delivery: Column, **tables: DataFrame):
+    def __init__(self, delivery: Column, work_dir: str | None = None, **tables: DataFrame):
         self._spark = next(iter(tables.values())).sparkSession
-        self._folder = scratch_folder(self._spark, "replay")
+        self._folder = work_dir or scratch_folder(self._spark, "replay")
         self._files = FileSystem(self._spark, self._folder)
         self._schemas = {name: table.schema for name, table in tables.items()}
-        self._waiting: dict[int, list[str]] = {}
-        self._newest: int | None = None
-        self._is_handled = True
-        self._ids: dict[int, int] = {}
 
         number = F.coalesce(delivery.cast("long"), F.raise_error("a row belongs to no delivery"))
+        self._waiting: dict[int, list[str]] = {}
+        released = []
         for name, table in tables.items():
-            staged = f"{self._folder}/staged/{name}"
-            writer = table.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY)
-            writer.option("maxRecordsPerFile", _rows_per_file(table)).parquet(staged)
+            if not self._files.exists(self._staged(name)):
+                writer = table.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY)
+                write_atomically(writer, self._files, self._staged(name))
             self._files.make_folder(self._inbox(name))
-            for child in self._files.names_in(staged):
-                if child.startswith(_DELIVERY):
-                    self._waiting.setdefault(int(child.partition("=")[2]), []).append(name)
+            released += map(int, self._files.names_in(self._inbox(name)))
+            for waiting in self._files.numbers_in(self._staged(name), _DELIVERY):
+                self._waiting.setdefault(waiting, []).append(name)
+
+        self._newest = max(released, default=None)
+        # A crash may have come between the tables of one delivery.
+        self._release(self._newest)
+        marks = [name.split("=") for name in self._files.names_in(f"{self._folder}/batches")]
+        self._numbers = {int(spark_id): int(number) for spark_id, number in marks}
         self._settings = self._stream_settings()
 
     def stream(self, name: str) -> DataFrame:
@@ -82,35 +88,66 @@ class Replay:
         """
 
         def handle(batch: DataFrame, spark_id: int) -> None:
-            number = self._ids.setdefault(spark_id, self._newest + int(self._is_handled))
-            handler(batch, number)
-            if number == self._newest:
-                self._is_handled = True
-                # Spark lists the inbox only between micro-batches, so it sees deliveries whole.
-                self._release_next(through)
+            handler(batch, self._number_of(spark_id))
+            # Spark lists the inbox only between micro-batches, so it sees deliveries whole.
+            self._release_next(through)
 
         reaches_end = all(number <= through for number in self._waiting)
-        settings = {**self._settings, _BATCHES_WITHOUT_DATA: str(reaches_end).lower()}
-        if self._is_handled:
-            self._release_next(through)
+        self._release_next(through)
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+        with self._running(writer, reaches_end) as query:
+            query.processAllAvailable()
+
+    def feed(self, writer: DataStreamWriter) -> Iterator[tuple[int, dict]]:
+        """Run a one-table stream into its own sink, giving each delivery's number and progress.
+
+        The stream keeps running while the caller looks at them.
+        """
+        if len(self._schemas) > 1:
+            raise ValueError("a running stream could see one table's delivery before the other's")
+        self._release_next(math.inf)
+        with self._running(writer, closes_windows=False) as query:
+            while not self._is_taken():
+                query.processAllAvailable()
+                progress = [step for step in query.recentProgress if step["numInputRows"]][-1]
+                yield self._number_of(progress["batchId"]), progress
+                self._release_next(math.inf)
+
+    @contextmanager
+    def _running(self, writer: DataStreamWriter, closes_windows: bool) -> Iterator[StreamingQuery]:
+        settings = {**self._settings, _BATCHES_WITHOUT_DATA: str(closes_windows).lower()}
         with session_settings(self._spark, settings):
             query = writer.option("checkpointLocation", f"{self._folder}/progress").start()
             try:
-                query.processAllAvailable()
+                yield query
             finally:
                 query.stop()
 
+    def _staged(self, name: str) -> str:
+        return f"{self._folder}/staged/{name}"
+
     def _inbox(self, name: str) -> str:
         return f"{self._folder}/inbox/{name}"
 
+    def _is_taken(self) -> bool:
+        """Whether the newest delivery belongs to a micro-batch, which keeps it even if it fails."""
+        return self._newest is None or self._newest in self._numbers.values()
+
+    def _number_of(self, spark_id: int) -> int:
+        if spark_id not in self._numbers:
+            self._numbers[spark_id] = self._newest + int(self._is_taken())
+            self._files.make_folder(f"{self._folder}/batches/{spark_id}={self._numbers[spark_id]}")
+        return self._numbers[spark_id]
+
     def _release_next(self, through: float) -> None:
-        if not self._waiting or min(self._waiting) > through:
-            return
-        self._newest, self._is_handled = min(self._waiting), False
-        for name in self._waiting.pop(self._newest):
-            staged = f"{self._folder}/staged/{name}/{_DELIVERY}={self._newest}"
-            self._files.rename(staged, f"{self._inbox(name)}/delivery-{self._newest}")
+        if self._is_taken() and self._waiting and min(self._waiting) <= through:
+            self._newest = min(self._waiting)
+            self._release(self._newest)
+
+    def _release(self, number: int | None) -> None:
+        for name in self._waiting.pop(number, []):
+            staged = f"{self._staged(name)}/{_DELIVERY}={number}"
+            self._files.rename(staged, f"{self._inbox(name)}/{number}")
 
     def _stream_settings(self) -> dict[str, str]:
         # Streaming state keeps its partitions for good and each costs a file in every micro-batch,
@@ -121,17 +158,28 @@ class Replay:
             self._spark.sparkContext.defaultParallelism,
         )
         configured = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        defaults = {
-            **(_STATE_ON_DISK if input_bytes > _STATE_ON_DISK_ABOVE_BYTES else {}),
-            **(_LOCAL_CHECKPOINTS if self._files.is_local else {}),
-        }
+        defaults = {**_STATE_ON_DISK, **(_LOCAL_CHECKPOINTS if self._files.is_local else {})}
         return {
             "spark.sql.shuffle.partitions": str(min(partitions, configured)),
             **{key: self._spark.conf.get(key, default) for key, default in defaults.items()},
         }
 
 
-def _rows_per_file(table: DataFrame) -> int:
-    """A limit that gives a delivery several files even if a single task writes all of it."""
-    files = _FILES_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
-    return max(table.count() // files, _LEAST_ROWS_PER_FILE)
+class InPlace:
+    """Runs a file stream over its files where they lie. Use it like a :class:`Replay` of one table.
+
+    Nothing is copied, but the files and not the rows decide how the micro-batches are cut.
+    """
+
+    def __init__(self, **streams: DataFrame):
+        self._streams = streams
+
+    def stream(self, name: str) -> DataFrame:
+        return self._streams[name]
+
+    def run(self, stream: DataFrame, handler: BatchHandler) -> None:
+        spark = stream.sparkSession
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
+        writer = stream.writeStream.foreachBatch(handler).trigger(availableNow=True)
+        with session_settings(spark, settings):
+            writer.start(checkpointLocation=scratch_folder(spark, "progress")).awaitTermination()

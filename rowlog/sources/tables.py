@@ -36,10 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow the files of a table with a declared schema as a stream, where they lie."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
+    """Follow a table's files where they lie, in micro-batches of one file or ``batch_bytes``."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream wants a folder or a pattern, and this pattern matches a single file too.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

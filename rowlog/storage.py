@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,6 +34,11 @@ class FileSystem:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 
+    def numbers_in(self, folder: str, column: str) -> list[int]:
+        """The numbers of the subfolders named ``<column>=<number>``, in ascending order."""
+        names = [name.partition("=") for name in self.names_in(folder)]
+        return sorted(int(number) for name, _, number in names if name == column)
+
     def bytes_in(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
@@ -72,6 +77,19 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return files.qualified(chosen)
 
 
+def resumable_folders(spark: SparkSession, chosen: str | None) -> tuple[str, str]:
+    """Like :func:`output_folder`, with a work folder in it that readers of the output skip.
+
+    A folder that has one already is taken as it is, so that a job can resume in a new process.
+    """
+    if chosen is not None and (files := FileSystem(spark, chosen)).exists(f"{chosen}/_work"):
+        folder = files.qualified(chosen)
+    else:
+        folder = output_folder(spark, chosen)
+        FileSystem(spark, folder).make_folder(f"{folder}/_work")
+    return folder, f"{folder}/_work"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -112,13 +130,8 @@ def materialize_and_count(df: DataFrame, where: Column | None = None) -> tuple[D
     return table, observation.get["rows"]
 
 
-def append_missing(
-    rows: DataFrame, folder: str, keys: Sequence[str], partitions: Sequence[str] = ()
-) -> DataFrame:
-    """Add the rows whose keys the Parquet table in ``folder`` lacks, and return the whole table."""
-    spark = rows.sparkSession
-    reader = spark.read.schema(rows.schema)
-    if FileSystem(spark, folder).names_in(folder):
-        rows = rows.join(reader.parquet(folder), list(keys), "left_anti")
-    rows.write.mode("append").partitionBy(*partitions).parquet(folder)
-    return reader.parquet(folder)
+def write_atomically(writer: DataFrameWriter, files: FileSystem, folder: str) -> None:
+    """Write Parquet to a hidden folder and rename it, so that ``folder`` appears whole or never."""
+    attempt = f"{folder.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(attempt)
+    files.rename(attempt, folder)

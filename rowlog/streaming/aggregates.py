@@ -1,20 +1,18 @@
-"""Stateful transformations of streams.
-
-All of them are built-in aggregations. Spark reduces a hot key to one row in each map task before it
-shuffles, and keeps the state in its own state store.
-"""
+"""Aggregations of streams. Each shrinks a hot key in every task before the shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowlog.functions.clock import micros_since, time_after
-from rowlog.functions.columns import other_columns
+from rowlog.functions.columns import quoted
 from rowlog.functions.kinds import ROW_KIND, UPDATE_AFTER
 from rowlog.operators.upserts import DELETED, upsert_order, value_columns
+from rowlog.tasks import in_chunks
 
 # A watermark starts in 1970 and drops all that is older, so event times are counted from here.
 _FIRST_DAY = "0001-01-01"
@@ -46,35 +44,46 @@ def count_closed_hours(
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first has it, for update mode.
+    """Each distinct row of plain values once, in the micro-batch that first has it.
 
-    ``dropDuplicates`` would send every copy of a row to one task. Here copies are merged before
-    the shuffle, and a row is new while only one micro-batch's timestamp has been seen with it.
+    ``dropDuplicates`` alone would send every copy of a row to one task, so each task merges its own
+    copies first.
     """
-    return (
-        stream.withColumn("_arrival", F.current_timestamp())
-        .groupBy(*other_columns(stream))
-        .agg((F.min("_arrival") == F.max("_arrival")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
 
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            distinct = chunk.group_by(chunk.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
+
+
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sum of each other column by key."""
+    names = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*[F.sum(quoted(name)).alias(name) for name in names])
 
-def left_join_upserts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The left join of two tables that change by upserts and share a key, for update mode.
 
-    The state holds both sides' deciding row of each key. A micro-batch gives the joined row of each
-    key that it touched on either side, with ``_deleted`` true if the left table does not have it.
+def join_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Two streams of upserts that share a key as one, and the values of their left join.
+
+    Reduce the stream with :func:`latest_sides`. The values are null while the left has no row.
     """
 
     def side(upserts: DataFrame, name: str) -> DataFrame:
         row = F.when(~F.col(DELETED), F.struct(*value_columns(upserts, keys)))
         return upserts.select(*keys, row.alias(name), upsert_order().alias(f"{name}_order"))
 
-    return (
-        side(left, "_left")
-        .unionByName(side(right, "_right"), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*[F.max_by(name, f"{name}_order").alias(name) for name in ("_left", "_right")])
-        .select(*keys, "_left.*", "_right.*", F.isnull("_left").alias(DELETED))
-    )
+    both = side(left, "_left").unionByName(side(right, "_right"), allowMissingColumns=True)
+    values = [f"_left.{name}" for name in value_columns(left, keys)]
+    values += [f"_right.{name}" for name in value_columns(right, keys)]
+    return both, F.when(F.isnotnull("_left"), F.struct(*values))
+
+
+def latest_sides(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The deciding row of each key on either side of :func:`join_sides`."""
+    latest = []
+    for name in ("_left", "_right"):
+        order = f"{name}_order"
+        latest += [F.max_by(name, order).alias(name), F.max(order).alias(order)]
+    return rows.groupBy(*keys).agg(*latest)

@@ -1,34 +1,32 @@
 """Handlers for ``foreachBatch`` that turn streams into changelogs and into current tables.
 
-What they must remember lies in a :class:`~rowlog.streaming.tables.KeyedTable` on shared storage, so
-it survives restarts, and each micro-batch is a batch query. Unlike a stateful function, which gets
-all rows of a key in one Python call, that query runs in the JVM and can split a hot key. A table's
-folder belongs to one stream and its checkpoint.
+What they must remember lies on shared storage, so it survives restarts, and each micro-batch is a
+batch query. Unlike a stateful function, which gets all rows of a key in one Python call, that query
+runs in the JVM and can split a hot key. A folder belongs to one stream and its checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowlog.functions.columns import other_columns
 from rowlog.operators.changelog import NEW, OLD, to_real_changes
-from rowlog.operators.upserts import DELETED, PRIORITY, expand_upserts, latest_upserts, live_rows
-from rowlog.storage import cached
-from rowlog.streaming.tables import BatchHandler, KeyedTable, with_keys_of
+from rowlog.operators.upserts import PRIORITY, expand_upserts, latest_upserts, live_rows
+from rowlog.streaming.state import KeyedState
+from rowlog.streaming.tables import BatchHandler, MergedTable, read_merged_table
 
 
 class ExpandUpserts:
     """Passes on the four-kind changelog of a stream of upserts, one micro-batch at a time.
 
-    A row whose ``_seq`` is not above that of an earlier micro-batch's row for its key is ignored.
+    The stream has the columns that :func:`~rowlog.operators.upserts.as_upserts` gives. A row whose
+    ``_seq`` is not above that of an earlier micro-batch's row for its key is ignored.
 
     Args:
-        upserts: The stream, as :func:`~rowlog.operators.upserts.as_upserts` gives it.
         keys: The columns of the key.
         state_dir: Where each key's last row is kept.
         emit: Takes the changes of each micro-batch.
@@ -38,7 +36,6 @@ class ExpandUpserts:
 
     def __init__(
         self,
-        upserts: DataFrame,
         keys: Sequence[str],
         state_dir: str,
         emit: BatchHandler,
@@ -46,62 +43,39 @@ class ExpandUpserts:
     ):
         self._keys = list(keys)
         self._emit = emit
-        self._expires = idle_batches is not None
-        self._state = _upsert_table(upserts, keys, state_dir, idle_batches)
+        self._state = KeyedState(state_dir, keys, partial(latest_upserts, keys=keys), idle_batches)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        remember = inheritable_thread_target(batch.sparkSession)(self._remember)
-        with (
-            cached(_first_come_first(batch, batch_id)) as fresh,
-            cached(self._state.lookup(fresh, batch_id)) as applied,
-            ThreadPoolExecutor(1) as pool,
-        ):
-            changes = expand_upserts(fresh, self._keys, applied)
-            # A micro-batch reads only earlier ones' state, so the two writes can run side by side.
-            remembered = pool.submit(remember, fresh, applied, batch_id)
+        with self._state.visit(_first_come_first(batch, batch_id), batch_id) as visit:
+            changes = expand_upserts(visit.rows, self._keys, visit.earlier, visit.most_rows_per_key)
             self._emit(changes, batch_id)
-            remembered.result()
-
-    def _remember(self, fresh: DataFrame, applied: DataFrame, batch_id: int) -> None:
-        if self._expires:
-            # Even a stale row keeps its key alive, so the key's deciding row is stored anew.
-            fresh = fresh.unionByName(with_keys_of(applied, fresh, self._keys))
-        self._state.append(latest_upserts(fresh, self._keys), batch_id)
 
 
 class MergeUpserts:
     """Keeps a stored table current by merging each micro-batch of upserts into it.
 
     The highest ``_seq`` decides a key's row whenever it arrives, and deleted keys are remembered.
-    So a late or repeated row never overwrites a newer one and never revives a deleted key.
+    So a late or repeated row never overwrites a newer one and never revives a deleted key. Anyone
+    can read the table with :func:`read_live_rows`.
     """
 
-    def __init__(self, upserts: DataFrame, keys: Sequence[str], table_dir: str):
-        self._keys = list(keys)
-        self._table = _upsert_table(upserts, keys, table_dir)
+    def __init__(
+        self, upserts: DataFrame, keys: Sequence[str], table_dir: str, buckets: int | None = None
+    ):
+        merge = partial(latest_upserts, keys=keys)
+        self._table = MergedTable(_first_come_first(upserts, 0), table_dir, keys, merge, buckets)
 
     def load(self, upserts: DataFrame) -> None:
         """Start the table from the result of :func:`~rowlog.operators.upserts.table_as_upserts`."""
         self._table.load(_first_come_first(upserts, 0))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.append(latest_upserts(_first_come_first(batch, batch_id), self._keys), batch_id)
+        self._table.merge(_first_come_first(batch, batch_id), batch_id)
 
-    def read(self) -> DataFrame:
-        """The live rows as of the last finished micro-batch, each with the ``_seq`` that set it."""
-        return live_rows(self._table.read())
 
-
-def _upsert_table(
-    upserts: DataFrame, keys: Sequence[str], folder: str, keep_batches: int | None = None
-) -> KeyedTable:
-    return KeyedTable(
-        _first_come_first(upserts, 0),
-        folder,
-        keys,
-        merge=lambda rows: latest_upserts(rows, keys),
-        keep_batches=keep_batches,
-    )
+def read_live_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table of :class:`MergeUpserts`: a row for each live key, with its last ``_seq``."""
+    return live_rows(read_merged_table(spark, table_dir))
 
 
 def _first_come_first(upserts: DataFrame, batch_id: int) -> DataFrame:
@@ -109,45 +83,43 @@ def _first_come_first(upserts: DataFrame, batch_id: int) -> DataFrame:
     return upserts.withColumn(PRIORITY, F.expr(f"struct({-batch_id}L AS earliness, {PRIORITY})"))
 
 
-class RetractUpdates:
-    """Passes on a stream in update mode as a changelog that retracts each result it replaces.
+class RetractingAggregate:
+    """Keeps a running aggregate, and passes it on as a changelog that retracts each old result.
 
-    Update mode gives the new result of a key, but does not say whether there was an old one. This
-    keeps the last reported result of each key, and gives ``+I`` the first time and ``-U`` and
-    ``+U`` later. An unchanged result gives nothing, and one with ``_deleted`` true gives ``-D``.
+    Spark's update mode gives a key's new result but not the one it replaces. Here one state gives
+    both: ``+I`` the first time, ``-U`` and ``+U`` later, and nothing if the result is unchanged.
 
     Args:
-        updates: The stream, with at most one row for each key in a micro-batch.
         keys: The columns of the key.
-        state_dir: Where the reported results are kept.
+        merge: Reduces rows to one of the same schema for each key, and gives the same if it is
+            applied in stages. As a built-in aggregation, it shrinks a hot key before the shuffle.
+        state_dir: Where the aggregate is kept.
         emit: Takes the changes of each micro-batch: the keys, ``_row_kind`` and the values.
+        result: The struct of values to report for a merged row; by default all of them. While it
+            is null the key has no result, which gives ``-D``.
     """
 
-    def __init__(self, updates: DataFrame, keys: Sequence[str], state_dir: str, emit: BatchHandler):
-        self._keys = list(keys)
-        self._emit = emit
-        result = F.struct(*other_columns(updates, *keys, DELETED))
-        self._result = F.when(~F.col(DELETED), result) if DELETED in updates.columns else result
-        self._reported = KeyedTable(self._results(updates, 0), state_dir, keys, self._latest)
+    def __init__(
+        self,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame, Sequence[str]], DataFrame],
+        state_dir: str,
+        emit: BatchHandler,
+        result: Column | None = None,
+    ):
+        self._keys, self._merge, self._emit, self._result = list(keys), merge, emit, result
+        self._state = KeyedState(state_dir, keys, lambda rows: merge(rows, keys))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the micro-batch first runs the stream's aggregation exactly once.
-        results = self._reported.append(self._results(batch, batch_id), batch_id)
-        transitions = (
-            results.unionByName(self._reported.lookup(results, batch_id))
-            .groupBy(*self._keys)
-            .agg(
-                F.expr(f"max_by(_result, nullif(_batch_id, {batch_id})) AS {OLD}"),
-                F.expr(f"max_by(_result, _batch_id) AS {NEW}"),
-            )
-        )
-        self._emit(to_real_changes(transitions, self._keys), batch_id)
-
-    def _results(self, updates: DataFrame, batch_id: int) -> DataFrame:
-        stamp = F.lit(batch_id).cast("long").alias("_batch_id")
-        return updates.select(*self._keys, self._result.alias("_result"), stamp)
-
-    def _latest(self, results: DataFrame) -> DataFrame:
-        return results.groupBy(*self._keys).agg(
-            F.max_by("_result", "_batch_id").alias("_result"), F.max("_batch_id").alias("_batch_id")
-        )
+        result = self._result
+        if result is None:
+            result = F.struct(*other_columns(batch, *self._keys))
+        with self._state.visit(batch, batch_id) as visit:
+            # Earlier rows count towards both results, and those of this micro-batch only the new.
+            rows = visit.earlier.withColumn("_side", F.explode(F.lit([OLD, NEW])))
+            rows = rows.unionByName(visit.rows.withColumn("_side", F.lit(NEW)))
+            sides = [
+                F.first(F.when(F.col("_side") == s, result), True).alias(s) for s in (OLD, NEW)
+            ]
+            transitions = self._merge(rows, [*self._keys, "_side"]).groupBy(*self._keys).agg(*sides)
+            self._emit(to_real_changes(transitions, self._keys), batch_id)

@@ -7,23 +7,22 @@ which a rename is atomic.
 
 from __future__ import annotations
 
-import math
-import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowlog.functions.columns import as_schema
-from rowlog.storage import FileSystem
+from rowlog.session import small_table
+from rowlog.storage import FileSystem, cached, write_atomically
 
 BatchHandler = Callable[[DataFrame, int], object]
+Merge = Callable[[DataFrame], DataFrame]
 
+BUCKET = "_bucket"
+_BATCH = "batch_id"
 _BEFORE_ALL_BATCHES = -(2**63)
-# Below this size a table is shuffled whole, which is cheaper than picking keys from it first.
-_PICK_KEYS_ABOVE_BYTES = 8 * 2**20
 
 
 class AppendTable:
@@ -32,48 +31,34 @@ class AppendTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self._spark = spark
         self._folder = folder
-        self._schema = StructType(list(as_schema(schema))).add("batch_id", "long")
+        self._schema = StructType(list(as_schema(schema))).add(_BATCH, "long")
         self._files = FileSystem(spark, folder)
         self._files.make_folder(folder)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        _publish(rows, self._files, self._folder, f"batch_id={batch_id}")
+        if is_new_batch(batch_id, self._files.numbers_in(self._folder, _BATCH)):
+            write_atomically(rows.write, self._files, f"{self._folder}/{_BATCH}={batch_id}")
+        else:
+            _consume(rows)
 
     def read(self) -> DataFrame:
         """All rows, each with the ``batch_id`` that brought it."""
         return self._spark.read.schema(self._schema).parquet(self._folder)
 
 
-class _Part(NamedTuple):
-    """A folder with the rows of one micro-batch, or with those of all up to it merged."""
+class MergedTable:
+    """A table with one row for each key, in buckets. A micro-batch rewrites those it touches.
 
-    batch_id: int
-    is_merged: bool
-
-    @classmethod
-    def parse(cls, name: str) -> _Part:
-        return cls(_batch_id(name), name.startswith("merged"))
-
-    @property
-    def name(self) -> str:
-        return f"{'merged' if self.is_merged else 'batch'}={self.batch_id}"
-
-
-class KeyedTable:
-    """A table with one current row for each key, to which a micro-batch writes only its own keys.
-
-    Reading applies ``merge`` to what is stored, so the table is current after every micro-batch.
-    Now and then the merged rows are stored in place of the parts they came from, which keeps reads
-    short. A run deletes the parts that it wrote itself once they are replaced or have expired.
+    The new buckets appear together, so :func:`read_merged_table` always sees the table as of a
+    whole micro-batch. A run removes the buckets that it wrote itself one micro-batch after
+    replacing them.
 
     Args:
         like: A table or a stream with the table's schema.
         folder: Where the table is kept.
         keys: The columns of the key.
         merge: Reduces rows to one for each key, and gives the same if it is applied in stages.
-        merge_every: The number of parts at which they are stored merged.
-        keep_batches: If set, a micro-batch sees only rows written less than this many ids before
-            its own. Such a table is never stored merged, since its parts drop out by themselves.
+        buckets: Their number, which a table keeps for good. By default that of shuffle partitions.
     """
 
     def __init__(
@@ -81,101 +66,76 @@ class KeyedTable:
         like: DataFrame,
         folder: str,
         keys: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame],
-        merge_every: int = 10,
-        keep_batches: int | None = None,
+        merge: Merge,
+        buckets: int | None = None,
     ):
-        self._spark = like.sparkSession
+        self._spark, self._folder, self._merge = like.sparkSession, folder, merge
         self._schema = like.schema
-        self._folder = folder
-        self._keys = list(keys)
-        self._merge = merge
-        self._merge_every = merge_every
-        self._keep_batches = keep_batches
-        self._written: set[_Part] = set()
         self._files = FileSystem(self._spark, folder)
-        self._files.make_folder(folder)
+        self._written: set[str] = set()
+        if not self._files.numbers_in(folder, "buckets"):
+            buckets = buckets or self._spark.conf.get("spark.sql.shuffle.partitions")
+            schema_only = small_table(self._spark, [], self._schema)
+            write_atomically(schema_only.write, self._files, f"{folder}/buckets={buckets}")
+        self._bucket = F.pmod(F.xxhash64(*keys), self._files.numbers_in(folder, "buckets")[0])
 
     def load(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, unless it exists from an earlier run."""
-        if not self._parts():
-            self._store(self._merge(rows), _Part(_BEFORE_ALL_BATCHES, is_merged=True))
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of a micro-batch, at most one for each key, and return them as stored."""
-        # Only earlier micro-batches are merged, because this one may yet be replayed.
-        earlier = self._parts(before=batch_id)
-        for part in [p for p in self._written if p.batch_id < batch_id and p not in earlier]:
-            self._files.remove(self._path(part))
-            self._written.remove(part)
-        if self._keep_batches is None and len(earlier) >= max(self._merge_every, 2):
-            merged = _Part(earlier[-1].batch_id, is_merged=True)
-            self._store(self._merge(self._scan(earlier)), merged)
-
-        own = _Part(batch_id, is_merged=False)
-        self._store(rows, own)
-        return self._scan([own])
-
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return self._merge(self._scan(self._parts()))
-
-    def lookup(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """What was stored before ``batch_id`` for the keys of ``rows``, and maybe for others.
-
-        The rows are not merged, which lets the caller do that in a shuffle that it needs anyway.
-        """
-        parts = self._parts(before=batch_id)
-        stored = self._scan(parts)
-        if sum(self._files.bytes_in(self._path(part)) for part in parts) <= _PICK_KEYS_ABOVE_BYTES:
-            return stored
-        return with_keys_of(stored, rows, self._keys)
-
-    def _parts(self, before: int | None = None) -> list[_Part]:
-        """The parts that make up the table as the micro-batch ``before`` (or the next) finds it."""
-        parts = sorted(map(_Part.parse, _published(self._files, self._folder)))
-        if before is None:
-            before = parts[-1].batch_id + 1 if parts else 0
-        oldest = before - (self._keep_batches or math.inf)
-        parts = [part for part in parts if oldest < part.batch_id < before]
-        last_merged = max((at for at, part in enumerate(parts) if part.is_merged), default=0)
-        return parts[last_merged:]
-
-    def _path(self, part: _Part) -> str:
-        return f"{self._folder}/{part.name}"
-
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(self._path, parts))
-
-    def _store(self, rows: DataFrame, part: _Part) -> None:
-        if _publish(rows, self._files, self._folder, part.name):
-            self._written.add(part)
-
-
-def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``others``. Null is a key like any other."""
-    wanted = others.select(*keys).distinct().select(F.struct(*keys).alias("_wanted"))
-    return rows.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
-
-
-def _publish(rows: DataFrame, files: FileSystem, folder: str, name: str) -> bool:
-    """Store ``rows`` as ``folder/name`` unless that exists, and say whether it was done."""
-    if files.exists(f"{folder}/{name}"):
-        # Spark replays only its last micro-batch, so an earlier id means a new checkpoint.
-        if _batch_id(name) < max(map(_batch_id, _published(files, folder))):
-            raise ValueError(f"{folder} is ahead of this stream, and belongs to another checkpoint")
-        # Stateful operators save their state only when their output is consumed.
-        rows.write.format("noop").mode("append").save()
-        return False
-    attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
-    rows.write.parquet(attempt)
-    files.rename(attempt, f"{folder}/{name}")
-    return True
-
-
-def _published(files: FileSystem, folder: str) -> list[str]:
-    return [name for name in files.names_in(folder) if not name.startswith(("_", "."))]
-
-
-def _batch_id(name: str) -> int:
-    return int(name.partition("=")[2])
+        if not self._files.numbers_in(self._folder, _BATCH):
+            self._store(rows, _BEFORE_ALL_BATCHES)
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        if not is_new_batch(batch_id, self._files.numbers_in(self._folder, _BATCH)):
+            return _consume(rows)
+        current = _current_buckets(self._files, self._folder)
+        self._remove(self._written - set(current.values()))
+        with cached(rows) as fresh:
+            touched = {bucket for (bucket,) in fresh.select(self._bucket).distinct().collect()}
+            paths = [path for bucket, path in current.items() if bucket in touched]
+            stored = self._spark.read.schema(self._schema).parquet(*paths)
+            self._store(stored.unionByName(fresh), batch_id)
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        version = f"{self._folder}/{_BATCH}={batch_id}"
+        merged = self._merge(rows).withColumn(BUCKET, self._bucket).hint("rebalance", BUCKET)
+        write_atomically(merged.write.partitionBy(BUCKET), self._files, version)
+        self._written |= {
+            f"{version}/{BUCKET}={n}" for n in self._files.numbers_in(version, BUCKET)
+        }
+
+    def _remove(self, own_buckets: set[str]) -> None:
+        self._written -= own_buckets
+        for path in own_buckets:
+            self._files.remove(path)
+        for version in {path.rpartition("/")[0] for path in own_buckets}:
+            if not self._files.numbers_in(version, BUCKET):
+                self._files.remove(version)
+
+
+def read_merged_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the :class:`MergedTable` in ``folder``. It is a plain scan, without a shuffle."""
+    files = FileSystem(spark, folder)
+    (buckets,) = files.numbers_in(folder, "buckets")
+    schema = spark.read.parquet(f"{folder}/buckets={buckets}").schema
+    return spark.read.schema(schema).parquet(*_current_buckets(files, folder).values())
+
+
+def _current_buckets(files: FileSystem, folder: str) -> dict[int, str]:
+    versions = [f"{folder}/{_BATCH}={batch_id}" for batch_id in files.numbers_in(folder, _BATCH)]
+    return {
+        bucket: f"{version}/{BUCKET}={bucket}"
+        for version in versions
+        for bucket in files.numbers_in(version, BUCKET)
+    }
+
+
+def is_new_batch(batch_id: int, stored_ids: Sequence[int]) -> bool:
+    """False for a replayed micro-batch. Spark replays only its last, so others are an error."""
+    if batch_id < max(stored_ids, default=batch_id):
+        raise ValueError("the table is ahead of this stream, and belongs to another checkpoint")
+    return batch_id not in stored_ids
+
+
+def _consume(rows: DataFrame) -> None:
+    # Stateful operators save their state only when their output is consumed.
+    rows.write.format("noop").mode("append").save()

@@ -256,7 +256,7 @@ def _events(chance):
 
 def _documents(chance):
     texts = [*NAMES, "a\r\nb\t\\n\"'\x00  ", "long line\n" * 20_000]
-    return [(key, text, chance.choice([None, "en"])) for key, text in enumerate(texts)]
+    return [(key, text, chance.choice([None, "en"]), text) for key, text in enumerate(texts)]
 
 
 def _orders(chance):

@@ -5,7 +5,12 @@ from datetime import datetime, timedelta
 from rowlog.functions.kinds import COUNTER_NAMES
 from rowlog.operators.counter_samples import counter_gains, find_stalls
 from rowlog.operators.log_activity import count_replays, peak_rates
-from rowlog.operators.log_records import archive_records, assemble_records, rebuild_table
+from rowlog.operators.log_records import (
+    archive_records,
+    assemble_records,
+    find_failures,
+    rebuild_table,
+)
 from rowlog.sources.tables import SCHEMAS
 from tests.helpers import bag, frame
 
@@ -32,10 +37,11 @@ def samples_of(spark, *readings):
     return frame(spark, rows, SCHEMAS["counter_samples"])
 
 
-def test_the_archive_takes_each_record_and_stray_line_once(spark, tmp_path):
+def test_the_archive_completes_records_and_takes_each_once(spark, tmp_path):
     lines = ["no start", info("t-toString: +I[1, two"), None, "", "lines, 3]", info("later", 1000)]
     folders = str(tmp_path / "records"), str(tmp_path / "quarantine")
-    archive_records(log_file(spark, *lines[:-1]), *folders)
+    for so_far in (2, 4):
+        assert archive_records(log_file(spark, *lines[:so_far]), *folders).count() == 1
     for _ in range(2):
         archive = archive_records(log_file(spark, *lines), *folders)
         assert bag(archive.select("line_no", "message", "print_identifier", "row_kind")) == {
@@ -48,6 +54,35 @@ def test_the_archive_takes_each_record_and_stray_line_once(spark, tmp_path):
     assert days == ["day=2024-03-04", "day=2024-03-05"]
 
 
+def test_the_archive_reads_only_the_days_that_it_adds_to(spark, tmp_path):
+    other_day = tmp_path / "records" / "day=2020-01-01"
+    other_day.mkdir(parents=True)
+    (other_day / "part.parquet").write_text("corrupted on purpose, so that reading it would fail")
+    folders = str(tmp_path / "records"), str(tmp_path / "quarantine")
+    archive = archive_records(log_file(spark, info("new")), *folders)
+    assert bag(archive.where("day = '2024-03-04'").select("message")) == {("new",): 1}
+
+
+def test_a_failure_names_the_last_row_since_the_writer_opened(spark):
+    def error(text, milliseconds):
+        return info(text, milliseconds).replace(" INFO ", " ERROR ")
+
+    lines = log_file(
+        spark,
+        info("t-toString: +I[1]"),
+        info("other news"),
+        error("first", 100),
+        "\tat its trace",
+        info("writer 0 is open", 350),
+        error("second", 400),
+    )
+    failures = find_failures(assemble_records(lines))
+    assert bag(failures.select("error_message", "last_row_message", "down_ms")) == {
+        ("first\n\tat its trace", "t-toString: +I[1]", 250): 1,
+        ("second", None, None): 1,
+    }
+
+
 def test_a_table_is_rebuilt_from_whole_changes_only(spark):
     lines = log_file(
         spark,

@@ -3,23 +3,28 @@
 import os
 from collections import Counter
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from rowlog import LogSink, SinkOptions
+from rowlog import LogSink, SinkOptions, observe_counters
 from rowlog.operators.changelog import drop_before_images
 from rowlog.operators.formatting import count_kinds
 from rowlog.operators.upserts import as_upserts, expand_upserts
 from rowlog.plans.inputs import by_delivery
-from rowlog.sources import replay as replay_module
 from rowlog.sources.replay import Replay
-from rowlog.streaming import tables
-from rowlog.streaming.aggregates import count_closed_hours, first_arrivals
-from rowlog.streaming.changelogs import ExpandUpserts, MergeUpserts, RetractUpdates
+from rowlog.streaming.aggregates import add_up, count_closed_hours, first_arrivals
+from rowlog.streaming.changelogs import (
+    ExpandUpserts,
+    MergeUpserts,
+    RetractingAggregate,
+    read_live_rows,
+)
 from rowlog.streaming.drills import run_until_crash
-from rowlog.streaming.tables import AppendTable, KeyedTable
+from rowlog.streaming.state import KeyedState
+from rowlog.streaming.tables import AppendTable, MergedTable, read_merged_table
 from tests.helpers import bag, frame, logged
 
 
@@ -36,7 +41,8 @@ def upserts_of(spark, *rows):
 
 
 def parts(folder):
-    return sorted(name for name in os.listdir(folder) if not name.startswith(("_", ".")))
+    """The last batch id and the level of each part of a state."""
+    return sorted(tuple(map(int, name.split("_")[1:3])) for name in os.listdir(folder))
 
 
 def test_tables_advance_together_one_delivery_at_a_time(spark):
@@ -70,13 +76,15 @@ def test_the_counters_can_be_read_while_an_ordinary_stream_runs(spark, log_dir,
     inbox.mkdir()
     stream = spark.readStream.schema("id bigint").parquet(str(inbox))
     sink = LogSink(stream.schema, SinkOptions(log_dir=log_dir))
-    writer = stream.writeStream.foreachBatch(sink.write)
+    writer = observe_counters(stream).writeStream.foreachBatch(sink.write)
     query = writer.start(checkpointLocation=f"{tmp_path}/progress")
     try:
         for total in (3, 6):
             spark.range(3).write.mode("append").parquet(str(inbox))
             query.processAllAvailable()
             assert query.isActive and sink.totals.counters["numberOfInsertRecords"] == total
+            progress = [step for step in query.recentProgress if step["numInputRows"]][-1]
+            assert progress["observedMetrics"]["logger"]["numberOfInsertRecords"] == 3
     finally:
         query.stop()
     assert len(logged(spark, log_dir)) == 6
@@ -90,7 +98,7 @@ def test_an_expansion_is_stored_exactly_once_despite_a_crash(spark, tmp_path, id
     changes = AppendTable(spark, f"{tmp_path}/out", schema)
 
     def handler():
-        return ExpandUpserts(upserts, ["id"], f"{tmp_path}/state", changes.append, idle_batches)
+        return ExpandUpserts(["id"], f"{tmp_path}/state", changes.append, idle_batches)
 
     run_until_crash(replay, upserts, handler(), at=2)
     replay.run(upserts, handler())
@@ -98,21 +106,20 @@ def test_an_expansion_is_stored_exactly_once_despite_a_crash(spark, tmp_path, id
     assert bag(changes.read()) == Counter(expected)
 
 
-def test_a_long_stream_in_order_gives_the_batch_expansion(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_PICK_KEYS_ABOVE_BYTES", 0)
+def test_a_long_stream_in_order_gives_the_batch_expansion(spark, tmp_path):
     keys = [None, 1, 1, 2, 3, 4, 5]
     table = upserts_of(spark, *[(n // 3, n, keys[n % 7], n % 5 or None) for n in range(39)])
     replay, upserts = by_delivery(table)
     seen = Collector()
-    replay.run(upserts, ExpandUpserts(upserts, ["id"], str(tmp_path), seen))
+    replay.run(upserts, ExpandUpserts(["id"], str(tmp_path), seen))
     assert sum(seen.values(), Counter()) == bag(expand_upserts(table.drop("batch_no"), ["id"]))
-    assert parts(tmp_path) == ["batch=10", "batch=11", "batch=12", "merged=9"]
+    assert parts(tmp_path) == [(9, 1), (10, 0), (11, 0), (12, 0)]
 
 
 def test_a_replayed_micro_batch_is_expanded_as_it_was_the_first_time(spark, tmp_path):
     first, second = (upserts_of(spark, (0, seq, 1, seq)).drop("batch_no") for seq in (1, 2))
     seen = Collector()
-    expand = ExpandUpserts(first, ["id"], str(tmp_path), seen)
+    expand = ExpandUpserts(["id"], str(tmp_path), seen)
     for batch, batch_id in [(first, 0), (second, 1), (second, 1)]:
         expand(batch, batch_id)
     assert seen[1] == {(1, 2, "-U", 1): 2, (1, 2, "+U", 2): 2}
@@ -123,10 +130,10 @@ def test_an_idle_key_is_forgotten_and_its_state_removed(spark, tmp_path):
     rows = [(1, 5, 1, 10), (1, 5, 2, 20), (3, 1, 1, 99), (4, 2, 2, 21), (5, 6, 1, 11)]
     replay, upserts = by_delivery(upserts_of(spark, *rows))
     seen = Collector()
-    replay.run(upserts, ExpandUpserts(upserts, ["id"], str(tmp_path), seen, idle_batches=3))
+    replay.run(upserts, ExpandUpserts(["id"], str(tmp_path), seen, idle_batches=3))
     assert (seen[3], seen[4]) == ({}, {(2, 2, "+I", 21): 1})
     assert seen[5] == {(1, 6, "-U", 10): 1, (1, 6, "+U", 11): 1}
-    assert parts(tmp_path) == ["batch=3", "batch=4", "batch=5"]
+    assert parts(tmp_path) == [(3, 0), (4, 0), (5, 0)]
 
 
 def test_a_merged_table_is_current_after_each_micro_batch(spark, tmp_path):
@@ -140,29 +147,33 @@ def test_a_merged_table_is_current_after_each_micro_batch(spark, tmp_path):
         merge = MergeUpserts(batch, ["id"], str(tmp_path))
         for _ in range(2):
             merge(batch, batch_id)
-            assert bag(merge.read()) == Counter(table)
+            assert bag(read_live_rows(spark, str(tmp_path))) == Counter(table)
 
 
-@pytest.mark.parametrize("state_on_disk", [False, True])
-def test_an_aggregate_is_retracted_correctly_despite_a_crash(
-    spark, tmp_path, monkeypatch, state_on_disk
-):
-    if state_on_disk:
-        monkeypatch.setattr(replay_module, "_STATE_ON_DISK_ABOVE_BYTES", 0)
+def test_a_micro_batch_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id AS key", "1L AS n")
+    table = MergedTable(rows, str(tmp_path), ["key"], partial(add_up, keys=["key"]), buckets=16)
+    assert read_merged_table(spark, str(tmp_path)).isEmpty()
+    table.load(rows)
+    loaded = set(read_merged_table(spark, str(tmp_path)).inputFiles())
+    for batch_id in (0, 1, 1, 2):
+        table.merge(rows.where("key = 7"), batch_id)
+    current = read_merged_table(spark, str(tmp_path))
+    assert bag(current) == Counter((key, 4 if key == 7 else 1) for key in range(1000))
+    assert (len(loaded), len(loaded & set(current.inputFiles()))) == (16, 15)
+    assert len(list(tmp_path.glob("batch_id=*/*/*.parquet"))) == 17
+
+
+def test_an_aggregate_is_retracted_correctly_despite_a_crash(spark, tmp_path):
     rows = [(1, None, 5), (2, None, 1), (2, 7, 0), (3, None, 2), (3, 7, 0)]
-    replay, stream = by_delivery(frame(spark, rows, "batch_no int, id int, qty int"))
-    totals = stream.groupBy("id").agg(F.sum("qty").alias("total"))
+    replay, stream = by_delivery(frame(spark, rows, "batch_no int, id int, total bigint"))
     changes = AppendTable(spark, f"{tmp_path}/out", "id int, _row_kind string, total bigint")
 
-    def retract_then_fail(batch, batch_id):
-        RetractUpdates(totals, ["id"], f"{tmp_path}/state", changes.append)(batch, batch_id)
-        if batch_id in failures:
-            raise RuntimeError(failures.pop(batch_id))
+    def handler():
+        return RetractingAggregate(["id"], add_up, f"{tmp_path}/state", changes.append)
 
-    failures = {2: "planned"}
-    with pytest.raises(StreamingQueryException, match="planned"):
-        replay.run(totals, retract_then_fail, "update")
-    replay.run(totals, retract_then_fail, "update")
+    run_until_crash(replay, stream, handler(), at=2)
+    replay.run(stream, handler())
     assert bag(changes.read()) == Counter(
         [
             (None, "+I", 5, 1),
@@ -175,22 +186,29 @@ def test_an_aggregate_is_retracted_correctly_despite_a_crash(
     )
 
 
-def test_a_keyed_table_stays_short_and_removes_only_its_own_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_PICK_KEYS_ABOVE_BYTES", 0)
+def test_a_state_stays_short_and_removes_only_its_own_parts(spark, tmp_path):
+    def new_state():
+        return KeyedState(str(tmp_path), ["key"], partial(add_up, keys=["key"]), fan_in=2)
 
-    def rows(*keys):
-        return frame(spark, [(key, 1) for key in keys], "key int, n bigint")
+    state = new_state()
+    for batch_id in range(8):
+        rows = frame(spark, [(None, 1), (batch_id, 1)], "key int, n bigint")
+        with (state if batch_id else new_state()).visit(rows, batch_id) as visit:
+            assert bag(add_up(visit.earlier, ["key"])) == Counter(
+                [(None, batch_id)] * bool(batch_id)
+            )
+    assert parts(tmp_path) == [(0, 0), (3, 2), (5, 1), (6, 0), (7, 0)]
 
-    def add_up(df):
-        return df.groupBy("key").agg(F.sum("n").alias("n"))
 
-    KeyedTable(rows(), str(tmp_path), ["key"], add_up).append(rows(None, 0), 0)
-    table = KeyedTable(rows(), str(tmp_path), ["key"], add_up, merge_every=3)
-    for batch_id in range(1, 9):
-        table.append(rows(None, batch_id), batch_id)
-        assert bag(add_up(table.lookup(rows(None, None), batch_id))) == {(None, batch_id): 1}
-    assert bag(table.read()) == Counter([(None, 9), *[(key, 1) for key in range(9)]])
-    assert parts(tmp_path) == ["batch=0", "batch=7", "batch=8", "merged=6"]
+def test_a_small_micro_batch_reads_a_small_part_of_a_large_state(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("id AS key", "id AS n")
+    state = KeyedState(str(tmp_path), ["key"], partial(add_up, keys=["key"]), rows_per_bucket=1000)
+    with state.visit(rows, 0):
+        pass
+    assert len(list(tmp_path.glob("*/*/*.parquet"))) == 64
+    with state.visit(rows.where("key IN (5, 50000)"), 1) as visit:
+        assert bag(visit.earlier) == {(5, 5): 1, (50_000, 50_000): 1}
+        assert len(visit.earlier.inputFiles()) == 2
 
 
 def test_a_table_refuses_a_stream_that_starts_over(spark, tmp_path):
@@ -207,7 +225,7 @@ def test_a_row_arrives_first_only_once(spark):
     rows = [(1, "a"), (1, "a"), (1, None), (2, "a"), (2, "b"), (3, None), (3, "b"), (3, "c")]
     replay, stream = by_delivery(frame(spark, rows, "batch_no int, line string"))
     seen = Collector()
-    replay.run(first_arrivals(stream), seen, "update")
+    replay.run(first_arrivals(stream), seen)
     assert seen == {1: {("a",): 1, (None,): 1}, 2: {("b",): 1}, 3: {("c",): 1}}
 
 
