@@ -31,10 +31,10 @@ class CnnSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    updates: int = 200
+    updates: int = 300
     batch_size: int = 48
-    learning_rate: float = 0.02
-    word_dropout: float = 0.2
+    learning_rate: float = 0.04
+    word_dropout: float = 0.15
     label_noise: float = 0.1
     seed: int = 0
 
@@ -43,23 +43,23 @@ class TextCnn:
     """Scores texts between 0 and 1. Features that training did not see have the zero vector."""
 
     def __init__(self, features: np.ndarray, evidence: np.ndarray, settings: CnnSettings):
-        random = np.random.default_rng(settings.seed)
+        random, dimensions = np.random.default_rng(settings.seed), settings.dimensions
         widths = np.repeat(settings.widths, settings.filters_per_width)
         self._index, self._reach = HashIndex(features), max(settings.widths)
         # A narrow filter is stored as a wide one whose further taps stay zero.
-        self._taps = np.repeat(
-            np.arange(self._reach) < widths[:, None], settings.dimensions, axis=1
-        )
-
-        embeddings = random.normal(0, 0.02, (len(features) + 1, settings.dimensions))
-        embeddings[:-1, 0], embeddings[-1] = evidence, 0
-        filters = random.normal(0, 0.2, self._taps.shape) * self._taps
-        filters[:, 0] = 1
+        self._taps = np.repeat(np.arange(self._reach) < widths[:, None], dimensions, axis=1)
+
+        embeddings = random.normal(0, 0.02, (len(features) + 1, dimensions))
+        # Features start in different dimensions, so several telling words excite more filters.
+        embeddings[np.arange(len(features)), np.arange(len(features)) % dimensions] = evidence
+        embeddings[-1] = 0
+        filters = random.normal(0, 0.1, self._taps.shape) * self._taps
+        filters[np.arange(len(widths)), np.arange(len(widths)) % dimensions] = 1
         self.weights = {
             "embeddings": embeddings.astype(np.float32),
             "filters": filters.astype(np.float32),
             "filter_bias": np.zeros(len(widths), np.float32),
-            "output": np.full(len(widths), 4 / len(widths), np.float32),
+            "output": np.full(len(widths), 1.5 * dimensions / len(widths), np.float32),
             "output_bias": np.full(1, -2, np.float32),
         }
 
@@ -159,7 +159,7 @@ def _features_with_evidence(
     """The features that get an embedding, and how surely each one goes with label 1, from 0 to 1.
 
     Pooling passes a gradient to one window in hundreds, so a rare telling word might never get one.
-    One dimension of the embeddings therefore starts at this evidence.
+    One dimension of its embedding therefore starts at this evidence.
     """
     seen, in_positive = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
     for part in slices(texts):
