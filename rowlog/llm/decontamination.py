@@ -25,7 +25,7 @@ from rowlog.llm.frames import attach, column, ids_and_texts, in_blocks, text_fun
 from rowlog.llm.simhash import HammingIndex, fingerprints
 from rowlog.llm.words import HashIndex, shingles, split_ignoring_style
 from rowlog.session import small_table
-from rowlog.storage import materialize_and_count
+from rowlog.storage import materialize, materialize_and_count
 
 _MATCH = "item_id bigint, similarity double, distance int, first_word bigint, n_words bigint"
 _MATCHES = pa.list_(
@@ -78,7 +78,11 @@ def find_contamination(
     columns are ignored.
     """
     texts = ids_and_texts(documents, id_column, text_column)
-    found = [texts.select("doc_id", F.inline(find("text"))) for find in _finders(items, settings)]
+    # Storing a block's matches lets go of its items.
+    found = [
+        materialize(texts.select("doc_id", F.inline(find("text"))))
+        for find in _finders(items, settings)
+    ]
     nothing = small_table(documents.sparkSession, [], f"doc_id bigint, {_MATCH}")
     return reduce(DataFrame.union, found, nothing)
 
@@ -91,7 +95,9 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
-    for find in _finders(items, settings):
+    for block, find in enumerate(_finders(items, settings)):
+        # Without a stored table between them, a task would hold all blocks at once.
+        documents = materialize(documents) if block else documents
         documents = documents.where(F.size(find(column(text_column).cast("string"))) == 0)
     return documents
 

@@ -92,6 +92,7 @@ def _hashes(text: str) -> np.ndarray:
 class _Postings:
     """Where each licence word stands in a batch: sorted numbers made of word, text and position."""
 
+    # This leaves room for 8,192 texts, four times as many as one slice of a batch can have.
     TEXT, WORD = 2**31, 2**44
 
     def __init__(self, texts: pa.Array, vocabulary: HashIndex):

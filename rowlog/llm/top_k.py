@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from rowlog.llm.batches import ranges, steps
 from rowlog.llm.frames import column, in_blocks
 from rowlog.session import small_table
+from rowlog.storage import materialize
 
 _WINNERS = "query_id bigint, vec_id bigint, score bigint"
 
@@ -65,21 +66,23 @@ def top_k(
     (2**30.5) that scores could overflow. Shorter vectors count as padded with zeros. A repeated
     candidate is found as often as it comes; of queries that share an id, the greatest vector asks.
     """
+    if k < 1 or bins < 2:
+        raise ValueError("k must be at least 1, and bins at least 2")
     candidates = _usable(candidates)
     asking = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
     reach = candidates.agg(F.sqrt(F.max("squared_length"))).first()[0]
     candidates = candidates.drop("squared_length")
 
-    found = [small_table(candidates.sparkSession, [], _WINNERS)]
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = [small_table(candidates.sparkSession, [], f"{_WINNERS}, rank int")]
     for rows in in_blocks(asking, query_block) if reach is not None else ():
         search = _Search.start(rows, k, reach, exclude_self)
         while (search.low < search.high).any():
             _narrow(search, candidates, bins)
-        found.append(_winners(search, candidates, k))
-
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        ranked = _winners(search, candidates, k).withColumn("rank", F.row_number().over(best_first))
+        # Storing a block's result lets go of its queries.
+        found.append(materialize(ranked.where(F.col("rank") <= k)))
+    return reduce(DataFrame.union, found).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
