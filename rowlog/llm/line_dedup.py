@@ -53,11 +53,12 @@ def find_boilerplate(
     estimates = sketches.select("line_hash", F.hll_sketch_estimate("sketch").alias("n_sites"))
     widespread = materialize(estimates.where(F.col("n_sites") >= min_sites - margin))
     is_certain = F.col("n_sites") > min_sites + margin
+    sites = _sightings(documents, text_column, site_column).distinct()
+    # Counting right after the join would keep Spark from splitting the sites of a hot line.
     counted = (
-        _sightings(documents, text_column, site_column)
-        .join(widespread.where(~is_certain), "line_hash", "left_semi")
+        materialize(sites.join(widespread.where(~is_certain), "line_hash", "left_semi"))
         .groupBy("line_hash")
-        .agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("is_exact"))
+        .agg(F.count("*").alias("n_sites"), F.lit(True).alias("is_exact"))
         .where(F.col("n_sites") >= min_sites)
     )
     return counted.union(widespread.where(is_certain).withColumn("is_exact", F.lit(False)))

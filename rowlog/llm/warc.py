@@ -129,8 +129,9 @@ def read_archive(urls: DataFrame, folder: str, url_column: str = "url") -> DataF
 def _index_entries(captures: DataFrame) -> DataFrame:
     """A revisit's entry also says where its response lies, which saves a second search."""
     revisits, responses = captures.where("is_revisit"), captures.where("NOT is_revisit")
-    revisited = responses.join(revisits.select("digest").distinct(), "digest", "left_semi")
-    places = revisited.groupBy("digest").agg(F.min("record").alias("response"))
+    response = F.min(F.when(~F.col("is_revisit"), F.col("record"))).alias("response")
+    payloads = captures.groupBy("digest").agg(response, F.some("is_revisit").alias("revisited"))
+    places = payloads.where("revisited").drop("revisited")
     resolved = attach(revisits, places, "digest").unionByName(responses, allowMissingColumns=True)
     value = F.to_json(F.struct("page_id", "url", "digest", "record", "response"))
     return resolved.select(url_key(F.col("url")).alias("key"), value.alias("value"))
