@@ -70,7 +70,7 @@ class TextCnn:
         examples = [rows for part in slices(texts) for rows in model._rows_by_text(texts[part])]
         random, optimizer = np.random.default_rng(settings.seed), _Adam(model.weights)
         for update in range(settings.updates if examples else 0):
-            chosen = random.integers(len(examples), size=settings.batch_size)
+            chosen = random.permutation(len(examples))[: settings.batch_size]
             rows = np.concatenate([examples[number] for number in chosen])
             rows[random.random(rows.shape) < settings.word_dropout] = model._index.missing
             bounds = bounds_of([len(examples[number]) for number in chosen])

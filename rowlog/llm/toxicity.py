@@ -21,6 +21,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     *,
     max_examples_per_label: int = 5000,
+    max_example_bytes: int = 2**17,
     max_bytes_per_label: int = 16 * 2**20,
     settings: CnnSettings = CnnSettings(),
     id_column: str = "doc_id",
@@ -29,16 +30,17 @@ def fit_toxicity_model(
     """Fit the classifier on a bounded, repeatable sample of the labelled documents' whole texts.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Of each label, the sample takes at most
-    ``max_examples_per_label`` random texts, less the longest ones if they exceed
-    ``max_bytes_per_label``. Equal texts are one example, with their most frequent label. Null
-    labels are ignored, and an id with both labels is toxic. Without any example, every text gets
-    the same low score.
+    ``max_examples_per_label`` random texts of up to ``max_example_bytes``, less the longest ones if
+    together they exceed ``max_bytes_per_label``. Equal texts are one example, with their most
+    frequent label. Null labels are ignored, and an id with both labels is toxic. Without any
+    example, every text gets the same low score.
     """
     texts = ids_and_texts(documents, id_column, text_column).fillna("", "text")
     texts = texts.withColumn("draw", F.xxhash64("text"))
     sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("size"))
     labelled = materialize(
-        sizes.join(_one_label_each(labels), "doc_id")
+        sizes.where(F.col("size") <= max_example_bytes)
+        .join(_one_label_each(labels), "doc_id")
         .groupBy("draw", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.round(F.avg("toxic")).cast("int").alias("toxic"))
     )
