@@ -25,8 +25,8 @@ from rowlog.storage import materialize
 
 _WINNERS = "query_id bigint, vec_id bigint, score bigint"
 
-# Below this squared length, every score and every difference of scores fits in 64 bits.
-_SQUARED_LENGTH_LIMIT = 2.0**61
+# Intervals stay within this bound, so that their widths fit in 64 bits too.
+_WIDEST = 2.0**62 - 2**10
 _SCORES_AT_ONCE = 2**17
 
 
@@ -62,9 +62,10 @@ def top_k(
     smaller id, and a query with fewer candidates gets all of them. With ``exclude_self``, a query
     never finds a row with its own id. At most ``query_block`` queries are broadcast at a time.
 
-    Rows take no part if the id, the vector or a component is null, or if the vector is so long
-    (2**30.5) that scores could overflow. Shorter vectors count as padded with zeros. A repeated
-    candidate is found as often as it comes; of queries that share an id, the greatest vector asks.
+    Rows take no part if the id, the vector or a component is null. Scores are exact up to 2**62, so
+    quantize with a scale that keeps them below. Shorter vectors count as padded with zeros. A
+    repeated candidate is found as often as it comes; of queries that share an id, the greatest
+    vector asks.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1, and bins at least 2")
@@ -91,7 +92,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").cast("long"),
         F.col("vector").cast("array<bigint>"),
         squared_length.alias("squared_length"),
-    ).where(F.isnotnull("vec_id") & (F.col("squared_length") < _SQUARED_LENGTH_LIMIT))
+    ).dropna()
 
 
 @dataclass
@@ -108,10 +109,11 @@ class _Search:
     @classmethod
     def start(cls, rows: list[Row], k: int, reach: float, exclude_self: bool) -> _Search:
         lists = pa.array([row.vector for row in rows], pa.list_(pa.int64()))
-        vectors = _matrix(lists, max(len(row.vector) for row in rows), np.float64)
-        limits = np.ceil(np.linalg.norm(vectors, axis=1) * reach * (1 + 1e-9)).astype(np.int64)
+        whole = _matrix(lists, max(len(row.vector) for row in rows), np.int64)
+        limits = np.ceil(np.linalg.norm(whole, axis=1) * reach * (1 + 1e-9))
+        limits = limits.clip(max=_WIDEST).astype(np.int64)
         # Doubles multiply much faster, and are exact as long as every sum stays below 2**53.
-        vectors = vectors if limits.max() < 2**53 else vectors.astype(np.int64)
+        vectors = whole.astype(np.float64) if limits.max() < 2**53 else whole
         ids = np.array([row.vec_id for row in rows])
         return cls(ids, vectors, -limits, limits, np.full(len(rows), k), exclude_self)
 

@@ -41,9 +41,9 @@ def test_the_best_are_those_of_a_full_sort(spark, largest, k, options):
 
 
 def test_faulty_vectors_take_no_part_and_short_ones_are_padded(spark):
-    good = [(0, [0.5, -0.001]), (1, [1.0]), (2, []), (3, [0.25, 1.0, 9.0])]
-    faulty = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e30, 1.0], [1e8, 1.0]]
-    rows = [*good, *enumerate(faulty, 4), (None, [1.0, 1.0])]
+    good = [(0, [0.5, -0.001]), (1, [1.0]), (2, []), (3, [0.25, 1.0, 9.0]), (4, [2.0**30, 1.0])]
+    faulty = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e30, 1.0]]
+    rows = [*good, *enumerate(faulty, 5), (None, [1.0, 1.0])]
     vectors = quantize(table(spark, rows, "vec_id bigint, embedding array<float>"), 256)
     whole = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in good]
     assert bag(top_k(vectors.union(vectors), vectors, 5)) == by_sorting(whole, whole, 5)
