@@ -42,6 +42,7 @@ FILE_OPTIONS = {
     "parquet.enable.dictionary#message": "false",
     "parquet.enable.dictionary#record_no": "false",
     "parquet.writer.version": "v2",
+    "parquet.column.statistics.enabled#message": "false",
 }
 
 

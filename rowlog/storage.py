@@ -10,6 +10,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Nobody waits for the _SUCCESS file of an intermediate table.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class FileSystem:
     """The Hadoop file system that holds ``path``, reached with the session's credentials."""
@@ -118,7 +121,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, "table")
-    df.write.mode("append").parquet(folder)
+    df.write.mode("append").options(**_UNMARKED).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
@@ -133,5 +136,5 @@ def materialize_and_count(df: DataFrame, where: Column | None = None) -> tuple[D
 def write_atomically(writer: DataFrameWriter, files: FileSystem, folder: str) -> None:
     """Write Parquet to a hidden folder and rename it, so that ``folder`` appears whole or never."""
     attempt = f"{folder.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(attempt)
+    writer.options(**_UNMARKED).parquet(attempt)
     files.rename(attempt, folder)
