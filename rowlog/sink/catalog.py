@@ -55,9 +55,8 @@ def _declaration(spark: SparkSession, table: str) -> tuple[str, StructType, Sink
     converters = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters")
     declared = converters.asJava(stored.storage().properties())
     options = SinkOptions.parse({key.lower(): text for key, text in declared.items()})
-    return stored.identifier().table(), StructType.fromJson(
-        json.loads(stored.schema().json())
-    ), options
+    schema = StructType.fromJson(json.loads(stored.schema().json()))
+    return stored.identifier().table(), schema, options
 
 
 def _as_sql(options: SinkOptions) -> tuple[str, dict[str, str]]:
