@@ -51,7 +51,7 @@ def assign_shards(
     Every shard ends up within one document of the mean size. Without ``size_column`` each row has
     size 1, and the counts are at most one apart. During the sweeps a shard may run ``slack`` above
     the mean; what is too much at the end leaves it, weakest ties first. So a group that is larger
-    than a shard is split. The sweeps end early when nothing moves. The result does not depend on
+    than a shard is split. The sweeps end early when nothing can move. The result does not depend on
     how the input is partitioned.
 
     A null or negative size counts as 0. A row without an id is unlinked. Rows that share an id move
@@ -85,7 +85,12 @@ def assign_shards(
         quotas = _quotas(loads, demands, capacities)
         if sweep == max_sweeps or not quotas:
             break
-        labels = materialize(_moved(standings, edges, quotas, sweep))
+        queued = _queued(standings, edges, quotas, sweep)
+        # Those who wait make no room for others, so the quotas are drawn again without them.
+        quotas = _quotas(loads, _loads_and_demands(queued)[1], capacities)
+        if not quotas:
+            break
+        labels = materialize(_moved(standings, queued, quotas))
 
     if any(load > targets[shard] for shard, load in loads.items()):
         standings = materialize(_within_targets(standings, targets))
@@ -148,31 +153,40 @@ def _quotas(loads: Counter, demands: dict, capacities: Sequence[int]) -> list[di
     return quotas
 
 
-def _moved(standings: DataFrame, edges: DataFrame, quotas: list[dict], sweep: int) -> DataFrame:
-    """The labels after the greatest gains have moved, as far as the quotas allow."""
-    turn = F.struct("degree", F.xxhash64("node", F.lit(sweep)).alias("lot")).alias("turn")
-    asking = standings.where("gain > 0").withColumn("turn", turn)
+def _queued(standings: DataFrame, edges: DataFrame, quotas: list[dict], sweep: int) -> DataFrame:
+    """The nodes that are free to move, lined up for each two shards with the greatest gains first.
+
+    Two neighbours that both moved could just trade places, so the better connected one waits. A
+    node that fits in no quota holds nobody up.
+    """
+    turn = F.struct("degree", F.xxhash64("node", F.lit(sweep)).alias("lot"))
+    asking = _with_quota(standings, quotas).where("gain > 0 AND size <= quota")
+    asking = asking.drop("quota").withColumn("turn", turn)
     others = asking.select(F.col("node").alias("neighbour"), F.struct("*").alias("other"))
-    # Two neighbours that both moved could just trade places, so the better connected one waits.
     waiting = (
         edges.join(asking, "node")
         .join(others, "neighbour")
         .where("other.turn < turn AND (other.shard = wanted OR other.wanted = shard)")
     )
-    going = asking.join(waiting.select("node").distinct(), "node", "left_anti")
-
-    limits = small_table(standings.sparkSession, quotas, "shard int, wanted int, quota bigint")
-    moves = (
-        _with_total_before(going, ["shard", "wanted"], first=F.col("gain"))
-        .join(F.broadcast(limits), ["shard", "wanted"])
-        .where("before + size <= quota")
-        .select("node", F.col("wanted").alias("moved_to"))
-    )
+    free = asking.join(waiting.select("node").distinct(), "node", "left_anti")
+    return _with_total_before(free, ["shard", "wanted"], first=F.col("gain"))
+
+
+def _moved(standings: DataFrame, queued: DataFrame, quotas: list[dict]) -> DataFrame:
+    """The labels after the heads of the queues have moved, as far as the quotas allow."""
+    admitted = _with_quota(queued, quotas).where("before + size <= quota")
+    moves = admitted.select("node", F.col("wanted").alias("moved_to"))
     return standings.join(moves, "node", "left").select(
         "node", "size", F.coalesce("moved_to", "shard").alias("shard")
     )
 
 
+def _with_quota(nodes: DataFrame, quotas: list[dict]) -> DataFrame:
+    # There is at most one quota for each two shards.
+    table = small_table(nodes.sparkSession, quotas, "shard int, wanted int, quota bigint")
+    return nodes.join(F.broadcast(table), ["shard", "wanted"])
+
+
 def _within_targets(standings: DataFrame, targets: Sequence[int]) -> DataFrame:
     ordered = _with_total_before(standings, ["shard"], first=F.col("ties"))
     return ordered.where(F.col("before") + F.col("size") <= F.get(F.lit(targets), "shard"))

@@ -46,6 +46,14 @@ def test_a_group_larger_than_a_shard_is_split_whatever_the_partitions(spark):
     assert sorted(again) == sorted(placed)
 
 
+def test_small_groups_get_out_of_the_way_of_a_huge_one(spark):
+    star, pairs = [(n, 0) for n in range(1, 400)], [(n, n + 1) for n in range(400, 600, 2)]
+    placed = placements(spark, [(n, 1) for n in range(1000)], star + pairs, 4, slack=0)
+    shard_of = {doc_id: shard for doc_id, shard, _ in placed}
+    assert set(Counter(shard_of.values()).values()) == {250}
+    assert all(shard_of[one] == shard_of[other] for one, other in pairs)
+
+
 def test_odd_rows_and_links_get_a_slot_each(spark):
     rows = [(None, 5), (None, 5), (1, None), (1, None), (2, -3), (3, 0), (4, 10)]
     links = [(1, 2), (2, 1), (1, 2), (3, 3), (4, None), (4, 99), (None, None)]
