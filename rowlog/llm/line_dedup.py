@@ -104,17 +104,18 @@ def remove_boilerplate(
     )
 
     original, removed = F.col("document")[text_column], F.col("removed")
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
-    cleaned = F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n")
-    return (
-        attach(keyed, removals, "text_key", "left")
-        .withColumn("lines", lines)
-        .select(
-            "document",
-            F.when(removed.isNull(), original).otherwise(cleaned).alias("text"),
-            F.when(original != "", F.size("lines")).otherwise(0).alias("n_lines"),
-            F.coalesce(F.array_size(removed), F.lit(0)).alias("n_removed"),
-        )
+
+    def without_removed(own: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), removed)
+        return F.array_join(F.transform(staying, lambda line_no: F.get(own, line_no)), "\n")
+
+    # The one-element array binds the lines to a name, so the text is not split anew for each line.
+    cleaned = F.transform(F.array(lines), without_removed)[0]
+    return attach(keyed, removals, "text_key", "left").select(
+        "document",
+        F.when(removed.isNull(), original).otherwise(cleaned).alias("text"),
+        F.when(original != "", F.size(lines)).otherwise(0).alias("n_lines"),
+        F.coalesce(F.array_size(removed), F.lit(0)).alias("n_removed"),
     )
 
 

@@ -34,6 +34,7 @@ def test_only_lines_on_enough_sites_are_removed(spark):
     cleaned = remove_boilerplate(table(spark, [row for row, _ in cases], SCHEMA), min_sites=3)
     result = cleaned.select("document.doc_id", "document.lines", "text", "n_lines", "n_removed")
     assert bag(result) == Counter((row[0], "extra", *outcome) for row, outcome in cases)
+    assert cleaned.where("text != ''").count() == 6
 
 
 def test_a_coarse_sketch_is_corrected_near_the_threshold(spark):
