@@ -26,7 +26,7 @@ from rowlog.llm.batches import (
     slices,
     steps,
 )
-from rowlog.llm.frames import column, ids_and_texts
+from rowlog.llm.frames import column, ids_and_texts, use_small_batches
 
 OUTPUTS = {
     "token_ids": "array<int>",
@@ -36,7 +36,7 @@ OUTPUTS = {
 }
 
 # Each distinct word of this much text is encoded once.
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 3 * 2**20
 
 # Bytes that stand for themselves in a byte-level vocabulary. The others get U+0100 and onwards.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -117,6 +117,7 @@ def encode_texts(
                 columns |= {name: encoder.output(name, ids, bounds) for name in outputs}
                 yield pa.record_batch(columns)
 
+    use_small_batches(documents.sparkSession)
     texts = ids_and_texts(documents, id_column, text_column)
     return texts.mapInArrow(encode, f"doc_id bigint, n_tokens bigint, {schema}".rstrip(", "))
 

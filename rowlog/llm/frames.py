@@ -6,15 +6,16 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowlog.functions.columns import as_schema, quoted
-from rowlog.llm.batches import SLICE_BYTES, slices, steps
+from rowlog.llm.batches import slices, steps
 from rowlog.storage import materialize
 
 _ROWS_AT_ONCE = 128
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def column(name: str) -> Column:
@@ -42,6 +43,15 @@ def attach(
     return rows.join(materialize(facts), keys if isinstance(keys, str) else list(keys), how)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python 2 MiB at a time, unless the session has chosen a size.
+
+    Both sides keep several copies of a batch outside the heap, and by default it has up to 64 MiB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+
+
 def sorted_by(rows: DataFrame, *names: str) -> DataFrame:
     """Rows in ordered ranges. They are stored first, or sampling would compute them twice."""
     return materialize(rows).repartitionByRange(*names).sortWithinPartitions(*names)
@@ -63,13 +73,14 @@ def map_rows(
 
 
 def text_function(
-    compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+    compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:
-    """A column function that gives ``compute`` whole texts, about ``slice_bytes`` at a time."""
+    """A column function that gives ``compute`` whole texts, a small slice at a time."""
+    use_small_batches(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in slices(texts, slice_bytes):
+            for part in slices(texts):
                 yield compute(texts[part])
 
     # The mark keeps the optimizer from copying the call into a filter, which would run it twice.
