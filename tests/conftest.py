@@ -15,6 +15,8 @@ def spark():
         "spark.master": "local[4, 2]",
         # A zone with daylight saving shows up any arithmetic that leans on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        # The tests' jobs are over before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
     }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
