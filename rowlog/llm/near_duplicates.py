@@ -80,7 +80,7 @@ def find_near_duplicates(
     )
     copies = linkable.join(originals, "set_hash").where("doc_id != original")
 
-    members = materialize(_in_shared_buckets(originals))
+    members = materialize(_in_shared_buckets(originals, bands))
     needed = attach(texts, members.select("doc_id").distinct(), "doc_id", "left_semi")
     candidates = materialize(_profiled(needed.distinct(), matcher).drop("set_hash", "buckets"))
     to_centres = materialize(_links(_centre_tiles(members, block_shingles), candidates, matcher))
@@ -128,12 +128,16 @@ def _profiled(texts: DataFrame, matcher: _Matcher) -> DataFrame:
     return texts.withColumn("profile", profile("text")).select("doc_id", "text", "profile.*")
 
 
-def _in_shared_buckets(originals: DataFrame) -> DataFrame:
-    banded = originals.select(
-        F.col("original").alias("doc_id"), "weight", F.posexplode("buckets").alias("band", "bucket")
-    )
+def _in_shared_buckets(originals: DataFrame, bands: int) -> DataFrame:
+    """Most buckets hold one document, so only two numbers a row are shuffled to find the others."""
+    documents = originals.withColumnRenamed("original", "doc_id")
+    banded = documents.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return attach(banded, shared, "bucket")
+    return (
+        attach(banded, shared, "bucket")
+        .join(documents.groupBy("doc_id").agg(F.sum("weight").alias("weight")), "doc_id")
+        .withColumn("band", F.col("bucket") % bands)
+    )
 
 
 def _centre_tiles(members: DataFrame, capacity: int) -> DataFrame:

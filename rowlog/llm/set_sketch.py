@@ -48,11 +48,11 @@ def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
-    """A hash of each of ``bands`` equal runs of registers, and of the run's number."""
-    keys = mix(np.arange(1, bands + 1, dtype=np.uint64))
+    """A hash of each of ``bands`` runs of registers. Modulo ``bands``, it is the run's number."""
+    keys = np.full(bands, ODD_CONSTANT)
     for values in sketches.reshape(len(sketches), bands, -1).transpose(2, 0, 1):
         keys = mix(keys + values)
-    return keys.view(np.int64)
+    return (keys >> np.uint64(2)).view(np.int64) // bands * bands + np.arange(bands)
 
 
 class JointLikelihood:
