@@ -53,8 +53,13 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def sorted_by(rows: DataFrame, *names: str) -> DataFrame:
-    """Rows in ordered ranges. They are stored first, or sampling would compute them twice."""
-    return materialize(rows).repartitionByRange(*names).sortWithinPartitions(*names)
+    """Rows in ordered ranges. They are stored first, or sampling would compute them twice.
+
+    The number of ranges is fixed. Spark would merge them by their bytes, although a short row can
+    stand for a long read.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(rows).repartitionByRange(ranges, *names).sortWithinPartitions(*names)
 
 
 def map_rows(
