@@ -69,6 +69,7 @@ def remove_boilerplate(
     *,
     min_sites: int = 5,
     precision: int = 12,
+    article_chars: int | None = None,
     text_column: str = "text",
     site_column: str = "source",
 ) -> DataFrame:
@@ -78,6 +79,10 @@ def remove_boilerplate(
     ``text``, ``n_lines`` and ``n_removed``. Lines end at line feeds and are compared by a 64-bit
     hash, without the white space around them. The other lines keep their bytes and their order.
 
+    An article that many sites reprint consists of such lines, and would vanish from the corpus. If
+    ``article_chars`` is set, a text stays whole when they make up most of it and have at least that
+    many characters. Near-duplicate removal can then keep one of the reprints.
+
     Blank lines always stay. A null text stays null and has no lines, nor has an empty one. Rows
     without a site count as one site. Repeated rows are cleaned alike and add no site.
     """
@@ -90,18 +95,23 @@ def remove_boilerplate(
     )
     text = column(text_column)
     # Equal texts lose the same lines, so the text itself is the key and ids play no part.
-    keyed = documents.select(
-        F.struct(F.xxhash64(text).alias("high"), F.crc32(text).alias("low")).alias("text_key"),
-        F.struct("*").alias("document"),
+    text_key = F.struct(
+        F.xxhash64(text).alias("high"), F.crc32(text).alias("low"), F.length(text).alias("chars")
     )
+    keyed = documents.select(text_key.alias("text_key"), F.struct("*").alias("document"))
     lines = F.split(F.col("document")[text_column], "\n")
     numbered = keyed.select("text_key", F.posexplode(lines).alias("line_no", "line"))
-    hashed = numbered.select("text_key", "line_no", _line_hash(F.col("line")))
+    place = F.struct("line_no", F.length("line").alias("chars")).alias("place")
+    hashed = numbered.select("text_key", place, _line_hash(F.col("line")))
     removals = (
         attach(hashed, boilerplate.select("line_hash"), "line_hash", "left_semi")
         .groupBy("text_key")
-        .agg(F.collect_set("line_no").alias("removed"))
+        .agg(F.collect_set("place").alias("places"))
     )
+    if article_chars is not None:
+        lost = F.aggregate("places.chars", F.lit(0), lambda total, chars: total + chars)
+        removals = removals.where((lost < article_chars) | (lost <= F.col("text_key.chars") / 2))
+    removals = removals.select("text_key", F.col("places.line_no").alias("removed"))
 
     original, removed = F.col("document")[text_column], F.col("removed")
 

@@ -37,6 +37,25 @@ def test_only_lines_on_enough_sites_are_removed(spark):
     assert cleaned.where("text != ''").count() == 6
 
 
+def test_a_reprinted_article_can_be_spared(spark):
+    first, second, own = "a" * 10, "b" * 10, "c" * 20
+    article = f"{first}\n{second}"
+    cases = [
+        ((1, article, "a"), (article, 0)),
+        ((1, article, "a"), (article, 0)),
+        ((2, f"{article}\nedited", "b"), (f"{article}\nedited", 0)),
+        ((3, f"{article}\n{own}", None), (own, 2)),
+        ((4, f"{first}\nshort", "a"), ("short", 1)),
+        ((5, first, "a"), ("", 1)),
+        ((5, first, "a"), ("", 1)),
+        ((6, None, "a"), (None, 0)),
+    ]
+    documents = table(spark, [row for row, _ in cases], SCHEMA)
+    cleaned = remove_boilerplate(documents, min_sites=3, article_chars=20)
+    result = cleaned.select("document.doc_id", "text", "n_removed")
+    assert bag(result) == Counter((row[0], *outcome) for row, outcome in cases)
+
+
 def test_a_coarse_sketch_is_corrected_near_the_threshold(spark):
     documents = lines_on_sites(spark, 400)
     sites_of = dict(
