@@ -28,8 +28,12 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that consist of nothing else."""
-    cleaned = remove_boilerplate(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    """Remove the lines that many sources share, and the short documents that hold nothing else.
+
+    Reprinted articles, from about fifty words, stay whole so that the next stage keeps one of them.
+    """
+    cleaned = remove_boilerplate(docs, article_chars=300)
+    cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cleaned.select(document.alias("document")).select("document.*")
