@@ -50,5 +50,18 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     )
 
 
+def test_one_copy_of_a_widely_reprinted_article_stays_whole(spark, tmp_path):
+    def in_lines(words):
+        return "\n".join(" ".join(words[start : start + 40]) for start in range(0, len(words), 40))
+
+    article = prose("article", 200)
+    texts = [in_lines(article)] * 6 + [in_lines(edited(article, {place})) for place in (7, 150)]
+    rows = [(n, text, "en", f"site{n}", len(text)) for n, text in enumerate(texts)]
+    documents = table(spark, rows, DOCUMENTS)
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_copy):
+        documents = materialize(stage(spark, documents, str(tmp_path)))
+    assert bag(documents.select("doc_id", "text")) == {(0, texts[0]): 1}
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, empty_corpus_dir):
     assert dicts(corpus_pipeline.run(spark, empty_corpus_dir)) == []
