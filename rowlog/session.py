@@ -22,6 +22,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every column expression slows down each micro-batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # With a class loader of its own, each stream would compile all its generated code anew.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("rowlog")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
