@@ -69,7 +69,8 @@ def top_k(
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1, and bins at least 2")
-    candidates = _usable(candidates)
+    # Every pass reads the candidates, so they are prepared only once.
+    candidates = materialize(_usable(candidates))
     asking = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
     reach = candidates.agg(F.sqrt(F.max("squared_length"))).first()[0]
     candidates = candidates.drop("squared_length")
@@ -121,18 +122,22 @@ class _Search:
         """Bins are as wide as a power of two; this is its exponent for each query."""
         return np.array([(span // bins).bit_length() for span in (self.high - self.low).tolist()])
 
-    def scores_from_low(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        """Rows of query numbers, candidate ids and scores, for all scores that reach ``low``."""
+    def scores_from(
+        self, floors: np.ndarray, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[np.ndarray]:
+        """Rows of query numbers, candidate ids and scores, for all scores that reach ``floors``.
+
+        The caller may raise the floors between two parts.
+        """
         for batch in batches:
             for part in steps(len(batch), math.ceil(_SCORES_AT_ONCE / len(self.ids))):
                 ids = batch["vec_id"][part].to_numpy()
                 vectors = _matrix(batch["vector"][part], self.vectors.shape[1], self.vectors.dtype)
-                scores = (self.vectors @ vectors.T).astype(np.int64)
-                counted = scores >= self.low[:, None]
-                if self.exclude_self:
-                    counted &= self.ids[:, None] != ids
-                numbers, places = np.nonzero(counted)
-                yield np.stack([numbers, ids[places], scores[counted]])
+                scores = self.vectors @ vectors.T
+                reached = np.flatnonzero(scores >= floors.astype(scores.dtype)[:, None])
+                numbers, places = np.divmod(reached, len(ids))
+                found = np.stack([numbers, ids[places], scores.take(reached).astype(np.int64)])
+                yield found[:, self.ids[numbers] != found[1]] if self.exclude_self else found
 
 
 def _matrix(lists: pa.ListArray, width: int, dtype: np.dtype) -> np.ndarray:
@@ -147,11 +152,20 @@ def _narrow(search: _Search, candidates: DataFrame, bins: int) -> None:
 
     def count_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shifts, counts = search.bin_shifts(bins), np.zeros((len(search.ids), bins), np.int64)
-        for numbers, _, scores in search.scores_from_low(batches):
+        floors, lowest_bins = search.low.copy(), (search.high - search.low) >> shifts
+
+        def bins_that_matter() -> np.ndarray:
+            # The k-th score of all candidates cannot lie below the k-th score of those seen here.
+            return (counts.cumsum(axis=1) < search.wanted[:, None]).sum(axis=1) + 1
+
+        for parts, (numbers, _, scores) in enumerate(search.scores_from(floors, batches), 1):
             depths = (search.high[numbers] - scores) >> shifts[numbers]
             np.add.at(counts.ravel(), (numbers * bins + depths)[depths >= 0], 1)
-        # The k-th score of all tasks cannot lie below the k-th score of this one.
-        matters = (counts > 0) & (counts.cumsum(axis=1) - counts < search.wanted[:, None])
+            # Floors rise ever more slowly, so they are renewed only after 1, 2, 4, ... parts.
+            if parts.bit_count() == 1:
+                needed = bins_that_matter()
+                np.copyto(floors, search.high - (needed << shifts) + 1, where=needed <= lowest_bins)
+        matters = (counts > 0) & (np.arange(bins) < bins_that_matter()[:, None])
         yield pa.record_batch([*np.nonzero(matters), counts[matters]], ["query", "depth", "n"])
 
     from_top = Window.partitionBy("query").orderBy("depth")
@@ -180,7 +194,7 @@ def _winners(search: _Search, candidates: DataFrame, k: int) -> DataFrame:
 
     def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [np.zeros((3, 0), np.int64)], 0
-        for reached in search.scores_from_low(batches):
+        for reached in search.scores_from(search.low, batches):
             held.append(reached)
             count += reached.shape[1] + 1
             if count > _SCORES_AT_ONCE:

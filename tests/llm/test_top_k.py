@@ -40,6 +40,14 @@ def test_the_best_are_those_of_a_full_sort(spark, largest, k, options):
     assert bag(found) == by_sorting(queries, rows, k)
 
 
+@pytest.mark.parametrize("largest", [3, 2**30])
+def test_a_task_with_many_candidates_skips_no_winner(spark, largest):
+    draw = random.Random(largest)
+    rows = [(n, [draw.randint(-largest, largest) for _ in range(2)]) for n in range(1500)]
+    found = top_k(table(spark, rows[::2], VECTORS), table(spark, rows, VECTORS), 5)
+    assert bag(found) == by_sorting(rows[::2], rows, 5)
+
+
 def test_faulty_vectors_take_no_part_and_short_ones_are_padded(spark):
     good = [(0, [0.5, -0.001]), (1, [1.0]), (2, []), (3, [0.25, 1.0, 9.0]), (4, [2.0**30, 1.0])]
     faulty = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e30, 1.0]]
