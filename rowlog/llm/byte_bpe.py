@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -35,7 +36,7 @@ OUTPUTS = {
     "decoded": "binary",
 }
 
-# Each distinct word of this much text is encoded once.
+# The distinct words of this much text are looked up together.
 _SLICE_BYTES = 3 * 2**20
 
 # Bytes that stand for themselves in a byte-level vocabulary. The others get U+0100 and onwards.
@@ -178,18 +179,24 @@ class Decoder:
 
 
 class Encoder:
-    """Turns Arrow arrays of texts into ragged arrays of ids."""
+    """Turns Arrow arrays of texts into ragged arrays of ids.
 
-    def __init__(self, vocabulary: Vocabulary):
+    It remembers the ids of the words that it has met, and starts over once they exceed
+    ``memory_bytes``.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, memory_bytes: int = 16 * 2**20):
         # Spark already gives each core a task.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model = models.BPE(vocabulary.ids, vocabulary.merges, cache_capacity=0, ignore_merges=True)
         self._tokenizer = Tokenizer(model)
         self._tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         self._decoder = Decoder(vocabulary)
+        self._memory_bytes = memory_bytes
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Cut the texts into words, encode each distinct word once, and put the ids in place.
+        """Cut the texts into words, encode those that are new, and put the ids in place.
 
         The split pattern always starts a match at a space that precedes a visible character, so
         cutting there changes no token.
@@ -201,11 +208,10 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = as_binary(data, cuts).dictionary_encode()
 
-        ids, word_bounds = self._encode_words(words.dictionary.cast(pa.string()))
-        numbers = words.indices.to_numpy()
-        counts = np.diff(word_bounds)[numbers]
+        numbers = self._remember(words.dictionary.cast(pa.string()))[words.indices.to_numpy()]
+        counts = np.diff(self._bounds)[numbers]
         bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
-        return ids[ranges(word_bounds[numbers], counts)], bounds
+        return self._ids[ranges(self._bounds[numbers], counts)], bounds
 
     def output(self, name: str, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The column ``name`` of :data:`OUTPUTS`."""
@@ -217,6 +223,27 @@ class Encoder:
             return self._offsets(ids, bounds)
         return self._decoder.decode(ids, bounds)
 
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._ids, self._bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The number of each of the distinct ``words`` in memory, to which new ones are added."""
+        if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
+            self._forget()
+        # Arrow builds a hash table of its second argument in every call, so that is the small one.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        new = words.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+        ids, bounds = self._encode_words(new)
+        self._words = pa.concat_arrays([self._words, new])
+        self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
+        self._ids = np.append(self._ids, ids)
+        return numbers
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found = [np.zeros(0, np.int32)]
         for part in steps(len(words), 512):

@@ -53,6 +53,13 @@ def test_any_text_is_encoded_as_by_its_ranks(encoder, by_ranks, texts):
     assert by_text == list(map(by_ranks.encode_ordinary, texts))
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 5000, 2**20])
+def test_remembered_and_forgotten_words_are_encoded_alike(vocabulary, by_ranks, memory_bytes):
+    encoder, words = Encoder(vocabulary, memory_bytes), prose(1, 400)
+    for text in [" ".join(words[start : start + 100]) for start in (0, 50, 50, 400, 200, 0, 120)]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == by_ranks.encode_ordinary(text)
+
+
 def test_offsets_are_those_of_the_library():
     path = vocabulary_file("byte_bpe_50k.json")
     own, library = Encoder(Vocabulary.load(path)), Tokenizer.from_file(str(path))
