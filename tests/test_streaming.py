@@ -80,7 +80,8 @@ def test_the_counters_can_be_read_while_an_ordinary_stream_runs(spark, log_dir,
     query = writer.start(checkpointLocation=f"{tmp_path}/progress")
     try:
         for total in (3, 6):
-            spark.range(3).write.mode("append").parquet(str(inbox))
+            # Several files would appear one by one, and could fall into two micro-batches.
+            spark.range(3, numPartitions=1).write.mode("append").parquet(str(inbox))
             query.processAllAvailable()
             assert query.isActive and sink.totals.counters["numberOfInsertRecords"] == total
             progress = [step for step in query.recentProgress if step["numInputRows"]][-1]
