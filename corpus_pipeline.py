@@ -18,6 +18,9 @@ from rowlog.llm.near_duplicates import drop_near_duplicates
 from rowlog.sources.tables import read_table
 from rowlog.storage import materialize
 
+# What makes two texts copies. The line stage spares only what the copy stage will reduce to one.
+_SHINGLE_WORDS, _COPY_THRESHOLD = 5, 0.8
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity reaches the threshold of their language."""
@@ -28,11 +31,11 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the short documents that hold nothing else.
+    """Remove the lines that many sources share, and the documents that hold nothing else.
 
-    Reprinted articles, from about fifty words, stay whole so that the next stage keeps one of them.
+    Texts that many sources reprint, even with edits, stay whole so that the next stage keeps one.
     """
-    cleaned = remove_boilerplate(docs, article_chars=300)
+    cleaned = remove_boilerplate(docs, copy_threshold=_COPY_THRESHOLD, shingle_words=_SHINGLE_WORDS)
     cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -41,7 +44,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(docs, shingle_words=_SHINGLE_WORDS, threshold=_COPY_THRESHOLD)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowlog.llm.frames import attach, column
+from rowlog.llm.reprints import find_reprints
 from rowlog.storage import materialize
 
 # How many standard errors an estimate must lie from the threshold to be trusted.
@@ -69,7 +70,8 @@ def remove_boilerplate(
     *,
     min_sites: int = 5,
     precision: int = 12,
-    article_chars: int | None = None,
+    copy_threshold: float | None = None,
+    shingle_words: int = 5,
     text_column: str = "text",
     site_column: str = "source",
 ) -> DataFrame:
@@ -80,8 +82,9 @@ def remove_boilerplate(
     hash, without the white space around them. The other lines keep their bytes and their order.
 
     An article that many sites reprint consists of such lines, and would vanish from the corpus. If
-    ``article_chars`` is set, a text stays whole when they make up most of it and have at least that
-    many characters. Near-duplicate removal can then keep one of the reprints.
+    ``copy_threshold`` is set, a text stays whole when it and its copies, among the texts that would
+    lose lines, are on ``min_sites`` sites themselves. Near-duplicate removal with that threshold
+    and ``shingle_words`` then keeps one of them. All other texts lose the lines, however long.
 
     Blank lines always stay. A null text stays null and has no lines, nor has an empty one. Rows
     without a site count as one site. Repeated rows are cleaned alike and add no site.
@@ -101,17 +104,22 @@ def remove_boilerplate(
     keyed = documents.select(text_key.alias("text_key"), F.struct("*").alias("document"))
     lines = F.split(F.col("document")[text_column], "\n")
     numbered = keyed.select("text_key", F.posexplode(lines).alias("line_no", "line"))
-    place = F.struct("line_no", F.length("line").alias("chars")).alias("place")
-    hashed = numbered.select("text_key", place, _line_hash(F.col("line")))
+    hashed = numbered.select("text_key", "line_no", _line_hash(F.col("line")))
     removals = (
         attach(hashed, boilerplate.select("line_hash"), "line_hash", "left_semi")
         .groupBy("text_key")
-        .agg(F.collect_set("place").alias("places"))
+        .agg(F.collect_set("line_no").alias("removed"))
     )
-    if article_chars is not None:
-        lost = F.aggregate("places.chars", F.lit(0), lambda total, chars: total + chars)
-        removals = removals.where((lost < article_chars) | (lost <= F.col("text_key.chars") / 2))
-    removals = removals.select("text_key", F.col("places.line_no").alias("removed"))
+    if copy_threshold is not None:
+        removals = materialize(removals)
+        texts = documents.select(text_key.alias("text_key"), text.alias("text"), _site(site_column))
+        reprints = find_reprints(
+            texts.join(removals, "text_key", "left_semi"),
+            min_sites=min_sites,
+            shingle_words=shingle_words,
+            threshold=copy_threshold,
+        )
+        removals = attach(removals, reprints, "text_key", "left_anti")
 
     original, removed = F.col("document")[text_column], F.col("removed")
 
@@ -131,12 +139,16 @@ def remove_boilerplate(
 
 def _sightings(documents: DataFrame, text_column: str, site_column: str) -> DataFrame:
     lines = documents.select(
-        F.xxhash64(column(site_column)).alias("site"),
+        _site(site_column),
         F.explode(F.split(column(text_column), "\n")).alias("line"),
     )
     return lines.where(_stripped(F.col("line")) != "").select(_line_hash(F.col("line")), "site")
 
 
+def _site(site_column: str) -> Column:
+    return F.xxhash64(column(site_column)).alias("site")
+
+
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(_stripped(line)).alias("line_hash")
 

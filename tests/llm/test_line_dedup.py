@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rowlog.llm.line_dedup import find_boilerplate, remove_boilerplate, site_sketches
 from tests.helpers import bag, dicts
-from tests.llm.corpus import table
+from tests.llm.corpus import edited, prose, table
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -38,11 +38,12 @@ def test_only_lines_on_enough_sites_are_removed(spark):
 
 
 def test_a_reprinted_article_can_be_spared(spark):
-    first, second, own = "a" * 10, "b" * 10, "c" * 20
+    first, second, own = (" ".join(prose(n, count)) for n, count in enumerate((20, 20, 40)))
     article = f"{first}\n{second}"
     cases = [
         ((1, article, "a"), (article, 0)),
         ((1, article, "a"), (article, 0)),
+        ((1, article, "c"), (article, 0)),
         ((2, f"{article}\nedited", "b"), (f"{article}\nedited", 0)),
         ((3, f"{article}\n{own}", None), (own, 2)),
         ((4, f"{first}\nshort", "a"), ("short", 1)),
@@ -51,11 +52,20 @@ def test_a_reprinted_article_can_be_spared(spark):
         ((6, None, "a"), (None, 0)),
     ]
     documents = table(spark, [row for row, _ in cases], SCHEMA)
-    cleaned = remove_boilerplate(documents, min_sites=3, article_chars=20)
+    cleaned = remove_boilerplate(documents, min_sites=3, copy_threshold=0.8)
     result = cleaned.select("document.doc_id", "text", "n_removed")
     assert bag(result) == Counter((row[0], *outcome) for row, outcome in cases)
 
 
+def test_copies_of_copies_count_as_reprints(spark):
+    words = prose("article", 100)
+    versions = [edited(words, range(10, 10 + 12 * n, 6)) for n in range(5)]
+    rows = [(n, "menu\n" + " ".join(own), f"site{n}") for n, own in enumerate(versions)]
+    rows.append((5, "menu\nsomething else", "site5"))
+    cleaned = remove_boilerplate(table(spark, rows, SCHEMA), copy_threshold=0.8)
+    assert bag(cleaned.where("n_removed > 0").select("document.doc_id")) == {(5,): 1}
+
+
 def test_a_coarse_sketch_is_corrected_near_the_threshold(spark):
     documents = lines_on_sites(spark, 400)
     sites_of = dict(

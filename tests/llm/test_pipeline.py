@@ -63,5 +63,29 @@ def test_one_copy_of_a_widely_reprinted_article_stays_whole(spark, tmp_path):
     assert bag(documents.select("doc_id", "text")) == {(0, texts[0]): 1}
 
 
+def left_after(spark, stages, texts, data_dir):
+    """The ids and texts that the stages leave of some texts, each on a source of its own."""
+    rows = [(n, text, "en", f"site{n}", len(text)) for n, text in enumerate(texts)]
+    documents = table(spark, rows, DOCUMENTS)
+    for stage in stages:
+        documents = materialize(stage(spark, documents, str(data_dir)))
+    return sorted(map(tuple, documents.select("doc_id", "text").collect()))
+
+
+def test_different_documents_lose_a_long_passage_that_they_share(spark, tmp_path):
+    passage, own = " ".join(prose("passage", 60)), [" ".join(prose(n, 40)) for n in range(6)]
+    texts = [f"{passage}\n{text}" for text in own]
+    stages = corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_copy
+    assert left_after(spark, stages, texts, tmp_path) == list(enumerate(own))
+
+
+def test_reprints_leave_one_copy_whatever_their_size_and_the_lines_edited(spark, tmp_path):
+    article, notice = prose("article", 200), " ".join(prose("notice", 15))
+    versions = [article] * 5 + [edited(article, {60})]
+    texts = [f"{' '.join(words[:130])}\n{' '.join(words[130:])}" for words in versions]
+    stages = corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_copy
+    assert left_after(spark, stages, texts + [notice] * 5, tmp_path) == [(0, texts[0]), (6, notice)]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, empty_corpus_dir):
     assert dicts(corpus_pipeline.run(spark, empty_corpus_dir)) == []
