@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowlog.llm import toxicity
 from rowlog.llm.byte_bpe import encode_texts
-from rowlog.llm.decontamination import drop_contaminated
+from rowlog.llm.decontamination import MatchSettings, drop_contaminated
 from rowlog.llm.inputs import multilingual_vocabulary, training_labels
 from rowlog.llm.line_dedup import remove_boilerplate
 from rowlog.llm.near_duplicates import drop_near_duplicates
@@ -48,8 +48,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, or 13 consecutive words of one.
+
+    Excerpts count because the line stage removes the inner lines of a widely leaked item.
+    """
+    items = read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, items, MatchSettings(excerpt_words=13))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,12 +5,15 @@ SimHash is looked up in a multi-index of the items' fingerprints, and each item
 verified by the exact weighted Jaccard similarity. A shingle weighs its inverse frequency among the
 items, so a phrase that all questions share counts for little.
 
+Part of an item is too unlike the whole to be found this way. If asked for, runs of an item's words
+are also looked up by their hashes.
+
 The items go to the documents, a bounded block at a time, and no document is shuffled.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from rowlog.llm.batches import as_lists, bounds_of, ranges, row_numbers, steps
 from rowlog.llm.frames import attach, column, ids_and_texts, in_blocks, text_function
 from rowlog.llm.simhash import HammingIndex, fingerprints
-from rowlog.llm.words import HashIndex, shingles, split_ignoring_style
+from rowlog.llm.words import HashIndex, Words, shingles, split_ignoring_style
 from rowlog.session import small_table
 from rowlog.storage import materialize, materialize_and_count
 
@@ -50,6 +53,10 @@ class MatchSettings:
 
     A verbatim copy has distance 0. One window at the default threshold lies within the default
     radius 19 times in 20, and one at 0.8 more than 99 times in 100.
+
+    If ``excerpt_words`` is set, so many consecutive words of an item are a match too, as are those
+    of its first and last line joined, which is what removing its inner lines leaves. Words that
+    more than about the square root of all items share are a stock phrase, and no excerpt.
     """
 
     shingle_words: int = 3
@@ -57,6 +64,11 @@ class MatchSettings:
     radius: int = 17
     index_blocks: int = 6
     block_shingles: int = 1_000_000
+    excerpt_words: int | None = None
+
+    def __post_init__(self):
+        if self.excerpt_words is not None and self.excerpt_words < self.shingle_words:
+            raise ValueError("excerpt_words must be at least shingle_words")
 
 
 def find_contamination(
@@ -72,6 +84,7 @@ def find_contamination(
     It has ``doc_id``, ``item_id`` and the best window: its ``similarity``, the Hamming ``distance``
     of its fingerprint, its ``first_word`` (from 0) and ``n_words``. Of equally good windows, the
     first counts. Case and punctuation are ignored, and a text shorter than an item is one window.
+    A document that holds only excerpts reports the first, measured against the whole item.
 
     Null and empty texts match nothing, nor do items with fewer words than a shingle. A repeated
     item counts once, and a repeated document is reported each time. Ids may be null, and other
@@ -109,36 +122,60 @@ def _finders(items: DataFrame, settings: MatchSettings) -> Iterator[Callable[[Co
         return text_function(_ItemBlock(rows, settings).matches, f"array<struct<{_MATCH}>>")
 
     # An item's entries in the multi-index take about as much memory as 100 shingles.
-    weighted = _weighted_items(items, settings.shingle_words)
-    return map(finder, in_blocks(weighted, settings.block_shingles, lambda row: len(row.bag) + 100))
+    def size(row: Row) -> int:
+        return len(row.bag) + len(row.excerpts or ()) + 100
 
+    return map(finder, in_blocks(_weighted_items(items, settings), settings.block_shingles, size))
 
-def _weighted_items(items: DataFrame, width: int) -> DataFrame:
-    """Each distinct item's ``bag`` of shingles, with weights that are taken over all items."""
 
-    def whole_shingles(texts: pa.Array) -> pa.Array:
+def _whole_shingles(text: Column | str, width: int) -> Column:
+    def compute(texts: pa.Array) -> pa.Array:
         words = split_ignoring_style(texts)
         hashes, bounds = shingles(words, width)
         counts = np.diff(bounds) * (np.diff(words.bounds) >= width)
         return as_lists(hashes[ranges(bounds[:-1], counts)].view(np.int64), bounds_of(counts))
 
+    return text_function(compute, "array<bigint>")(text)
+
+
+def _weighted_items(items: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Each distinct item's ``excerpts`` and ``bag`` of shingles, weighted over all items."""
     shingled, count = materialize_and_count(
         ids_and_texts(items, "item_id", "text")
         .distinct()
         .select(
             F.monotonically_increasing_id().alias("item"),
             F.col("doc_id").alias("item_id"),
-            text_function(whole_shingles, "array<bigint>")("text").alias("shingles"),
+            "text",
+            _whole_shingles("text", settings.shingle_words).alias("shingles"),
         )
     )
     occurrences = shingled.select("item", "item_id", F.explode("shingles").alias("shingle"))
     rarity = F.log1p(count / F.count_distinct("item")) / F.log1p(F.lit(count))
     weights = occurrences.groupBy("shingle").agg(F.ceil(_FULL_WEIGHT * rarity).alias("weight"))
-    return (
+    bags = (
         attach(occurrences, weights, "shingle")
         .groupBy("item", "item_id")
         .agg(F.collect_list(F.array("shingle", "weight")).alias("bag"))
     )
+    if settings.excerpt_words is None:
+        return bags.withColumn("excerpts", F.lit(None).cast("array<bigint>"))
+    return bags.join(_excerpts(shingled, count, settings.excerpt_words), "item", "left")
+
+
+def _excerpts(items: DataFrame, count: int, width: int) -> DataFrame:
+    """The hashes of each ``item``'s runs of ``width`` words, less the stock phrases."""
+    lines = F.split(F.btrim("text", F.lit(" \t\r\n")), "\n")
+    outer = F.when(F.size(lines) > 2, F.concat_ws("\n", lines[0], F.element_at(lines, -1)))
+    versions = items.select("item", "text", F.explode(F.array("text", outer)).alias("version"))
+    runs = materialize(
+        versions.withColumn("runs", _whole_shingles("version", width)).select(
+            "item", F.xxhash64("text").alias("wording"), F.explode("runs").alias("run")
+        )
+    )
+    holders = runs.groupBy("run").agg(F.count_distinct("wording").alias("holders"))
+    rare = attach(runs, holders.where(F.col("holders") <= count**0.5 + 1), "run", "left_semi")
+    return rare.groupBy("item").agg(F.collect_set("run").alias("excerpts"))
 
 
 class _ItemBlock:
@@ -157,10 +194,18 @@ class _ItemBlock:
         prints = fingerprints(hashes, weights, self._bounds[:-1], self._bounds[1:])
         self._index = HammingIndex(prints, sizes, settings.radius, settings.index_blocks)
 
+        self._prints, holders = prints, defaultdict(list)
+        for item, row in enumerate(rows):
+            for excerpt in row.excerpts or ():
+                holders[excerpt].append(item)
+        self._excerpts = HashIndex(np.array(list(holders), np.int64).view(np.uint64))
+        self._holders = np.array([item for some in holders.values() for item in some], np.int32)
+        self._holder_bounds = bounds_of([len(some) for some in holders.values()])
+
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the best window of each item that it holds."""
-        width = self._settings.shingle_words
-        hashes, bounds = shingles(split_ignoring_style(texts), width)
+        width, words = self._settings.shingle_words, split_ignoring_style(texts)
+        hashes, bounds = shingles(words, width)
         numbers, owners = self._known.find(hashes), row_numbers(bounds)
         best = [{} for _ in range(len(texts))]
         for start, end, item, distance in self._candidates(hashes, numbers, bounds):
@@ -170,8 +215,27 @@ class _ItemBlock:
             if similarity >= self._settings.threshold and similarity > to_beat:
                 window = start - bounds[text], end - start + width - 1
                 best[text][item_id] = (item_id, similarity, distance, *window)
+        for text, first_word, item in self._quotations(words):
+            if (item_id := self._ids[item]) not in best[text]:
+                start, n_words = bounds[text] + first_word, self._settings.excerpt_words
+                run = slice(start, start + n_words - width + 1)
+                similarity = self._similarity(numbers[run], item)
+                distance = self._distance(hashes[run], numbers[run], item)
+                best[text][item_id] = (item_id, similarity, distance, first_word, n_words)
         return pa.array([list(found.values()) for found in best], _MATCHES)
 
+    def _quotations(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """The text, the first word and the item of each excerpt, in the order of the words."""
+        if self._settings.excerpt_words is None:
+            return
+        runs, bounds = shingles(words, self._settings.excerpt_words)
+        numbers = self._excerpts.find(runs)
+        places = np.flatnonzero(numbers != self._excerpts.missing)
+        for place, text in zip(places, np.searchsorted(bounds, places, "right") - 1):
+            first, last = self._holder_bounds[numbers[place] : numbers[place] + 2]
+            for item in self._holders[first:last]:
+                yield text, place - bounds[text], item
+
     def _candidates(
         self, hashes: np.ndarray, numbers: np.ndarray, bounds: np.ndarray
     ) -> Iterator[list[int]]:
@@ -200,6 +264,10 @@ class _ItemBlock:
             for part in steps(len(possible), 1024):
                 yield size, starts[possible[part]], ends[possible[part]]
 
+    def _distance(self, hashes: np.ndarray, numbers: np.ndarray, item: int) -> int:
+        own = fingerprints(hashes, self._weights[numbers], np.array([0]), np.array([len(hashes)]))
+        return int(own[0] ^ self._prints[item]).bit_count()
+
     def _similarity(self, window: np.ndarray, item: int) -> float:
         bag = self._numbers[self._bounds[item] : self._bounds[item + 1]]
         common = Counter(window.tolist()) & Counter(bag.tolist())

@@ -93,3 +93,16 @@ def test_restyled_and_edited_items_are_found_among_odd_rows(spark):
     kept = drop_contaminated(documents, items)
     assert kept.dtypes == documents.dtypes
     assert bag(kept.select("doc_id", "text")) == Counter(clean)
+
+
+def test_excerpts_match_unless_they_are_stock_phrases(spark):
+    preamble, own = prose(0, 15), prose(3, 44)
+    items = [(n, " ".join(preamble + prose(n, 44))) for n in range(1, 10)] + [(10, None), (11, "")]
+    texts = [preamble, own[5:17], prose(99, 4) + own[5:18], preamble + own]
+    documents = table(spark, [*enumerate(map(" ".join, texts)), (4, None)])
+    settings = MatchSettings(excerpt_words=13)
+    found = find_contamination(documents, table(spark, items, ITEMS), settings)
+    assert bag(found.select("doc_id", "item_id", "first_word", "n_words")) == {
+        (2, 3, 4, 13): 1,
+        (3, 3, 0, 59): 1,
+    }

@@ -87,5 +87,20 @@ def test_reprints_leave_one_copy_whatever_their_size_and_the_lines_edited(spark,
     assert left_after(spark, stages, texts + [notice] * 5, tmp_path) == [(0, texts[0]), (6, notice)]
 
 
+def test_an_item_on_many_sources_is_found_without_its_inner_line(spark, tmp_path):
+    # The benchmark items are made up for the test.
+    items = [
+        (n, "\n".join(" ".join(prose(f"item {n} {line}", size)) for line, size in enumerate(sizes)))
+        for n, sizes in enumerate([(20, 25, 15), (7, 25, 7)])
+    ]
+    frame(spark, items, "item_id bigint, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
+    leaks = [" ".join([*prose(n, 50), items[n % 2][1], *prose(n + 50, 50)]) for n in range(10)]
+    clean = " ".join(prose("clean", 100))
+    stages = corpus_pipeline.strip_boilerplate, corpus_pipeline.drop_benchmark_leaks
+    assert left_after(spark, stages, [clean, *leaks], tmp_path) == [(0, clean)]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, empty_corpus_dir):
     assert dicts(corpus_pipeline.run(spark, empty_corpus_dir)) == []
