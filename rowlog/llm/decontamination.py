@@ -3,7 +3,9 @@
 For each size that items have, a window of that many shingles slides over every document. Its
 SimHash is looked up in a multi-index of the items' fingerprints, and each item within the radius is
 verified by the exact weighted Jaccard similarity. A shingle weighs its inverse frequency among the
-items, so a phrase that all questions share counts for little.
+items, so a phrase that all questions share counts for little. The fingerprint of an edited
+item can stray beyond any radius, so a window is also verified against each item whose rarest
+shingles it holds. Then no window that reaches the threshold is missed.
 
 Part of an item is too unlike the whole to be found this way. If asked for, runs of an item's words
 are also looked up by their hashes.
@@ -51,8 +53,7 @@ _FULL_WEIGHT = 16
 class MatchSettings:
     """What counts as a match. ``block_shingles`` bounds the items that are broadcast at a time.
 
-    A verbatim copy has distance 0. One window at the default threshold lies within the default
-    radius 19 times in 20, and one at 0.8 more than 99 times in 100.
+    A verbatim copy has distance 0. A window that reaches the threshold matches at any distance.
 
     If ``excerpt_words`` is set, so many consecutive words of an item are a match too, as are those
     of its first and last line joined, which is what removing its inner lines leaves. Words that
@@ -193,6 +194,7 @@ class _ItemBlock:
         self._lightest = {size: self._totals[sizes == size].min() for size in set(sizes.tolist())}
         prints = fingerprints(hashes, weights, self._bounds[:-1], self._bounds[1:])
         self._index = HammingIndex(prints, sizes, settings.radius, settings.index_blocks)
+        self._telltales = {size: self._rarest(sizes == size) for size in self._lightest}
 
         self._prints, holders = prints, defaultdict(list)
         for item, row in enumerate(rows):
@@ -202,6 +204,19 @@ class _ItemBlock:
         self._holders = np.array([item for some in holders.values() for item in some], np.int32)
         self._holder_bounds = bounds_of([len(some) for some in holders.values()])
 
+    def _rarest(self, chosen: np.ndarray) -> np.ndarray:
+        """The sorted numbers of shingles of which a match needs one, and the items they tell of.
+
+        A window that has only an item's other shingles shares too little of the item's weight.
+        """
+        pairs = []
+        for item in np.flatnonzero(chosen):
+            bag = self._numbers[self._bounds[item] : self._bounds[item + 1]]
+            bag = bag[np.argsort(self._weights[bag])]
+            shares = np.cumsum(self._weights[bag]) / self._totals[item]
+            pairs += [(number, item) for number in bag[shares >= self._settings.threshold]]
+        return np.array(sorted(pairs), np.int64).reshape(-1, 2).T.copy()
+
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the best window of each item that it holds."""
         width, words = self._settings.shingle_words, split_ignoring_style(texts)
@@ -239,13 +254,30 @@ class _ItemBlock:
     def _candidates(
         self, hashes: np.ndarray, numbers: np.ndarray, bounds: np.ndarray
     ) -> Iterator[list[int]]:
-        """Each window's start and end, with each item whose fingerprint is near, and how near."""
+        """Each window's start and end, with each item that it may match, and their distance."""
         weights = self._weights[numbers]
         for size, starts, ends in self._windows(weights * (numbers != self._known.missing), bounds):
             prints = fingerprints(hashes, weights, starts, ends)
-            windows, items, distances = self._index.search(prints, np.full(len(prints), size))
+            near = self._index.search(prints, np.full(len(prints), size))[:2]
+            windows, items = np.hstack([near, self._told(size, numbers, starts, ends)])
+            windows, items = np.divmod(np.unique(windows * len(self._ids) + items), len(self._ids))
+            distances = np.bitwise_count(prints[windows] ^ self._prints[items])
             yield from np.column_stack([starts[windows], ends[windows], items, distances]).tolist()
 
+    def _told(
+        self, size: int, numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each window with each item of its size of whose rarest shingles it holds one."""
+        telltales, items = self._telltales[size]
+        fresh = ends - np.maximum(starts, np.append(0, ends[:-1]))
+        places = ranges(ends - fresh, fresh)
+        firsts = np.searchsorted(telltales, numbers[places])
+        counts = np.searchsorted(telltales, numbers[places], "right") - firsts
+        places, items = np.repeat(places, counts), items[ranges(firsts, counts)]
+        earliest = np.searchsorted(ends, places, "right")
+        around = np.searchsorted(starts, places, "right") - earliest
+        return ranges(earliest, around), np.repeat(items, around)
+
     def _windows(
         self, known_weights: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

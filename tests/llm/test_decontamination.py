@@ -68,6 +68,20 @@ def test_without_a_radius_the_matches_are_those_of_all_windows(spark):
     assert bag(found.select("doc_id", "item_id", "similarity", "first_word")) == expected
 
 
+def test_edited_items_are_found_beyond_the_radius(spark):
+    items = [prose(n, 37) for n in range(300)]
+    texts = [prose("lead", n % 4) + edited(item, {10, 25}) for n, item in enumerate(items)]
+    found = find_contamination(
+        table(spark, enumerate(map(" ".join, texts))),
+        table(spark, enumerate(map(" ".join, items)), ITEMS),
+    )
+    assert found.count() == 300
+    assert bag(found.select("doc_id", "item_id", "similarity", "first_word")) == Counter(
+        (n, n, 29 / 41, n % 4) for n in range(300)
+    )
+    assert max(row["distance"] for row in dicts(found)) > MatchSettings().radius
+
+
 def test_a_phrase_that_all_items_share_counts_for_little(spark):
     preamble = prose(0, 30)
     items = [(n, " ".join(preamble + prose(n, 8))) for n in range(1, 40)]
