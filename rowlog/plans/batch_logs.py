@@ -147,6 +147,8 @@ def log_level_routing(
         settings = {
             worker_log.LEVEL_SETTING: threshold,
             worker_log.FOLDER_SETTING: log_dir.removeprefix("file:"),
+            # Otherwise the first write's shuffled copy of the table stays on disk for the second.
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         }
         with session_settings(spark, settings):
             report = write_log(documents, SinkOptions("worker"), writers=writers)

@@ -24,6 +24,7 @@ from rowlog.options import SinkOptions
 from rowlog.sink import planned
 from rowlog.sink.distribution import as_tallies, in_segments, one_task_each, writer_of
 from rowlog.sink.records import FILE_OPTIONS, RECORD_SCHEMA, WriteReport, partition_folder
+from rowlog.sink.segments import log_segments, segments_per_writer
 from rowlog.sink.worker_log import to_worker_log
 from rowlog.sink.writer import Writer
 
@@ -54,7 +55,8 @@ class LogSink:
         options: The sink's options.
         keys: Give all rows of a key to one writer, in ``_seq`` order and retractions first. That
             costs a shuffle and a sort. Without keys, rows are logged where they are.
-        writers: The number of parallel writers. By default each partition has one.
+        writers: The number of parallel writers. By default each partition has one. Without keys,
+            a cap or a log folder, several tasks share each writer's part of a large input.
         per_writer: Have each writer open its log, and close it with its own counters and running
             time. Paced writers and writers to the executor's log always do.
         run_id: The name of this run in the log folder; a random one by default.
@@ -87,6 +89,9 @@ class LogSink:
         self._uses_python = (
             per_writer or self._is_tallied or options.rate_limited or options.log_dir is None
         )
+        self._is_divisible = (
+            bool(writers) and not keys and not options.rate_limited and options.log_dir is None
+        )
 
         # Building expressions takes longer than logging a small micro-batch, so it is done once.
         self._names = unique_names(schema.names)
@@ -105,10 +110,20 @@ class LogSink:
         batch_id = self._next_batch_id if batch_id is None else batch_id
         self._next_batch_id = batch_id + 1
 
-        rows, writer_no = self._distributed(df.toDF(*self._names).where(self._accepts))
+        segments = segments_per_writer(df, self._writers) if self._is_divisible else 1
+        rows, writer_no = self._distributed(df.toDF(*self._names).where(self._accepts), segments)
         # Counting in the last stage counts each row once, however often earlier stages are rerun.
         observation = Observation()
         rows = rows.observe(observation, *self._figures)
+        if segments > 1:
+            log_segments(rows.select(self._content), self._options, self._writers)
+        else:
+            self._log(rows, writer_no, batch_id)
+        report = WriteReport.from_dict(observation.get)
+        self.totals += report
+        return report
+
+    def _log(self, rows: DataFrame, writer_no: Column, batch_id: int) -> None:
         if self._uses_python:
             records = _writer_records(rows.select(self._content), self._options)
         elif self._options.mute_output:
@@ -121,15 +136,12 @@ class LogSink:
         else:
             folder = partition_folder(self._options.log_dir, self.run_id, batch_id)
             records.write.mode("append").options(**FILE_OPTIONS).parquet(folder)
-        report = WriteReport.from_dict(observation.get)
-        self.totals += report
-        return report
 
-    def _distributed(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+    def _distributed(self, rows: DataFrame, segments: int) -> tuple[DataFrame, Column]:
         """The rows in the partitions and the order in which they are logged, and their writer."""
         keys, own_task = self._keys, F.spark_partition_id()
         if not keys:
-            return rows.repartition(self._writers) if self._writers else rows, own_task
+            return rows.repartition(self._writers * segments) if self._writers else rows, own_task
         writers = self._writers or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if self._is_tallied:
             return as_tallies(rows, keys, writers), own_task

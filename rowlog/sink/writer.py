@@ -59,19 +59,27 @@ class Writer:
 
         A muted writer without a cap also takes tallies, whose column ``rows`` says how many.
         """
+        yield from self.opening()
+        yield from self.messages(batches)
+        yield from self.closing()
+
+    def opening(self) -> Iterator[pa.RecordBatch]:
         rate = self._options.records_per_second
         yield self._stamped(OPENING, pa.array([OPEN_NOTICE.format(self._writer_no)]))
         if self._options.rate_limited:
             yield self._stamped(NOTICE, pa.array([RATE_NOTICE.format(rate)]))
-            batches = paced(batches, rate)
         if self._options.mute_output:
             yield self._stamped(NOTICE, pa.array([MUTE_NOTICE]))
 
+    def messages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if self._options.rate_limited:
+            batches = paced(batches, self._options.records_per_second)
         for batch in batches:
             self.report += _counted(batch)
             if not self._options.mute_output:
                 yield self._stamped(ROW, batch["message"], tag=batch["tag"])
 
+    def closing(self) -> Iterator[pa.RecordBatch]:
         closing = pa.array([CLOSE_NOTICE.format(self._writer_no, self.report)])
         yield self._stamped(CLOSING, closing, counters=self.report.as_dict())
 

@@ -17,7 +17,9 @@ from rowlog import (
     write_log,
 )
 from rowlog.session import session_settings
+from rowlog.sink import worker_log
 from rowlog.sink.fanout import fanout_log_dir
+from rowlog.sources.log_folder import read_worker_logs
 from tests.helpers import (
     CHANGE_SCHEMA,
     CHANGES,
@@ -171,6 +173,62 @@ def test_several_tasks_share_the_log_of_a_hot_key(spark, hot_updates, log_dir):
     assert max(file["count"] for file in files.collect()) < 400
 
 
+@pytest.fixture
+def worker_messages(spark, log_dir):
+    """Send the workers' logs to a folder, in small segments; gives their messages in order."""
+    settings = {
+        worker_log.FOLDER_SETTING: log_dir,
+        "spark.rowlog.segmentBytes": "500",
+        "spark.sql.shuffle.partitions": "12",
+    }
+    with session_settings(spark, settings):
+        yield lambda: [
+            record["message"]
+            for record in dicts(read_worker_logs(spark, log_dir).orderBy("logged_at"))
+        ]
+
+
+def widest_stage(spark, action):
+    """The most tasks that a stage of ``action`` has."""
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    action()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def test_more_input_gives_the_same_writers_more_tasks(spark, tmp_path, worker_messages):
+    def tasks_for(size, options):
+        path = str(tmp_path / f"{size} rows, 100%")
+        spark.range(size, numPartitions=1).write.parquet(path)
+        return widest_stage(spark, lambda: write_log(spark.read.parquet(path), options, writers=4))
+
+    assert tasks_for(8, SinkOptions()) == 4
+    assert tasks_for(2000, SinkOptions()) >= 16
+    assert tasks_for(2001, SinkOptions(records_per_second=10_000)) == 4
+
+
+@pytest.mark.parametrize("muted", [False, True])
+@pytest.mark.parametrize("each", [0, 30])
+def test_a_writer_of_many_tasks_opens_and_closes_once(spark, worker_messages, each, muted):
+    rows = spark.range(500, numPartitions=1).where(f"id < {4 * each}")
+    report = write_log(rows, SinkOptions(mute_output=muted), writers=4)
+    assert (report.rows, counts(report)) == (4 * each, (4 * each, 0, 0, 0))
+
+    log = worker_messages()
+    notices = ["output muted"] * 4 * muted + [f"writer {n} is open" for n in range(4)]
+    messages = [] if muted else [message("", "+I", n) for n in range(4 * each)]
+    assert sorted(log[: len(notices)]) == notices
+    assert sorted(log[len(notices) : -4]) == sorted(messages)
+    assert sorted(log[-4:]) == [
+        f"writer {n} is closed: rows={each} numberOfInsertRecords={each} "
+        "numberOfUpdateBeforeRecords=0 numberOfUpdateAfterRecords=0 numberOfDeleteRecords=0"
+        for n in range(4)
+    ]
+
+
 @both_writers
 def test_records_carry_their_level_time_and_tag(spark, log_dir, per_writer):
     start = datetime.now(timezone.utc) - timedelta(milliseconds=1)
