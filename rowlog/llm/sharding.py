@@ -85,12 +85,17 @@ def assign_shards(
         quotas = _quotas(loads, demands, capacities)
         if sweep == max_sweeps or not quotas:
             break
-        queued = _queued(standings, edges, quotas, sweep)
-        # Those who wait make no room for others, so the quotas are drawn again without them.
-        quotas = _quotas(loads, _loads_and_demands(queued)[1], capacities)
-        if not quotas:
+        granted = []
+        while quotas and not granted:
+            queued = _queued(standings, edges, quotas, sweep)
+            # Those who wait make no room for others, so the quotas are drawn again without them.
+            _, demands = _loads_and_demands(queued)
+            granted = _quotas(loads, demands, capacities)
+            # If none of these queues can move, nobody should wait for those who stand in them.
+            quotas = [quota for quota in quotas if (quota["shard"], quota["wanted"]) not in demands]
+        if not granted:
             break
-        labels = materialize(_moved(standings, queued, quotas))
+        labels = materialize(_moved(standings, queued, granted))
 
     if any(load > targets[shard] for shard, load in loads.items()):
         standings = materialize(_within_targets(standings, targets))
